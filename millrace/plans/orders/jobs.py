@@ -41,11 +41,9 @@ def merge_current_amounts(documents: DataFrame, folder: str) -> DataFrame:
     count a version twice or let an older document win.
     """
     spark = documents.sparkSession
-    statements = VersionedTable(spark, f"{folder}/statements")
-    merged = statements.read(like=documents).select("doc_id").distinct()
-    # Filtering the lines lets Spark collapse redeliveries first and skip known documents unparsed.
-    stated = order_lines(documents).join(merged, "doc_id", "anti").dropna(subset="order_id")
-    versions = with_versions(statements.append(stated).read(), ["created_at", "doc_id"]).withColumns(
+    stated = order_lines(documents).dropna(subset="order_id")
+    statements = VersionedTable(spark, f"{folder}/statements").append_new(stated, ["doc_id"]).read()
+    versions = with_versions(statements, ["created_at", "doc_id"]).withColumns(
         {"first_amount": F.col("amount"), "versions": F.lit(1)}
     )
     keys = ["account_id", "order_id"]

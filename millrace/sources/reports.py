@@ -1,12 +1,16 @@
-"""Plain-text reports."""
+"""Reports: text lines for people, and the scores of fitted models."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from millrace.functions.columns import as_column
 from millrace.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 def write_report(rows: DataFrame, line: Column | str, path: str) -> str:
     """Replace the report at ``path`` with one text line per row that has one.
@@ -20,3 +24,10 @@ def write_report(rows: DataFrame, line: Column | str, path: str) -> str:
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the latest report at ``path``."""
     return VersionedTable(spark, path, file_format="text").read()
+
+
+def report_scores(scores: DataFrame, path: str) -> None:
+    """Store a model's single row of held-out scores at ``path``, and log it."""
+    stored = VersionedTable(scores.sparkSession, path).overwrite(scores)
+    if log.isEnabledFor(logging.INFO):
+        log.info("held-out scores in %s: %s", path, stored.read().first().asDict())

@@ -11,14 +11,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.columns import as_column
+from millrace.functions.columns import as_column, quoted_all
 from millrace.sources.folders import Folder
 
 _DAY_COLUMN = "partition_day"
@@ -129,6 +129,11 @@ class VersionedTable:
             folders[key] = folders.get(key, []) + names
         return self._commit(last, rows, folders, batch)
 
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> VersionedTable:
+        """Add the rows whose ``keys`` the table does not hold yet, so that a rerun adds nothing."""
+        known = self.read(like=rows).select(*quoted_all(keys)).distinct()
+        return self.append(rows.join(known, list(keys), "anti").select(*quoted_all(rows.columns)))
+
     def _last_commit(self) -> dict:
         name = self._folder.last_name("commits/*.json")
         if name is None:
