@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from millrace.functions.columns import quoted_all
 from millrace.session import split_skewed_joins
 
 
@@ -19,4 +20,5 @@ def look_up(
     ``table`` makes sure of that even if it was just grouped by ``keys``.
     """
     split_skewed_joins(rows.sparkSession)
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    joined = rows.join(table.hint("rebalance"), list(keys), how)
+    return joined.select(*quoted_all(dict.fromkeys(rows.columns + joined.columns)))

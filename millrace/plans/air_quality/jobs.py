@@ -21,6 +21,7 @@ from millrace.plans.air_quality.responses import (
 )
 from millrace.session import materialize
 from millrace.sources.catalog import replace_table
+from millrace.sources.datasets import columns_of
 from millrace.sources.http import Transport, fetch_json
 from millrace.sources.versioned import VersionedTable, days_of
 
@@ -80,7 +81,7 @@ def merge_responses(responses: DataFrame, base: str) -> VersionedTable:
     responses replace nothing and go to ``<base>/quarantine``.
     """
     spark = responses.sparkSession
-    checked = materialize(check_responses(responses))
+    checked = materialize(check_responses(responses.select(columns_of("aq_responses"))))
     quarantine = VersionedTable(spark, f"{base}/quarantine")
     quarantine.append_new(unusable_responses(checked), ["response_id"])
 

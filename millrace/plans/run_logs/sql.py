@@ -104,11 +104,11 @@ FROM numbered WHERE failed GROUP BY dag_id, task_id, turn - turn_among_like
 """
 
 TASK_SLOWDOWNS = f"""{ATTEMPTS}
-SELECT dag_id, run_id, task_id, attempt, duration_s, median(duration_s) OVER recent AS baseline_s
-FROM attempts WHERE NOT failed
+SELECT dag_id, run_id, task_id, attempt, duration_s, median(micros) OVER recent / 1e6 AS baseline_s
+FROM (SELECT *, epoch_us(ended_at) - epoch_us(started_at) AS micros FROM attempts WHERE NOT failed)
 WINDOW recent AS (PARTITION BY dag_id, task_id ORDER BY started_at, run_id, attempt
                   ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)
-QUALIFY count(*) OVER recent >= 5 AND duration_s > 2 * baseline_s
+QUALIFY count(*) OVER recent >= 5 AND micros > 2 * median(micros) OVER recent
 """
 
 PEAK_CONCURRENCY = f"""{ATTEMPTS}, hours AS (

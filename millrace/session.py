@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,8 @@ DEFAULT_SETTINGS = {
     SPLIT_SKEWED_JOINS_SETTING: "true",
 }
 
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -44,21 +48,45 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="millrace-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
+    return context.getCheckpointDir()
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    They are stored as Parquet rather than by ``checkpoint()``. Readers then skip the columns they
+    do not need, and joins are planned from measured sizes; a checkpoint keeps the estimate it
+    inherited, which in a loop of joins grows until planning stalls.
+    """
+    spark = rows.sparkSession
+    path = new_work_folder(spark, "intermediate")
+    rows.write.parquet(path)
+    _intermediates.get([]).append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_intermediates(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that ``materialize`` created inside it.
+
+    DataFrames that read them must not be used afterwards.
+    """
+    created: list[str] = []
+    token = _intermediates.set(created)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for path in created:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # The hourly measures that the air quality service is asked for, in request order.
 MEASURES = (
@@ -71,6 +72,11 @@ SCHEMAS = {
 }
 
 
+def columns_of(name: str) -> list[str]:
+    """The column names of the dataset ``name``."""
+    return StructType.fromDDL(SCHEMAS[name]).fieldNames()
+
+
 def dataset_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the dataset ``name``, as one Parquet file or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"

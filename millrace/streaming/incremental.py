@@ -14,7 +14,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from millrace.session import materialize
+from millrace.session import materialize, temporary_intermediates
 from millrace.sources.versioned import BatchId, VersionedTable, days_of, no_rows
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -34,7 +34,8 @@ def process_available(
     def each_batch(rows: DataFrame, number: int) -> None:
         # Numbers start over with a new checkpoint, and so does the query's id.
         query = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-        process(rows, BatchId(query or folder, number))
+        with temporary_intermediates(rows.sparkSession):
+            process(rows, BatchId(query or folder, number))
 
     writer = stream.writeStream.foreachBatch(each_batch).trigger(availableNow=True)
     writer.option("checkpointLocation", f"{folder}/checkpoint").start().awaitTermination()

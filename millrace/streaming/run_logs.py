@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import MINUTE_US, floor_to, utc_date
+from millrace.functions.times import DAY_US, MINUTE_US, floor_to, utc_date
 from millrace.operators.intervals import merge_intervals
 from millrace.operators.ranking import latest_per_group
 from millrace.plans.run_logs.attempts import ATTEMPT, RECORD, TASK_RUN, is_error
@@ -85,10 +86,11 @@ def update_incidents(logs: DataFrame, folder: str, gap_minutes: int = 10) -> Dat
     end, and those that ended well before the earliest new error are left alone.
     """
     incidents = VersionedTable(logs.sparkSession, f"{folder}/incidents", day=utc_date("last_at"))
+    gap_us = gap_minutes * MINUTE_US
 
     def apply(fresh: DataFrame, batch: BatchId | None) -> None:
         new_days = days_of(fresh, "day")
-        reach = min(new_days, default=dt.date.max) + dt.timedelta(minutes=-gap_minutes)
+        reach = min(new_days, default=dt.date.max) - dt.timedelta(math.ceil(gap_us / DAY_US))
         days = {*new_days, *(day for day in incidents.days() if day >= reach)}
         singles = fresh.select(
             "dag_id",
@@ -98,9 +100,7 @@ def update_incidents(logs: DataFrame, folder: str, gap_minutes: int = 10) -> Dat
             "kills",
         )
         parts = incidents.read(days, like=singles).unionByName(singles)
-        merged = merge_intervals(
-            parts, ["dag_id"], "first_at", "last_at", gap_minutes * MINUTE_US, ["errors", "kills"]
-        )
+        merged = merge_intervals(parts, ["dag_id"], "first_at", "last_at", gap_us, ["errors", "kills"])
         incidents.overwrite(merged, days, batch)
 
     kills = F.col("signal_name").isNotNull().cast("int").alias("kills")

@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 
 from millrace.session import build_session
+from millrace.sources.datasets import SCHEMAS
+from tests.awkward_data import write_awkward_folder
+from tests.support import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -32,10 +35,32 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request, data_root):
-    """The ordinary sample, and the one with extra nulls and repeats."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.is_dir():
-        pytest.skip("the data folder has no odd sample")
-    return str(folder)
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(data_root):
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    write_awkward_folder(folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name in SCHEMAS:
+        write_dataset(folder, name, [])
+    return folder
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request):
+    """Each data folder in turn: the sample, awkward rows, and datasets without any row."""
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -6,10 +6,12 @@ from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.sources.datasets import SCHEMAS, dataset_path
+from millrace.sources.versioned import VersionedTable
 
 
 def day(number):
@@ -108,3 +110,27 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def evaluate(spark, expression, data_type, values):
+    """``expression(column)`` for each of ``values``, in order, as Python objects."""
+    rows = frame(spark, f"position int, value {data_type}", enumerate(values))
+    results = rows.select("position", expression(rows["value"]).alias("result")).toArrow()
+    return results.sort_by("position")["result"].to_pylist()
+
+
+def write_dataset(folder, name, rows):
+    """Store rows as the dataset ``name`` of a data folder."""
+    pq.write_table(arrow_table(name, rows), dataset_path(folder, name))
+
+
+def damaged(text, chance, alphabet):
+    """``text`` with one character dropped, replaced or inserted, or with its end cut off."""
+    at = chance.randrange(len(text) + 1)
+    head, other = text[:at], chance.choice(alphabet)
+    return chance.choice([head, head + text[at + 1 :], head + other + text[at + 1 :], head + other + text[at:]])
+
+
+def stored(spark, folder, name):
+    """The rows of a job's table."""
+    return VersionedTable(spark, f"{folder}/{name}").read()
