@@ -17,10 +17,13 @@ from millrace.functions.columns import as_column, bind
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_WHOLE_FILE = rf"\A\uFEFF?+{_RECORD}(?:\r?\n{_RECORD})*+\z"
-_RECORD_AFTER_HEADER = rf"\G(?:\A\uFEFF?+{_RECORD})?+\r?\n(?!\z)({_RECORD})"
+_HEADER = r"\A\x{FEFF}?+" + _RECORD
+_WHOLE_FILE = rf"{_HEADER}(?:\r?\n{_RECORD})*+\z"
 _WHOLE_NUMBER = r"\A *[+-]?\d+ *\z"
 
+# The next record after the header. Where quoting breaks down, the rest gives one empty record.
+_NEXT_RECORD = rf"\G(?:{_HEADER})?+(?!(?:\r?\n)?\z)(?:\r?\n({_RECORD})|(?s:.+))"
+
 
 def convert_field(text: Column, data_type: DataType) -> Column:
     """A field's text as ``data_type``; null if it does not fit. Fractions are never cut off."""
@@ -65,7 +68,8 @@ def parse_csv(text: Column | str, schema: StructType) -> Column:
     text = as_column(text)
 
     def check(line: Column) -> Column:
-        fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+        matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+        fields = F.when(line.contains('"'), matched).otherwise(F.split(line, ","))
         return bind(F.transform(fields, _unquote), lambda texts: _check_record(texts, schema))
 
     def verdict(checked: Column) -> Column:
@@ -76,5 +80,8 @@ def parse_csv(text: Column | str, schema: StructType) -> Column:
             F.array_position(checked["problem"], problem).cast("int").alias("bad_record_no"),
         )
 
-    lines = F.regexp_extract_all(text, F.lit(_RECORD_AFTER_HEADER), 1)
-    return bind(F.when(text.rlike(_WHOLE_FILE), F.transform(lines, check)), verdict)
+    def check_all(lines: Column) -> Column:
+        well_quoted = ~F.array_contains(lines, "") | text.rlike(_WHOLE_FILE)
+        return F.when(well_quoted, F.transform(lines, check))
+
+    return bind(bind(F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1), check_all), verdict)

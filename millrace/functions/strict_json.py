@@ -27,9 +27,11 @@ _BOUNDARY = "x" + secrets.token_hex(8)
 _SPACE = r"[ \t\r\n]*+"
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _STRING_OR_NUMBER = rf'"((?:[^"\\]++|\\.)*+)"|({_NUMBER})(?!{_SPACE}:)'
-_PLAIN_MEMBER = rf'"[^"\\\x00-\x1f]*+"{_SPACE}:{_SPACE}{_NUMBER}{_SPACE}'
-_PLAIN_OBJECT = (
-    rf"\A{_SPACE}\{{{_SPACE}(?:{_PLAIN_MEMBER}(?:,{_SPACE}{_PLAIN_MEMBER})*+)?\}}{_SPACE}\z"
+
+# The next member of a flat object of numbers whose names have no escapes.
+_PLAIN_MEMBER = (
+    rf'\G(?:\A{_SPACE}\{{|(?!\A),){_SPACE}"[^"\\\x00-\x1f]*+"{_SPACE}:{_SPACE}({_NUMBER}){_SPACE}'
+    rf'(?=,{_SPACE}"|\}}{_SPACE}\z)'
 )
 
 
@@ -106,9 +108,9 @@ def number_members(text: Column | str) -> Column:
     parser, which interns every name and so crawls when each document brings new ones.
     """
     text = as_column(text)
-    plain = F.arrays_zip(
-        F.regexp_extract_all(text, F.lit('"([^"]*+)"'), 1).alias("name"),
-        F.regexp_extract_all(text, F.lit(r'"[^"]*+"[\s:]++([^\s,}]++)'), 1).alias("number"),
+    plain = F.struct(
+        F.filter(F.split(text, '"'), lambda _, at: at % 2 == 1).alias("name"),
+        F.regexp_extract_all(text, F.lit(_PLAIN_MEMBER), 1).alias("number"),
     )
     general = F.transform(
         F.map_entries(parse_strict(_mark_scalars(text), "map<string, string>")),
@@ -116,7 +118,14 @@ def number_members(text: Column | str) -> Column:
             _string_value(entry["key"]).alias("name"), _number_text(entry["value"]).alias("number")
         ),
     )
-    return bind(F.when(text.rlike(_PLAIN_OBJECT), plain).otherwise(general), _last_of_each_name)
+
+    def either(parts: Column) -> Column:
+        names, numbers = parts["name"].alias("name"), parts["number"].alias("number")
+        # The pattern stops at the first thing it does not know, which leaves a name unmatched.
+        is_plain = (F.size(numbers) > 0) & (F.size(numbers) == F.size(names))
+        return F.when(is_plain, F.arrays_zip(names, numbers)).otherwise(general)
+
+    return bind(bind(plain, either), _last_of_each_name)
 
 
 def parse_json_map(text: Column | str) -> Column:

@@ -11,14 +11,15 @@ from millrace.session import split_skewed_joins
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", stored: bool = False
 ) -> DataFrame:
     """Join ``rows`` to ``table`` so that a hot key in ``rows`` is spread over many tasks.
 
-    Spark broadcasts ``table`` only if it measures it as small. Beyond that, adaptive execution
-    splits oversized partitions, but only when both sides come straight from a shuffle. Rebalancing
-    ``table`` makes sure of that even if it was just grouped by ``keys``.
+    Spark broadcasts ``table`` only if it finds it small. Beyond that, adaptive execution splits
+    oversized partitions, but only when both sides come straight from a shuffle. Rebalancing
+    ``table`` makes sure of that even if it was just grouped by ``keys``. Say ``stored`` to spare a
+    table that is read from files this step.
     """
     split_skewed_joins(rows.sparkSession)
-    joined = rows.join(table.hint("rebalance"), list(keys), how)
+    joined = rows.join(table if stored else table.hint("rebalance"), list(keys), how)
     return joined.select(*quoted_all(dict.fromkeys(rows.columns + joined.columns)))

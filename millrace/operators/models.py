@@ -6,12 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.operators.totals import sum_or_zero
 from millrace.session import materialize
 
 Center = Sequence[float]
@@ -24,11 +24,8 @@ _SETTLED_SHARE = 0.002
 _MAX_PASSES = 200
 
 
-def _examples(rows: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
-    return rows.select(
-        array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
-        label.cast("double").alias("label"),
-    )
+def _as_vector(features: Sequence[Column | str]) -> Column:
+    return array_to_vector(F.array(*features).cast("array<double>")).alias("features")
 
 
 def _linear_form(model, features: Sequence[Column]) -> Column:
@@ -40,7 +37,7 @@ def fit_linear(training: DataFrame, features: Sequence[Column], label: Column) -
     """The least-squares prediction of ``label`` from ``features``; 0 without training rows."""
     if training.isEmpty():
         return F.lit(0.0)
-    examples = _examples(training, features, label)
+    examples = training.select(_as_vector(features), label.cast("double").alias("label"))
     return _linear_form(LinearRegression(solver="normal", regParam=_RIDGE).fit(examples), features)
 
 
@@ -49,18 +46,38 @@ def fit_logistic(training: DataFrame, features: Sequence[Column], label: Column)
 
     Without examples of both outcomes there is nothing to separate, and a smoothed rate is used.
     """
-    rows, positives = training.agg(F.count("*"), F.count_if(label)).first()
-    if positives in (0, rows):
-        return F.lit((positives + 1) / (rows + 2))
-    learner = LogisticRegression(regParam=_RIDGE, tol=1e-4)
-    log_odds = _linear_form(learner.fit(_examples(training, features, label)), features)
-    return 1 / (1 + F.exp(-log_odds))
-
-
-def area_under_roc(rows: DataFrame, score: str, label: str) -> float:
-    """How well ``score`` ranks rows whose boolean ``label`` is true above the others."""
-    scored = rows.select(F.col(score).alias("rawPrediction"), F.col(label).cast("double").alias("label"))
-    return BinaryClassificationEvaluator(numBins=0).evaluate(scored)
+    names = [f"feature_{index}" for index in range(len(features))]
+    # The learner makes many passes, so equal examples are first merged into weighted ones.
+    examples = materialize(
+        training.select(label, *features).toDF("label", *names).groupBy("label", *names).count()
+    )
+    outcomes = dict(examples.groupBy("label").sum("count").collect())
+    if len(outcomes) < 2:
+        return F.lit((outcomes.get(True, 0) + 1) / (sum(outcomes.values()) + 2))
+    learner = LogisticRegression(regParam=_RIDGE, tol=1e-4, weightCol="count")
+    model = learner.fit(examples.select(_as_vector(names), F.col("label").cast("double"), "count"))
+    return 1 / (1 + F.exp(-_linear_form(model, features)))
+
+
+def probability_scores(rows: DataFrame, probability: str, label: str) -> DataFrame:
+    """One row: how many ``rows`` and ``positives``, the ``area_under_roc`` and the ``brier_score``.
+
+    Probabilities are ranked to five decimals, ties counting half, which bounds what one task sorts.
+    """
+    positive = F.col(label)
+    steps = rows.groupBy(F.round(probability, 5).alias("step")).agg(
+        F.count_if(positive).alias("positives"),
+        F.count_if(~positive).alias("negatives"),
+        F.sum((F.col(probability) - positive.cast("double")) ** 2).alias("misses"),
+    )
+    outranked = F.sum("negatives").over(Window.orderBy("step")) - F.col("negatives") / 2
+    positives, negatives = sum_or_zero("positives"), sum_or_zero("negatives")
+    return steps.withColumn("wins", F.col("positives") * outranked).agg(
+        (positives + negatives).alias("rows"),
+        positives.alias("positives"),
+        F.try_divide(F.sum("wins"), positives.cast("double") * negatives).alias("area_under_roc"),
+        F.try_divide(F.sum("misses"), positives + negatives).alias("brier_score"),
+    )
 
 
 def _distances(vector: str, centers: Sequence[Center]) -> Column:

@@ -20,11 +20,12 @@ BLOCK = dt.timedelta(days=7)
 
 
 class TrailingMean(NamedTuple):
-    """The mean of ``column`` over the last ``span``, if it has ``min_values`` values in it."""
+    """The mean of ``column`` over the ``span`` that ended ``lag`` ago, given ``min_values``."""
 
     column: str
     span: dt.timedelta
     min_values: int = 1
+    lag: dt.timedelta = dt.timedelta(0)
 
 
 def _micros(span: dt.timedelta) -> int:
@@ -39,11 +40,11 @@ def _in_blocks(rows: DataFrame, time: str, block: dt.timedelta) -> DataFrame:
 def trailing_means(
     rows: DataFrame, keys: Sequence[str], time: str, means: Mapping[str, TrailingMean]
 ) -> DataFrame:
-    """Add each of ``means``. A span excludes its start, includes the row, and skips nulls.
+    """Add each of ``means``. A span excludes its start, includes its end, and skips nulls.
 
     Rows near the end of a block are also lent to the next one, so one shuffle serves all spans.
     """
-    longest = max(mean.span for mean in means.values())
+    longest = max(mean.span + mean.lag for mean in means.values())
     block = max(BLOCK, longest)
     reach = floor_to(F.col("_at") + _micros(longest) - 1, _micros(block))
     lent = _in_blocks(rows, time, block).withColumn(
@@ -52,8 +53,10 @@ def trailing_means(
     in_block = Window.partitionBy(*quoted_all(keys), "_host").orderBy("_at")
 
     def compute(mean: TrailingMean) -> Column:
-        frame = in_block.rangeBetween(1 - _micros(mean.span), 0)
+        frame = in_block.rangeBetween(1 - _micros(mean.span + mean.lag), -_micros(mean.lag))
         values = as_column(mean.column)
+        if mean.min_values <= 1:
+            return F.avg(values).over(frame)
         return F.when(F.count(values).over(frame) >= mean.min_values, F.avg(values).over(frame))
 
     return (

@@ -28,15 +28,20 @@ def _as_matrix(lists: pa.Array, width: int) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def _score_batch(departures: pa.Array, covariances: pa.Array) -> pa.Array:
+def _score_batch(locations: pa.Array, departures: pa.Array, covariances: pa.Array) -> pa.Array:
     """Each row's squared distance over the measures it has, and the one that fits the rest worst."""
     values = _as_matrix(departures, _WIDTH)
     present = ~np.isnan(values)
+    # Rows of one location that have the same measures share one inverted matrix.
+    place = locations.dictionary_encode().indices.to_numpy().astype(np.int64)
+    cases = place * 2**_WIDTH + present @ 2 ** np.arange(_WIDTH)
+    _, examples, case_of_row = np.unique(cases, return_index=True, return_inverse=True)
     rows, columns = _UPPER_TRIANGLE
-    covariance = np.empty((len(values), _WIDTH, _WIDTH))
-    covariance[:, rows, columns] = covariance[:, columns, rows] = _as_matrix(covariances, len(rows))
-    covariance *= present[:, :, None] & present[:, None, :]
-    precision = np.linalg.inv(covariance + _NOISE_VARIANCE * np.eye(_WIDTH))
+    covariance = np.empty((len(examples), _WIDTH, _WIDTH))
+    entries = _as_matrix(covariances, len(rows))[examples]
+    covariance[:, rows, columns] = covariance[:, columns, rows] = entries
+    covariance *= present[examples, :, None] & present[examples, None, :]
+    precision = np.linalg.inv(covariance + _NOISE_VARIANCE * np.eye(_WIDTH))[case_of_row]
     values = np.nan_to_num(values)
     pull = np.einsum("nij,nj->ni", precision, values)
     misfit = np.where(present, pull**2 / np.einsum("nii->ni", precision), -1)
@@ -86,7 +91,7 @@ def score_readings(snapshots: DataFrame, threshold: float = 5.0) -> DataFrame:
         look_up(departures, _covariances(departures), LOCATION)
         .withColumn("measures", F.size(F.array_compact("departures")))
         .where(F.col("measures") > 0)
-        .withColumn("fit", score_batch("departures", "covariance"))
+        .withColumn("fit", score_batch("location_id", "departures", "covariance"))
     )
     # The Wilson-Hilferty transform maps a chi-square value to a standard normal one.
     spread = 2 / (9 * F.col("measures"))

@@ -9,31 +9,44 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import DAY_US, clock_micros, clock_time
+from millrace.functions.times import DAY_US, clock_micros
 from millrace.operators.lookup import look_up
 from millrace.operators.models import fit_linear
 from millrace.operators.timeseries import TrailingMean, trailing_means
 from millrace.plans.air_quality.series import HOUR, LOCATION, READING_KEY, current_readings
 from millrace.session import materialize
 
-_RECENT = {f"departure_{hours}h": TrailingMean("departure", hours * HOUR) for hours in (3, 12, 24)}
+_AHEAD = 24 * HOUR
+
+# A span this short holds only the reading at its very end.
+_INSTANT = dt.timedelta(microseconds=1)
+
+_BASELINE = {"baseline": TrailingMean("actual", _INSTANT, lag=_AHEAD)}
+_FEATURES = {
+    f"departure_{hours}h": TrailingMean("departure", max(hours * HOUR, _INSTANT), lag=_AHEAD)
+    for hours in (0, 4, 24)
+}
 
 # The logarithm of a forecast is held below this, where its exponential would overflow.
 _MAX_LEVEL = 700.0
 
 
+def _level(name: str) -> Column:
+    return F.log1p(F.greatest(name, F.lit(0.0)))
+
+
 def _departures(snapshots: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Each reading with its ``usual`` level before the cutoff, and recent departures from it."""
+    """Each reading with its ``usual`` level before the cutoff, and its ``departure`` from that."""
     levels = (
         current_readings(snapshots)
         .dropna(subset="pm2_5")
         .select(
             *READING_KEY,
-            "pm2_5",
-            F.log1p(F.greatest("pm2_5", F.lit(0.0))).alias("level"),
+            F.col("pm2_5").alias("actual"),
+            _level("pm2_5").alias("level"),
             F.pmod(clock_micros("reading_time"), F.lit(DAY_US)).alias("time_of_day"),
             (F.col("reading_time").cast("date") < F.lit(cutoff)).alias("is_training"),
         )
@@ -42,10 +55,9 @@ def _departures(snapshots: DataFrame, cutoff: dt.date) -> DataFrame:
     cycles = levels.groupBy(*cycle_key).agg(
         F.avg(F.when(F.col("is_training"), F.col("level"))).alias("usual")
     )
-    departures = look_up(levels, cycles, cycle_key).withColumn(
+    return look_up(levels, cycles, cycle_key).withColumn(
         "departure", F.zeroifnull(F.col("level") - F.col("usual"))
     )
-    return trailing_means(departures, LOCATION, "reading_time", _RECENT)
 
 
 def forecast_fine_particles(snapshots: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -54,23 +66,16 @@ def forecast_fine_particles(snapshots: DataFrame, cutoff: dt.date) -> DataFrame:
     ``baseline`` is the reading 24 hours earlier; readings without one are left out. A location
     that is new since the cutoff is forecast from its baseline alone.
     """
-    readings = materialize(_departures(snapshots, cutoff))
-    day_before = readings.select(
-        "location_id",
-        clock_time(clock_micros("reading_time") + DAY_US).alias("reading_time"),
-        F.col("pm2_5").alias("baseline"),
-        F.coalesce("usual", "level").alias("usual"),
-        "departure",
-        *_RECENT,
-    )
-    cases = readings.select(*READING_KEY, "pm2_5", "level", "is_training").join(
-        day_before, list(READING_KEY)
+    readings = trailing_means(
+        _departures(snapshots, cutoff), LOCATION, "reading_time", _BASELINE | _FEATURES
     )
-    features = [F.col(name) for name in ["departure", *_RECENT]]
-    lasting = fit_linear(cases.where("is_training"), features, F.col("level") - F.col("usual"))
-    level = F.least(F.greatest(F.col("usual") + lasting, F.lit(0.0)), F.lit(_MAX_LEVEL))
+    cases = materialize(readings.dropna(subset="baseline").drop("level", "time_of_day"))
+    features = [F.col(name) for name in _FEATURES]
+    lasting = fit_linear(cases.where("is_training"), features, F.col("departure"))
+    level = F.coalesce("usual", _level("baseline")) + lasting
+    predicted = F.expm1(F.least(F.greatest(level, F.lit(0.0)), F.lit(_MAX_LEVEL)))
     return cases.where(~F.col("is_training")).select(
-        *READING_KEY, F.col("pm2_5").alias("actual"), "baseline", F.expm1(level).alias("predicted")
+        *READING_KEY, "actual", "baseline", predicted.alias("predicted")
     )
 
 

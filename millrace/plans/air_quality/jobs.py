@@ -23,7 +23,7 @@ from millrace.session import materialize
 from millrace.sources.catalog import replace_table
 from millrace.sources.datasets import columns_of
 from millrace.sources.http import Transport, fetch_json
-from millrace.sources.versioned import VersionedTable, days_of
+from millrace.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +65,7 @@ def fetch_responses(
 
 def open_snapshots(spark: SparkSession, base: str) -> VersionedTable:
     """The Parquet snapshots in ``<base>/snapshots``, stored by logical date."""
-    return VersionedTable(spark, f"{base}/snapshots", day="logical_date")
+    return VersionedTable(spark, f"{base}/snapshots", "logical_date")
 
 
 def write_snapshot(rows: DataFrame, base: str, logical_date: dt.date) -> VersionedTable:
@@ -87,7 +87,8 @@ def merge_responses(responses: DataFrame, base: str) -> VersionedTable:
 
     usable = checked.where(is_usable())
     fresh = hourly_rows(latest_per_group(usable, SNAPSHOT_KEY, ["fetched_at", "response_id"]))
-    snapshots, days = open_snapshots(spark, base), days_of(usable, "logical_date")
+    snapshots = open_snapshots(spark, base)
+    days = snapshots.partitions_of(usable)
     refetched = usable.select(*SNAPSHOT_KEY).distinct()
     kept = look_up(snapshots.read(days, like=fresh), refetched, SNAPSHOT_KEY, "anti")
     return snapshots.overwrite(kept.unionByName(fresh), days)

@@ -19,7 +19,7 @@ UNRATED = "unrated"
 
 
 def _with_area(rows: DataFrame, locations: DataFrame) -> DataFrame:
-    return look_up(rows, locations.select("location_id", "area"), LOCATION)
+    return look_up(rows, locations.select("location_id", "area"), LOCATION, stored=True)
 
 
 def worst_locations(snapshots: DataFrame, locations: DataFrame, count: int = 10) -> DataFrame:

@@ -92,8 +92,8 @@ def accepted_rows(
     Pass ``rejected`` if ``rejected_batches`` has been stored already.
     """
     if rejected is None:
-        rejected = rejected_batches(staged, batch)
-    return look_up(staged, rejected.select(*batch), batch, "anti")
+        return look_up(staged, rejected_batches(staged, batch), batch, "anti")
+    return look_up(staged, rejected, batch, "anti", stored=True)
 
 
 def apply_accepted(

@@ -7,6 +7,8 @@ repeated records, which spares the logs a shuffle to remove them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,27 +67,47 @@ def task_runs(logs: DataFrame) -> DataFrame:
     )
 
 
-def attempt_summary(logs: DataFrame) -> DataFrame:
-    """Each attempt's span, duration, outcome and numbers of distinct records and warnings.
+def as_bits(logs: DataFrame) -> DataFrame:
+    """Each record as a set bit in its attempt's ``word`` of 64 record numbers.
 
-    Records are counted as bits, 64 to a word. A repeat sets the same bit again, so the counts are
-    exact while only words, not records, are shuffled.
+    A repeat sets the same bit again. So records can be counted exactly while only words, not
+    records, are shuffled or stored. The bit is in ``records``, and if due in ``warnings`` or
+    ``errors``.
     """
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("record_no", F.lit(64)))
-    return (
-        logs.groupBy(*ATTEMPT, F.shiftright("record_no", 6))
-        .agg(
-            *span("ts", "ts"),
-            F.bit_or(bit).alias("records"),
-            F.bit_or(F.when(is_warning(), bit).otherwise(0)).alias("warnings"),
-            F.bool_or(is_error()).alias("failed"),
-        )
-        .groupBy(*ATTEMPT)
-        .agg(
-            *span(),
-            seconds_between(F.min("started_at"), F.max("ended_at")).alias("duration_s"),
-            F.sum(F.bit_count("records")).alias("records"),
-            F.sum(F.bit_count("warnings")).alias("warnings"),
-            F.bool_or("failed").alias("failed"),
-        )
+    return logs.select(
+        *ATTEMPT,
+        F.shiftright("record_no", 6).alias("word"),
+        F.col("ts").alias("started_at"),
+        F.col("ts").alias("ended_at"),
+        bit.alias("records"),
+        F.when(is_warning(), bit).otherwise(0).alias("warnings"),
+        F.when(is_error(), bit).otherwise(0).alias("errors"),
+    )
+
+
+def merge_words(bits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row for each word, kept apart ``by`` further columns."""
+    merged = [F.bit_or(name).alias(name) for name in ("records", "warnings", "errors")]
+    return bits.groupBy(*ATTEMPT, "word", *by).agg(*span(), *merged)
+
+
+def count_bits(name: str) -> Column:
+    """An aggregate for the number of distinct records set in a column of merged words."""
+    return F.sum(F.bit_count(name)).alias(name)
+
+
+def summarize_words(words: DataFrame) -> DataFrame:
+    """Each attempt's span, duration, outcome and numbers of records and warnings."""
+    return words.groupBy(*ATTEMPT).agg(
+        *span(),
+        seconds_between(F.min("started_at"), F.max("ended_at")).alias("duration_s"),
+        count_bits("records"),
+        count_bits("warnings"),
+        F.bool_or(F.col("errors") != 0).alias("failed"),
     )
+
+
+def attempt_summary(logs: DataFrame) -> DataFrame:
+    """Each attempt's span, duration, outcome and numbers of distinct records and warnings."""
+    return summarize_words(merge_words(as_bits(logs)))

@@ -58,6 +58,7 @@ def parse_log_files(files: DataFrame) -> DataFrame:
     members are null. Files that fit neither layout are ignored.
     """
     path = F.col("file_path")
+    all_lines = F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n")
     lines = (
         files.where(path.rlike(TASK_LOG_PATH) | path.rlike(PARSER_LOG_PATH))
         .withColumns(
@@ -70,7 +71,7 @@ def parse_log_files(files: DataFrame) -> DataFrame:
                 "source_file": _from_path(PARSER_LOG_PATH, 1),
             }
         )
-        .select("file_path", *_ORIGIN, F.posexplode(F.split("body", r"\r?\n")).alias("offset", "line"))
+        .select("file_path", *_ORIGIN, F.posexplode(all_lines).alias("offset", "line"))
         .where(F.col("line") != "")
     )
     fields = ", ".join(f"{name}: string" for name in _MEMBERS)

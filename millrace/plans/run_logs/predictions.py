@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import utc_midnight
 from millrace.operators.lookup import look_up
-from millrace.operators.models import area_under_roc, fit_linear, fit_logistic
+from millrace.operators.models import fit_linear, fit_logistic, probability_scores
 from millrace.operators.ordered import OrderedGroups
 from millrace.plans.run_logs.attempts import (
     ATTEMPT,
@@ -57,7 +57,7 @@ def _with_history(finished: DataFrame, tasks: DataFrame, value: Column) -> DataF
         )
     )
     starts = look_up(counted.where(~is_end).drop("is_end", "at"), recent, [*TASK, "count"])
-    known = look_up(starts, tasks.select(*TASK, "task_kind"), TASK)
+    known = look_up(starts, tasks.select(*TASK, "task_kind"), TASK, stored=True)
     return materialize(known.fillna(0, ["recent_weight", "recent_total"]))
 
 
@@ -92,13 +92,7 @@ def predict_failures(logs: DataFrame, tasks: DataFrame, cutoff: dt.date) -> Data
 
 def failure_scores(predictions: DataFrame) -> DataFrame:
     """One row with the area under the ROC curve and the Brier score of predicted risks."""
-    miss = F.col("risk") - F.col("failed").cast("double")
-    return predictions.agg(
-        F.count("*").alias("attempts"),
-        F.count_if("failed").alias("failures"),
-        F.lit(area_under_roc(predictions, "risk", "failed")).alias("area_under_roc"),
-        F.avg(miss * miss).alias("brier_score"),
-    )
+    return probability_scores(predictions, "risk", "failed")
 
 
 def predict_durations(logs: DataFrame, tasks: DataFrame, cutoff: dt.date) -> DataFrame:

@@ -76,7 +76,8 @@ def retry_policy_audit(logs: DataFrame, tasks: DataFrame) -> DataFrame:
     )
     allowed = F.coalesce("retries", F.lit(DEFAULT_RETRIES))
     delay = F.coalesce("retry_delay_s", F.lit(DEFAULT_RETRY_DELAY_S))
-    return look_up(retries, tasks.select(*TASK, "retries", "retry_delay_s"), TASK).select(
+    policies = tasks.select(*TASK, "retries", "retry_delay_s")
+    return look_up(retries, policies, TASK, stored=True).select(
         *TASK_RUN,
         "attempt",
         (F.col("attempt") - 1 > allowed).alias("over_limit"),

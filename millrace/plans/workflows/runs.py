@@ -73,7 +73,8 @@ def run_summary(logs: DataFrame, workflows: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("tasks"), F.count_if("failed").alias("failed_tasks"), *span())
     )
     overran = duration_us() > F.col("timeout_minutes").cast("bigint") * MINUTE_US
-    return look_up(runs, workflows.select("dag_id", "timeout_minutes"), ["dag_id"]).select(
+    timeouts = workflows.select("dag_id", "timeout_minutes")
+    return look_up(runs, timeouts, ["dag_id"], stored=True).select(
         *runs.columns,
         seconds_between(logical_time(), "started_at").alias("lag_s"),
         F.coalesce(overran, F.lit(False)).alias("timed_out"),
@@ -82,7 +83,7 @@ def run_summary(logs: DataFrame, workflows: DataFrame) -> DataFrame:
 
 def due_records(logs: DataFrame, workflows: DataFrame, as_of: dt.date) -> DataFrame:
     """The records in each workflow's period at ``as_of``, or with catch-up in all up to it."""
-    scheduled = look_up(logs, _scheduled(workflows), ["dag_id"], "inner")
+    scheduled = look_up(logs, _scheduled(workflows), ["dag_id"], "inner", stored=True)
     due = select_due(scheduled, "ts", F.col("every"), as_of, F.col("start_date"), F.col("catchup"))
     return due.select(*RECORD, "period_start").distinct()
 

@@ -52,7 +52,8 @@ def returned_members(
 def branch_decisions(values: DataFrame, tasks: DataFrame, logs: DataFrame) -> DataFrame:
     """For each decision of a branching task and each successor: was it chosen, and did it run."""
     branching = tasks.where(F.col("task_kind") == "branch").select(*TASK)
-    decisions = latest_values(look_up(values, branching, TASK, "semi"), RETURN_KEY).select(
+    of_branching = look_up(values, branching, TASK, "semi", stored=True)
+    decisions = latest_values(of_branching, RETURN_KEY).select(
         *RUN, F.col("task_id").alias("parent"), listed_strings("value_json").alias("named")
     )
     ran = logs.select(*TASK_RUN).distinct().withColumn("ran", F.lit(True))

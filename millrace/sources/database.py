@@ -112,6 +112,18 @@ def _transaction(spark: SparkSession, connection: Connection) -> Iterator[_Trans
         link.close()
 
 
+def _remove_repeats(database: _Transaction, side: str, key: str) -> None:
+    rows, keys = database.first_integers(f"SELECT COUNT({key}), COUNT(DISTINCT {key}) FROM {side}", 2)
+    if rows == keys:
+        return
+    database.execute(f"ALTER TABLE {side} ADD COLUMN load_no BIGINT GENERATED ALWAYS AS IDENTITY")
+    database.execute(f"ALTER TABLE {side} ADD PRIMARY KEY ({key}, load_no)")
+    database.execute(
+        f"DELETE FROM {side} WHERE EXISTS (SELECT 1 FROM {side} earlier "
+        f"WHERE earlier.{key} = {side}.{key} AND earlier.load_no < {side}.load_no)"
+    )
+
+
 def write_jdbc(
     rows: DataFrame, connection: Connection, table: str, key: str, connections: int = 8
 ) -> None:
@@ -130,21 +142,15 @@ def write_jdbc(
             database.execute(
                 f"CREATE TABLE {target} ({definitions}, PRIMARY KEY ({_identifier(key)}))"
             )
-        database.execute(
-            f"CREATE TABLE {side} ({definitions}, load_no BIGINT GENERATED ALWAYS AS IDENTITY)"
-        )
+        database.execute(f"CREATE TABLE {side} ({definitions})")
     try:
         options = {"batchsize": "10000", **connection.properties}
         rows.repartition(connections).write.jdbc(connection.url, side, "append", options)
         with _transaction(spark, connection) as database:
-            database.execute(f"ALTER TABLE {side} ADD PRIMARY KEY ({_identifier(key)}, load_no)")
+            _remove_repeats(database, side, _identifier(key))
+            database.execute(f"LOCK TABLE {target} IN EXCLUSIVE MODE")
             database.execute(f"DELETE FROM {target}")
-            database.execute(
-                f"INSERT INTO {target} ({names}) SELECT {names} FROM {side} loaded "
-                f"WHERE NOT EXISTS (SELECT 1 FROM {side} earlier "
-                f"WHERE earlier.{_identifier(key)} = loaded.{_identifier(key)} "
-                "AND earlier.load_no < loaded.load_no)"
-            )
+            database.execute(f"INSERT INTO {target} ({names}) SELECT {names} FROM {side}")
     finally:
         with _transaction(spark, connection) as database:
             database.execute(f"DROP TABLE {side}")

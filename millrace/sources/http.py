@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
@@ -13,11 +13,10 @@ import pyarrow as pa
 import requests as http_client
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from millrace.functions.columns import quoted_all
 from millrace.operators.ranking import top_per_group
+from millrace.sources.bodies import with_bodies
 
 GOOD_STATUSES = range(200, 400)
 
@@ -32,9 +31,6 @@ _OUTCOME = pa.schema(
     }
 )
 
-# A task hands its answers on once their bodies reach this many characters.
-_BATCH_CHARACTERS = 16 * 2**20
-
 
 class Answer(NamedTuple):
     """What one try got. A try that timed out has neither status nor body."""
@@ -139,23 +135,8 @@ def fetch(
                 break
         return outcome
 
-    def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            outcomes, characters = [], 0
-            for done, request in enumerate(batch.to_pylist(), start=1):
-                outcomes.append(send(request))
-                characters += len(outcomes[-1]["body"] or "")
-                if characters >= _BATCH_CHARACTERS or done == len(batch):
-                    sent = batch.slice(done - len(outcomes), len(outcomes))
-                    answers = pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
-                    yield pa.RecordBatch.from_arrays(
-                        sent.columns + answers.columns, sent.column_names + answers.column_names
-                    )
-                    outcomes, characters = [], 0
-
-    schema = StructType([*requests.schema, *from_arrow_schema(_OUTCOME)])
     tasks = connections or requests.sparkSession.sparkContext.defaultParallelism
-    return requests.repartition(tasks).mapInArrow(send_all, schema)
+    return with_bodies(requests.repartition(tasks), send, _OUTCOME)
 
 
 def fetch_json(

@@ -5,18 +5,27 @@ from __future__ import annotations
 import os
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.sources.bodies import with_bodies
 from millrace.sources.folders import Folder
 
 # Hadoop's names for stores that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3"}
 
+_BYTES_PER_TASK = 128 * 2**20
+
+
+def _shown(folder: str) -> str:
+    """A local folder as a plain path that any program can open; any other as its address."""
+    return folder.removeprefix("file:")
+
 
 def _open_store(folder: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = folder.partition(":")
@@ -53,7 +62,7 @@ def land_files(files: DataFrame, folder: str, name: Column) -> DataFrame:
             with store.open_output_stream(draft, compression=None) as stream:
                 stream.write(body.encode())
             store.move(draft, target)
-            return f"{root.removeprefix('file:')}/{file_name}"
+            return f"{_shown(root)}/{file_name}"
 
         for names, bodies in batches:
             yield pa.array(map(write_one, names.to_pylist(), bodies.to_pylist()), pa.string())
@@ -68,6 +77,29 @@ def land_files(files: DataFrame, folder: str, name: Column) -> DataFrame:
     ).drop("body")
 
 
+def read_landed(landed: DataFrame, folder: str) -> DataFrame:
+    """Add the ``body`` of each file that ``land_files`` put in ``folder``, read from its path.
+
+    The executors open the files directly, so no one machine has to list millions of them.
+    """
+    spark = landed.sparkSession
+    root = Folder(spark, folder).uri()
+    files = landed.dropna(subset="landed_path")
+    total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
+    opened = []
+
+    def read(row: Mapping[str, Any]) -> dict[str, str]:
+        if not opened:
+            opened.extend(_open_store(root))
+        store, base = opened
+        path = base + row["landed_path"].removeprefix(_shown(root))
+        with store.open_input_stream(path, compression=None) as stream:
+            return {"body": stream.read().decode()}
+
+    return with_bodies(files.repartition(tasks), read, pa.schema({"body": pa.string()}))
+
+
 def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """``file_path``, ``modified_at`` and ``body`` of each nonempty file under ``folder``.
 

@@ -21,11 +21,12 @@ from pyspark.sql.types import StructType
 from millrace.functions.columns import as_column, quoted_all
 from millrace.sources.folders import Folder
 
-_DAY_COLUMN = "partition_day"
-_NO_DAY = "none"
+_KEY_COLUMN = "partition_key"
+_NULL_KEY = "none"
 _UNPARTITIONED = "all"
 
-Days = Iterable[dt.date | None]
+# Partitions are named by their value or by its text.
+Partitions = Iterable[dt.date | int | str | None]
 
 
 class BatchId(NamedTuple):
@@ -35,8 +36,8 @@ class BatchId(NamedTuple):
     number: int
 
 
-def _day_keys(days: Days) -> set[str]:
-    return {day.isoformat() if day else _NO_DAY for day in days}
+def _keys(partitions: Partitions) -> set[str]:
+    return {_NULL_KEY if value is None else str(value) for value in partitions}
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -47,19 +48,21 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 class VersionedTable:
     """A table at ``path``.
 
-    Give ``day``, a date expression over its rows, to store the table by day. Single days can then
-    be read and replaced at a cost that does not grow with the rest of the table.
+    ``partition`` is a date or whole number computed from each row, with at most some thousands of
+    values. Single partitions are read and replaced without touching the rest of the table.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        day: Column | str | None = None,
+        partition: Column | str | None = None,
         file_format: str = "parquet",
     ) -> None:
         self.spark = spark
-        self.day = None if day is None else as_column(day)
+        self._key = None
+        if partition is not None:
+            self._key = F.coalesce(as_column(partition).cast("string"), F.lit(_NULL_KEY))
         self._folder = Folder(spark, path)
         self._format = file_format
 
@@ -73,17 +76,20 @@ class VersionedTable:
             return False
         return self._last_commit()["batches"].get(batch.query, -1) >= batch.number
 
-    def days(self) -> list[dt.date]:
-        """The days that hold rows."""
-        keys = self._last_commit()["folders"].keys() - {_NO_DAY, _UNPARTITIONED}
-        return sorted(map(dt.date.fromisoformat, keys))
+    def partitions(self) -> list[str]:
+        """The partitions that hold rows."""
+        return sorted(self._last_commit()["folders"])
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` belong to."""
+        return [row[0] for row in rows.select(self._key).distinct().collect()]
 
     def folders(self) -> list[str]:
         """The folders of the current version, for readers outside this library."""
         return self._paths(self._last_commit(), None)
 
-    def read(self, days: Days | None = None, like: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those of ``days``. Later writes do not change the result.
+    def read(self, partitions: Partitions | None = None, like: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those of ``partitions``. Later writes do not change the result.
 
         A table that does not exist yet is an error, unless ``like`` supplies its columns.
         """
@@ -93,28 +99,28 @@ class VersionedTable:
                 raise FileNotFoundError(f"no table at {self._folder.path}")
             return like.limit(0)
         schema = StructType.fromJson(commit["schema"])
-        paths = self._paths(commit, days)
+        paths = self._paths(commit, partitions)
         if not paths:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).format(self._format).load(paths)
 
     def overwrite(
-        self, rows: DataFrame, days: Days | None = None, batch: BatchId | None = None
+        self, rows: DataFrame, partitions: Partitions | None = None, batch: BatchId | None = None
     ) -> VersionedTable:
-        """Replace the whole table, or only ``days``, even those for which ``rows`` has nothing.
+        """Replace the whole table, or only ``partitions``, even those for which ``rows`` has nothing.
 
         A ``batch`` that has been applied before is skipped.
         """
         if self.has_applied(batch):
             return self
         last = self._last_commit()
-        if days is None:
+        if partitions is None:
             return self._commit(last, rows, self._write(rows), batch)
         self._require_same_layout(last, rows)
-        replaced = _day_keys(days)
+        replaced = _keys(partitions)
         written = self._write(rows)
         if strays := written.keys() - replaced:
-            raise ValueError(f"rows lie outside the days to replace: {sorted(strays)}")
+            raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
         kept = {key: names for key, names in last["folders"].items() if key not in replaced}
         return self._commit(last, rows, kept | written, batch)
 
@@ -140,12 +146,12 @@ class VersionedTable:
             return {"version": 0, "folders": {}, "batches": {}}
         return json.loads(self._folder.read_text(f"commits/{name}"))
 
-    def _paths(self, commit: dict, days: Days | None) -> list[str]:
+    def _paths(self, commit: dict, partitions: Partitions | None) -> list[str]:
         keys = commit["folders"].keys()
-        if days is not None:
+        if partitions is not None:
             if _UNPARTITIONED in keys:
-                raise ValueError(f"{self._folder.path} is not stored by day")
-            keys &= _day_keys(days)
+                raise ValueError(f"{self._folder.path} is not partitioned")
+            keys &= _keys(partitions)
         root = self._folder.path
         return [f"{root}/{name}" for key in sorted(keys) for name in commit["folders"][key]]
 
@@ -155,22 +161,21 @@ class VersionedTable:
         stored = StructType.fromJson(last["schema"]).simpleString()
         if stored != rows.schema.simpleString():
             raise ValueError(f"expected rows of {stored}, not {rows.schema.simpleString()}")
-        if last["folders"] and (_UNPARTITIONED in last["folders"]) != (self.day is None):
-            raise ValueError(f"open {self._folder.path} with the day it was written with")
+        if last["folders"] and (_UNPARTITIONED in last["folders"]) != (self._key is None):
+            raise ValueError(f"open {self._folder.path} with the partition it was written with")
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         name = f"data/{uuid.uuid4().hex}"
         target = f"{self._folder.path}/{name}"
-        if self.day is None:
+        if self._key is None:
             rows.write.format(self._format).save(target)
             return {_UNPARTITIONED: [name]}
-        keyed = rows.withColumn(_DAY_COLUMN, F.coalesce(self.day.cast("string"), F.lit(_NO_DAY)))
-        # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-        writer = keyed.hint("rebalance", _DAY_COLUMN).write.partitionBy(_DAY_COLUMN)
-        writer.format(self._format).save(target)
+        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+        keyed = rows.withColumn(_KEY_COLUMN, self._key).hint("rebalance", _KEY_COLUMN)
+        keyed.write.partitionBy(_KEY_COLUMN).format(self._format).save(target)
         return {
             child.partition("=")[2]: [f"{name}/{child}"]
-            for child in self._folder.names(f"{name}/{_DAY_COLUMN}=*")
+            for child in self._folder.names(f"{name}/{_KEY_COLUMN}=*")
         }
 
     def _commit(
@@ -185,8 +190,3 @@ class VersionedTable:
         }
         self._folder.create_text(f"commits/{version:010d}.json", json.dumps(commit))
         return self
-
-
-def days_of(rows: DataFrame, day: Column | str) -> list[dt.date | None]:
-    """The distinct days that ``rows`` touch: a list bounded by the calendar, not by the data."""
-    return [row[0] for row in rows.select(as_column(day)).distinct().collect()]

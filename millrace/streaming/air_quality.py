@@ -14,7 +14,7 @@ from millrace.plans.air_quality.responses import (
 from millrace.plans.air_quality.series import READING_KEY, current_readings, reading_date
 from millrace.session import materialize
 from millrace.sources.versioned import BatchId, VersionedTable
-from millrace.streaming.incremental import merge_by_day, process_available
+from millrace.streaming.incremental import day_of_year, keep_derived, process_available
 
 
 def ingest_new_responses(responses: DataFrame, folder: str) -> DataFrame:
@@ -23,7 +23,7 @@ def ingest_new_responses(responses: DataFrame, folder: str) -> DataFrame:
     Unusable responses go to ``<folder>/quarantine`` with their problem.
     """
     spark = responses.sparkSession
-    hours = VersionedTable(spark, f"{folder}/hours", day="logical_date")
+    hours = VersionedTable(spark, f"{folder}/hours", "logical_date")
     quarantine = VersionedTable(spark, f"{folder}/quarantine")
 
     def process(checked: DataFrame, batch: BatchId | None) -> None:
@@ -41,12 +41,11 @@ def update_alerts(snapshots: DataFrame, folder: str, above_aqi: float = 150) ->
     bring back an alert that a newer one had withdrawn.
     """
     spark = snapshots.sparkSession
-    current = VersionedTable(spark, f"{folder}/current", day=reading_date())
-    alerts = VersionedTable(spark, f"{folder}/alerts", day=reading_date())
+    current = VersionedTable(spark, f"{folder}/current", day_of_year(reading_date()))
+    alerts = VersionedTable(spark, f"{folder}/alerts", day_of_year(reading_date()))
 
-    def process(rows: DataFrame, batch: BatchId | None) -> None:
-        days = merge_by_day(current, rows, current_readings, batch)
-        alerts.overwrite(current.read(days).where(F.col("us_aqi") > above_aqi), days, batch)
+    def unhealthy(readings: DataFrame) -> DataFrame:
+        return readings.where(F.col("us_aqi") > above_aqi)
 
     indexes = snapshots.select(*READING_KEY, "logical_date", "us_aqi")
-    return process_available(indexes, folder, process, alerts)
+    return keep_derived(indexes, folder, current, current_readings, alerts, unhealthy)

@@ -8,18 +8,24 @@ table records the last micro-batch it took, which makes a replay after a failure
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from millrace.operators.steps import Step
 from millrace.session import materialize, temporary_intermediates
-from millrace.sources.versioned import BatchId, VersionedTable, days_of, no_rows
+from millrace.sources.versioned import BatchId, VersionedTable, no_rows
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
+def day_of_year(day: Column | str) -> Column:
+    """The partition of a date. Years share theirs, so far-flung dates cannot multiply folders."""
+    return F.dayofyear(day)
+
+
 def process_available(
     stream: DataFrame,
     folder: str,
@@ -54,28 +60,45 @@ def first_arrivals(
     ``<folder>/seen`` are searched. The rows are entered in it only when the block succeeds, and a
     replay after a failure therefore gets the same rows again.
     """
-    ledger = VersionedTable(rows.sparkSession, f"{folder}/seen", day)
+    ledger = VersionedTable(rows.sparkSession, f"{folder}/seen", day_of_year(day))
     fresh = materialize(rows.distinct())
     if ledger.exists():
-        seen = ledger.read(days_of(fresh, day))
+        seen = ledger.read(ledger.partitions_of(fresh))
         fresh = materialize(fresh.join(seen, list(identity), "anti"))
     yield fresh
     ledger.append(fresh.select(*identity, day), batch)
 
 
-def merge_by_day(
-    table: VersionedTable,
-    updates: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    batch: BatchId | None,
-) -> list[dt.date | None]:
-    """Merge ``updates`` into the days of ``table`` that they touch, and return those days.
+def merge_into(
+    table: VersionedTable, updates: DataFrame, combine: Step, batch: BatchId | None
+) -> list[str]:
+    """Merge ``updates`` into the partitions of ``table`` that they touch, and return those.
 
     ``combine`` reduces rows to one per key, and must accept its own results again.
     """
+    if not table.exists():
+        return table.overwrite(combine(updates), batch=batch).partitions()
     updates = materialize(combine(updates))
-    days = days_of(updates, table.day)
-    if table.exists():
-        updates = combine(table.read(days).unionByName(updates))
-    table.overwrite(updates, days, batch)
-    return days
+    touched = table.partitions_of(updates)
+    table.overwrite(combine(table.read(touched).unionByName(updates)), touched, batch)
+    return touched
+
+
+def keep_derived(
+    stream: DataFrame,
+    folder: str,
+    state: VersionedTable,
+    combine: Step,
+    result: VersionedTable,
+    derive: Step,
+) -> DataFrame:
+    """Merge what has arrived into ``state``, and derive the same partitions of ``result`` anew.
+
+    ``combine`` must be blind to repeated rows; that is what spares these jobs a ledger.
+    """
+
+    def process(rows: DataFrame, batch: BatchId | None) -> None:
+        touched = merge_into(state, rows, combine, batch)
+        result.overwrite(derive(state.read(touched)), touched, batch)
+
+    return process_available(stream, folder, process, result)

@@ -15,7 +15,7 @@ from millrace.plans.orders.documents import (
     rejected_payload,
 )
 from millrace.sources.versioned import BatchId, VersionedTable
-from millrace.streaming.incremental import first_arrivals, merge_by_day, process_available
+from millrace.streaming.incremental import day_of_year, first_arrivals, merge_into, process_available
 
 
 def _add_up(totals: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def update_daily_totals(documents: DataFrame, folder: str) -> DataFrame:
     Invalid documents are counted as rejected and go to ``<folder>/quarantine``.
     """
     spark = documents.sparkSession
-    totals = VersionedTable(spark, f"{folder}/totals", day="order_date")
+    totals = VersionedTable(spark, f"{folder}/totals", day_of_year("order_date"))
     quarantine = VersionedTable(spark, f"{folder}/quarantine")
     valued = check_documents(documents).select(
         "doc_id",
@@ -47,6 +47,6 @@ def update_daily_totals(documents: DataFrame, folder: str) -> DataFrame:
         with first_arrivals(rows, ["doc_id"], "order_date", folder, batch) as fresh:
             quarantine.append(fresh.where(~is_valid()).select("doc_id", "problem", "payload"), batch)
             counts = {"documents": F.lit(1), "rejected": (~is_valid()).cast("int")}
-            merge_by_day(totals, fresh.withColumns(counts), _add_up, batch)
+            merge_into(totals, fresh.withColumns(counts), _add_up, batch)
 
     return process_available(valued, folder, process, totals)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,97 +11,104 @@ from pyspark.sql import functions as F
 from millrace.functions.times import DAY_US, MINUTE_US, floor_to, utc_date
 from millrace.operators.intervals import merge_intervals
 from millrace.operators.ranking import latest_per_group
-from millrace.plans.run_logs.attempts import ATTEMPT, RECORD, TASK_RUN, is_error
+from millrace.plans.run_logs.attempts import (
+    ATTEMPT,
+    RECORD,
+    TASK_RUN,
+    as_bits,
+    count_bits,
+    is_error,
+    merge_words,
+    summarize_words,
+)
 from millrace.plans.workflows.runs import logical_time
-from millrace.sources.versioned import BatchId, VersionedTable, days_of
-from millrace.streaming.incremental import first_arrivals, merge_by_day, process_available
+from millrace.sources.versioned import BatchId, VersionedTable
+from millrace.streaming.incremental import (
+    day_of_year,
+    first_arrivals,
+    keep_derived,
+    process_available,
+)
 
 _HALF_HOUR_US = 30 * MINUTE_US
 
 
-def _each_record_once(
-    records: DataFrame,
-    folder: str,
-    apply: Callable[[DataFrame, BatchId | None], None],
-    result: VersionedTable,
-) -> DataFrame:
-    def process(rows: DataFrame, batch: BatchId | None) -> None:
-        with first_arrivals(rows, RECORD, "day", folder, batch) as fresh:
-            apply(fresh, batch)
-
-    return process_available(records.withColumn("day", utc_date("ts")), folder, process, result)
-
-
-def _highest_attempts(states: DataFrame) -> DataFrame:
-    merged = states.groupBy(*ATTEMPT).agg(
-        F.min("started_at").alias("started_at"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("records").alias("records"),
-        F.bool_or("failed").alias("failed"),
+def _highest_attempts(words: DataFrame) -> DataFrame:
+    attempts = summarize_words(words).select(
+        *ATTEMPT, "started_at", F.col("ended_at").alias("last_seen"), "records", "failed"
     )
-    return latest_per_group(merged, TASK_RUN, ["attempt"])
+    return latest_per_group(attempts, TASK_RUN, ["attempt"])
 
 
 def update_task_states(logs: DataFrame, folder: str) -> DataFrame:
-    """Keep each task run's highest attempt and its outcome in ``<folder>/states``."""
-    states = VersionedTable(logs.sparkSession, f"{folder}/states", day=utc_date(logical_time()))
+    """Keep each task run's highest attempt and its outcome in ``<folder>/states``.
+
+    ``<folder>/words`` remembers which records have been seen, at one bit each.
+    """
+    run_day = day_of_year(utc_date(logical_time()))
+    words = VersionedTable(logs.sparkSession, f"{folder}/words", run_day)
+    states = VersionedTable(logs.sparkSession, f"{folder}/states", run_day)
+    return keep_derived(as_bits(logs), folder, words, merge_words, states, _highest_attempts)
 
-    def apply(fresh: DataFrame, batch: BatchId | None) -> None:
-        single = {"started_at": F.col("ts"), "last_seen": F.col("ts"), "records": F.lit(1)}
-        merge_by_day(states, fresh.withColumns(single), _highest_attempts, batch)
 
-    records = logs.select(*RECORD, "ts", is_error().alias("failed"))
-    return _each_record_once(records, folder, apply, states)
+def _merge_half_hours(bits: DataFrame) -> DataFrame:
+    return merge_words(bits, by=["half_hour", "day"])
 
 
-def _add_up_windows(windows: DataFrame) -> DataFrame:
-    return windows.groupBy("dag_id", "window_start").agg(
-        F.sum("records").alias("records"),
-        F.sum("errors").alias("errors"),
-        (F.sum("errors") / F.sum("records")).alias("error_rate"),
+def _sliding_windows(words: DataFrame) -> DataFrame:
+    starts = [F.timestamp_micros(F.col("half_hour") - earlier) for earlier in (0, _HALF_HOUR_US)]
+    return (
+        words.withColumn("window_start", F.explode(F.array(*starts)))
+        .where(utc_date("window_start") == F.col("day"))
+        .groupBy("dag_id", "window_start")
+        .agg(count_bits("records"), count_bits("errors"))
+        .withColumn("error_rate", F.col("errors") / F.col("records"))
     )
 
 
 def update_error_rates(logs: DataFrame, folder: str) -> DataFrame:
-    """Keep each workflow's share of errors in ``<folder>/windows``, by hour, every half hour."""
-    windows = VersionedTable(logs.sparkSession, f"{folder}/windows", day=utc_date("window_start"))
+    """Keep each workflow's share of errors in ``<folder>/windows``, by hour, every half hour.
 
-    def apply(fresh: DataFrame, batch: BatchId | None) -> None:
-        latest = floor_to(F.unix_micros("ts"), _HALF_HOUR_US)
-        starts = F.array(F.timestamp_micros(latest - _HALF_HOUR_US), F.timestamp_micros(latest))
-        counts = fresh.select(
-            "dag_id", F.explode(starts).alias("window_start"), F.lit(1).alias("records"), "errors"
-        )
-        merge_by_day(windows, counts, _add_up_windows, batch)
-
-    records = logs.select(*RECORD, "ts", is_error().cast("int").alias("errors"))
-    return _each_record_once(records, folder, apply, windows)
+    ``<folder>/words`` remembers the records of each half hour under every day that has a window
+    over it. So a day's first half hour is also kept with the day before.
+    """
+    spark = logs.sparkSession
+    words = VersionedTable(spark, f"{folder}/words", day_of_year("day"))
+    windows = VersionedTable(spark, f"{folder}/windows", day_of_year(utc_date("window_start")))
+    day, opens_day = utc_date("started_at"), F.col("half_hour") % DAY_US == 0
+    bits = (
+        as_bits(logs)
+        .withColumn("half_hour", floor_to(F.unix_micros("started_at"), _HALF_HOUR_US))
+        .withColumn("day", F.explode(F.when(opens_day, F.array(day, day - 1)).otherwise(F.array(day))))
+    )
+    return keep_derived(bits, folder, words, _merge_half_hours, windows, _sliding_windows)
 
 
 def update_incidents(logs: DataFrame, folder: str, gap_minutes: int = 10) -> DataFrame:
     """Keep each workflow's runs of errors at most ``gap_minutes`` apart in ``<folder>/incidents``.
 
-    A late error can extend an incident or join two. Incidents are stored by the day on which they
-    end, and those that ended well before the earliest new error are left alone.
+    A late error can extend an incident or join two. Incidents are stored by the week in which they
+    end, and the weeks that ended well before the earliest new error are left alone.
     """
-    incidents = VersionedTable(logs.sparkSession, f"{folder}/incidents", day=utc_date("last_at"))
+    last_week = F.trunc(utc_date("last_at"), "week")
+    incidents = VersionedTable(logs.sparkSession, f"{folder}/incidents", last_week)
     gap_us = gap_minutes * MINUTE_US
-
-    def apply(fresh: DataFrame, batch: BatchId | None) -> None:
-        new_days = days_of(fresh, "day")
-        reach = min(new_days, default=dt.date.max) - dt.timedelta(math.ceil(gap_us / DAY_US))
-        days = {*new_days, *(day for day in incidents.days() if day >= reach)}
-        singles = fresh.select(
-            "dag_id",
-            F.col("ts").alias("first_at"),
-            F.col("ts").alias("last_at"),
-            F.lit(1).alias("errors"),
-            "kills",
-        )
-        parts = incidents.read(days, like=singles).unionByName(singles)
+    reach = dt.timedelta(weeks=math.ceil(gap_us / (7 * DAY_US)))
+
+    def merge(singles: DataFrame, batch: BatchId | None) -> None:
+        new_weeks = set(map(dt.date.fromisoformat, incidents.partitions_of(singles)))
+        earliest = min(new_weeks, default=dt.date.max)
+        stored_weeks = map(dt.date.fromisoformat, incidents.partitions())
+        weeks = new_weeks | {week for week in stored_weeks if earliest - week <= reach}
+        parts = incidents.read(weeks, like=singles).unionByName(singles)
         merged = merge_intervals(parts, ["dag_id"], "first_at", "last_at", gap_us, ["errors", "kills"])
-        incidents.overwrite(merged, days, batch)
+        incidents.overwrite(merged, weeks, batch)
+
+    def process(rows: DataFrame, batch: BatchId | None) -> None:
+        with first_arrivals(rows, RECORD, "day", folder, batch) as fresh:
+            ends = [F.col("ts").alias(name) for name in ("first_at", "last_at")]
+            merge(fresh.select("dag_id", *ends, F.lit(1).alias("errors"), "kills"), batch)
 
     kills = F.col("signal_name").isNotNull().cast("int").alias("kills")
-    errors = logs.where(is_error()).select(*RECORD, "ts", kills)
-    return _each_record_once(errors, folder, apply, incidents)
+    errors = logs.where(is_error()).select(*RECORD, "ts", utc_date("ts").alias("day"), kills)
+    return process_available(errors, folder, process, incidents)

@@ -9,7 +9,7 @@ import random
 from millrace.sources.datasets import MEASURES
 from tests.support import clock, day, instant, write_dataset
 
-TEXTS = [None, "", " ", "a", "A", "NULL", "é", "é", 'say "hi", twice', "two\r\nlines", "\\"]
+TEXTS = [None, "", " ", "a", "A", "NULL", "é", "e\u0301", 'say "hi", twice', "two\r\nlines", "\\"]
 TASK_IDS = ["push_task", "b", "c", "d", "e", "f", "é", "B"]
 STATUSES = [200, 200, 200, 200, 200, 399, 199, 400, None]
 
@@ -63,7 +63,7 @@ def _employee_files(chance):
 
     def body():
         end = chance.choice(["\n", "\r\n"])
-        lines = [chance.choice(["a,b,c,d,e", "", '﻿"x\ny"'])]
+        lines = [chance.choice(["a,b,c,d,e", "", '\ufeff"x\ny"'])]
         lines += [",".join(map(field, record)) for record in _delivery(chance)]
         text = end.join(lines)
         return chance.choice([text, text + end] * 8 + [text + end + end, None, ""])

@@ -63,7 +63,7 @@ def test_damaged_files_are_read_like_a_state_machine_reads_them(spark):
 
 
 def test_text_survives_unchanged(spark):
-    [result] = parse(spark, ['﻿"k",t\r\n1,NULL\r\n2,""\r\n3,\r\n4," a\\""\r\n🚚"'])
+    [result] = parse(spark, ['\ufeff"k",t\r\n1,NULL\r\n2,""\r\n3,\r\n4," a\\""\r\n🚚"'])
     assert records_of(result) == [(1, "NULL"), (2, ""), (3, None), (4, ' a\\"\r\n🚚')]
 
 

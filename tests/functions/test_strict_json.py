@@ -41,8 +41,8 @@ TRICKY = [
     '{"a": 1}]}}',
     '{"a": {1: 2}, "a": 1}',
     '{"a": 1} // note',
-    '﻿{"a": 1}',
-    '{"a": 1}',
+    '\ufeff{"a": 1}',
+    '{"a":\u00a01}',
     '{"a":\x0c1}',
     '{"a\tb": 1}',
     '{"a": +1}',

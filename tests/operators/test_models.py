@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators.models import area_under_roc, fit_linear, fit_logistic, k_means
-from tests.support import frame, tuples
+from millrace.operators.models import fit_linear, fit_logistic, k_means, probability_scores
+from tests.support import assert_rows, frame, tuples
 
 
 @pytest.mark.parametrize("distinct", [0, 1, 3, 4, 5])
@@ -31,4 +31,4 @@ def test_a_logistic_fit_of_one_outcome_gives_a_smoothed_rate(spark):
 
 def test_tied_scores_count_half(spark):
     rows = frame(spark, "score double, label boolean", [(0.1, False), (0.5, False), (0.5, True), (0.9, True)])
-    assert area_under_roc(rows, "score", "label") == pytest.approx(3.5 / 4)
+    assert_rows(probability_scores(rows, "score", "label"), [(4, 2, 3.5 / 4, 0.13)])

@@ -43,14 +43,14 @@ class CannedAdapter(requests.adapters.BaseAdapter):
         if "slow" in request.url:
             raise requests.Timeout
         response = requests.Response()
-        response.status_code, response.raw = 200, io.BytesIO(f"﻿é in {timeout}s".encode())
+        response.status_code, response.raw = 200, io.BytesIO(f"\ufeffé in {timeout}s".encode())
         return response
 
 
 def test_the_web_transport_reads_utf8_and_survives_a_timeout():
     transport = WebTransport(timeout_s=5, retry_delay_s=0)
     transport.session.mount("https://", CannedAdapter())
-    assert transport({"url": "https://files.example/a"}, 1)[:2] == (200, "﻿é in 5s")
+    assert transport({"url": "https://files.example/a"}, 1)[:2] == (200, "\ufeffé in 5s")
     assert transport({"url": "https://files.example/slow"}, 2)[:2] == (None, None)
 
 
@@ -61,7 +61,7 @@ def test_the_web_transport_runs_in_tasks(spark):
 
 def test_files_land_byte_for_byte_and_read_back(spark, tmp_path):
     folder = str(tmp_path / "new folder é")
-    files = [("run=1:2+3/a b%20.csv", "﻿a\r\n🚚"), ("b.csv.gz", "plain"), ("empty", ""), ("failed", None)]
+    files = [("run=1:2+3/a b%20.csv", "\ufeffa\r\n🚚"), ("b.csv.gz", "plain"), ("empty", ""), ("failed", None)]
     for row in land_files(frame(spark, "name string, body string", files), folder, F.col("name")).collect():
         body = dict(files)[row.name]
         if body is None:

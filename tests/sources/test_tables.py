@@ -37,7 +37,7 @@ def test_replacing_days_leaves_the_files_of_other_days_alone(spark, tmp_path):
     first_day = table.folders()[0]
     table.overwrite(frame(spark, DATED, [(day(2), 20)]), [day(2), day(3)])
     assert_rows(table.read(), [(day(1), 1), (day(2), 20), (None, 4)])
-    assert table.days() == [day(1), day(2)]
+    assert table.partitions() == ["2026-04-01", "2026-04-02", "none"]
     assert table.folders()[0] == first_day
     assert len(table.read([None, day(9)]).inputFiles()) == 1
 
@@ -45,11 +45,11 @@ def test_replacing_days_leaves_the_files_of_other_days_alone(spark, tmp_path):
 def test_rows_that_do_not_fit_the_table_are_refused(spark, tmp_path):
     rows = frame(spark, DATED, [(day(1), 1)])
     table = VersionedTable(spark, tmp_path, "day").overwrite(rows)
-    with pytest.raises(ValueError, match="outside the days"):
+    with pytest.raises(ValueError, match="outside the partitions"):
         table.overwrite(rows, [day(2)])
     with pytest.raises(ValueError, match="expected rows of"):
         table.append(rows.withColumn("value", F.lit("text")))
-    with pytest.raises(ValueError, match="with the day"):
+    with pytest.raises(ValueError, match="with the partition"):
         VersionedTable(spark, tmp_path).append(rows)
     assert_rows(table.read(), rows)
 
