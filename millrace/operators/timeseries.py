@@ -10,7 +10,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import as_column, quoted_all
@@ -18,49 +18,80 @@ from millrace.functions.times import clock_micros, clock_time, floor_to
 
 BLOCK = dt.timedelta(days=7)
 
+# Running totals keep multiples of this apart, so a spike cannot swamp the small values after it.
+_SPIKE_UNIT = 2.0**16
+
+
+def _micros(span: dt.timedelta) -> int:
+    return span // dt.timedelta(microseconds=1)
+
+
+def _in_blocks(rows: DataFrame, time: str, block: dt.timedelta) -> DataFrame:
+    at = clock_micros(time)
+    return rows.withColumns({"_at": at, "_block": floor_to(at, _micros(block))})
+
+
+def _until(series: WindowSpec, ago: dt.timedelta) -> WindowSpec:
+    return series.rangeBetween(Window.unboundedPreceding, -_micros(ago))
+
 
 class TrailingMean(NamedTuple):
-    """The mean of ``column`` over the ``span`` that ended ``lag`` ago, given ``min_values``."""
+    """The mean of ``column`` over the ``span`` that ended ``lag`` ago, given ``min_values``.
+
+    The span excludes its start and includes its end. Nulls are skipped.
+    """
 
     column: str
     span: dt.timedelta
     min_values: int = 1
     lag: dt.timedelta = dt.timedelta(0)
 
+    @property
+    def reach(self) -> dt.timedelta:
+        return self.lag + self.span
 
-def _micros(span: dt.timedelta) -> int:
-    return span // dt.timedelta(microseconds=1)
+    def over(self, series: WindowSpec) -> Column:
+        # Spark adds a sliding frame up anew for every row; two running totals take linear time.
+        def in_span(total: Column) -> Column:
+            end, start = (total.over(_until(series, ago)) for ago in (self.lag, self.reach))
+            return end - F.zeroifnull(start)
 
+        values = as_column(self.column)
+        small = values % _SPIKE_UNIT
+        total, count = in_span(F.sum(small)) + in_span(F.sum(values - small)), in_span(F.count(values))
+        return F.when(count >= max(self.min_values, 1), total / count)
 
-def _in_blocks(rows: DataFrame, time: str, block: dt.timedelta) -> DataFrame:
-    at = clock_micros(time)
-    return rows.withColumns({"_at": at, "_block": floor_to(at, _micros(block))})
 
+class EarlierValue(NamedTuple):
+    """What ``column`` held exactly ``reach`` ago; null if there was no row then."""
 
-def trailing_means(
-    rows: DataFrame, keys: Sequence[str], time: str, means: Mapping[str, TrailingMean]
-) -> DataFrame:
-    """Add each of ``means``. A span excludes its start, includes its end, and skips nulls.
+    column: str
+    reach: dt.timedelta
 
-    Rows near the end of a block are also lent to the next one, so one shuffle serves all spans.
-    """
-    longest = max(mean.span + mean.lag for mean in means.values())
-    block = max(BLOCK, longest)
-    reach = floor_to(F.col("_at") + _micros(longest) - 1, _micros(block))
-    lent = _in_blocks(rows, time, block).withColumn(
-        "_host", F.explode(F.array_distinct(F.array("_block", reach)))
-    )
-    in_block = Window.partitionBy(*quoted_all(keys), "_host").orderBy("_at")
+    def over(self, series: WindowSpec) -> Column:
+        earlier = _until(series, self.reach)
+        on_time = F.last("_at").over(earlier) == F.col("_at") - _micros(self.reach)
+        return F.when(on_time, F.last(as_column(self.column)).over(earlier))
 
-    def compute(mean: TrailingMean) -> Column:
-        frame = in_block.rangeBetween(1 - _micros(mean.span + mean.lag), -_micros(mean.lag))
-        values = as_column(mean.column)
-        if mean.min_values <= 1:
-            return F.avg(values).over(frame)
-        return F.when(F.count(values).over(frame) >= mean.min_values, F.avg(values).over(frame))
 
+def look_back(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    columns: Mapping[str, TrailingMean | EarlierValue],
+) -> DataFrame:
+    """Add ``columns`` computed from each row's past. Spans are measured in time, not in rows.
+
+    Rows near the end of a block are also lent to the next one, so one shuffle serves them all.
+    """
+    reach = max(column.reach for column in columns.values())
+    block = max(BLOCK, reach)
+    last_block_reached = floor_to(F.col("_at") + _micros(reach), _micros(block))
+    series = Window.partitionBy(*quoted_all(keys), "_host").orderBy("_at")
     return (
-        lent.withColumns({name: compute(mean) for name, mean in means.items()})
+        _in_blocks(rows, time, block)
+        .withColumn("_host", F.explode(F.sequence("_block", last_block_reached, F.lit(_micros(block)))))
+        .withColumns({name: column.over(series) for name, column in columns.items()})
         .where(F.col("_host") == F.col("_block"))
         .drop("_at", "_block", "_host")
     )

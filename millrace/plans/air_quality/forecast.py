@@ -15,19 +15,15 @@ from pyspark.sql import functions as F
 from millrace.functions.times import DAY_US, clock_micros
 from millrace.operators.lookup import look_up
 from millrace.operators.models import fit_linear
-from millrace.operators.timeseries import TrailingMean, trailing_means
+from millrace.operators.timeseries import EarlierValue, TrailingMean, look_back
 from millrace.plans.air_quality.series import HOUR, LOCATION, READING_KEY, current_readings
 from millrace.session import materialize
 
 _AHEAD = 24 * HOUR
 
-# A span this short holds only the reading at its very end.
-_INSTANT = dt.timedelta(microseconds=1)
-
-_BASELINE = {"baseline": TrailingMean("actual", _INSTANT, lag=_AHEAD)}
+_BASELINE = {"baseline": EarlierValue("actual", _AHEAD)}
 _FEATURES = {
-    f"departure_{hours}h": TrailingMean("departure", max(hours * HOUR, _INSTANT), lag=_AHEAD)
-    for hours in (0, 4, 24)
+    f"departure_{hours}h": TrailingMean("departure", hours * HOUR, lag=_AHEAD) for hours in (1, 4, 24)
 }
 
 # The logarithm of a forecast is held below this, where its exponential would overflow.
@@ -66,7 +62,7 @@ def forecast_fine_particles(snapshots: DataFrame, cutoff: dt.date) -> DataFrame:
     ``baseline`` is the reading 24 hours earlier; readings without one are left out. A location
     that is new since the cutoff is forecast from its baseline alone.
     """
-    readings = trailing_means(
+    readings = look_back(
         _departures(snapshots, cutoff), LOCATION, "reading_time", _BASELINE | _FEATURES
     )
     cases = materialize(readings.dropna(subset="baseline").drop("level", "time_of_day"))

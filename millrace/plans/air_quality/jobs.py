@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from millrace.operators.lookup import look_up
 from millrace.operators.ranking import latest_per_group, preview
 from millrace.plans.air_quality.responses import (
+    FETCH_ORDER,
     SNAPSHOT_KEY,
     check_responses,
     hourly_rows,
@@ -86,7 +87,7 @@ def merge_responses(responses: DataFrame, base: str) -> VersionedTable:
     quarantine.append_new(unusable_responses(checked), ["response_id"])
 
     usable = checked.where(is_usable())
-    fresh = hourly_rows(latest_per_group(usable, SNAPSHOT_KEY, ["fetched_at", "response_id"]))
+    fresh = hourly_rows(latest_per_group(usable, SNAPSHOT_KEY, FETCH_ORDER))
     snapshots = open_snapshots(spark, base)
     days = snapshots.partitions_of(usable)
     refetched = usable.select(*SNAPSHOT_KEY).distinct()

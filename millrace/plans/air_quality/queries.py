@@ -42,6 +42,11 @@ def air_quality_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ingest(load(spark, data_dir, "aq_responses"), new_work_folder(spark, "air-ingest"))
 
 
+def air_quality_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each response became a snapshot, was superseded, or why it was unusable."""
+    return responses.response_audit(load(spark, data_dir, "aq_responses"))
+
+
 def air_quality_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing snapshots, with those that were fetched again replaced and new ones added."""
     base = new_work_folder(spark, "air-rerun")

@@ -11,18 +11,21 @@ from millrace.functions.columns import is_finite
 from millrace.functions.formats import request_url, shortest_decimal
 from millrace.functions.strict_json import parse_strict
 from millrace.functions.times import parse_time
+from millrace.operators.ranking import latest_per_group
 from millrace.operators.reshape import (
     arrays_to_rows,
     equally_long,
     select_measures,
     with_computed_once,
 )
+from millrace.session import materialize
 from millrace.sources.datasets import MEASURES
 from millrace.sources.http import was_delivered
 
 SERVICE_URL = "https://air.example/v1/air-quality"
 
 SNAPSHOT_KEY = ("location_id", "logical_date")
+FETCH_ORDER = ("fetched_at", "response_id")
 
 _BODY = "struct<hourly: struct<time: array<string>, {}>>".format(
     ", ".join(f"{measure}: array<double>" for measure in MEASURES)
@@ -99,3 +102,21 @@ def hourly_rows(checked: DataFrame, keep: Sequence[str] = SNAPSHOT_KEY) -> DataF
     """One row per hour of each usable response. ``keep`` may name ``entry_no``, its position."""
     entries = arrays_to_rows(checked, "hourly", position="entry_no")
     return select_measures(entries, [*keep, "reading_time"], MEASURES)
+
+
+def response_audit(responses: DataFrame) -> DataFrame:
+    """What became of each response: the ``snapshot``, ``superseded`` by a later one, or its problem."""
+    checked = materialize(
+        check_responses(responses).select(
+            "response_id",
+            *SNAPSHOT_KEY,
+            "fetched_at",
+            "problem",
+            F.array_size("hourly.reading_time").alias("hours"),
+        )
+    )
+    latest = latest_per_group(checked.where(is_usable()), SNAPSHOT_KEY, FETCH_ORDER)
+    outcome = F.coalesce("problem", "won", F.lit("superseded"))
+    return checked.join(
+        latest.select("response_id", F.lit("snapshot").alias("won")), "response_id", "left"
+    ).select("response_id", *SNAPSHOT_KEY, outcome.alias("outcome"), "hours")

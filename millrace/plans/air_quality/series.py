@@ -8,7 +8,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.timeseries import TrailingMean, fill_gaps, stretches, trailing_means
+from millrace.operators.timeseries import TrailingMean, fill_gaps, look_back, stretches
 from millrace.sources.datasets import MEASURES
 
 HOUR = dt.timedelta(hours=1)
@@ -72,7 +72,7 @@ def daily_stats(snapshots: DataFrame) -> DataFrame:
 
 def rolling_means(snapshots: DataFrame) -> DataFrame:
     """Trailing 24-hour particle means and 8-hour ozone means for each current reading."""
-    means = trailing_means(current_readings(snapshots), LOCATION, "reading_time", ROLLING_MEANS)
+    means = look_back(current_readings(snapshots), LOCATION, "reading_time", ROLLING_MEANS)
     return means.select(*READING_KEY, *ROLLING_MEANS)
 
 

@@ -60,6 +60,13 @@ UNION ALL
 SELECT * FROM aq_snapshots ANTI JOIN usable USING (location_id, logical_date)
 """
 
+USABLE_RESPONSES = f"""{RESPONSES}
+SELECT response_id, location_id, logical_date,
+       CASE WHEN response_id IN (FROM latest) THEN 'snapshot' ELSE 'superseded' END AS outcome,
+       len(times)::INT AS hours
+FROM usable
+"""
+
 AIR_QUALITY_FETCH = f"""
 WITH tries AS (
     SELECT *, row_number() OVER (

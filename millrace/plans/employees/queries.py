@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.keys import distinct_rows, key_violations
@@ -81,6 +83,13 @@ def employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.overwrite(reports.history(*_stored_and_staged(spark, data_dir))).read()
 
 
+def employee_as_of(
+    spark: SparkSession, data_dir: str, day: dt.date = dt.date(2026, 4, 7)
+) -> DataFrame:
+    """The employee table as it stood at the end of ``day``."""
+    return reports.as_of(reports.history(*_stored_and_staged(spark, data_dir)), day)
+
+
 def employee_company_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees whose delivered company differs from the stored one."""
     return reports.company_drift(*_stored_and_staged(spark, data_dir))

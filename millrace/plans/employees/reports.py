@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,6 +124,13 @@ def history(employees: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def as_of(versions: DataFrame, day: dt.date) -> DataFrame:
+    """Each employee at the end of ``day``, read from the versions that ``history`` gives."""
+    started = F.col("valid_from").isNull() | (F.col("valid_from") <= F.lit(day))
+    ongoing = F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(day))
+    return versions.where(started & ongoing).select(*RECORD)
+
+
 def company_drift(employees: DataFrame, staged: DataFrame) -> DataFrame:
     """Employees whose latest delivered company is not the stored one, which merges never update."""
     version = F.struct(*BATCH_ORDER, "company_name")

@@ -148,6 +148,13 @@ FROM changes JOIN merged USING (serial_number)
 WINDOW in_turn AS (PARTITION BY serial_number ORDER BY turn)
 """
 
+EMPLOYEE_AS_OF = f"""{BATCHES}{_MERGED}
+SELECT serial_number, merged.company_name, versions.employee_markme, versions.description,
+       versions.leave_days
+FROM versions JOIN merged USING (serial_number) WHERE turn = 0 OR logical_date <= DATE '2026-04-07'
+QUALIFY turn = max(turn) OVER (PARTITION BY serial_number)
+"""
+
 EMPLOYEE_COMPANY_DRIFT = f"""{BATCHES}{_MERGED}
 SELECT serial_number, merged.company_name AS stored_company,
        accepted.company_name AS delivered_company, logical_date, feed_id

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.formats import format_amount
 from millrace.functions.strict_json import number_members
-from millrace.operators.reshape import with_computed_once
+from millrace.operators.reshape import map_to_rows, with_computed_once
 
 # The words that open every report line.
 REPORT_LABEL = "Total order value is: "
@@ -114,15 +114,8 @@ def document_totals(documents: DataFrame) -> DataFrame:
 def order_lines(documents: DataFrame) -> DataFrame:
     """One row per order of each valid document. An empty document gives one row of nulls."""
     once_each = documents.select("doc_id", "account_id", "created_at", "payload").distinct()
-    return (
-        check_documents(once_each)
-        .where(is_valid())
-        .withColumn("order", F.explode_outer("orders"))
-        .select(
-            "doc_id",
-            F.col("order.name").alias("order_id"),
-            "account_id",
-            "created_at",
-            F.col("order.number").cast("double").alias("amount"),
-        )
+    amounts = F.map_from_arrays("orders.name", F.col("orders.number").cast("array<double>"))
+    valid = check_documents(once_each).where(is_valid()).withColumn("amounts", amounts)
+    return map_to_rows(valid, "amounts", "order_id", "amount").select(
+        "doc_id", "order_id", "account_id", "created_at", "amount"
     )

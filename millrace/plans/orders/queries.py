@@ -47,6 +47,16 @@ def order_top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_accounts(load(spark, data_dir, "order_docs"))
 
 
+def order_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact order value of every account."""
+    return reports.account_totals(load(spark, data_dir, "order_docs"))
+
+
+def order_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which accounts send invalid documents, and what is wrong with them."""
+    return reports.rejections(load(spark, data_dir, "order_docs"))
+
+
 def distinct_orders_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct orders and accounts per period, from stored daily sketches."""
     folder = new_work_folder(spark, "order-sketches")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.times import utc_date, week_start
 from millrace.operators.periods import assign_period, period_days, period_start
 from millrace.operators.ranking import top_per_group
-from millrace.operators.totals import sum_or_zero
+from millrace.operators.totals import sum_or_zero, total_value
 from millrace.plans.orders.documents import (
     MONEY,
     REPORT_LABEL,
@@ -92,6 +92,27 @@ def top_accounts(documents: DataFrame, count: int = 10) -> DataFrame:
     return ranked.select("week_start", "place", "account_id", "documents", "total_order_value")
 
 
+def account_totals(documents: DataFrame) -> DataFrame:
+    """The exact value of each account's valid documents. A null account is one of its own."""
+    values = document_values(documents, keep=["account_id"]).dropna(subset="value")
+    return total_value(values, "value", by=["account_id"], name="total_order_value")
+
+
+def rejections(documents: DataFrame) -> DataFrame:
+    """How many invalid documents each account sent, by problem, with one to show its sender."""
+    return (
+        check_documents(documents)
+        .where(~is_valid())
+        .groupBy("account_id", "problem")
+        .agg(
+            F.count_distinct("doc_id").alias("documents"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+            F.max("doc_id").alias("example_doc_id"),
+        )
+    )
+
+
 def daily_sketches(documents: DataFrame) -> DataFrame:
     """HyperLogLog sketches of each day's order ids and accounts.
 

@@ -90,6 +90,21 @@ SELECT week_start,
 FROM weekly QUALIFY place <= 10
 """
 
+ORDER_ACCOUNT_TOTALS = f"""{DOCUMENTS}
+SELECT account_id, sum(value) AS total_order_value FROM documents WHERE valid GROUP BY account_id
+"""
+
+ORDER_REJECTIONS = f"""{DOCUMENTS}
+SELECT account_id,
+       CASE WHEN doc_id IN (SELECT doc_id FROM received WHERE payload IS NULL) THEN 'missing_payload'
+            WHEN doc_id IN (SELECT doc_id FROM received WHERE NOT is_object) THEN 'not_a_json_object'
+            WHEN doc_id IN (SELECT doc_id FROM entries WHERE NOT is_number) THEN 'amount_not_a_number'
+            ELSE 'amount_too_large' END AS problem,
+       count(*) AS documents, min(received_at) AS first_received_at,
+       max(received_at) AS last_received_at, max(doc_id) AS example_doc_id
+FROM documents WHERE NOT valid GROUP BY account_id, problem
+"""
+
 EXACT_DISTINCT_ORDERS = f"""{DOCUMENTS}, dated AS (
     SELECT *, {utc_date("created_at")} AS day FROM lines WHERE created_at IS NOT NULL
 ), periods AS (

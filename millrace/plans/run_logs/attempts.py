@@ -67,17 +67,26 @@ def task_runs(logs: DataFrame) -> DataFrame:
     )
 
 
-def as_bits(logs: DataFrame) -> DataFrame:
-    """Each record as a set bit in its attempt's ``word`` of 64 record numbers.
+def record_word() -> Column:
+    """Which ``word`` of 64 record numbers a record falls in."""
+    return F.shiftright("record_no", 6).alias("word")
+
+
+def record_bit() -> Column:
+    """A record's bit in its word.
 
     A repeat sets the same bit again. So records can be counted exactly while only words, not
-    records, are shuffled or stored. The bit is in ``records``, and if due in ``warnings`` or
-    ``errors``.
+    records, are shuffled or stored.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("record_no", F.lit(64)))
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("record_no", F.lit(64)))
+
+
+def as_bits(logs: DataFrame) -> DataFrame:
+    """Each record as its bit in ``records``, and if due in ``warnings`` or ``errors``."""
+    bit = record_bit()
     return logs.select(
         *ATTEMPT,
-        F.shiftright("record_no", 6).alias("word"),
+        record_word(),
         F.col("ts").alias("started_at"),
         F.col("ts").alias("ended_at"),
         bit.alias("records"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.strict_json import parse_strict
-from millrace.functions.times import parse_instant
+from millrace.functions.times import parse_instant, utc_date
 from millrace.operators.reshape import with_computed_once
 from millrace.plans.run_logs.attempts import is_error, is_warning
 from millrace.session import materialize
@@ -103,15 +103,15 @@ def parse_log_files(files: DataFrame) -> DataFrame:
 def ingest_logs(files: DataFrame, folder: str) -> DataFrame:
     """Store the lines of log files, and return the gist of each.
 
-    Readable lines go to ``<folder>/records`` with all their members, and the others to
-    ``<folder>/quarantine`` with their text. Lines stored before are not added again, so files may
+    Readable lines go to ``<folder>/records``, by date and with all their members, and the others
+    to ``<folder>/quarantine`` with their text. Lines stored before are not added again, so files may
     be read repeatedly while they grow.
     """
     spark = files.sparkSession
     lines = materialize(parse_log_files(files))
     records = lines.where("readable").drop("readable", "unreadable_text")
     unreadable = lines.where(~F.col("readable")).select(*LINE_KEY, "unreadable_text")
-    VersionedTable(spark, f"{folder}/records").append_new(records, LINE_KEY)
+    VersionedTable(spark, f"{folder}/records", utc_date("ts")).append_new(records, LINE_KEY)
     VersionedTable(spark, f"{folder}/quarantine").append_new(unreadable, LINE_KEY)
     return lines.select(*LINE_KEY, *_ORIGIN, *_GIST)
 

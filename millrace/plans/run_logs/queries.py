@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.routing import write_branches
 from millrace.plans.run_logs import attempts, durations, files, messages, predictions, reliability
+from millrace.plans.run_logs.delivery import delivery_audit
 from millrace.session import new_work_folder
 from millrace.sources.datasets import load
 from millrace.sources.reports import report_scores
@@ -34,6 +35,11 @@ def import_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.import_health(load(spark, data_dir, "log_files"))
 
 
+def log_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each workflow's log records were lost, repeated or shipped late."""
+    return delivery_audit(_logs(spark, data_dir))
+
+
 def route_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branch of each log record, once every branch is stored in a folder of its own."""
     routed = messages.triage(_logs(spark, data_dir))

@@ -55,6 +55,21 @@ FROM (SELECT *, log_level IN ('error', 'critical') AS is_error FROM ({RUN_LOG_IN
 WHERE readable AND source_file IS NOT NULL GROUP BY source_file
 """
 
+LOG_DELIVERY_AUDIT = f"""{ATTEMPTS}, shipped AS (
+    SELECT dag_id, count(*) AS all_rows, max({seconds_between("ts", "shipped_at")}) AS max_delay_s
+    FROM task_logs GROUP BY dag_id
+), numbered AS (
+    SELECT dag_id, count(*) AS present, max(record_no) AS highest
+    FROM records GROUP BY dag_id, run_id, task_id, attempt
+)
+SELECT dag_id, sum(present)::BIGINT AS records, (all_rows - sum(present))::BIGINT AS repeats,
+       sum(greatest(highest - present, 0))::BIGINT AS lost_records,
+       (SELECT sum(greatest(last_attempt - attempts, 0))::BIGINT FROM task_runs
+        WHERE task_runs.dag_id = numbered.dag_id) AS lost_attempts,
+       max_delay_s
+FROM numbered JOIN shipped USING (dag_id) GROUP BY dag_id, all_rows, max_delay_s
+"""
+
 ROUTE_RECORDS = """
 SELECT dag_id, run_id, task_id, attempt, record_no,
        CASE WHEN signal_name IS NOT NULL THEN 'killed'

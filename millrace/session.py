@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
+    # A task that writes only a few partitions then need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every expression costs more than planning small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     SPLIT_SKEWED_JOINS_SETTING: "true",

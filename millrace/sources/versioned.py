@@ -88,6 +88,12 @@ class VersionedTable:
         """The folders of the current version, for readers outside this library."""
         return self._paths(self._last_commit(), None)
 
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier versions and failed writes. They may go once no job is running."""
+        used = {name.split("/")[1] for names in self._last_commit()["folders"].values() for name in names}
+        unused = [name for name in self._folder.names("data/*") if name not in used]
+        return [f"{self._folder.path}/data/{name}" for name in unused]
+
     def read(self, partitions: Partitions | None = None, like: DataFrame | None = None) -> DataFrame:
         """The current rows, or those of ``partitions``. Later writes do not change the result.
 
@@ -136,8 +142,10 @@ class VersionedTable:
         return self._commit(last, rows, folders, batch)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> VersionedTable:
-        """Add the rows whose ``keys`` the table does not hold yet, so that a rerun adds nothing."""
-        known = self.read(like=rows).select(*quoted_all(keys)).distinct()
+        """Add the rows whose ``keys`` their partition does not hold yet, so a rerun adds nothing."""
+        if not self.exists():
+            return self.append(rows)
+        known = self.read(None if self._key is None else self.partitions_of(rows))
         return self.append(rows.join(known, list(keys), "anti").select(*quoted_all(rows.columns)))
 
     def _last_commit(self) -> dict:

@@ -3,9 +3,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from millrace.functions.times import MINUTE_US
+from millrace.functions.times import MINUTE_US, SECOND_US, clock_time
 from millrace.operators.intervals import hourly_concurrency, merge_intervals
-from millrace.operators.timeseries import TrailingMean, fill_gaps, stretches, trailing_means
+from millrace.operators.timeseries import EarlierValue, TrailingMean, fill_gaps, look_back, stretches
 from tests.support import assert_rows, clock, frame, instant
 
 HOUR = dt.timedelta(hours=1)
@@ -20,10 +20,26 @@ def test_a_span_longer_than_a_block_is_averaged_whole(spark):
         values = [value for _, other, value in rows if value is not None and time - 300 * HOUR < other <= time]
         return sum(values) / len(values) if len(values) >= 25 else None
 
-    found = trailing_means(frame(spark, SERIES, rows), ["key"], "time", {"mean": TrailingMean("value", 300 * HOUR, 25)})
+    found = look_back(frame(spark, SERIES, rows), ["key"], "time", {"mean": TrailingMean("value", 300 * HOUR, 25)})
     assert_rows(found, [(*row, mean(row[1])) for row in rows])
 
 
+def test_a_huge_spike_does_not_blur_the_means_after_it(spark):
+    values = [0.1, 1e300, 0.2, 0.3, None, 0.4]
+    rows = frame(spark, SERIES, [(1, clock(hour), value) for hour, value in enumerate(values)])
+    columns = {"mean": TrailingMean("value", 2 * HOUR), "before": EarlierValue("value", HOUR)}
+    expected = zip([0.1, 5e299, 5e299, 0.25, 0.3, 0.4], [None, *values])
+    assert_rows(look_back(rows, ["key"], "time", columns).select(*columns), expected)
+
+
+def test_a_series_with_a_row_every_second_is_averaged_in_reasonable_time(spark):
+    seconds = spark.range(300_000).select(
+        F.lit(1).alias("key"), clock_time(F.col("id") * SECOND_US).alias("time"), "id"
+    )
+    means = look_back(seconds, ["key"], "time", {"mean": TrailingMean("id", 24 * HOUR)})
+    assert means.where("mean = (greatest(id - 86399, 0) + id) / 2").count() == 300_000
+
+
 def test_a_stretch_runs_through_many_blocks_until_any_row_interrupts_it(spark):
     rows = [(key, clock(hour), 9.0 if hour in (400, 700) else 5.0) for key in (1, 2) for hour in range(1000)]
     # A block ends at hour 24, just after this extra row.

@@ -64,6 +64,13 @@ def test_unusable_responses_are_quarantined_once_with_a_reason(spark, tmp_path):
     assert_rows(stored(spark, tmp_path, "quarantine").select("body", "problem"), problems.items())
 
 
+def test_the_audit_accounts_for_every_response(spark, data_dir):
+    audit = queries.air_quality_response_audit(spark, data_dir)
+    assert_rows(audit.select("response_id"), load(spark, data_dir, "aq_responses").select("response_id"))
+    usable = audit.where("outcome IN ('snapshot', 'superseded')")
+    assert_matches_sql(usable, sql.USABLE_RESPONSES, data_dir)
+
+
 def test_a_rerun_replaces_only_what_was_fetched_again(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "millrace")
     jobs.ingest(answers(spark, (1, 1, pm10(1)), (1, 2, pm10(2)), (2, 2, pm10(3)), (1, 3, pm10(4))), tmp_path)

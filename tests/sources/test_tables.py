@@ -22,6 +22,7 @@ def test_a_table_can_be_rewritten_from_itself(spark, tmp_path):
     table.overwrite(before.selectExpr("id + 10 AS other"))
     assert_rows(VersionedTable(spark, tmp_path).read(), [(10,), (11,)])
     assert_rows(before, [(0,), (1,)])
+    assert_rows(spark.read.parquet(*table.unused_folders()), before)
 
 
 def test_a_failed_write_leaves_the_old_version(spark, tmp_path):
