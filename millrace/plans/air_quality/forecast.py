@@ -23,7 +23,7 @@ _AHEAD = 24 * HOUR
 
 _BASELINE = {"baseline": EarlierValue("actual", _AHEAD)}
 _FEATURES = {
-    f"departure_{hours}h": TrailingMean("departure", hours * HOUR, lag=_AHEAD) for hours in (1, 4, 24)
+    f"departure_{hours}h": TrailingMean("departure", hours * HOUR, lag=_AHEAD) for hours in (1, 6)
 }
 
 # The logarithm of a forecast is held below this, where its exponential would overflow.
@@ -48,8 +48,9 @@ def _departures(snapshots: DataFrame, cutoff: dt.date) -> DataFrame:
         )
     )
     cycle_key = ["location_id", "time_of_day"]
+    known = F.when(F.col("is_training"), F.col("level"))
     cycles = levels.groupBy(*cycle_key).agg(
-        F.avg(F.when(F.col("is_training"), F.col("level"))).alias("usual")
+        F.avg(known).alias("usual"), F.count(known).alias("days")
     )
     return look_up(levels, cycles, cycle_key).withColumn(
         "departure", F.zeroifnull(F.col("level") - F.col("usual"))
@@ -66,8 +67,11 @@ def forecast_fine_particles(snapshots: DataFrame, cutoff: dt.date) -> DataFrame:
         _departures(snapshots, cutoff), LOCATION, "reading_time", _BASELINE | _FEATURES
     )
     cases = materialize(readings.dropna(subset="baseline").drop("level", "time_of_day"))
-    features = [F.col(name) for name in _FEATURES]
-    lasting = fit_linear(cases.where("is_training"), features, F.col("departure"))
+    # A training reading has pulled its own usual level towards itself, which a later one cannot.
+    # Undoing that keeps the regression from underrating how long departures last.
+    pull = F.when(F.col("is_training"), F.col("departure") / (F.col("days") - 1)).otherwise(0)
+    features = [F.col(name) + pull for name in _FEATURES]
+    lasting = fit_linear(cases.where("is_training"), features, F.col("departure") + pull)
     level = F.coalesce("usual", _level("baseline")) + lasting
     predicted = F.expm1(F.least(F.greatest(level, F.lit(0.0)), F.lit(_MAX_LEVEL)))
     return cases.where(~F.col("is_training")).select(

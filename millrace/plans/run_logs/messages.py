@@ -13,6 +13,7 @@ from millrace.plans.run_logs.attempts import RECORD, is_error
 from millrace.session import materialize
 
 FAILURE = ("error_type", "message", "frame_file", "frame_line", "frame_name")
+_PATTERN = ("error_type", "wording", "frame_file", "frame_name")
 
 # The parts of a message that vary from case to case: quoted values, and words with a digit or slash.
 _VARYING = r"""(?<!\w)'[^']*+'|"[^"]*+"|“[^”]*+”|(?<!\S)[^\s\d/]*+[\d/]\S*+"""
@@ -95,6 +96,21 @@ def _near_wordings(wording: Column) -> Column:
     return bind(F.transform(words, lambda word, position: F.xxhash64(position, word)), leave_one_out)
 
 
+def _traits(variants: DataFrame) -> DataFrame:
+    """What each pattern of failure, an ``item``, can share with others of its type."""
+    patterns = variants.groupBy("item", *_PATTERN).agg(F.sum("failures").alias("failures"))
+    framed, worded = F.col("frame_name").isNotNull(), F.col("wording").rlike(r"\p{L}")
+    place = F.when(framed, F.xxhash64("frame_file", "frame_name")).otherwise(F.col("item"))
+    words = F.when(worded, _near_wordings(F.col("wording"))).otherwise(F.array())
+    linked = patterns.withColumn("link", F.explode(F.array_append(words, place)))
+
+    # With neither words nor a stack to go by, the best guess is the commonest place of its like.
+    wordless = patterns.where(~worded).withColumn("link", F.xxhash64("wording"))
+    commonest = latest_per_group(wordless.where(framed), ["error_type", "wording"], ["failures", "item"])
+    guessed = commonest.union(wordless.where(~framed))
+    return linked.union(guessed).select("item", F.xxhash64("error_type", "link").alias("trait"))
+
+
 def error_families(logs: DataFrame) -> DataFrame:
     """Group the root causes of failures into families: one row per variant, with its family.
 
@@ -104,23 +120,11 @@ def error_families(logs: DataFrame) -> DataFrame:
     wording that its failures have most often.
     """
     wording = F.trim(F.regexp_replace(F.lower(F.coalesce("message", F.lit(""))), _VARYING, "*"))
-    pattern = F.struct("error_type", "wording", "frame_file", "frame_name")
+    digest = _digest(_failures(logs, F.slice("error_detail", -1, 1)))
     variants = materialize(
-        _digest(_failures(logs, F.slice("error_detail", -1, 1)))
-        .withColumn("wording", wording)
-        .withColumn("item", F.xxhash64(F.to_json(pattern)))
-    )
-    place = F.when(F.col("frame_name").isNotNull(), F.xxhash64("frame_file", "frame_name"))
-    # A wording without letters says nothing about its cause, so it links nothing.
-    words = F.when(F.col("wording").rlike(r"\p{L}"), _near_wordings(F.col("wording")))
-    links = F.concat(F.array(F.coalesce(place, "item")), F.coalesce(words, F.array()))
-    traits = (
-        variants.select("item", "error_type", "wording", "frame_file", "frame_name")
-        .distinct()
-        .withColumn("link", F.explode(links))
-        .select("item", F.xxhash64("error_type", "link").alias("trait"))
+        digest.withColumn("wording", wording).withColumn("item", F.xxhash64(F.to_json(F.struct(*_PATTERN))))
     )
-    members = look_up(variants, linked_groups(traits), ["item"])
+    members = look_up(variants, linked_groups(_traits(variants)), ["item"], stored=True)
     name = F.concat_ws(": ", "error_type", F.nullif("wording", F.lit("")))
     families = (
         members.groupBy("label", name.alias("family"))
@@ -132,8 +136,5 @@ def error_families(logs: DataFrame) -> DataFrame:
         )
     )
     return look_up(members, families, ["label"]).select(
-        F.col("label").alias("family_id"),
-        "family",
-        "family_failures",
-        *variants.drop("wording", "item").columns,
+        F.col("label").alias("family_id"), "family", "family_failures", *digest.columns
     )

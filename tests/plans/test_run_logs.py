@@ -48,7 +48,7 @@ def test_differently_worded_failures_form_families(spark):
             [raised("Timeout", "Gave up on the fleet service after 7 ms")],
             [raised("StepError", "stopped", "step"), raised("Timeout", None, "wait")],
         ],
-        [[raised("KeyError", "'a'", "pick")], [raised("KeyError", "'b c'", "pick")]],
+        [[raised("KeyError", "'a'", "pick")], [raised("KeyError", "'b c'", "pick")], [raised("KeyError", "'e'")]],
         [[raised("KeyError", "'d'", "other")]],
         [[raised("ValueError", "no reply", "wait")]],
         [[raised(None, None)]],
