@@ -15,6 +15,7 @@ from millrace.operators.keys import key_violations
 from millrace.operators.lookup import look_up
 from millrace.operators.merge import net_changes, upsert
 from millrace.operators.reshape import with_computed_once
+from millrace.session import materialize
 from millrace.sources.datasets import EMPLOYEE_RECORD
 from millrace.sources.http import was_delivered
 
@@ -89,10 +90,11 @@ def accepted_rows(
 ) -> DataFrame:
     """The rows of all batches that are not rejected, exact copies included.
 
-    Pass ``rejected`` if ``rejected_batches`` has been stored already.
+    ``rejected`` is stored first unless it is passed in. Spark then knows its size, and if that is
+    small it filters the staged rows without shuffling them.
     """
     if rejected is None:
-        return look_up(staged, rejected_batches(staged, batch), batch, "anti")
+        rejected = materialize(rejected_batches(staged, batch))
     return look_up(staged, rejected, batch, "anti", stored=True)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.plans.air_quality import anomalies, forecast, jobs, queries, responses, sql
 from millrace.sources.datasets import MEASURES, load
-from tests.support import assert_matches_sql, assert_rows, clock, day, frame, instant, run_sql, stored, tuples
+from tests.support import assert_matches_sql, assert_rows, day, frame, instant, run_sql, stored, tuples
 
 ONE_HOUR = ["2026-04-01T00:00"]
 
