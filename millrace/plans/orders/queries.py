@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans.orders import documents, jobs, reports
 from millrace.session import new_work_folder
-from millrace.sources.datasets import load
+from millrace.sources.datasets import load, load_for_parsing
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each document, write its report line and quarantine the invalid ones."""
     folder = new_work_folder(spark, "order-totals")
-    return jobs.report_document_totals(load(spark, data_dir, "order_docs"), folder)
+    return jobs.report_document_totals(load_for_parsing(spark, data_dir, "order_docs"), folder)
 
 
 def order_grand_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact value of all documents, also written as a one-line report."""
     folder = new_work_folder(spark, "grand-total")
-    return jobs.report_grand_total(load(spark, data_dir, "order_docs"), folder)
+    return jobs.report_grand_total(load_for_parsing(spark, data_dir, "order_docs"), folder)
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,25 +39,25 @@ def assign_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order value per day and per week, with the part that arrived late."""
-    return reports.period_totals(load(spark, data_dir, "order_docs"))
+    return reports.period_totals(load_for_parsing(spark, data_dir, "order_docs"))
 
 
 def order_top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's ten largest accounts."""
-    return reports.top_accounts(load(spark, data_dir, "order_docs"))
+    return reports.top_accounts(load_for_parsing(spark, data_dir, "order_docs"))
 
 
 def order_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact order value of every account."""
-    return reports.account_totals(load(spark, data_dir, "order_docs"))
+    return reports.account_totals(load_for_parsing(spark, data_dir, "order_docs"))
 
 
 def order_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which accounts send invalid documents, and what is wrong with them."""
-    return reports.rejections(load(spark, data_dir, "order_docs"))
+    return reports.rejections(load_for_parsing(spark, data_dir, "order_docs"))
 
 
 def distinct_orders_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct orders and accounts per period, from stored daily sketches."""
     folder = new_work_folder(spark, "order-sketches")
-    return jobs.estimate_distinct_orders(load(spark, data_dir, "order_docs"), folder)
+    return jobs.estimate_distinct_orders(load_for_parsing(spark, data_dir, "order_docs"), folder)

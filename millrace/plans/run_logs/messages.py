@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,7 +122,8 @@ def error_families(logs: DataFrame) -> DataFrame:
     and quoted values are masked; and so on through any chain of such links. ``family`` is the
     wording that its failures have most often.
     """
-    wording = F.trim(F.regexp_replace(F.lower(F.coalesce("message", F.lit(""))), _VARYING, "*"))
+    folded = F.translate(F.coalesce("message", F.lit("")), ascii_uppercase, ascii_lowercase)
+    wording = F.trim(F.regexp_replace(folded, _VARYING, "*"))
     digest = _digest(_failures(logs, F.slice("error_detail", -1, 1)))
     variants = materialize(
         digest.withColumn("wording", wording).withColumn("item", F.xxhash64(F.to_json(F.struct(*_PATTERN))))
