@@ -40,9 +40,9 @@ def hourly_concurrency(intervals: DataFrame, start: str, end: str) -> DataFrame:
         .groupBy("hour", "second")
         .agg(*totals, F.max("rise").alias("rise"))
     )
-    active_before = F.sum("change").over(Window.partitionBy("hour").orderBy("second")) - F.col("change")
+    active_after = F.sum("change").over(Window.partitionBy("hour").orderBy("second"))
     return (
-        seconds.withColumn("peak", active_before + F.col("rise"))
+        seconds.withColumn("peak", active_after - F.col("change") + F.col("rise"))
         .groupBy("hour")
         .agg(
             F.timestamp_micros("hour").alias("hour_start"),
@@ -55,7 +55,12 @@ def hourly_concurrency(intervals: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def merge_intervals(
-    intervals: DataFrame, keys: Sequence[str], start: str, end: str, gap_us: int, add_up: Sequence[str]
+    intervals: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    gap_us: int,
+    add_up: Sequence[str],
 ) -> DataFrame:
     """Join each key's intervals that overlap or lie at most ``gap_us`` apart, summing ``add_up``.
 

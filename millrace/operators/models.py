@@ -113,7 +113,8 @@ def k_means(points: DataFrame, vector: str, clusters: int, seed: int = 1) -> Dat
         assigned = points.withColumn("_to", _distances(vector, centers)).withColumn(
             "cluster_id", _nearest("_to")
         )
-        centers = [center for _, center in sorted(assigned.groupBy("cluster_id").agg(mean).collect())]
+        means = assigned.groupBy("cluster_id").agg(mean).collect()
+        centers = [center for _, center in sorted(means)]
         measured = assigned.withColumn("_to", _distances(vector, centers))
         if len(centers) < wanted:
             centers.append(measured.agg(F.max_by(vector, F.array_min("_to"))).first()[0])

@@ -35,14 +35,14 @@ class OrderedGroups:
         self._columns = quoted_all(rows.columns)
         self._slice_rows = 2**slice_bits
         ranked = rows.orderBy(*quoted_all([*keys, *order]))
-        # Positions depend on how the sort was split, so they must be fixed before anyone reads them.
+        # Positions depend on how the sort was split, so they are fixed before anyone reads them.
         numbered = materialize(ranked.withColumn(_POSITION, F.monotonically_increasing_id()))
         self._rows = numbered.withColumn(_SLICE, F.shiftright(_POSITION, slice_bits))
         self._in_slice = Window.partitionBy(_SLICE, *quoted_all(keys)).orderBy(_POSITION)
         self._in_group = Window.partitionBy(*quoted_all(keys))
 
     def with_previous(self, value: str, count: int, name: str) -> DataFrame:
-        """Add ``name``: the ``value`` of up to ``count`` preceding rows in the group, oldest first."""
+        """Add ``name``: the ``value`` of the group's ``count`` preceding rows, oldest first."""
         # The struct keeps null values, which a bare collect_list would drop.
         collected = F.collect_list(F.struct(as_column(value).alias("value")))
 
@@ -68,9 +68,9 @@ class OrderedGroups:
             .withColumns({carry: F.sum(carry).over(earlier_slices) for carry in carried.values()})
             .dropna()
         )
-        totals = [
-            (F.zeroifnull(F.sum(value).over(earlier_rows)) + F.zeroifnull(carried[name])).alias(name)
+        totals = {
+            name: F.zeroifnull(carried[name]) + F.zeroifnull(F.sum(value).over(earlier_rows))
             for name, value in sums.items()
-        ]
+        }
         joined = self._rows.join(carries, [_SLICE, *self._keys], "left")
-        return joined.select(*self._columns, *totals)
+        return joined.withColumns(totals).select(*self._columns, *quoted_all(sums))

@@ -49,7 +49,8 @@ def _search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             rows, starts, nodes, hops = zip(*chunk)
             columns = [pa.array(starts), pa.array(nodes), pa.array(hops, pa.int32())]
             yield pa.RecordBatch.from_arrays(
-                keys.take(list(rows)).columns + columns, [*keys.column_names, "start", "node", "hops"]
+                keys.take(list(rows)).columns + columns,
+                [*keys.column_names, "start", "node", "hops"],
             )
 
 
@@ -88,8 +89,10 @@ def _search_by_joins(
     frontier = marks.where("is_start").select(*search, F.col("node").alias("start"), "node")
     levels = []
     for hops in itertools.count(1):
-        stepped = look_up(frontier.withColumnRenamed("node", "parent"), edges, [*graph, "parent"], "inner")
-        frontier = look_up(stepped, closed, [*search, "node"], "anti").select(*pair).distinct()
+        parents = frontier.withColumnRenamed("node", "parent")
+        stepped = look_up(parents, edges, [*graph, "parent"], "inner", stored=True)
+        entered = look_up(stepped, closed, [*search, "node"], "anti", stored=True)
+        frontier = entered.select(*pair).distinct()
         if levels:
             frontier = frontier.join(reduce(DataFrame.union, levels), pair, "anti")
         frontier = materialize(frontier)
@@ -117,7 +120,8 @@ def reachable(
     large = edges.groupBy(*graph).count().where(F.col("count") > task_limit)
     if large.isEmpty():
         return _search_in_tasks(marks, edges, graph, search)
-    large_marks, large_edges = (materialize(look_up(rows, large, graph, "semi")) for rows in (marks, edges))
+    large_marks = materialize(look_up(marks, large, graph, "semi"))
+    large_edges = materialize(look_up(edges, large, graph, "semi"))
     return _search_in_tasks(marks, look_up(edges, large, graph, "anti"), graph, search).unionByName(
         _search_by_joins(large_marks, large_edges, graph, search)
     )

@@ -25,7 +25,8 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def map_to_rows(rows: DataFrame, column: str, key: str = "key", value: str = "value") -> DataFrame:
     """One row per entry of a map. An empty or null map gives one row with a null key."""
-    return rows.select(*_all_but(rows, column), F.explode_outer(as_column(column)).alias(key, value))
+    entries = F.explode_outer(as_column(column)).alias(key, value)
+    return rows.select(*_all_but(rows, column), entries)
 
 
 def equally_long(arrays: Sequence[Column]) -> Column:

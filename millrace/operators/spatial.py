@@ -67,10 +67,8 @@ def _length(parts: Sequence[Column]) -> Column:
 
 def _box_distances() -> tuple[Column, Column]:
     """From ``_spot`` to the nearest and the farthest point of a bounding box."""
-    gaps = [
-        (F.col(f"_low.{axis}") - F.col(f"_spot.{axis}"), F.col(f"_spot.{axis}") - F.col(f"_high.{axis}"))
-        for axis in _AXES
-    ]
+    spot, low, high = F.col("_spot"), F.col("_low"), F.col("_high")
+    gaps = [(low[axis] - spot[axis], spot[axis] - high[axis]) for axis in _AXES]
     nearest = _length([F.greatest(below, above, F.lit(0.0)) for below, above in gaps])
     return nearest, _length([F.least(below, above) for below, above in gaps])
 
@@ -84,7 +82,8 @@ def sum_of_neighbors(
     ``points`` needs valid ``latitude`` and ``longitude``, and no null keys or values. A point is
     compared one by one with at most ``few`` spots of any cube.
     """
-    reach = 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2) + _SLACK_KM
+    angle = min(radius_km / EARTH_RADIUS_KM, math.pi)
+    reach = 2 * EARTH_RADIUS_KM * math.sin(angle / 2) + _SLACK_KM
     points = materialize(points.withColumn("_spot", _position()))
     spot_key, cube_key = [*keys, "_spot"], [*keys, "_cube"]
     spots = points.groupBy(*spot_key).agg(F.count("*").alias("_count"), F.sum(value).alias("_sum"))
@@ -129,6 +128,8 @@ def sum_of_neighbors(
     )
     return (
         look_up(points, totals, spot_key)
-        .withColumns({"neighbors": F.col("_count") - 1, "neighbor_sum": F.col("_sum") - F.col(value)})
+        .withColumns(
+            {"neighbors": F.col("_count") - 1, "neighbor_sum": F.col("_sum") - F.col(value)}
+        )
         .drop("_spot", "_count", "_sum")
     )

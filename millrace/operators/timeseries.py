@@ -58,7 +58,8 @@ class TrailingMean(NamedTuple):
 
         values = as_column(self.column)
         small = values % _SPIKE_UNIT
-        total, count = in_span(F.sum(small)) + in_span(F.sum(values - small)), in_span(F.count(values))
+        total = in_span(F.sum(small)) + in_span(F.sum(values - small))
+        count = in_span(F.count(values))
         return F.when(count >= max(self.min_values, 1), total / count)
 
 
@@ -87,10 +88,11 @@ def look_back(
     reach = max(column.reach for column in columns.values())
     block = max(BLOCK, reach)
     last_block_reached = floor_to(F.col("_at") + _micros(reach), _micros(block))
+    hosts = F.sequence("_block", last_block_reached, F.lit(_micros(block)))
     series = Window.partitionBy(*quoted_all(keys), "_host").orderBy("_at")
     return (
         _in_blocks(rows, time, block)
-        .withColumn("_host", F.explode(F.sequence("_block", last_block_reached, F.lit(_micros(block)))))
+        .withColumn("_host", F.explode(hosts))
         .withColumns({name: column.over(series) for name, column in columns.items()})
         .where(F.col("_host") == F.col("_block"))
         .drop("_at", "_block", "_host")
@@ -144,11 +146,12 @@ def fill_gaps(
     width = right["at"] - left["at"]
     on_line = left["value"] + (right["value"] - left["value"]) * ((at - left["at"]) / width)
     is_observed, is_short = at == left["at"], width <= _micros(max_gap)
+    origin = F.when(is_observed, "observed").when(is_short, "filled").otherwise("missing")
     return grid.select(
         *keys,
         clock_time(at).alias(time),
         F.when(is_observed, left["value"]).when(is_short, on_line).alias(value),
-        F.when(is_observed, "observed").when(is_short, "filled").otherwise("missing").alias("origin"),
+        origin.alias("origin"),
     )
 
 

@@ -29,7 +29,7 @@ def _as_matrix(lists: pa.Array, width: int) -> np.ndarray:
 
 
 def _score_batch(locations: pa.Array, departures: pa.Array, covariances: pa.Array) -> pa.Array:
-    """Each row's squared distance over the measures it has, and the one that fits the rest worst."""
+    """Each row's squared distance over the measures it has, and the one that fits worst."""
     values = _as_matrix(departures, _WIDTH)
     present = ~np.isnan(values)
     # Rows of one location that have the same measures share one inverted matrix.
@@ -52,7 +52,7 @@ def _score_batch(locations: pa.Array, departures: pa.Array, covariances: pa.Arra
 
 
 def _departures(snapshots: DataFrame) -> DataFrame:
-    """Each measure, on a log-like scale that allows negatives, less its usual value at that hour."""
+    """Each measure less its usual value at that hour, on a log-like scale that takes negatives."""
     levels = current_readings(snapshots).select(
         *READING_KEY,
         F.hour("reading_time").alias("hour"),
@@ -60,7 +60,9 @@ def _departures(snapshots: DataFrame) -> DataFrame:
         *[F.asinh(name).alias(name) for name in MEASURES],
     )
     cycle_key = ["location_id", "hour"]
-    cycles = levels.groupBy(*cycle_key).agg(*[F.avg(name).alias(f"usual_{name}") for name in MEASURES])
+    cycles = levels.groupBy(*cycle_key).agg(
+        *[F.avg(name).alias(f"usual_{name}") for name in MEASURES]
+    )
     departures = F.array(*[F.col(name) - F.col(f"usual_{name}") for name in MEASURES])
     return look_up(levels, cycles, cycle_key).select(
         *READING_KEY, "negative", departures.alias("departures")
@@ -95,7 +97,8 @@ def score_readings(snapshots: DataFrame, threshold: float = 5.0) -> DataFrame:
     )
     # The Wilson-Hilferty transform maps a chi-square value to a standard normal one.
     spread = 2 / (9 * F.col("measures"))
-    score = (F.cbrt(F.col("fit.squared_distance") / F.col("measures")) - 1 + spread) / F.sqrt(spread)
+    root = F.cbrt(F.col("fit.squared_distance") / F.col("measures"))
+    score = (root - 1 + spread) / F.sqrt(spread)
     misfit = F.when(score > threshold, F.lit(list(MEASURES))[F.col("fit.suspect")])
     suspect = F.coalesce("negative", misfit)
     return fitted.select(

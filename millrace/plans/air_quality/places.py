@@ -33,7 +33,9 @@ def worst_locations(snapshots: DataFrame, locations: DataFrame, count: int = 10)
     return (
         top_per_group(peaks, ["reading_date"], [F.desc("peak_aqi"), "location_id"], count)
         .join(locations, "location_id", "left")
-        .select("reading_date", "place", "location_id", "location_name", "area", "peak_aqi", "hours")
+        .select(
+            "reading_date", "place", "location_id", "location_name", "area", "peak_aqi", "hours"
+        )
     )
 
 

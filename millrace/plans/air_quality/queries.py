@@ -39,7 +39,8 @@ def air_quality_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def air_quality_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated snapshots made from all responses, which also fill the analysis table."""
-    return jobs.ingest(load_for_parsing(spark, data_dir, "aq_responses"), new_work_folder(spark, "air-ingest"))
+    base = new_work_folder(spark, "air-ingest")
+    return jobs.ingest(load_for_parsing(spark, data_dir, "aq_responses"), base)
 
 
 def air_quality_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:

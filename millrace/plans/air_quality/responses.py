@@ -105,7 +105,7 @@ def hourly_rows(checked: DataFrame, keep: Sequence[str] = SNAPSHOT_KEY) -> DataF
 
 
 def response_audit(responses: DataFrame) -> DataFrame:
-    """What became of each response: the ``snapshot``, ``superseded`` by a later one, or its problem."""
+    """Each response's outcome: ``snapshot``, ``superseded`` by a later one, or its problem."""
     checked = materialize(
         check_responses(responses).select(
             "response_id",

@@ -41,7 +41,11 @@ def current_readings(snapshots: DataFrame, *extra: Column) -> DataFrame:
     return snapshots.groupBy(*READING_KEY).agg(
         F.max("logical_date").alias("logical_date"),
         *extra,
-        *[F.max_by(name, "logical_date").alias(name) for name in MEASURES if name in snapshots.columns],
+        *[
+            F.max_by(name, "logical_date").alias(name)
+            for name in MEASURES
+            if name in snapshots.columns
+        ],
     )
 
 
@@ -79,7 +83,9 @@ def rolling_means(snapshots: DataFrame) -> DataFrame:
 def episodes(snapshots: DataFrame, above_aqi: float = 100) -> DataFrame:
     """Unbroken stretches of hours whose ``us_aqi`` is above ``above_aqi``."""
     unhealthy = F.col("us_aqi") > above_aqi
-    found = stretches(current_readings(snapshots), LOCATION, "reading_time", unhealthy, HOUR, "us_aqi")
+    found = stretches(
+        current_readings(snapshots), LOCATION, "reading_time", unhealthy, HOUR, "us_aqi"
+    )
     return found.withColumnsRenamed({"rows": "hours", "peak": "peak_aqi"})
 
 

@@ -5,7 +5,7 @@ from millrace.sources.datasets import MEASURES
 
 _MEASURES = ", ".join(MEASURES)
 
-# ``readings`` holds the current reading of each location and hour; ``cells`` has one row per measure.
+# ``readings`` holds each location's current hourly readings, and ``cells`` each of their measures.
 READINGS = f"""
 WITH readings AS (
     SELECT *, reading_time::DATE AS reading_date, count(*) OVER same_hour AS snapshots
@@ -24,7 +24,9 @@ _GOOD_SERIES = " AND ".join(
         AND NOT list_has_any({name}, ['inf'::DOUBLE, '-inf'::DOUBLE])))"""
     for name in MEASURES
 )
-_SERIES = ", ".join(f"try_cast(hourly ->> '$.{name}[*]' AS DOUBLE[]) AS {name}" for name in MEASURES)
+_SERIES = ", ".join(
+    f"try_cast(hourly ->> '$.{name}[*]' AS DOUBLE[]) AS {name}" for name in MEASURES
+)
 _UNNESTED = ", ".join(f"unnest({name}) AS {name}" for name in MEASURES)
 
 # ``usable`` holds the usable responses, ``entries`` their hourly rows, and ``latest`` those that
@@ -70,7 +72,8 @@ FROM usable
 AIR_QUALITY_FETCH = f"""
 WITH tries AS (
     SELECT *, row_number() OVER (
-               PARTITION BY location_id, logical_date ORDER BY fetched_at, response_id)::INT AS tries,
+               PARTITION BY location_id, logical_date
+               ORDER BY fetched_at, response_id)::INT AS tries,
            coalesce(http_status BETWEEN 200 AND 399, false) AND {strict_json_object("body")}
                AS succeeded,
            (CASE WHEN succeeded THEN body END) -> '$.hourly.time' AS times
@@ -116,7 +119,8 @@ FROM spans GROUP BY location_id, at_time
 
 AIR_QUALITY_EPISODES = f"""{READINGS}, marked AS (
     SELECT *, coalesce(lag(us_aqi) OVER in_time > 100
-               AND lag(reading_time) OVER in_time = reading_time - INTERVAL 1 HOUR, false) AS goes_on
+               AND lag(reading_time) OVER in_time = reading_time - INTERVAL 1 HOUR,
+               false) AS goes_on
     FROM readings WINDOW in_time AS (PARTITION BY location_id ORDER BY reading_time)
 ), labelled AS (
     SELECT *, max(reading_time) FILTER (NOT goes_on) OVER (

@@ -88,7 +88,9 @@ def top_accounts(documents: DataFrame, count: int = 10) -> DataFrame:
         )
         .where(F.col("documents") > 0)
     )
-    ranked = top_per_group(weekly, ["week_start"], [F.desc("total_order_value"), "account_id"], count)
+    ranked = top_per_group(
+        weekly, ["week_start"], [F.desc("total_order_value"), "account_id"], count
+    )
     return ranked.select("week_start", "place", "account_id", "documents", "total_order_value")
 
 

@@ -96,9 +96,12 @@ SELECT account_id, sum(value) AS total_order_value FROM documents WHERE valid GR
 
 ORDER_REJECTIONS = f"""{DOCUMENTS}
 SELECT account_id,
-       CASE WHEN doc_id IN (SELECT doc_id FROM received WHERE payload IS NULL) THEN 'missing_payload'
-            WHEN doc_id IN (SELECT doc_id FROM received WHERE NOT is_object) THEN 'not_a_json_object'
-            WHEN doc_id IN (SELECT doc_id FROM entries WHERE NOT is_number) THEN 'amount_not_a_number'
+       CASE WHEN doc_id IN (SELECT doc_id FROM received WHERE payload IS NULL)
+            THEN 'missing_payload'
+            WHEN doc_id IN (SELECT doc_id FROM received WHERE NOT is_object)
+            THEN 'not_a_json_object'
+            WHEN doc_id IN (SELECT doc_id FROM entries WHERE NOT is_number)
+            THEN 'amount_not_a_number'
             ELSE 'amount_too_large' END AS problem,
        count(*) AS documents, min(received_at) AS first_received_at,
        max(received_at) AS last_received_at, max(doc_id) AS example_doc_id

@@ -104,8 +104,8 @@ def ingest_logs(files: DataFrame, folder: str) -> DataFrame:
     """Store the lines of log files, and return the gist of each.
 
     Readable lines go to ``<folder>/records``, by date and with all their members, and the others
-    to ``<folder>/quarantine`` with their text. Lines stored before are not added again, so files may
-    be read repeatedly while they grow.
+    to ``<folder>/quarantine`` with their text. Lines stored before are not added again, so files
+    may be read repeatedly while they grow.
     """
     spark = files.sparkSession
     lines = materialize(parse_log_files(files))

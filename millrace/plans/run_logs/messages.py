@@ -18,7 +18,7 @@ from millrace.session import materialize
 FAILURE = ("error_type", "message", "frame_file", "frame_line", "frame_name")
 _PATTERN = ("error_type", "wording", "frame_file", "frame_name")
 
-# The parts of a message that vary from case to case: quoted values, and words with a digit or slash.
+# What varies from case to case in a message: quoted values, and words with a digit or slash.
 _VARYING = r"""(?<!\w)'[^']*+'|"[^"]*+"|“[^”]*+”|(?<!\S)[^\s\d/]*+[\d/]\S*+"""
 
 # Two wordings may differ in one word only if they have at least this many.
@@ -91,12 +91,15 @@ def _near_wordings(wording: Column) -> Column:
     """
 
     def leave_one_out(terms: Column) -> Column:
-        whole = F.aggregate(terms, F.lit(0).cast("bigint"), lambda rest, term: rest.bitwiseXOR(term))
+        whole = F.aggregate(
+            terms, F.lit(0).cast("bigint"), lambda rest, term: rest.bitwiseXOR(term)
+        )
         others = bind(whole, lambda rest: F.transform(terms, lambda term: rest.bitwiseXOR(term)))
         return F.when(F.size(terms) >= _MIN_WORDS_TO_VARY, others).otherwise(F.array(whole))
 
     words = F.split(wording, r"\s+")
-    return bind(F.transform(words, lambda word, position: F.xxhash64(position, word)), leave_one_out)
+    hashes = F.transform(words, lambda word, position: F.xxhash64(position, word))
+    return bind(hashes, leave_one_out)
 
 
 def _traits(variants: DataFrame) -> DataFrame:
@@ -109,7 +112,9 @@ def _traits(variants: DataFrame) -> DataFrame:
 
     # With neither words nor a stack to go by, the best guess is the commonest place of its like.
     wordless = patterns.where(~worded).withColumn("link", F.xxhash64("wording"))
-    commonest = latest_per_group(wordless.where(framed), ["error_type", "wording"], ["failures", "item"])
+    commonest = latest_per_group(
+        wordless.where(framed), ["error_type", "wording"], ["failures", "item"]
+    )
     guessed = commonest.union(wordless.where(~framed))
     return linked.union(guessed).select("item", F.xxhash64("error_type", "link").alias("trait"))
 
@@ -125,9 +130,8 @@ def error_families(logs: DataFrame) -> DataFrame:
     folded = F.translate(F.coalesce("message", F.lit("")), ascii_uppercase, ascii_lowercase)
     wording = F.trim(F.regexp_replace(folded, _VARYING, "*"))
     digest = _digest(_failures(logs, F.slice("error_detail", -1, 1)))
-    variants = materialize(
-        digest.withColumn("wording", wording).withColumn("item", F.xxhash64(F.to_json(F.struct(*_PATTERN))))
-    )
+    item = F.xxhash64(F.to_json(F.struct(*_PATTERN)))
+    variants = materialize(digest.withColumn("wording", wording).withColumn("item", item))
     members = look_up(variants, linked_groups(_traits(variants)), ["item"], stored=True)
     name = F.concat_ws(": ", "error_type", F.nullif("wording", F.lit("")))
     families = (

@@ -27,7 +27,8 @@ def _logs_and_tasks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 def run_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the raw log folder, stored as typed records or quarantined."""
-    return files.ingest_logs(load_for_parsing(spark, data_dir, "log_files"), new_work_folder(spark, "run-logs"))
+    folder = new_work_folder(spark, "run-logs")
+    return files.ingest_logs(load_for_parsing(spark, data_dir, "log_files"), folder)
 
 
 def import_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,8 @@ def log_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branch of each log record, once every branch is stored in a folder of its own."""
     routed = messages.triage(_logs(spark, data_dir))
-    return write_branches(routed, new_work_folder(spark, "branches")).select(*attempts.RECORD, "branch")
+    stored = write_branches(routed, new_work_folder(spark, "branches"))
+    return stored.select(*attempts.RECORD, "branch")
 
 
 def attempt_summary(spark: SparkSession, data_dir: str) -> DataFrame:

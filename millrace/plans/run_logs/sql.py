@@ -25,14 +25,16 @@ WITH placed AS (
            regexp_extract(file_path, '^dag_id=([^/]+)/run_id=([^/]+)/task_id=([^/]+)/'
                || '(?:map_index=(\d{{1,9}})/)?attempt=(\d{{1,9}})\.log$',
                ['d', 'r', 't', 'm', 'a']) AS part,
-           regexp_extract(file_path, '^dag_processor/\d{{4}}-\d\d-\d\d/[^/]+/(.+)\.log$', 1) AS source
+           regexp_extract(file_path, '^dag_processor/\d{{4}}-\d\d-\d\d/[^/]+/(.+)\.log$', 1)
+               AS source
     FROM log_files
 ), lines AS (
     SELECT * EXCLUDE (lines), unnest(lines) AS line, generate_subscripts(lines, 1)::INT AS record_no
     FROM placed WHERE part.d <> '' OR source <> ''
 ), timed AS (
     SELECT *, CASE WHEN {strict_json_object("line")} THEN line END ->> '$.timestamp' AS written,
-           CASE WHEN regexp_full_match(written, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?Z')
+           CASE WHEN regexp_full_match(
+                    written, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?Z')
                 THEN try_cast(written AS TIMESTAMPTZ) END AS ts,
            CASE WHEN ts IS NOT NULL THEN line END AS members
     FROM lines WHERE line <> ''

@@ -3,7 +3,7 @@
 from millrace.functions.sql import seconds_between, strict_json, utc_date, week_start
 from millrace.plans.run_logs.sql import ATTEMPTS
 
-# ``runs`` summarizes each run, ``edges`` holds the dependencies and ``closure`` all ways along them.
+# ``runs`` summarizes each run, ``edges`` holds dependencies and ``closure`` all ways along them.
 WORKFLOWS = rf"""{ATTEMPTS}, runs AS (
     SELECT dag_id, run_id, count(*) AS tasks, count(*) FILTER (failed) AS failed_tasks,
            min(started_at) AS started_at, max(ended_at) AS ended_at,
@@ -49,7 +49,8 @@ FROM runs
 
 FAN_OUT_TASKS = """
 SELECT *, 'task_' || item_no AS task_label, 'echo Task ' || item_no AS command
-FROM (SELECT *, unnest(range(5))::INT AS item_no FROM (SELECT DISTINCT dag_id, run_id FROM task_logs))
+FROM (SELECT *, unnest(range(5))::INT AS item_no
+      FROM (SELECT DISTINCT dag_id, run_id FROM task_logs))
 """
 
 

@@ -1,4 +1,4 @@
-"""Values that tasks stored for later tasks of the same run. A task's highest attempt speaks for it."""
+"""Values that tasks stored for later tasks of the same run. The highest attempt counts."""
 
 from __future__ import annotations
 

@@ -40,4 +40,5 @@ def load_csv(
     """
     texts = StructType([StructField(field.name, StringType()) for field in schema])
     rows = spark.read.options(**_DIALECT, multiLine=quoted_line_breaks).schema(texts).csv(path)
-    return with_computed_once(rows, "_record", F.struct(*map(_required, schema))).select("_record.*")
+    record = F.struct(*map(_required, schema))
+    return with_computed_once(rows, "_record", record).select("_record.*")

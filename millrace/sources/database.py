@@ -113,7 +113,9 @@ def _transaction(spark: SparkSession, connection: Connection) -> Iterator[_Trans
 
 
 def _remove_repeats(database: _Transaction, side: str, key: str) -> None:
-    rows, keys = database.first_integers(f"SELECT COUNT({key}), COUNT(DISTINCT {key}) FROM {side}", 2)
+    rows, keys = database.first_integers(
+        f"SELECT COUNT({key}), COUNT(DISTINCT {key}) FROM {side}", 2
+    )
     if rows == keys:
         return
     database.execute(f"ALTER TABLE {side} ADD COLUMN load_no BIGINT GENERATED ALWAYS AS IDENTITY")

@@ -107,7 +107,9 @@ def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> Da
     walked rather than globbed, because a glob fails on folder names that hold a colon.
     """
     root = Folder(spark, folder).uri()
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    reader = spark.read.format("binaryFile").options(
+        recursiveFileLookup=True, pathGlobFilter=pattern
+    )
     return reader.load(root).select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),

@@ -90,11 +90,14 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes. They may go once no job is running."""
-        used = {name.split("/")[1] for names in self._last_commit()["folders"].values() for name in names}
+        listed = self._last_commit()["folders"].values()
+        used = {name.split("/")[1] for names in listed for name in names}
         unused = [name for name in self._folder.names("data/*") if name not in used]
         return [f"{self._folder.path}/data/{name}" for name in unused]
 
-    def read(self, partitions: Partitions | None = None, like: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, partitions: Partitions | None = None, like: DataFrame | None = None
+    ) -> DataFrame:
         """The current rows, or those of ``partitions``. Later writes do not change the result.
 
         A table that does not exist yet is an error, unless ``like`` supplies its columns.
@@ -113,7 +116,7 @@ class VersionedTable:
     def overwrite(
         self, rows: DataFrame, partitions: Partitions | None = None, batch: BatchId | None = None
     ) -> VersionedTable:
-        """Replace the whole table, or only ``partitions``, even those for which ``rows`` has nothing.
+        """Replace the whole table, or only ``partitions``, even those that ``rows`` leaves empty.
 
         A ``batch`` that has been applied before is skipped.
         """
@@ -142,7 +145,7 @@ class VersionedTable:
         return self._commit(last, rows, folders, batch)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> VersionedTable:
-        """Add the rows whose ``keys`` their partition does not hold yet, so a rerun adds nothing."""
+        """Add the rows whose ``keys`` are new to their partition, so a rerun adds nothing."""
         if not self.exists():
             return self.append(rows)
         known = self.read(None if self._key is None else self.partitions_of(rows))
@@ -178,7 +181,7 @@ class VersionedTable:
         if self._key is None:
             rows.write.format(self._format).save(target)
             return {_UNPARTITIONED: [name]}
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
         keyed = rows.withColumn(_KEY_COLUMN, self._key).hint("rebalance", _KEY_COLUMN)
         keyed.write.partitionBy(_KEY_COLUMN).format(self._format).save(target)
         return {

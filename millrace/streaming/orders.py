@@ -15,7 +15,12 @@ from millrace.plans.orders.documents import (
     rejected_payload,
 )
 from millrace.sources.versioned import BatchId, VersionedTable
-from millrace.streaming.incremental import day_of_year, first_arrivals, merge_into, process_available
+from millrace.streaming.incremental import (
+    day_of_year,
+    first_arrivals,
+    merge_into,
+    process_available,
+)
 
 
 def _add_up(totals: DataFrame) -> DataFrame:
@@ -45,7 +50,8 @@ def update_daily_totals(documents: DataFrame, folder: str) -> DataFrame:
 
     def process(rows: DataFrame, batch: BatchId | None) -> None:
         with first_arrivals(rows, ["doc_id"], "order_date", folder, batch) as fresh:
-            quarantine.append(fresh.where(~is_valid()).select("doc_id", "problem", "payload"), batch)
+            invalid = fresh.where(~is_valid()).select("doc_id", "problem", "payload")
+            quarantine.append(invalid, batch)
             counts = {"documents": F.lit(1), "rejected": (~is_valid()).cast("int")}
             merge_into(totals, fresh.withColumns(counts), _add_up, batch)
 

@@ -79,7 +79,9 @@ def update_error_rates(logs: DataFrame, folder: str) -> DataFrame:
     bits = (
         as_bits(logs)
         .withColumn("half_hour", floor_to(F.unix_micros("started_at"), _HALF_HOUR_US))
-        .withColumn("day", F.explode(F.when(opens_day, F.array(day, day - 1)).otherwise(F.array(day))))
+        .withColumn(
+            "day", F.explode(F.when(opens_day, F.array(day, day - 1)).otherwise(F.array(day)))
+        )
     )
     return keep_derived(bits, folder, words, _merge_half_hours, windows, _sliding_windows)
 
@@ -101,7 +103,9 @@ def update_incidents(logs: DataFrame, folder: str, gap_minutes: int = 10) -> Dat
         stored_weeks = map(dt.date.fromisoformat, incidents.partitions())
         weeks = new_weeks | {week for week in stored_weeks if earliest - week <= reach}
         parts = incidents.read(weeks, like=singles).unionByName(singles)
-        merged = merge_intervals(parts, ["dag_id"], "first_at", "last_at", gap_us, ["errors", "kills"])
+        merged = merge_intervals(
+            parts, ["dag_id"], "first_at", "last_at", gap_us, ["errors", "kills"]
+        )
         incidents.overwrite(merged, weeks, batch)
 
     def process(rows: DataFrame, batch: BatchId | None) -> None:

@@ -24,12 +24,12 @@ def _order_docs(chance):
     broken = ["null", '"5"', "true", "[1]", '{"n": 1}', "1e15", "NaN", "01", "1."]
 
     def payload():
-        members = [
-            f"{chance.choice(names)} :\t{chance.choice(broken if chance.random() < 0.1 else amounts)}"
-            for _ in range(chance.randrange(5))
-        ]
+        pools = [broken if chance.random() < 0.1 else amounts for _ in range(chance.randrange(5))]
+        members = [f"{chance.choice(names)} :\t{chance.choice(pool)}" for pool in pools]
         text = "{" + ",\n".join(members) + "}"
-        return chance.choice([text] * 12 + [None, "", text + "}", f"[{text}]", text[:-1], f" {text} "])
+        return chance.choice(
+            [text] * 12 + [None, "", text + "}", f"[{text}]", text[:-1], f" {text} "]
+        )
 
     times = [None, instant(0), instant(24, microseconds=-1), instant(24), instant(96), instant(300)]
     arrivals = [instant(hours) for hours in (1, 24, 48, 96, 264, 500)]
@@ -43,7 +43,9 @@ def _order_docs(chance):
 
 def _record(chance, key):
     few = TEXTS[:2]
-    return key, chance.choice(TEXTS), chance.choice(few), chance.choice(few), chance.choice([None, -1])
+    return key, chance.choice(TEXTS), chance.choice(few), chance.choice(few), chance.choice(
+        [None, -1]
+    )
 
 
 def _delivery(chance):
@@ -69,7 +71,12 @@ def _employee_files(chance):
         return chance.choice([text, text + end] * 8 + [text + end + end, None, ""])
 
     return [
-        (number - 5, f"https://files.example/{number % 9}/../é", day(1), instant(chance.randrange(4)))
+        (
+            number - 5,
+            f"https://files.example/{number % 9}/../é",
+            day(1),
+            instant(chance.randrange(4)),
+        )
         + (chance.choice(STATUSES), body())
         for number in range(120)
     ]
@@ -78,7 +85,10 @@ def _employee_files(chance):
 def _aq_locations(chance):
     spots = [(0.0, 180.0), (0.0, -180.0), (0.3, 179.8), (90.0, 0.0), (89.8, 120.0), (10.0, 10.0)]
     spots += [(10.0, 10.0), (10.44, 10.0), (10.46, 10.0), (91.0, 0.0), (None, 1.0)]
-    return [(number, chance.choice(TEXTS), chance.choice(TEXTS[:4]), *spot) for number, spot in enumerate(spots)]
+    return [
+        (number, chance.choice(TEXTS), chance.choice(TEXTS[:4]), *spot)
+        for number, spot in enumerate(spots)
+    ]
 
 
 def _aq_snapshots(chance):
@@ -89,7 +99,12 @@ def _aq_snapshots(chance):
         return values
 
     rows = [
-        (location, day(number), clock(24 * (number - 1) + hour, minutes=minutes), *reading(location))
+        (
+            location,
+            day(number),
+            clock(24 * (number - 1) + hour, minutes=minutes),
+            *reading(location),
+        )
         for location in range(1, 13)
         for number in chance.sample(range(1, 15), 2 + location // 2)
         for hour in range(60)
@@ -108,7 +123,9 @@ def _aq_responses(chance):
             values = chance.choices([1, -2.5, None, 1e300] * 12 + ["1", True, [1]], k=count)
             hourly[name] = chance.choice([values] * 25 + [None, 3, values + [1]])
         text = json.dumps({"hourly": chance.choice([hourly] * 20 + [None, {}, [], ""])})
-        return chance.choice([text] * 20 + [None, text[:-1], text + " x", text.replace("e+300", "e999")])
+        return chance.choice(
+            [text] * 20 + [None, text[:-1], text + " x", text.replace("e+300", "e999")]
+        )
 
     return [
         (number, chance.randrange(14), day(chance.randrange(13, 17)), instant(chance.randrange(3)))
@@ -141,7 +158,9 @@ def _dag_tasks(chance):
 
 
 def _attempts(chance):
-    run_ids = [f"scheduled__{day(number)}T00:00:00+00:00" for number in (1, 5, 12, 19, 20, 25, 26, 30)]
+    run_ids = [
+        f"scheduled__{day(number)}T00:00:00+00:00" for number in (1, 5, 12, 19, 20, 25, 26, 30)
+    ]
     run_ids += ["manual__2026-12-28T23:59:59.5+00:00", "manual__2026-02-30T00:00:00+00:00", "odd"]
     run_ids += [f"manual__2026-04-02T00:00:0{second}+00:00" for second in range(8)]
     return [
@@ -168,17 +187,43 @@ def _task_logs(chance, attempts):
             ts = instant(start, minutes=chance.choice([0, 0, 10, 20, 30, 60, 190]))
             ts = ts.replace(microsecond=chance.choice([0, 0, 1]))
             level = chance.choice(["info"] * 8 + ["warning", "error", "critical", "ERROR"])
-            text = chance.choice(["", "row 12", "row 7", "row ٣", "#", f"rare {chr(chance.randrange(65, 500))}"])
+            text = chance.choice(
+                ["", "row 12", "row 7", "row ٣", "#", f"rare {chr(chance.randrange(65, 500))}"]
+            )
             signal = chance.choice([None, None, "", "SIGKILL"])
             shipped = instant(start + chance.choice([4, 4, 30, 80]))
             rows.append(
-                (*attempt, record_no, ts, level, text, "x", None, None, None, signal, None, detail(), shipped)
+                (
+                    *attempt,
+                    record_no,
+                    ts,
+                    level,
+                    text,
+                    "x",
+                    None,
+                    None,
+                    None,
+                    signal,
+                    None,
+                    detail(),
+                    shipped,
+                )
             )
     return _with_copies(chance, rows)
 
 
 def _passed_values(chance, attempts):
-    texts = [None, "", '"c"', '"\\u00e9"', '["b", 1, null, ["d"], "e"]', '["b"] x', "'b'", "{}", "null"]
+    texts = [
+        None,
+        "",
+        '"c"',
+        '"\\u00e9"',
+        '["b", 1, null, ["d"], "e"]',
+        '["b"] x',
+        "'b'",
+        "{}",
+        "null",
+    ]
     texts += ['{"row_count": 9223372036854775807, "total_order_value": 1e2, "output_path": "\\n"}']
     texts += ['{"row_count": 9223372036854775808}', '{"row_count": 1e0, "output_path": ""}']
     texts += ['{"row_count": 1, "row_count": "2"}', '{"row_count": "1", "row\\u005fcount": -2}']
@@ -202,18 +247,36 @@ def _log_files(chance):
             "event": chance.choice(TEXTS),
             "lineno": chance.choice([1, "one", {}]),
             "error_detail": chance.choice(
-                [None, [], {}, [{"exc_type": None}, {"exc_type": "B"}], [{"exc_type": "A", "frames": 1}]]
+                [
+                    None,
+                    [],
+                    {},
+                    [{"exc_type": None}, {"exc_type": "B"}],
+                    [{"exc_type": "A", "frames": 1}],
+                ]
             ),
         }
         text = json.dumps(record)
         return chance.choice([text] * 8 + ["", " ", "plain", text[:-1], text + text, f"[{text}]"])
 
-    paths = [f"dag_processor/2026-05-0{number}/main/{name}.log" for number in (1, 2) for name in ("a.py", "b c.py")]
+    paths = [
+        f"dag_processor/2026-05-0{number}/main/{name}.log"
+        for number in (1, 2)
+        for name in ("a.py", "b c.py")
+    ]
     paths += [
         f"dag_id=w%20/run_id=manual__2026-05-01T00:00:00+00:00/task_id=t/{rest}"
-        for rest in ("attempt=1.log", "map_index=007/attempt=2.log", "attempt=1234567890.log", "attempt=1.log.tmp")
+        for rest in (
+            "attempt=1.log",
+            "map_index=007/attempt=2.log",
+            "attempt=1234567890.log",
+            "attempt=1.log.tmp",
+        )
+    ]
+    return [
+        (path, instant(), chance.choice(["\n", "\r\n"]).join(line() for _ in range(40)))
+        for path in paths
     ]
-    return [(path, instant(), chance.choice(["\n", "\r\n"]).join(line() for _ in range(40))) for path in paths]
 
 
 def write_awkward_folder(folder, seed=7):
@@ -227,7 +290,9 @@ def write_awkward_folder(folder, seed=7):
     ]
     datasets = {
         "order_docs": _order_docs(chance),
-        "employees": [(*_record(chance, key), chance.choice([None, key])) for key in range(0, 40, 2)],
+        "employees": [
+            (*_record(chance, key), chance.choice([None, key])) for key in range(0, 40, 2)
+        ],
         "employee_files": _employee_files(chance),
         "employee_staging": staged,
         "aq_locations": _aq_locations(chance),

@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # A zone far from UTC whose clocks change in April exposes any use of the session's zone.
+            # A zone far from UTC, with a clock change in April, exposes any reliance on it.
             "spark.sql.session.timeZone": "Australia/Adelaide",
         },
     )

@@ -22,11 +22,15 @@ def test_amounts_print_their_exact_value_with_ties_to_even(spark):
     amounts += [chance.uniform(-1, 1) * 10 ** chance.randrange(-5, 25) for _ in range(20_000)]
     amounts += [chance.randrange(10**digits) + 0.005 for digits in range(1, 16) for _ in range(300)]
     amounts += [999999999999999.875, 2**32 - 0.001, 2.0**32, 5e-324]
-    assert evaluate(spark, format_amount, "double", amounts) == [f"{amount:.2f}" for amount in amounts]
+    assert evaluate(spark, format_amount, "double", amounts) == [
+        f"{amount:.2f}" for amount in amounts
+    ]
 
 
 def test_only_an_amount_below_zero_has_a_minus_sign(spark):
-    found = evaluate(spark, lambda amount: format_amount(amount, "Sum: "), "double", [-0.001, -0.0, None])
+    found = evaluate(
+        spark, lambda amount: format_amount(amount, "Sum: "), "double", [-0.001, -0.0, None]
+    )
     assert found == ["Sum: -0.00", "Sum: 0.00", None]
 
 
@@ -47,10 +51,15 @@ def test_shortest_decimals_of_special_values(spark):
 
 def test_request_parameters_are_encoded(spark):
     def url(place):
-        return request_url("https://a.example/q", {"the place": place, "list": ["a", "b"], "z": "+1"})
+        return request_url(
+            "https://a.example/q", {"the place": place, "list": ["a", "b"], "z": "+1"}
+        )
 
     query = urlencode({"the place": "é & co/1", "list": "a,b", "z": "+1"})
-    assert evaluate(spark, url, "string", ["é & co/1", None]) == [f"https://a.example/q?{query}", None]
+    assert evaluate(spark, url, "string", ["é & co/1", None]) == [
+        f"https://a.example/q?{query}",
+        None,
+    ]
 
 
 def test_dates_move_across_month_and_year_ends(spark):
@@ -60,5 +69,7 @@ def test_dates_move_across_month_and_year_ends(spark):
 
 
 def test_a_snapshot_is_named_by_its_date(spark):
-    found = evaluate(spark, lambda date: snapshot_name("base/", "air", date), "date", [dt.date(2026, 6, 5)])
+    found = evaluate(
+        spark, lambda date: snapshot_name("base/", "air", date), "date", [dt.date(2026, 6, 5)]
+    )
     assert found == ["base/air_20260605.parquet"]

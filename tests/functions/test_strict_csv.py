@@ -9,7 +9,9 @@ from tests.support import damaged, evaluate
 
 
 def parse(spark, texts, schema="key int, text string"):
-    return evaluate(spark, lambda text: parse_csv(text, StructType.fromDDL(schema)), "string", texts)
+    return evaluate(
+        spark, lambda text: parse_csv(text, StructType.fromDDL(schema)), "string", texts
+    )
 
 
 def records_of(result):
@@ -47,7 +49,9 @@ def expected_records(text):
     if records is None:
         return None
     for fields in records[1:]:
-        if len(fields) != 2 or not re.fullmatch(" *[+-]?[0-9]+ *", "0" if fields[0] is None else fields[0]):
+        if len(fields) != 2 or not re.fullmatch(
+            " *[+-]?[0-9]+ *", "0" if fields[0] is None else fields[0]
+        ):
             return None
     return [(key and int(key), value) for key, value in records[1:]]
 

@@ -77,7 +77,9 @@ def texts():
 
 
 def test_strictness_agrees_with_the_standard_parser(spark, texts):
-    found = evaluate(spark, lambda text: parse_strict(text, "struct<a: string>").isNotNull(), "string", texts)
+    found = evaluate(
+        spark, lambda text: parse_strict(text, "struct<a: string>").isNotNull(), "string", texts
+    )
     assert dict(zip(texts, found)) == {text: isinstance(python_value(text), dict) for text in texts}
 
 
@@ -133,4 +135,6 @@ def test_typed_members_take_only_their_own_kind(spark):
         '[{"n": 1}]': None,
     }
     members = [("n", "bigint"), ("x", "double"), ("s.t", "string")]
-    assert evaluate(spark, lambda text: typed_members(text, members), "string", cases) == list(cases.values())
+    assert evaluate(spark, lambda text: typed_members(text, members), "string", cases) == list(
+        cases.values()
+    )

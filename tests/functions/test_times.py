@@ -22,11 +22,19 @@ def test_dates_are_taken_in_utc_also_before_1970(spark):
 
 
 def test_weeks_start_on_sunday(spark):
-    assert evaluate(spark, week_start, "date", [day(4), day(5), day(6)]) == [day(-2), day(5), day(5)]
+    assert evaluate(spark, week_start, "date", [day(4), day(5), day(6)]) == [
+        day(-2),
+        day(5),
+        day(5),
+    ]
 
 
 def test_clock_times_ignore_clock_changes_of_the_session_zone(spark):
-    times = [dt.datetime(2026, 10, 4, 2, 30), dt.datetime(2026, 4, 5, 2, 30, 0, 7), dt.datetime(1, 1, 1)]
+    times = [
+        dt.datetime(2026, 10, 4, 2, 30),
+        dt.datetime(2026, 4, 5, 2, 30, 0, 7),
+        dt.datetime(1, 1, 1),
+    ]
     micros = [(time - EPOCH) // dt.timedelta(microseconds=1) for time in times]
     assert evaluate(spark, clock_micros, "timestamp_ntz", times) == micros
     assert evaluate(spark, clock_time, "bigint", micros) == times
@@ -34,12 +42,24 @@ def test_clock_times_ignore_clock_changes_of_the_session_zone(spark):
 
 def test_only_real_times_in_the_exact_form_are_parsed(spark):
     good = {"2026-04-01T01:00": clock(1), "2026-04-01T01:00:59": clock(1, seconds=59)}
-    bad = ["2026-04-01", "2026-04-01 01:00", "2026-04-01T24:00", "2026-02-29T00:00", "0000-01-01T00:00"]
+    bad = [
+        "2026-04-01",
+        "2026-04-01 01:00",
+        "2026-04-01T24:00",
+        "2026-02-29T00:00",
+        "0000-01-01T00:00",
+    ]
     bad += ["2026-04-01T01:00:60", "2026-04-01T01:00Z", "2026-04-01T01:00\n", "2026-4-1T1:00", None]
-    assert evaluate(spark, parse_time, "string", [*good, *bad]) == [*good.values()] + [None] * len(bad)
+    found = evaluate(spark, parse_time, "string", [*good, *bad])
+    assert found == [*good.values()] + [None] * len(bad)
 
 
 def test_an_instant_must_end_in_z(spark):
-    texts = ["2026-04-01T01:00Z", "2026-04-01T01:00:00.123456789Z", "2026-04-01T01:00:00+00:00", "nowZ"]
+    texts = [
+        "2026-04-01T01:00Z",
+        "2026-04-01T01:00:00.123456789Z",
+        "2026-04-01T01:00:00+00:00",
+        "nowZ",
+    ]
     expected = [instant(1), instant(1, microseconds=123456), None, None]
     assert evaluate(spark, parse_instant, "string", texts) == expected

@@ -22,7 +22,10 @@ def graphs():
     def graph():
         names = list("abcdefghi")[: chance.randint(1, 9)]
         return {
-            name: (chance.randrange(3), chance.choices(names[:place] * 12 + names + [None, "?"] * 9, k=2))
+            name: (
+                chance.randrange(3),
+                chance.choices(names[:place] * 12 + names + [None, "?"] * 9, k=2),
+            )
             for place, name in enumerate(names)
         }
 
@@ -32,23 +35,41 @@ def graphs():
 def hops_from(graph, start, closed=()):
     hops, level = {}, {start}
     for distance in range(1, len(graph) + 1):
-        level = {node for node, (_, parents) in graph.items() if level & set(parents) and node not in closed}
+        level = {
+            node
+            for node, (_, parents) in graph.items()
+            if level & set(parents) and node not in closed
+        }
         hops = dict.fromkeys(level, distance) | hops
     return hops
 
 
 def solve_by_listing_chains(graph):
-    spoiled = {node for start in graph if start in hops_from(graph, start) for node in hops_from(graph, start)}
+    spoiled = {
+        node
+        for start in graph
+        if start in hops_from(graph, start)
+        for node in hops_from(graph, start)
+    }
 
     @cache
     def chains_to(node):
-        earlier = [chain for parent in graph[node][1] if parent in graph for chain in chains_to(parent)]
+        earlier = [
+            chain for parent in graph[node][1] if parent in graph for chain in chains_to(parent)
+        ]
         return [(*chain, node) for chain in [(), *earlier]]
 
     weights = {
-        chain: sum(graph[node][0] for node in chain) for end in graph.keys() - spoiled for chain in chains_to(end)
+        chain: sum(graph[node][0] for node in chain)
+        for end in graph.keys() - spoiled
+        for chain in chains_to(end)
+    }
+    critical = {
+        node
+        for chain, weight in weights.items()
+        if weight == max(weights.values())
+        for node in chain
     }
-    critical = {node for chain, weight in weights.items() if weight == max(weights.values()) for node in chain}
     for node, (own, _) in graph.items():
         path = max((weight for chain, weight in weights.items() if chain[-1] == node), default=None)
         yield node, own, path, node in critical
@@ -57,7 +78,11 @@ def solve_by_listing_chains(graph):
 @pytest.mark.parametrize("limit", LIMITS)
 def test_heaviest_chains_match_a_listing_of_all_chains(spark, graphs, limit):
     nodes = [(number, node, *graph[node]) for number, graph in enumerate(graphs) for node in graph]
-    expected = [(number, *row) for number, graph in enumerate(graphs) for row in solve_by_listing_chains(graph)]
+    expected = [
+        (number, *row)
+        for number, graph in enumerate(graphs)
+        for row in solve_by_listing_chains(graph)
+    ]
     assert_rows(heaviest_chains(frame(spark, NODES, nodes), ["graph"], True, limit), expected)
 
 
@@ -73,16 +98,22 @@ def test_reachability_respects_closed_nodes_in_each_search(spark, graphs, limit)
     chance = random.Random(7)
     edges, marks, expected = set(), [], []
     for number, graph in enumerate(graphs):
-        edges |= {(number, parent, node) for node in graph for parent in graph[node][1] if parent in graph}
+        edges |= {
+            (number, parent, node) for node in graph for parent in graph[node][1] if parent in graph
+        }
         for search in range(3):
             closed = {node for node in graph if chance.random() < search / 4}
             starts = {node for node in graph if chance.random() < 0.7}
             marks += [(number, search, node, node in starts, node in closed) for node in graph]
             expected += [
-                (number, search, start, *hit) for start in starts for hit in hops_from(graph, start, closed).items()
+                (number, search, start, *hit)
+                for start in starts
+                for hit in hops_from(graph, start, closed).items()
             ]
     found = reachable(
-        frame(spark, "graph int, search int, node string, is_start boolean, is_closed boolean", marks),
+        frame(
+            spark, "graph int, search int, node string, is_start boolean, is_closed boolean", marks
+        ),
         frame(spark, "graph int, parent string, node string", edges),
         ["graph"],
         ["search"],
@@ -93,8 +124,12 @@ def test_reachability_respects_closed_nodes_in_each_search(spark, graphs, limit)
 
 def test_a_long_ring_is_searched_in_shares_without_losing_a_start(spark):
     size = 1500
-    marks = spark.range(size).selectExpr("0 graph", "string(id) node", "true is_start", "false is_closed")
-    edges = spark.range(size).selectExpr("0 graph", "string(id) parent", f"string((id + 1) % {size}) node")
+    marks = spark.range(size).selectExpr(
+        "0 graph", "string(id) node", "true is_start", "false is_closed"
+    )
+    edges = spark.range(size).selectExpr(
+        "0 graph", "string(id) parent", f"string((id + 1) % {size}) node"
+    )
     totals = reachable(marks, edges, ["graph"]).selectExpr("count(*)", "sum(hops)")
     assert_rows(totals, [(size * size, size * sum(range(size + 1)))])
 
@@ -105,4 +140,6 @@ def test_items_are_linked_through_chains_of_traits(spark):
     chain = [(item, f"link {place + step}") for place, item in enumerate(order) for step in (0, 1)]
     crowd = [(item, "shared") for item in range(100, 400)]
     groups = linked_groups(frame(spark, "item int, trait string", [*chain, *crowd, (50, "alone")]))
-    assert_rows(groups, [(item, 0) for item in range(40)] + [(item, 100) for item, _ in crowd] + [(50, 50)])
+    assert_rows(
+        groups, [(item, 0) for item in range(40)] + [(item, 100) for item, _ in crowd] + [(50, 50)]
+    )

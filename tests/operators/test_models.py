@@ -30,5 +30,7 @@ def test_a_logistic_fit_of_one_outcome_gives_a_smoothed_rate(spark):
 
 
 def test_tied_scores_count_half(spark):
-    rows = frame(spark, "score double, label boolean", [(0.1, False), (0.5, False), (0.5, True), (0.9, True)])
+    rows = frame(
+        spark, "score double, label boolean", [(0.1, False), (0.5, False), (0.5, True), (0.9, True)]
+    )
     assert_rows(probability_scores(rows, "score", "label"), [(4, 2, 3.5 / 4, 0.13)])

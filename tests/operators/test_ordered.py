@@ -37,6 +37,7 @@ def test_previous_values_cross_slices(groups, rows, count):
 
 def test_sums_cross_slices(groups, rows):
     expected = [
-        (*row, len(values_before(rows, row)), sum(filter(None, values_before(rows, row)))) for row in rows
+        (*row, len(values_before(rows, row)), sum(filter(None, values_before(rows, row))))
+        for row in rows
     ]
     assert_rows(groups.with_sums_before({"rows": F.lit(1), "total": F.col("value")}), expected)

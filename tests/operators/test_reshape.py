@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 from millrace.functions.formats import format_amount
 from millrace.functions.strict_json import parse_json_map
 from millrace.operators.periods import assign_period, select_due
-from millrace.operators.reshape import arrays_to_rows, fan_out, map_to_rows, select_measures, unpack_outputs
+from millrace.operators.reshape import (
+    arrays_to_rows,
+    fan_out,
+    map_to_rows,
+    select_measures,
+    unpack_outputs,
+)
 from millrace.operators.routing import route_rows, write_branches
 from millrace.operators.steps import apply_steps, arrow_step, pandas_step
 from millrace.operators.totals import total_value
@@ -46,7 +52,9 @@ def test_ragged_arrays_fail(spark):
 
 
 def test_an_absent_measure_is_null(spark):
-    rows = select_measures(frame(spark, "id int, a int, other int", [(1, 2, 3)]), ["id"], ["a", "b"])
+    rows = select_measures(
+        frame(spark, "id int, a int, other int", [(1, 2, 3)]), ["id"], ["a", "b"]
+    )
     assert rows.dtypes == [("id", "int"), ("a", "double"), ("b", "double")]
     assert_rows(rows, [(1, 2.0, None)])
 
@@ -70,7 +78,9 @@ def test_steps_of_all_kinds_run_in_order(spark):
         spark.range(6),
         pandas_step(lambda batch: batch + 1, "id bigint"),
         lambda rows: rows.where("id > 4"),
-        arrow_step(lambda batch: batch.set_column(0, "id", pc.multiply(batch["id"], 10)), "id bigint"),
+        arrow_step(
+            lambda batch: batch.set_column(0, "id", pc.multiply(batch["id"], 10)), "id bigint"
+        ),
     )
     assert_rows(result, [(50,), (60,)])
 

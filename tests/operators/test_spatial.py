@@ -11,7 +11,8 @@ POINTS = "id int, layer int, latitude double, longitude double, value double"
 
 def kilometres(one, other):
     lat1, lon1, lat2, lon2 = map(math.radians, (*one[2:4], *other[2:4]))
-    half = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
+    north, east = math.sin((lat2 - lat1) / 2), math.sin((lon2 - lon1) / 2)
+    half = north**2 + math.cos(lat1) * math.cos(lat2) * east**2
     return 2 * EARTH_RADIUS_KM * math.asin(min(1, math.sqrt(half)))
 
 
@@ -20,12 +21,22 @@ def test_sums_match_comparing_every_two_points(spark, few):
     chance = random.Random(9)
     spots = [(chance.gauss(40, 0.3), chance.gauss(7, 0.3)) for _ in range(250)]
     spots += [(chance.uniform(89.3, 90), chance.uniform(-180, 180)) for _ in range(60)]
-    spots += [(chance.gauss(0, 0.3), chance.choice([-1, 1]) * chance.uniform(179.5, 180)) for _ in range(60)]
+    spots += [
+        (chance.gauss(0, 0.3), chance.choice([-1, 1]) * chance.uniform(179.5, 180))
+        for _ in range(60)
+    ]
     spots += [(40.0, 7.0)] * 200 + [(-30.0, 0.0)]
-    points = [(number, number % 2, *spot, float(chance.randrange(100))) for number, spot in enumerate(spots)]
+    points = [
+        (number, number % 2, *spot, float(chance.randrange(100)))
+        for number, spot in enumerate(spots)
+    ]
 
     def with_neighbors(point):
-        near = [other[4] for other in points if other != point and other[1] == point[1] and kilometres(point, other) <= 50]
+        near = [
+            other[4]
+            for other in points
+            if other != point and other[1] == point[1] and kilometres(point, other) <= 50
+        ]
         return (*point, len(near), float(sum(near)))
 
     found = sum_of_neighbors(frame(spark, POINTS, points), ["layer"], "value", 50, few)

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import MINUTE_US, SECOND_US, clock_time
 from millrace.operators.intervals import hourly_concurrency, merge_intervals
-from millrace.operators.timeseries import EarlierValue, TrailingMean, fill_gaps, look_back, stretches
+from millrace.operators.timeseries import (
+    EarlierValue,
+    TrailingMean,
+    fill_gaps,
+    look_back,
+    stretches,
+)
 from tests.support import assert_rows, clock, frame, instant
 
 HOUR = dt.timedelta(hours=1)
@@ -14,13 +20,22 @@ SERIES = "key int, time timestamp_ntz, value double"
 
 def test_a_span_longer_than_a_block_is_averaged_whole(spark):
     chance = random.Random(10)
-    rows = [(1, clock(hour), chance.choice([None, chance.random()])) for hour in chance.sample(range(2000), 400)]
+    rows = [
+        (1, clock(hour), chance.choice([None, chance.random()]))
+        for hour in chance.sample(range(2000), 400)
+    ]
 
     def mean(time):
-        values = [value for _, other, value in rows if value is not None and time - 300 * HOUR < other <= time]
+        values = [
+            value
+            for _, other, value in rows
+            if value is not None and time - 300 * HOUR < other <= time
+        ]
         return sum(values) / len(values) if len(values) >= 25 else None
 
-    found = look_back(frame(spark, SERIES, rows), ["key"], "time", {"mean": TrailingMean("value", 300 * HOUR, 25)})
+    found = look_back(
+        frame(spark, SERIES, rows), ["key"], "time", {"mean": TrailingMean("value", 300 * HOUR, 25)}
+    )
     assert_rows(found, [(*row, mean(row[1])) for row in rows])
 
 
@@ -41,10 +56,16 @@ def test_a_series_with_a_row_every_second_is_averaged_in_reasonable_time(spark):
 
 
 def test_a_stretch_runs_through_many_blocks_until_any_row_interrupts_it(spark):
-    rows = [(key, clock(hour), 9.0 if hour in (400, 700) else 5.0) for key in (1, 2) for hour in range(1000)]
+    rows = [
+        (key, clock(hour), 9.0 if hour in (400, 700) else 5.0)
+        for key in (1, 2)
+        for hour in range(1000)
+    ]
     # A block ends at hour 24, just after this extra row.
     rows.append((2, clock(23.5), 0.0))
-    found = stretches(frame(spark, SERIES, rows), ["key"], "time", F.col("value") > 1, HOUR, "value")
+    found = stretches(
+        frame(spark, SERIES, rows), ["key"], "time", F.col("value") > 1, HOUR, "value"
+    )
     assert_rows(
         found,
         [
@@ -59,7 +80,9 @@ def test_a_gap_of_years_is_listed_and_a_short_one_filled(spark):
     rows = [(1, clock(22), 0.0), (1, clock(26), 8.0), (1, clock(30_000), 1.0), (2, clock(0), None)]
     grid = fill_gaps(frame(spark, SERIES, rows), ["key"], "time", "value", HOUR, 4 * HOUR)
     counts = grid.groupBy("origin").agg(F.count("*"), F.count_distinct("time"), F.sum("value"))
-    assert_rows(counts, [("observed", 3, 3, 9.0), ("filled", 3, 3, 12.0), ("missing", 29_973, 29_973, None)])
+    assert_rows(
+        counts, [("observed", 3, 3, 9.0), ("filled", 3, 3, 12.0), ("missing", 29_973, 29_973, None)]
+    )
 
 
 def test_touching_and_empty_intervals_do_not_overlap(spark):
@@ -77,5 +100,8 @@ def test_a_long_interval_bridges_the_short_ones_inside_it(spark):
     intervals = frame(spark, "key int, start timestamp, end timestamp, count int", rows)
     assert_rows(
         merge_intervals(intervals, ["key"], "start", "end", 10 * MINUTE_US, ["count"]),
-        [(1, instant(), instant(minutes=110), 4), (1, instant(minutes=121), instant(minutes=122), 1)],
+        [
+            (1, instant(), instant(minutes=110), 4),
+            (1, instant(minutes=121), instant(minutes=122), 1),
+        ],
     )

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 
 from millrace.plans.air_quality import anomalies, forecast, jobs, queries, responses, sql
 from millrace.sources.datasets import MEASURES, load
-from tests.support import assert_matches_sql, assert_rows, day, frame, instant, run_sql, stored, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    day,
+    frame,
+    instant,
+    run_sql,
+    stored,
+    tuples,
+)
 
 ONE_HOUR = ["2026-04-01T00:00"]
 
@@ -19,7 +28,11 @@ def body(**hourly):
 
 def answers(spark, *rows):
     """Responses from ``(location, day number, body)``."""
-    return frame(spark, "aq_responses", [(number, row[0], day(row[1]), instant(), 200, row[2]) for number, row in enumerate(rows)])
+    return frame(
+        spark,
+        "aq_responses",
+        [(number, row[0], day(row[1]), instant(), 200, row[2]) for number, row in enumerate(rows)],
+    )
 
 
 def pm10(*values):
@@ -27,18 +40,26 @@ def pm10(*values):
 
 
 def test_request_urls(spark):
-    places = [(1, None, None, 5.0, -0.0004), (2, None, None, None, 1.0), (3, None, None, 1.0, float("inf"))]
+    places = [
+        (1, None, None, 5.0, -0.0004),
+        (2, None, None, None, 1.0),
+        (3, None, None, 1.0, float("inf")),
+    ]
     url = (
         "https://air.example/v1/air-quality?latitude=5.0&longitude=-0.0004&hourly=pm10%2Cpm2_5"
         "%2Ccarbon_monoxide%2Cnitrogen_dioxide%2Csulphur_dioxide%2Cozone%2Ceuropean_aqi%2Cus_aqi"
         "&timezone=UTC"
     )
-    assert_rows(responses.request_urls(frame(spark, "aq_locations", places)), [(1, url), (2, None), (3, None)])
+    assert_rows(
+        responses.request_urls(frame(spark, "aq_locations", places)),
+        [(1, url), (2, None), (3, None)],
+    )
 
 
 def test_coordinates_read_back_from_their_urls(spark, data_dir):
     urls = dict(tuples(queries.air_quality_request_urls(spark, data_dir).dropna()))
-    places = load(spark, data_dir, "aq_locations").dropna(subset=["latitude", "longitude"]).collect()
+    locations = load(spark, data_dir, "aq_locations")
+    places = locations.dropna(subset=["latitude", "longitude"]).collect()
     assert len(urls) == len(places)
     for place in places:
         query = parse_qs(urlsplit(urls[place.location_id]).query)
@@ -59,21 +80,27 @@ def test_unusable_responses_are_quarantined_once_with_a_reason(spark, tmp_path):
         pm10(1e99).replace("99", "999"): "not_finite",
     }
     for _ in range(2):
-        snapshots = jobs.merge_responses(answers(spark, *[(1, 1, text) for text in problems]), tmp_path)
+        snapshots = jobs.merge_responses(
+            answers(spark, *[(1, 1, text) for text in problems]), tmp_path
+        )
     assert_rows(snapshots.read(), [])
     assert_rows(stored(spark, tmp_path, "quarantine").select("body", "problem"), problems.items())
 
 
 def test_the_audit_accounts_for_every_response(spark, data_dir):
     audit = queries.air_quality_response_audit(spark, data_dir)
-    assert_rows(audit.select("response_id"), load(spark, data_dir, "aq_responses").select("response_id"))
+    assert_rows(
+        audit.select("response_id"), load(spark, data_dir, "aq_responses").select("response_id")
+    )
     usable = audit.where("outcome IN ('snapshot', 'superseded')")
     assert_matches_sql(usable, sql.USABLE_RESPONSES, data_dir)
 
 
 def test_a_rerun_replaces_only_what_was_fetched_again(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "millrace")
-    jobs.ingest(answers(spark, (1, 1, pm10(1)), (1, 2, pm10(2)), (2, 2, pm10(3)), (1, 3, pm10(4))), tmp_path)
+    jobs.ingest(
+        answers(spark, (1, 1, pm10(1)), (1, 2, pm10(2)), (2, 2, pm10(3)), (1, 3, pm10(4))), tmp_path
+    )
     first_day = jobs.open_snapshots(spark, tmp_path).folders()[0]
     again = answers(spark, (1, 1, pm10(9)), (1, 2, pm10(20.5, None)), (2, 2, "{"), (1, 3, pm10()))
     snapshots = jobs.ingest(again, tmp_path, [day(2), day(3)])
@@ -128,18 +155,27 @@ def test_the_forecast_beats_repeating_yesterday(spark, large_sample_dir):
 
 def test_a_forecast_uses_nothing_from_its_last_day(spark, sample_dir):
     snapshots = load(spark, sample_dir, "aq_snapshots")
-    altered = snapshots.withColumn("pm2_5", F.expr("if(reading_time > '2026-04-13 06:00', 500, pm2_5)"))
+    altered = snapshots.withColumn(
+        "pm2_5", F.expr("if(reading_time > '2026-04-13 06:00', 500, pm2_5)")
+    )
     forecasts = [
-        forecast.forecast_fine_particles(rows, day(13)).where("reading_time <= '2026-04-14 06:00'").drop("actual")
+        forecast.forecast_fine_particles(rows, day(13))
+        .where("reading_time <= '2026-04-14 06:00'")
+        .drop("actual")
         for rows in (snapshots, altered)
     ]
     assert forecasts[0].count() > 500
-    assert_rows(forecasts[0], forecasts[1].join(forecasts[0], ["location_id", "reading_time"], "semi"))
+    assert_rows(
+        forecasts[0], forecasts[1].join(forecasts[0], ["location_id", "reading_time"], "semi")
+    )
 
 
 def test_every_hour_with_a_value_is_scored(spark, data_dir):
     scored = queries.air_quality_anomalies(spark, data_dir).where("abs(score) < double('inf')")
-    hours = f"{sql.READINGS} SELECT location_id, reading_time, count(*)::INT AS measures FROM cells WHERE value IS NOT NULL GROUP BY ALL"
+    hours = f"""{sql.READINGS}
+        SELECT location_id, reading_time, count(*)::INT AS measures
+        FROM cells WHERE value IS NOT NULL GROUP BY ALL
+    """
     assert_matches_sql(scored.select("location_id", "reading_time", "measures"), hours, data_dir)
 
 
@@ -153,7 +189,8 @@ def test_planted_faults_are_found_and_blamed_on_their_measure(spark, sample_dir)
         if (row[name] or 0) > 0:
             row[name] *= 10
             planted[row["location_id"], row["reading_time"]] = name
-    flagged = anomalies.score_readings(frame(spark, "aq_snapshots", rows)).where("anomalous").collect()
+    scored = anomalies.score_readings(frame(spark, "aq_snapshots", rows))
+    flagged = scored.where("anomalous").collect()
     blamed = {(row.location_id, row.reading_time): row.suspect_measure for row in flagged}
     assert sum(blamed.get(hour) == name for hour, name in planted.items()) >= 0.9 * len(planted)
     assert len(blamed.keys() - planted.keys()) <= 0.02 * len(rows)

@@ -9,14 +9,21 @@ THREE_ORDERS = '{"1001": 301.27, "1002": 433.21, "1003": 502.22}'
 
 
 def documents(spark, *payloads):
-    return frame(spark, "order_docs", [(number, 1, instant(), instant(), text) for number, text in enumerate(payloads)])
+    return frame(
+        spark,
+        "order_docs",
+        [(number, 1, instant(), instant(), text) for number, text in enumerate(payloads)],
+    )
 
 
 def test_the_report_holds_a_line_for_each_valid_document_of_the_last_run(spark, tmp_path):
     jobs.report_document_totals(documents(spark, '{"old": 1}'), tmp_path)
     totals = jobs.report_document_totals(documents(spark, THREE_ORDERS, "{}", "[]"), tmp_path)
     lines = ["Total order value is: 1236.70", "Total order value is: 0.00"]
-    assert_rows(totals, [(0, True, 3, 1236.7, lines[0]), (1, True, 0, 0.0, lines[1]), (2, False, None, None, None)])
+    assert_rows(
+        totals,
+        [(0, True, 3, 1236.7, lines[0]), (1, True, 0, 0.0, lines[1]), (2, False, None, None, None)],
+    )
     assert_rows(read_report(spark, tmp_path / "report"), zip(lines))
 
 
@@ -30,17 +37,22 @@ def test_invalid_documents_are_quarantined_with_a_reason(spark, tmp_path):
         '{"a": 1e999}': "amount_too_large",
     }
     jobs.report_document_totals(documents(spark, *problems, '{"a": 999999999999999.999}'), tmp_path)
-    assert_rows(stored(spark, tmp_path, "quarantine").select("payload", "problem"), problems.items())
+    assert_rows(
+        stored(spark, tmp_path, "quarantine").select("payload", "problem"), problems.items()
+    )
 
 
 def test_a_total_adds_in_the_order_of_first_appearance(spark, tmp_path):
     payload = '{"b": 0, "c": 9e14, "a": -9e14, "b": 0.01}'
-    assert jobs.report_document_totals(documents(spark, payload), tmp_path).first().total_order_value == 0
+    totals = jobs.report_document_totals(documents(spark, payload), tmp_path)
+    assert totals.first().total_order_value == 0
 
 
 def test_the_grand_total_takes_each_amount_to_cents_as_written(spark, tmp_path):
     amounts = ["2.675", "-0.005", "2.67499999999999999999e0", "123456789012345.675", "1e-999999999"]
-    total = jobs.report_grand_total(documents(spark, *[f'{{"a": {one}}}' for one in amounts], ""), tmp_path)
+    total = jobs.report_grand_total(
+        documents(spark, *[f'{{"a": {one}}}' for one in amounts], ""), tmp_path
+    )
     line = "Total order value is: 123456789012351.02"
     assert_rows(total, [(6, 1, 5, Decimal("123456789012351.02"), line)])
     assert_rows(read_report(spark, tmp_path / "report"), [(line,)])
@@ -69,4 +81,6 @@ def test_distinct_estimates_are_close(spark, data_dir):
 def test_sketches_of_separate_runs_combine(spark, large_sample_dir, tmp_path):
     received = load(spark, large_sample_dir, "order_docs")
     jobs.estimate_distinct_orders(received.where("doc_id % 3 > 0"), tmp_path)
-    assert_close_to_exact(jobs.estimate_distinct_orders(received.where("doc_id % 3 < 2"), tmp_path), large_sample_dir)
+    assert_close_to_exact(
+        jobs.estimate_distinct_orders(received.where("doc_id % 3 < 2"), tmp_path), large_sample_dir
+    )

@@ -12,8 +12,17 @@ from tests.support import assert_matches_sql, assert_rows, frame, instant, run_s
 
 def test_a_growing_log_tree_is_ingested_without_repeats(spark, tmp_path):
     # The log lines are made up for the test.
-    detail = [{"exc_type": "KeyError", "exc_value": "k", "is_cause": False, "frames": [{"lineno": 4}]}]
-    line = json.dumps({"timestamp": "2026-04-01T00:00:00Z", "level": "error", "signal": -9, "error_detail": detail})
+    detail = [
+        {"exc_type": "KeyError", "exc_value": "k", "is_cause": False, "frames": [{"lineno": 4}]}
+    ]
+    line = json.dumps(
+        {
+            "timestamp": "2026-04-01T00:00:00Z",
+            "level": "error",
+            "signal": -9,
+            "error_detail": detail,
+        }
+    )
     run_id = "manual__2026-04-01T00:00:00.5+00:00"
     task_log = tmp_path / f"logs/dag_id=a%20b/run_id={run_id}/task_id=t/map_index=3/attempt=2.log"
     parser_log = tmp_path / "logs/dag_processor/2026-04-01/main/team/a.py.log"
@@ -30,15 +39,26 @@ def test_a_growing_log_tree_is_ingested_without_repeats(spark, tmp_path):
     records = stored(spark, tmp_path, "records")
     assert_rows(
         records.select("record_no", "dag_id", "run_id", "map_index", "attempt", "source_file"),
-        [(1, "a%20b", run_id, 3, 2, None), (4, "a%20b", run_id, 3, 2, None), (1, None, None, None, None, "team/a.py")],
+        [
+            (1, "a%20b", run_id, 3, 2, None),
+            (4, "a%20b", run_id, 3, 2, None),
+            (1, None, None, None, None, "team/a.py"),
+        ],
+    )
+    assert_rows(
+        records.selectExpr("ts", "signal_no", "error_detail[0].frames[0].lineno"),
+        [(instant(), -9, 4)] * 3,
     )
-    assert_rows(records.selectExpr("ts", "signal_no", "error_detail[0].frames[0].lineno"), [(instant(), -9, 4)] * 3)
     assert_rows(stored(spark, tmp_path, "quarantine").drop("file_path"), [(3, "plain text")] * 2)
 
 
 def test_differently_worded_failures_form_families(spark):
     def raised(kind, message, function=None):
-        return {"exc_type": kind, "exc_value": message, "frames": function and [{"filename": "lib.py", "name": function}]}
+        return {
+            "exc_type": kind,
+            "exc_value": message,
+            "frames": function and [{"filename": "lib.py", "name": function}],
+        }
 
     # Each inner list is one made-up family; each of its members is an exception with its causes.
     families = [
@@ -48,19 +68,32 @@ def test_differently_worded_failures_form_families(spark):
             [raised("Timeout", "Gave up on the fleet service after 7 ms")],
             [raised("StepError", "stopped", "step"), raised("Timeout", None, "wait")],
         ],
-        [[raised("KeyError", "'a'", "pick")], [raised("KeyError", "'b c'", "pick")], [raised("KeyError", "'e'")]],
+        [
+            [raised("KeyError", "'a'", "pick")],
+            [raised("KeyError", "'b c'", "pick")],
+            [raised("KeyError", "'e'")],
+        ],
         [[raised("KeyError", "'d'", "other")]],
         [[raised("ValueError", "no reply", "wait")]],
         [[raised(None, None)]],
     ]
     failures = [(number, detail) for number, family in enumerate(families) for detail in family]
     rows = [
-        {"dag_id": "w", "record_no": place, "ts": instant(number), "log_level": "error", "error_detail": detail}
+        {
+            "dag_id": "w",
+            "record_no": place,
+            "ts": instant(number),
+            "log_level": "error",
+            "error_detail": detail,
+        }
         for place, (number, detail) in enumerate(failures)
     ]
     found = messages.error_families(frame(spark, "task_logs", rows + rows))
     groups = found.select("family_id", "first_seen", "family_failures").distinct()
-    assert_rows(groups.drop("family_id"), [(instant(number), len(family)) for number, family in enumerate(families)])
+    assert_rows(
+        groups.drop("family_id"),
+        [(instant(number), len(family)) for number, family in enumerate(families)],
+    )
 
 
 def test_every_error_record_is_in_one_family(spark, data_dir):
@@ -73,20 +106,26 @@ def test_every_error_record_is_in_one_family(spark, data_dir):
 
 def test_every_held_out_attempt_gets_a_risk(spark, data_dir):
     risks = queries.task_failure_risk(spark, data_dir)
-    assert_matches_sql(risks.where("risk BETWEEN 0 AND 1").drop("risk"), sql.FAILURE_CASES, data_dir)
+    assert_matches_sql(
+        risks.where("risk BETWEEN 0 AND 1").drop("risk"), sql.FAILURE_CASES, data_dir
+    )
 
 
 def test_risks_rank_failures_first(spark, large_sample_dir):
     risks = queries.task_failure_risk(spark, large_sample_dir)
     rows = risks.toPandas()
     failures, others = rows.failed.sum(), (~rows.failed).sum()
-    area = (rows.risk.rank()[rows.failed].sum() - failures * (failures + 1) / 2) / (failures * others)
+    area = (rows.risk.rank()[rows.failed].sum() - failures * (failures + 1) / 2) / (
+        failures * others
+    )
     assert failures >= 200 and area >= 0.7
     assert predictions.failure_scores(risks).first().area_under_roc == pytest.approx(area, abs=1e-3)
 
 
 def test_every_held_out_attempt_gets_a_duration(spark, data_dir):
-    estimates = queries.task_duration_estimate(spark, data_dir).where("predicted_s BETWEEN 0 AND 1e9")
+    estimates = queries.task_duration_estimate(spark, data_dir).where(
+        "predicted_s BETWEEN 0 AND 1e9"
+    )
     cases = run_sql(sql.DURATION_CASES, data_dir).drop_columns("training_median")
     assert_rows(estimates.drop("predicted_s"), cases)
 
@@ -103,9 +142,13 @@ def test_a_prediction_uses_neither_its_own_attempt_nor_later_ones(spark, sample_
     logs, tasks = load(spark, sample_dir, "task_logs"), load(spark, sample_dir, "dag_tasks")
     moment = F.lit(instant(days=25, minutes=30))
     # Every attempt that is still running at that moment, or starts later, now ends much later.
-    altered = logs.withColumn("ts", F.when(F.col("ts") > moment, instant(days=60)).otherwise(F.col("ts")))
+    altered = logs.withColumn(
+        "ts", F.when(F.col("ts") > moment, instant(days=60)).otherwise(F.col("ts"))
+    )
     started = logs.where(F.col("ts") <= moment).select(*ATTEMPT)
-    results = [predict(rows, tasks, queries.DEFAULT_CUTOFF).drop("actual_s") for rows in (logs, altered)]
+    results = [
+        predict(rows, tasks, queries.DEFAULT_CUTOFF).drop("actual_s") for rows in (logs, altered)
+    ]
     key = [name for name in ATTEMPT if name in results[0].columns]
     before, after = (result.join(started, key, "semi") for result in results)
     still_running = task_runs(logs).where(F.col("ended_at") > moment)

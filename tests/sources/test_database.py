@@ -3,7 +3,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.sources.database import Connection, embedded_connection, find_connection, read_jdbc, write_jdbc
+from millrace.sources.database import (
+    Connection,
+    embedded_connection,
+    find_connection,
+    read_jdbc,
+    write_jdbc,
+)
 from tests.support import assert_rows, day, frame, settings
 
 SCHEMA = "`The Key` bigint, text string, amount decimal(10,2), day date"
@@ -38,7 +44,12 @@ def test_a_failed_load_leaves_the_old_rows(spark, connection):
     rows = frame(spark, SCHEMA, ROWS)
     write_jdbc(rows, connection, "my table", "The Key")
     with pytest.raises(Exception, match="NULL"):
-        write_jdbc(rows.withColumn("The Key", F.nullif("The Key", F.lit(0))), connection, "my table", "The Key")
+        write_jdbc(
+            rows.withColumn("The Key", F.nullif("The Key", F.lit(0))),
+            connection,
+            "my table",
+            "The Key",
+        )
     assert_rows(stored(spark, connection), ROWS)
 
 

@@ -26,12 +26,21 @@ def test_a_request_stops_at_its_first_good_answer_or_its_last_retry(spark):
     )
     assert_rows(
         answers.select("url", "tries", "succeeded", "http_status"),
-        [("at once", 1, True, 200), ("at last", 3, True, 302), ("too late", 3, False, 404), ("runs out", 1, False, 503)],
+        [
+            ("at once", 1, True, 200),
+            ("at last", 3, True, 302),
+            ("too late", 3, False, 404),
+            ("runs out", 1, False, 503),
+        ],
     )
 
 
 def test_large_answers_stay_with_their_requests(spark):
-    answers = fetch(spark.range(7), lambda request, _: Answer(200, str(request["id"]) * 6_000_000), connections=1)
+    answers = fetch(
+        spark.range(7),
+        lambda request, _: Answer(200, str(request["id"]) * 6_000_000),
+        connections=1,
+    )
     found = answers.select("id", F.length("body"), F.right("body", F.lit(1)))
     assert_rows(found, [(number, 6_000_000, str(number)) for number in range(7)])
 
@@ -55,14 +64,22 @@ def test_the_web_transport_reads_utf8_and_survives_a_timeout():
 
 
 def test_the_web_transport_runs_in_tasks(spark):
-    answers = fetch(frame(spark, "url string", [("not an address",)]), WebTransport(retry_delay_s=0), retries=1)
+    answers = fetch(
+        frame(spark, "url string", [("not an address",)]), WebTransport(retry_delay_s=0), retries=1
+    )
     assert_rows(answers.select("tries", "succeeded"), [(2, False)])
 
 
 def test_files_land_byte_for_byte_and_read_back(spark, tmp_path):
     folder = str(tmp_path / "new folder é")
-    files = [("run=1:2+3/a b%20.csv", "\ufeffa\r\n🚚"), ("b.csv.gz", "plain"), ("empty", ""), ("failed", None)]
-    for row in land_files(frame(spark, "name string, body string", files), folder, F.col("name")).collect():
+    files = [
+        ("run=1:2+3/a b%20.csv", "\ufeffa\r\n🚚"),
+        ("b.csv.gz", "plain"),
+        ("empty", ""),
+        ("failed", None),
+    ]
+    landed = land_files(frame(spark, "name string, body string", files), folder, F.col("name"))
+    for row in landed.collect():
         body = dict(files)[row.name]
         if body is None:
             assert row[1:] == (None, None, None)

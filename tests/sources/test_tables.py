@@ -57,7 +57,13 @@ def test_rows_that_do_not_fit_the_table_are_refused(spark, tmp_path):
 
 def test_a_micro_batch_is_applied_once_for_each_query(spark, tmp_path):
     table = VersionedTable(spark, tmp_path)
-    for batch in [BatchId("a", 0), BatchId("a", 1), BatchId("a", 1), BatchId("a", 0), BatchId("b", 0)]:
+    for batch in [
+        BatchId("a", 0),
+        BatchId("a", 1),
+        BatchId("a", 1),
+        BatchId("a", 0),
+        BatchId("b", 0),
+    ]:
         table.append(spark.range(1), batch)
     assert table.read().count() == 3
 

@@ -27,14 +27,20 @@ def in_fetch_order(rows):
 
 def whole_batches_newest_first(rows):
     spans = [(10, 14), (1, 4), (3, 11)]
-    return [[row for row in rows if first <= row["logical_date"].day <= last] for first, last in spans]
+    return [
+        [row for row in rows if first <= row["logical_date"].day <= last] for first, last in spans
+    ]
 
 
 # Each job with its dataset, how that arrives, and what it must end up holding.
 JOBS = {
     orders.update_daily_totals: ("order_docs", shuffled, sql.ORDER_TOTALS_STREAM),
     employees.apply_downloads: ("employee_files", in_fetch_order, sql.EMPLOYEE_SYNC_STREAM),
-    employees.apply_batches_in_any_order: ("employee_staging", whole_batches_newest_first, sql.EMPLOYEE_LATE_BATCHES_STREAM),
+    employees.apply_batches_in_any_order: (
+        "employee_staging",
+        whole_batches_newest_first,
+        sql.EMPLOYEE_LATE_BATCHES_STREAM,
+    ),
     air_quality.ingest_new_responses: ("aq_responses", shuffled, sql.AIR_QUALITY_INGEST_STREAM),
     air_quality.update_alerts: ("aq_snapshots", shuffled, sql.AIR_QUALITY_ALERTS_STREAM),
     run_logs.update_task_states: ("task_logs", shuffled, sql.TASK_STATE_STREAM),
@@ -72,13 +78,17 @@ def crash_after_every_commit(monkeypatch):
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_a_stream_that_keeps_crashing_ends_up_like_the_batch_query(spark, awkward_dir, tmp_path, monkeypatch, job):
+def test_a_stream_that_keeps_crashing_ends_up_like_the_batch_query(
+    spark, awkward_dir, tmp_path, monkeypatch, job
+):
     dataset, arrive, expected = JOBS[job]
     inbox = Inbox(spark, tmp_path, dataset)
     first, second, third = arrive(pq.read_table(dataset_path(awkward_dir, dataset)).to_pylist())
     targets = [str(tmp_path)]
     if dataset.startswith("employee"):
-        targets.insert(0, open_employees(spark, tmp_path / "table", load(spark, awkward_dir, "employees")))
+        targets.insert(
+            0, open_employees(spark, tmp_path / "table", load(spark, awkward_dir, "employees"))
+        )
 
     inbox.deliver(first)
     job(inbox.stream(), *targets)
@@ -105,8 +115,21 @@ def test_an_invalid_document_is_quarantined_once(spark, tmp_path):
 def test_a_late_older_snapshot_does_not_revive_a_withdrawn_alert(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "aq_snapshots")
     assert_rows(air_quality.update_alerts(inbox.stream(), tmp_path), [])
-    for number, index, alerts in [(2, 160.0, [(1, clock(), day(2), 160.0)]), (3, None, []), (1, 300.0, [])]:
-        inbox.deliver([{"location_id": 1, "logical_date": day(number), "reading_time": clock(), "us_aqi": index}])
+    for number, index, alerts in [
+        (2, 160.0, [(1, clock(), day(2), 160.0)]),
+        (3, None, []),
+        (1, 300.0, []),
+    ]:
+        inbox.deliver(
+            [
+                {
+                    "location_id": 1,
+                    "logical_date": day(number),
+                    "reading_time": clock(),
+                    "us_aqi": index,
+                }
+            ]
+        )
         assert_rows(air_quality.update_alerts(inbox.stream(), tmp_path), alerts)
 
 
@@ -114,7 +137,9 @@ def test_a_late_error_joins_two_incidents_across_midnight(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "task_logs")
     before = set(os.listdir(shared_folder(spark)))
     for minutes in ([-5000, -10, 10], [0], []):
-        inbox.deliver([("w", "r", "t", 1, minute, instant(24, minutes=minute), "error") for minute in minutes])
+        inbox.deliver(
+            [("w", "r", "t", 1, minute, instant(24, minutes=minute), "error") for minute in minutes]
+        )
     incidents = run_logs.update_incidents(inbox.stream(), tmp_path)
     early, first, last = (instant(24, minutes=minute) for minute in (-5000, -10, 10))
     assert_rows(incidents, [("w", early, early, 1, 0), ("w", first, last, 3, 0)])

@@ -128,7 +128,9 @@ def damaged(text, chance, alphabet):
     """``text`` with one character dropped, replaced or inserted, or with its end cut off."""
     at = chance.randrange(len(text) + 1)
     head, other = text[:at], chance.choice(alphabet)
-    return chance.choice([head, head + text[at + 1 :], head + other + text[at + 1 :], head + other + text[at:]])
+    return chance.choice(
+        [head, head + text[at + 1 :], head + other + text[at + 1 :], head + other + text[at:]]
+    )
 
 
 def stored(spark, folder, name):

@@ -31,9 +31,18 @@ SHUFFLES = {
 
 # For each dataset: its validated rows, and a piece of the expression that parses it.
 PARSES = {
-    "order_docs": (lambda rows: check_documents(rows).where(is_valid()), "regexp_extract_all(payload"),
-    "employee_files": (lambda rows: file_records(parse_downloads(rows), []), "regexp_extract_all(body"),
-    "aq_responses": (lambda rows: hourly_rows(check_responses(rows).where(is_usable())), "(us_aqi,"),
+    "order_docs": (
+        lambda rows: check_documents(rows).where(is_valid()),
+        "regexp_extract_all(payload",
+    ),
+    "employee_files": (
+        lambda rows: file_records(parse_downloads(rows), []),
+        "regexp_extract_all(body",
+    ),
+    "aq_responses": (
+        lambda rows: hourly_rows(check_responses(rows).where(is_usable())),
+        "(us_aqi,",
+    ),
     "log_files": (lambda rows: parse_log_files(rows).where("readable"), "(logger,"),
 }
 
@@ -76,6 +85,8 @@ def test_filters_reach_the_scan(spark, sample_dir, name, pushed):
     assert pushed in plan_of(spark, name, sample_dir)
 
 
-@pytest.mark.parametrize("name", ["order_top_accounts", "air_quality_worst_locations", "returned_outputs"])
+@pytest.mark.parametrize(
+    "name", ["order_top_accounts", "air_quality_worst_locations", "returned_outputs"]
+)
 def test_a_top_list_is_cut_before_its_shuffle(spark, sample_dir, name):
     assert re.search("WindowGroupLimit .*Partial", plan_of(spark, name, sample_dir))
