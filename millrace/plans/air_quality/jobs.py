@@ -16,7 +16,6 @@ from millrace.plans.air_quality.responses import (
     SNAPSHOT_KEY,
     check_responses,
     hourly_rows,
-    hours_in,
     is_usable,
     unusable_responses,
 )
@@ -31,6 +30,7 @@ log = logging.getLogger(__name__)
 ANALYSIS_TABLE = "airquality_urban"
 RETRIES = 3
 
+_TIMES_ONLY = "hourly struct<time: array<string>>"
 _PREVIEW_ORDER = ("location_id", "reading_time", "logical_date")
 
 
@@ -49,13 +49,13 @@ def fetch_responses(
     spark = requests.sparkSession
     # A live service numbers no answers, so the request and its time identify one.
     response_id = F.coalesce("response_id", F.xxhash64(*SNAPSHOT_KEY, "fetched_at"))
-    fetched = fetch_json(requests, transport, retries, connections).select(
+    fetched = fetch_json(requests, _TIMES_ONLY, transport, retries, connections).select(
         *SNAPSHOT_KEY,
         "tries",
         "succeeded",
         response_id.alias("response_id"),
         "http_status",
-        F.when(F.col("succeeded"), hours_in(F.col("body"))).alias("hours"),
+        F.array_size("decoded.hourly.time").alias("hours"),
         "fetched_at",
         "body",
     )

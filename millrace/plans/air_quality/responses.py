@@ -50,11 +50,6 @@ def _hourly_members(body: Column) -> Column:
     return F.from_json(body, "hourly map<string, string>")["hourly"]
 
 
-def hours_in(body: Column) -> Column:
-    """The length of the array ``hourly.time`` in a JSON body; null if there is no such array."""
-    return F.array_size(F.from_json(body, "hourly struct<time: array<string>>")["hourly"]["time"])
-
-
 def check_responses(responses: DataFrame) -> DataFrame:
     """Add the typed ``hourly`` arrays of each usable response, and the ``problem`` of any other.
 

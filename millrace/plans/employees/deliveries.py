@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.strict_csv import parse_csv
-from millrace.operators.keys import key_violations
-from millrace.operators.lookup import look_up
+from millrace.operators.keys import check_batches
 from millrace.operators.merge import net_changes, upsert
 from millrace.operators.reshape import with_computed_once
-from millrace.session import materialize
 from millrace.sources.datasets import EMPLOYEE_RECORD
 from millrace.sources.http import was_delivered
 
@@ -71,31 +69,9 @@ def file_records(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def rejected_batches(staged: DataFrame, batch: Sequence[str] = BATCH_ORDER) -> DataFrame:
-    """One row per batch with unfit keys: its ``problem`` and how many ``bad_keys`` it has."""
-    has_null_key = F.bool_or(F.col("problem") == "null_key")
-    return (
-        key_violations(staged, KEY, within=batch)
-        .where(F.col("problem") != "exact_copy")
-        .groupBy(*batch)
-        .agg(
-            F.when(has_null_key, "null_key").otherwise("conflict").alias("problem"),
-            F.count("*").alias("bad_keys"),
-        )
-    )
-
-
-def accepted_rows(
-    staged: DataFrame, rejected: DataFrame | None = None, batch: Sequence[str] = BATCH_ORDER
-) -> DataFrame:
-    """The rows of all batches that are not rejected, exact copies included.
-
-    ``rejected`` is stored first unless it is passed in. Spark then knows its size, and if that is
-    small it filters the staged rows without shuffling them.
-    """
-    if rejected is None:
-        rejected = materialize(rejected_batches(staged, batch))
-    return look_up(staged, rejected, batch, "anti", stored=True)
+def accepted_rows(staged: DataFrame) -> DataFrame:
+    """The rows of all staged batches whose keys are fit, exact copies included."""
+    return check_batches(staged, KEY, BATCH_ORDER).accepted
 
 
 def apply_accepted(

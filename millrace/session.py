@@ -13,14 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SPLIT_SKEWED_JOINS_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
+# Settings that can only be made before a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression costs more than planning small jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has made them.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.ui.enabled": "false",
     # A task that writes only a few partitions then need not sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Recording the Python call site of every expression costs more than planning small jobs.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     SPLIT_SKEWED_JOINS_SETTING: "true",
 }
 
@@ -34,13 +39,20 @@ def build_session(
     builder = SparkSession.builder.appName("millrace")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key in DEFAULT_SETTINGS:
+        _apply_default(spark, key)
+    return spark
+
+
+def _apply_default(spark: SparkSession, key: str) -> None:
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, DEFAULT_SETTINGS[key])
 
 
 def split_skewed_joins(spark: SparkSession) -> None:
     """Let Spark split a hot join key even if that adds a shuffle, unless the user ruled on it."""
-    if spark.conf.get(SPLIT_SKEWED_JOINS_SETTING, None) is None:
-        spark.conf.set(SPLIT_SKEWED_JOINS_SETTING, "true")
+    _apply_default(spark, SPLIT_SKEWED_JOINS_SETTING)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -140,7 +140,15 @@ def fetch(
 
 
 def fetch_json(
-    requests: DataFrame, transport: Transport, retries: int = 0, connections: int | None = None
+    requests: DataFrame,
+    schema: str,
+    transport: Transport,
+    retries: int = 0,
+    connections: int | None = None,
 ) -> DataFrame:
-    """``fetch`` for JSON services: a cut or non-JSON body counts as a failure and is retried."""
-    return fetch(requests, transport, retries, has_json_object, connections)
+    """``fetch`` for JSON services, which adds each successful body as ``decoded`` by ``schema``.
+
+    A cut or non-JSON body counts as a failure and is retried.
+    """
+    answers = fetch(requests, transport, retries, has_json_object, connections)
+    return answers.withColumn("decoded", F.when(F.col("succeeded"), F.from_json("body", schema)))

@@ -5,22 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.merge import VERSION_COLUMNS, fold_versions, with_versions
 from millrace.plans.employees.deliveries import (
     BATCH_ORDER,
     FILE_ORDER,
     KEY,
     UPDATED,
-    accepted_rows,
     apply_accepted,
     file_key_problem,
     file_records,
     parse_downloads,
-    rejected_batches,
 )
 from millrace.session import materialize
 from millrace.sources.versioned import BatchId, VersionedTable
-from millrace.streaming.incremental import process_available
+from millrace.streaming.incremental import incremental_upsert, process_available
 
 
 def apply_downloads(downloads: DataFrame, table: VersionedTable, folder: str) -> DataFrame:
@@ -47,19 +44,5 @@ def apply_downloads(downloads: DataFrame, table: VersionedTable, folder: str) ->
 
 
 def apply_batches_in_any_order(staged: DataFrame, table: VersionedTable, folder: str) -> DataFrame:
-    """Merge newly arrived staged batches into ``table`` as if they had come in date order.
-
-    Each batch must arrive whole, in one file. The stored rows remember the first and last batch
-    that held their key, so a late older batch cannot override newer values. Rejected batches are
-    listed in ``<folder>/quarantine``.
-    """
-    quarantine = VersionedTable(staged.sparkSession, f"{folder}/quarantine")
-
-    def process(rows: DataFrame, batch: BatchId | None) -> None:
-        rejected = materialize(rejected_batches(rows))
-        quarantine.append(rejected, batch)
-        incoming = with_versions(accepted_rows(rows, rejected), BATCH_ORDER)
-        versions = table.read().unionByName(incoming, allowMissingColumns=True)
-        table.overwrite(fold_versions(versions, KEY, UPDATED), batch=batch)
-
-    return process_available(staged, folder, process, table).drop(*VERSION_COLUMNS)
+    """Merge newly arrived staged batches into ``table`` as if they had come in date order."""
+    return incremental_upsert(staged, table, KEY, UPDATED, BATCH_ORDER, folder)

@@ -14,6 +14,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.keys import check_batches
+from millrace.operators.merge import VERSION_COLUMNS, fold_versions, with_versions
 from millrace.operators.steps import Step
 from millrace.session import materialize, temporary_intermediates
 from millrace.sources.versioned import BatchId, VersionedTable, no_rows
@@ -102,3 +104,29 @@ def keep_derived(
         result.overwrite(derive(state.read(touched)), touched, batch)
 
     return process_available(stream, folder, process, result)
+
+
+def incremental_upsert(
+    stream: DataFrame,
+    table: VersionedTable,
+    keys: Sequence[str],
+    update: Sequence[str],
+    delivery: Sequence[str],
+    folder: str,
+) -> DataFrame:
+    """Upsert newly arrived deliveries into ``table`` as if they had come in ``delivery`` order.
+
+    The ``delivery`` columns name a set of rows that arrives whole, in one file. One with a null or
+    conflicting key goes to ``<folder>/quarantine``. Stored rows remember the first and last
+    delivery that held their key, so a late older one cannot override newer values.
+    """
+    quarantine = VersionedTable(stream.sparkSession, f"{folder}/quarantine")
+
+    def process(rows: DataFrame, batch: BatchId | None) -> None:
+        accepted, rejected = check_batches(rows, keys, delivery)
+        quarantine.append(rejected, batch)
+        incoming = with_versions(accepted, delivery)
+        versions = table.read(like=incoming).unionByName(incoming, allowMissingColumns=True)
+        table.overwrite(fold_versions(versions, keys, update), batch=batch)
+
+    return process_available(stream, folder, process, table).drop(*VERSION_COLUMNS)

@@ -21,16 +21,17 @@ def test_a_request_stops_at_its_first_good_answer_or_its_last_retry(spark):
     }
     answers = fetch_json(
         frame(spark, "url string", [(url,) for url in scripts]),
+        "a int",
         lambda request, try_no: scripts[request["url"]][try_no - 1],
         retries=2,
     )
     assert_rows(
-        answers.select("url", "tries", "succeeded", "http_status"),
+        answers.select("url", "tries", "succeeded", "http_status", "decoded.a"),
         [
-            ("at once", 1, True, 200),
-            ("at last", 3, True, 302),
-            ("too late", 3, False, 404),
-            ("runs out", 1, False, 503),
+            ("at once", 1, True, 200, None),
+            ("at last", 3, True, 302, 1),
+            ("too late", 3, False, 404, None),
+            ("runs out", 1, False, 503, None),
         ],
     )
 
