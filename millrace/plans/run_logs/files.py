@@ -11,7 +11,7 @@ from millrace.operators.reshape import with_computed_once
 from millrace.plans.run_logs.attempts import is_error, is_warning
 from millrace.session import materialize
 from millrace.sources.datasets import ERROR_DETAIL
-from millrace.sources.landing import read_whole_files
+from millrace.sources.text_files import read_text_tree
 from millrace.sources.versioned import VersionedTable
 
 # The two layouts: a log for each task attempt, and a daily log for each workflow file parsed.
@@ -43,8 +43,8 @@ _GIST = ("readable", "ts", "log_level", "event_text", "logger", "exc_type")
 
 
 def scan_run_logs(spark: SparkSession, root: str) -> DataFrame:
-    """The log files under a folder, as rows like those of ``log_files``."""
-    return read_whole_files(spark, root, "*.log")
+    """The log files under a folder, ready for ``parse_log_files``."""
+    return read_text_tree(spark, root, "*.log")
 
 
 def _from_path(pattern: str, group: int) -> Column:
@@ -55,8 +55,11 @@ def parse_log_files(files: DataFrame) -> DataFrame:
     """One row per nonempty line of each task or parser log, with what its path and members say.
 
     A line is ``readable`` if it is one strict JSON object with a real UTC timestamp; otherwise its
-    members are null. Files that fit neither layout are ignored.
+    members are null. Files that fit neither layout are ignored. A ``body`` that is only part of its
+    file comes with the number of ``lines_before`` it.
     """
+    if "lines_before" not in files.columns:
+        files = files.withColumn("lines_before", F.lit(0))
     path = F.col("file_path")
     all_lines = F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n")
     lines = (
@@ -71,7 +74,7 @@ def parse_log_files(files: DataFrame) -> DataFrame:
                 "source_file": _from_path(PARSER_LOG_PATH, 1),
             }
         )
-        .select("file_path", *_ORIGIN, F.posexplode(all_lines).alias("offset", "line"))
+        .select("*", F.posexplode(all_lines).alias("offset", "line"))
         .where(F.col("line") != "")
     )
     fields = ", ".join(f"{name}: string" for name in _MEMBERS)
@@ -81,7 +84,7 @@ def parse_log_files(files: DataFrame) -> DataFrame:
     member = F.when(readable, F.col("members"))
     return lines.select(
         "file_path",
-        (F.col("offset") + 1).alias("record_no"),
+        (F.col("lines_before") + F.col("offset") + 1).alias("record_no"),
         *_ORIGIN,
         readable.alias("readable"),
         "ts",

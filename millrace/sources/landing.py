@@ -1,4 +1,4 @@
-"""Landing downloaded text as files, byte for byte, and reading whole files back."""
+"""Landing downloaded text as files, byte for byte, and reading it back."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.sources.bodies import with_bodies
@@ -98,20 +98,3 @@ def read_landed(landed: DataFrame, folder: str) -> DataFrame:
             return {"body": stream.read().decode()}
 
     return with_bodies(files.repartition(tasks), read, pa.schema({"body": pa.string()}))
-
-
-def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``file_path``, ``modified_at`` and ``body`` of each nonempty file under ``folder``.
-
-    ``pattern`` selects files by base name. Paths are relative and not URL-encoded. The tree is
-    walked rather than globbed, because a glob fails on folder names that hold a colon.
-    """
-    root = Folder(spark, folder).uri()
-    reader = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, pathGlobFilter=pattern
-    )
-    return reader.load(root).select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )

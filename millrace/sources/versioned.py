@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 from millrace.functions.columns import as_column, quoted_all
 from millrace.sources.folders import Folder
 
+MAX_FOLDERS = 50
+
 _KEY_COLUMN = "partition_key"
 _NULL_KEY = "none"
 _UNPARTITIONED = "all"
@@ -134,12 +136,17 @@ class VersionedTable:
         return self._commit(last, rows, kept | written, batch)
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> VersionedTable:
-        """Add rows. A ``batch`` that has been applied before is skipped."""
+        """Add rows. A ``batch`` that has been applied before is skipped.
+
+        A partition that has gathered many folders is rewritten as one along the way.
+        """
         if self.has_applied(batch):
             return self
         last = self._last_commit()
         self._require_same_layout(last, rows)
-        folders = dict(last["folders"])
+        folders = {key: names for key, names in last["folders"].items() if len(names) < MAX_FOLDERS}
+        if crowded := last["folders"].keys() - folders.keys():
+            rows = rows.union(self.read(None if self._key is None else crowded))
         for key, names in self._write(rows).items():
             folders[key] = folders.get(key, []) + names
         return self._commit(last, rows, folders, batch)

@@ -7,7 +7,7 @@ import requests
 from pyspark.sql import functions as F
 
 from millrace.sources.http import Answer, WebTransport, fetch, fetch_json
-from millrace.sources.landing import land_files, read_whole_files
+from millrace.sources.landing import land_files, read_landed
 from tests.support import assert_rows, frame
 
 
@@ -88,7 +88,7 @@ def test_files_land_byte_for_byte_and_read_back(spark, tmp_path):
         content = Path(row.landed_path).read_bytes()
         assert content == body.encode()
         assert (row.size_bytes, row.sha256) == (len(content), hashlib.sha256(content).hexdigest())
-    assert_rows(read_whole_files(spark, folder).drop("modified_at"), files[:2])
+    assert_rows(read_landed(landed, folder).select("name", "body"), files[:3])
 
 
 def test_a_name_cannot_leave_the_landing_folder(spark, tmp_path):

@@ -68,6 +68,17 @@ def test_a_micro_batch_is_applied_once_for_each_query(spark, tmp_path):
     assert table.read().count() == 3
 
 
+@pytest.mark.parametrize(("partition", "folders"), [(None, 1), ("day", 2)])
+def test_many_appends_are_compacted(spark, tmp_path, monkeypatch, partition, folders):
+    monkeypatch.setattr("millrace.sources.versioned.MAX_FOLDERS", 2)
+    rows = [(day(2), 0), (day(1), 1), (day(1), 2), (day(1), 2)]
+    table = VersionedTable(spark, tmp_path, partition)
+    for part in (rows[:2], rows[2:3], rows[3:]):
+        table.append(frame(spark, DATED, part))
+    assert len(table.folders()) == folders
+    assert_rows(table.read(), rows)
+
+
 def test_reading_an_absent_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         VersionedTable(spark, tmp_path).read()
