@@ -23,6 +23,11 @@ class Folder:
         """The folder's absolute address with its scheme, valid on every machine."""
         return self._files.makeQualified(self._path_class(self.path)).toString()
 
+    def create(self) -> Folder:
+        """Create the folder if it is absent."""
+        self._files.mkdirs(self._path_class(self.path))
+        return self
+
     def names(self, pattern: str) -> list[str]:
         """The sorted base names of the entries that match a glob."""
         found = self._files.globStatus(self._child(pattern)) or []

@@ -1,3 +1,5 @@
+import os
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -117,6 +119,11 @@ def test_replacing_a_named_table_changes_its_schema_only_on_success(spark, tmp_p
     assert_rows(spark.table("replaced"), rows)
 
 
+def test_a_named_table_may_lie_under_a_relative_path(spark, tmp_path):
+    folder = os.path.relpath(tmp_path / "a b")
+    assert_rows(replace_table(spark.range(1), "relative", folder), [(0,)])
+
+
 def test_nanosecond_times_from_pandas_are_read(spark, tmp_path):
     path = str(tmp_path / "times.parquet")
     pd.DataFrame({"time": pd.to_datetime(["2026-04-01T01:00:00.000001999"])}).to_parquet(path)
