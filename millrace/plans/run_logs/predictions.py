@@ -8,13 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.times import utc_midnight
+from millrace.functions.times import MINUTE_US, floor_to, utc_midnight
 from millrace.operators.lookup import look_up
 from millrace.operators.models import fit_linear, fit_logistic, probability_scores
-from millrace.operators.ordered import OrderedGroups
 from millrace.plans.run_logs.attempts import (
     ATTEMPT,
     TASK,
@@ -27,38 +26,47 @@ from millrace.session import materialize
 
 TASK_KINDS = ("python", "shell", "sql", "http", "branch")
 
-# The weights of a task's latest finished attempts, newest first.
-_RECENT_WEIGHTS = [1.0, 0.6, 0.36, 0.22, 0.13]
+# How many of the latest minutes in which a task finished something count as its recent past.
+_RECENT_MINUTES = (1, 4)
 
 
-def _with_history(finished: DataFrame, tasks: DataFrame, value: Column) -> DataFrame:
-    """Give each attempt its ``value``, its task's kind, and what the task had finished before it.
+def _histories(finished: DataFrame) -> DataFrame:
+    """For each task and minute: the ``count`` and ``total`` of the values that ended before it.
 
-    That is the ``count`` and ``total`` of earlier values, and the ``recent_weight`` and weighted
-    ``recent_total`` of the last few.
+    ``count_<n>`` and ``total_<n>`` cover only the last ``n`` minutes in which any ended. However
+    busy a task is, its window holds at most one row per minute.
     """
-    is_end = F.col("is_end")
-    # At the same instant a start sorts before an end, so it does not see that end.
-    events = (
-        finished.withColumn("value", value)
-        .withColumn("is_end", F.explode(F.lit([False, True])))
-        .withColumn("at", F.when(is_end, F.col("ended_at")).otherwise(F.col("started_at")))
-    )
-    counted = OrderedGroups(events, TASK, ["at", "is_end", "run_id", "attempt"]).with_sums_before(
-        {"count": is_end.cast("int"), "total": F.when(is_end, F.col("value"))}
+    ends = finished.select(*TASK, _minute("ended_at"), "value")
+    starts = finished.select(*TASK, _minute("started_at"))
+    of_task = Window.partitionBy(*TASK)
+    earlier = of_task.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    frames = {"": earlier}
+    frames |= {f"_{n}": of_task.orderBy("turn").rangeBetween(-n, -1) for n in _RECENT_MINUTES}
+    sums = [
+        F.zeroifnull(F.sum(name).over(frame)).alias(name + suffix)
+        for name in ("count", "total")
+        for suffix, frame in frames.items()
+    ]
+    return (
+        ends.unionByName(starts, allowMissingColumns=True)
+        .groupBy(*TASK, "minute")
+        .agg(F.count("value").alias("count"), F.sum("value").alias("total"))
+        .withColumn("turn", F.count("total").over(earlier))
+        .select(*TASK, "minute", *sums)
     )
-    recent = (
-        counted.where(is_end)
-        .select("*", F.posexplode(F.lit(_RECENT_WEIGHTS)).alias("age", "weight"))
-        .groupBy(*TASK, (F.col("count") + F.col("age") + 1).alias("count"))
-        .agg(
-            F.sum("weight").alias("recent_weight"),
-            F.sum(F.col("weight") * F.col("value")).alias("recent_total"),
-        )
-    )
-    starts = look_up(counted.where(~is_end).drop("is_end", "at"), recent, [*TASK, "count"])
-    known = look_up(starts, tasks.select(*TASK, "task_kind"), TASK, stored=True)
-    return materialize(known.fillna(0, ["recent_weight", "recent_total"]))
+
+
+def _minute(instant: str) -> Column:
+    return floor_to(F.unix_micros(instant), MINUTE_US).alias("minute")
+
+
+def _with_history(finished: DataFrame, tasks: DataFrame, value: Column) -> DataFrame:
+    """Give each attempt its ``value``, its task's kind, and the task's history when it started."""
+    finished = materialize(finished.withColumn("value", value))
+    # The histories lie partitioned by task already, so their kind costs them no further shuffle.
+    histories = _histories(finished).join(tasks.select(*TASK, "task_kind"), list(TASK), "left")
+    starts = finished.select("*", _minute("started_at"))
+    return materialize(look_up(starts, histories, [*TASK, "minute"]))
 
 
 def _kind_flags() -> list[Column]:
@@ -70,10 +78,10 @@ def _split(rows: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col("ended_at") < boundary), rows.where(F.col("started_at") >= boundary)
 
 
-def _recent_departure(usual: Column) -> Column:
+def _recent_departures(usual: Column) -> list[Column]:
     """How far the latest values lie above ``usual``; near 0 when there are few of them."""
-    weight = F.col("recent_weight")
-    return (F.col("recent_total") - usual * weight) / (weight + 1)
+    recent = [(F.col(f"count_{n}"), F.col(f"total_{n}")) for n in _RECENT_MINUTES]
+    return [(total - usual * count) / (count + 1) for count, total in recent]
 
 
 def predict_failures(logs: DataFrame, tasks: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -85,7 +93,7 @@ def predict_failures(logs: DataFrame, tasks: DataFrame, cutoff: dt.date) -> Data
     training, held_out = _split(history.where(F.col("attempt") == 1), cutoff)
     # Until a task has a record of its own, it is taken to fail about once in twenty attempts.
     rate = (F.col("total") + 0.25) / (F.col("count") + 5)
-    features = [F.log(rate / (1 - rate)), rate, _recent_departure(rate), *_kind_flags()]
+    features = [F.log(rate / (1 - rate)), rate, *_recent_departures(rate), *_kind_flags()]
     risk = fit_logistic(training, features, F.col("failed"))
     return held_out.select(*TASK_RUN, "failed", risk.alias("risk"))
 
@@ -105,7 +113,12 @@ def predict_durations(logs: DataFrame, tasks: DataFrame, cutoff: dt.date) -> Dat
     training, held_out = _split(history, cutoff)
     usual = F.zeroifnull(F.try_divide("total", "count"))
     unseen = (F.col("count") == 0).cast("double")
-    features = [usual, _recent_departure(usual), unseen, *[unseen * flag for flag in _kind_flags()]]
+    features = [
+        usual,
+        *_recent_departures(usual),
+        unseen,
+        *[unseen * flag for flag in _kind_flags()],
+    ]
     predicted = F.expm1(F.greatest(fit_linear(training, features, F.col("value")), F.lit(0.0)))
     return held_out.select(*ATTEMPT, duration_s().alias("actual_s"), predicted.alias("predicted_s"))
 

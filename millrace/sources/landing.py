@@ -42,10 +42,10 @@ def land_files(files: DataFrame, folder: str, name: Column) -> DataFrame:
     once it is complete, so a lost or repeated task does no harm. Spark's own text writer cannot
     do this job, as it picks the file names and appends a line break.
     """
-    root = Folder(files.sparkSession, folder).uri()
+    root = Folder(files.sparkSession, folder).create().uri()
+    store, base = _open_store(root)
 
     def write(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        store, base = _open_store(root)
         made = set()
 
         def write_one(file_name: str, body: str | None) -> str | None:
@@ -87,12 +87,9 @@ def read_landed(landed: DataFrame, folder: str) -> DataFrame:
     files = landed.dropna(subset="landed_path")
     total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
-    opened = []
+    store, base = _open_store(root)
 
     def read(row: Mapping[str, Any]) -> dict[str, str]:
-        if not opened:
-            opened.extend(_open_store(root))
-        store, base = opened
         path = base + row["landed_path"].removeprefix(_shown(root))
         with store.open_input_stream(path, compression=None) as stream:
             return {"body": stream.read().decode()}

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from millrace.functions.columns import as_column, quoted_all
 from millrace.sources.folders import Folder
 
+# Appending rewrites a partition once it lies in this many folders.
 MAX_FOLDERS = 50
 
 _KEY_COLUMN = "partition_key"

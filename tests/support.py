@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -80,7 +81,9 @@ def run_sql(sql, data_dir):
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             if name in sql:
-                connection.read_parquet(dataset_path(data_dir, name)).create_view(name)
+                path = Path(dataset_path(data_dir, name))
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -119,9 +122,12 @@ def evaluate(spark, expression, data_type, values):
     return results.sort_by("position")["result"].to_pylist()
 
 
-def write_dataset(folder, name, rows):
-    """Store rows as the dataset ``name`` of a data folder."""
-    pq.write_table(arrow_table(name, rows), dataset_path(folder, name))
+def write_dataset(folder, name, rows, files=4):
+    """Store rows as a dataset, dealt out over several files so that groups span tasks."""
+    path = Path(dataset_path(folder, name))
+    path.mkdir()
+    for part in range(files):
+        pq.write_table(arrow_table(name, rows[part::files]), path / f"{part}.parquet")
 
 
 def damaged(text, chance, alphabet):
