@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.lookup import look_up
-from millrace.plans.air_quality.series import LOCATION, READING_KEY, current_readings
+from millrace.plans.air_quality.series import LOCATION, POLLUTANTS, READING_KEY, current_readings
 from millrace.session import materialize
 from millrace.sources.datasets import MEASURES
 
@@ -23,31 +23,46 @@ _UPPER_TRIANGLE = np.triu_indices(_WIDTH)
 # No measure is trusted to better than about five percent, even one that has never varied.
 _NOISE_VARIANCE = 0.05**2
 
+# A pollutant this many standard deviations from what the others imply takes the blame.
+_BLAME_DEVIATIONS = 4
+
 
 def _as_matrix(lists: pa.Array, width: int) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def _score_batch(locations: pa.Array, departures: pa.Array, covariances: pa.Array) -> pa.Array:
-    """Each row's squared distance over the measures it has, and the one that fits worst."""
-    values = _as_matrix(departures, _WIDTH)
+def _misfits(
+    places: np.ndarray, values: np.ndarray, entries: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's squared distance over the values it has, and each value's given the others."""
     present = ~np.isnan(values)
-    # Rows of one location that have the same measures share one inverted matrix.
-    place = locations.dictionary_encode().indices.to_numpy().astype(np.int64)
-    cases = place * 2**_WIDTH + present @ 2 ** np.arange(_WIDTH)
+    # Rows of one place that have the same measures share one inverted matrix.
+    cases = places * 2**_WIDTH + present @ 2 ** np.arange(_WIDTH)
     _, examples, case_of_row = np.unique(cases, return_index=True, return_inverse=True)
     rows, columns = _UPPER_TRIANGLE
     covariance = np.empty((len(examples), _WIDTH, _WIDTH))
-    entries = _as_matrix(covariances, len(rows))[examples]
-    covariance[:, rows, columns] = covariance[:, columns, rows] = entries
+    covariance[:, rows, columns] = covariance[:, columns, rows] = entries[examples]
     covariance *= present[examples, :, None] & present[examples, None, :]
     precision = np.linalg.inv(covariance + _NOISE_VARIANCE * np.eye(_WIDTH))[case_of_row]
     values = np.nan_to_num(values)
     pull = np.einsum("nij,nj->ni", precision, values)
-    misfit = np.where(present, pull**2 / np.einsum("nii->ni", precision), -1)
+    each = np.where(present, pull**2 / np.einsum("nii->ni", precision), -1)
+    return np.einsum("ni,ni->n", pull, values), each
+
+
+def _score_batch(locations: pa.Array, departures: pa.Array, covariances: pa.Array) -> pa.Array:
+    places = locations.dictionary_encode().indices.to_numpy().astype(np.int64)
+    values = _as_matrix(departures, _WIDTH)
+    entries = _as_matrix(covariances, len(_UPPER_TRIANGLE[0]))
+    distance, among_all = _misfits(places, values, entries)
+    # A faulty pollutant drags the indexes along and would be covered by them, so pollutants are
+    # first held against each other alone.
+    pollutants = np.where(np.isin(MEASURES, POLLUTANTS), values, np.nan)
+    _, among_pollutants = _misfits(places, pollutants, entries)
+    stands_out = among_pollutants.max(axis=1, keepdims=True) > _BLAME_DEVIATIONS**2
+    suspect = np.where(stands_out, among_pollutants, among_all).argmax(axis=1)
     return pa.StructArray.from_arrays(
-        [np.einsum("ni,ni->n", pull, values), misfit.argmax(axis=1).astype(np.int32)],
-        ["squared_distance", "suspect"],
+        [distance, suspect.astype(np.int32)], ["squared_distance", "suspect"]
     )
 
 

@@ -183,11 +183,14 @@ def test_planted_faults_are_found_and_blamed_on_their_measure(spark, sample_dir)
     chance = random.Random(11)
     rows = run_sql(sql.AIR_QUALITY_CURRENT, sample_dir).to_pylist()
     planted = {}
-    # Made-up faults: one measure of a few hours slips by a decimal place.
+    # Made-up faults: one measure of a few hours slips by a decimal place. The indexes follow
+    # fine particles, from which they are computed.
     for row in chance.sample(rows, 80):
         name = chance.choice(MEASURES)
         if (row[name] or 0) > 0:
             row[name] *= 10
+            for index in ("european_aqi", "us_aqi") if name == "pm2_5" else ():
+                row[index] = row[index] and row[index] * 4
             planted[row["location_id"], row["reading_time"]] = name
     scored = anomalies.score_readings(frame(spark, "aq_snapshots", rows))
     flagged = scored.where("anomalous").collect()
