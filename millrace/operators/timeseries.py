@@ -99,6 +99,23 @@ def look_back(
     )
 
 
+def _consecutive_points(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Each row's time and value as ``_left``, with those of the next row, if any, as ``_right``."""
+
+    def point(at: Column, value: Column) -> Column:
+        return F.struct(at.alias("at"), value.alias("value"))
+
+    own = point(F.col("_at"), value)
+    following = F.lead(own).over(Window.partitionBy(*keys, "_block").orderBy("_at"))
+    within_blocks = rows.select(*keys, own.alias("_left"), following.alias("_right"))
+
+    first = point(F.min("_at"), F.min_by(value, "_at"))
+    last = point(F.max("_at"), F.max_by(value, "_at"))
+    next_first = F.lead(first).over(Window.partitionBy(*keys).orderBy("_block"))
+    bridges = rows.groupBy(*keys, "_block").agg(last.alias("_left"), next_first.alias("_right"))
+    return within_blocks.dropna(subset="_right").unionByName(bridges.drop("_block"))
+
+
 def fill_gaps(
     rows: DataFrame,
     keys: Sequence[str],
@@ -113,23 +130,10 @@ def fill_gaps(
     ``max_gap`` apart, values are ``filled`` along a straight line. The rest are ``missing``.
     """
     keys, step_us = quoted_all(keys), _micros(step)
-    point = F.struct(F.col("_at").alias("at"), as_column(value).alias("value"))
-    in_block = Window.partitionBy(*keys, "_block").orderBy("_at")
-    observed = (
-        _in_blocks(rows, time, BLOCK)
-        .where(as_column(value).isNotNull() & (F.col("_at") % step_us == 0))
-        .select(
-            *keys,
-            point.alias("_left"),
-            F.lead(point).over(in_block).alias("_right"),
-            F.first(point).over(in_block).alias("_block_first"),
-        )
-    )
-    next_block_first = F.lead("_block_first").over(Window.partitionBy(*keys).orderBy("_left.at"))
-    ends_block = F.col("_right").isNull()
-    segments = observed.where(~ends_block).unionByName(
-        observed.where(ends_block).withColumn("_right", next_block_first)
+    observed = _in_blocks(rows, time, BLOCK).where(
+        as_column(value).isNotNull() & (F.col("_at") % step_us == 0)
     )
+    segments = _consecutive_points(observed, keys, as_column(value))
 
     left, right, at = F.col("_left"), F.col("_right"), F.col("_at")
     last = F.coalesce(right["at"] - step_us, left["at"])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.plans.air_quality import anomalies, archive, forecast, jobs, places, responses, series
 from millrace.plans.air_quality.fine_share import fine_particle_share
 from millrace.session import materialize, new_work_folder
-from millrace.sources.datasets import dataset_path, load, load_for_parsing
+from millrace.sources.datasets import dataset_path, load
 from millrace.sources.http import recorded_requests, replay_transport
 from millrace.sources.parquet import scan_parquet
 from millrace.sources.reports import report_scores
@@ -40,19 +40,19 @@ def air_quality_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 def air_quality_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated snapshots made from all responses, which also fill the analysis table."""
     base = new_work_folder(spark, "air-ingest")
-    return jobs.ingest(load_for_parsing(spark, data_dir, "aq_responses"), base)
+    return jobs.ingest(load(spark, data_dir, "aq_responses"), base)
 
 
 def air_quality_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response became a snapshot, was superseded, or why it was unusable."""
-    return responses.response_audit(load_for_parsing(spark, data_dir, "aq_responses"))
+    return responses.response_audit(load(spark, data_dir, "aq_responses"))
 
 
 def air_quality_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing snapshots, with those that were fetched again replaced and new ones added."""
     base = new_work_folder(spark, "air-rerun")
     jobs.open_snapshots(spark, base).overwrite(_snapshots(spark, data_dir))
-    return jobs.merge_responses(load_for_parsing(spark, data_dir, "aq_responses"), base).read()
+    return jobs.merge_responses(load(spark, data_dir, "aq_responses"), base).read()
 
 
 def air_quality_preview(spark: SparkSession, data_dir: str) -> DataFrame:

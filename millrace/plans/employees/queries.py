@@ -11,7 +11,7 @@ from millrace.plans.employees import jobs, reports
 from millrace.plans.employees.deliveries import KEY
 from millrace.session import new_work_folder
 from millrace.sources.database import embedded_connection, find_connection
-from millrace.sources.datasets import load, load_for_parsing
+from millrace.sources.datasets import load
 from millrace.sources.versioned import VersionedTable
 
 CONNECTION_NAME = "employees"
@@ -38,7 +38,8 @@ def employee_download(spark: SparkSession, data_dir: str) -> DataFrame:
 def employee_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh staging table with the typed records of every well-formed download."""
     folder = new_work_folder(spark, "employee-staging")
-    return jobs.load_into_staging(load_for_parsing(spark, data_dir, "employee_files"), folder)
+    downloads = load(spark, data_dir, "employee_files")
+    return jobs.load_into_staging(downloads, folder, staging_table="employee_records")
 
 
 def employee_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def employee_database_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each download was rejected, or how many keys it inserted and updated."""
-    downloads = load_for_parsing(spark, data_dir, "employee_files")
+    downloads = load(spark, data_dir, "employee_files")
     return reports.load_audit(load(spark, data_dir, "employees"), downloads)
 
 

@@ -10,7 +10,7 @@ from millrace.operators.routing import write_branches
 from millrace.plans.run_logs import attempts, durations, files, messages, predictions, reliability
 from millrace.plans.run_logs.delivery import delivery_audit
 from millrace.session import new_work_folder
-from millrace.sources.datasets import load, load_for_parsing
+from millrace.sources.datasets import load
 from millrace.sources.reports import report_scores
 
 # Models are fitted on the attempts before this date and judged on the rest.
@@ -28,12 +28,12 @@ def _logs_and_tasks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 def run_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the raw log folder, stored as typed records or quarantined."""
     folder = new_work_folder(spark, "run-logs")
-    return files.ingest_logs(load_for_parsing(spark, data_dir, "log_files"), folder)
+    return files.ingest_logs(load(spark, data_dir, "log_files"), folder)
 
 
 def import_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which workflow files fail to import, when, and with what exception."""
-    return files.import_health(load_for_parsing(spark, data_dir, "log_files"))
+    return files.import_health(load(spark, data_dir, "log_files"))
 
 
 def log_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,12 +92,6 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, dataset_path(data_dir, name), name)
 
 
-def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``load`` for text that is costly to parse. Input too small to occupy all cores is spread."""
-    rows, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
-
-
 def stream_as(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -24,6 +24,9 @@ from millrace.sources.folders import Folder
 # Appending rewrites a partition once it lies in this many folders.
 MAX_FOLDERS = 50
 
+# With this few partitions, a file for each from every task is cheaper than a shuffle.
+_FEW_PARTITIONS = 4
+
 _KEY_COLUMN = "partition_key"
 _NULL_KEY = "none"
 _UNPARTITIONED = "all"
@@ -130,7 +133,7 @@ class VersionedTable:
             return self._commit(last, rows, self._write(rows), batch)
         self._require_same_layout(last, rows)
         replaced = _keys(partitions)
-        written = self._write(rows)
+        written = self._write(rows, rebalance=len(replaced) > _FEW_PARTITIONS)
         if strays := written.keys() - replaced:
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
         kept = {key: names for key, names in last["folders"].items() if key not in replaced}
@@ -183,14 +186,16 @@ class VersionedTable:
         if last["folders"] and (_UNPARTITIONED in last["folders"]) != (self._key is None):
             raise ValueError(f"open {self._folder.path} with the partition it was written with")
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> dict[str, list[str]]:
         name = f"data/{uuid.uuid4().hex}"
         target = f"{self._folder.path}/{name}"
         if self._key is None:
             rows.write.format(self._format).save(target)
             return {_UNPARTITIONED: [name]}
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        keyed = rows.withColumn(_KEY_COLUMN, self._key).hint("rebalance", _KEY_COLUMN)
+        keyed = rows.withColumn(_KEY_COLUMN, self._key)
+        if rebalance:
+            # This gathers a small partition into one file and splits a large one over tasks.
+            keyed = keyed.hint("rebalance", _KEY_COLUMN)
         keyed.write.partitionBy(_KEY_COLUMN).format(self._format).save(target)
         return {
             child.partition("=")[2]: [f"{name}/{child}"]
