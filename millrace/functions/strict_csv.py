@@ -1,7 +1,7 @@
 """Strict CSV parsing (RFC 4180) of whole files, as native expressions.
 
 Spark's CSV reader repairs bad quoting silently and can only fail a whole scan. Here each file is
-judged on its own, in the task that holds it, so rejecting one costs no shuffle and harms no other.
+checked on its own, in the task that holds it, so rejecting one costs no shuffle and harms no other.
 """
 
 from __future__ import annotations

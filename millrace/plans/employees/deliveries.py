@@ -1,5 +1,7 @@
-"""Judging employee deliveries. A delivery, be it a CSV file or a staged batch, counts whole or not
-at all: exact copies of a record collapse, but a null or conflicting key rejects everything in it.
+"""Checking employee deliveries, each a CSV file or a staged batch.
+
+A delivery counts whole or not at all: exact copies of a record collapse, but a null or conflicting
+key rejects everything in it.
 """
 
 from __future__ import annotations
@@ -48,7 +50,7 @@ def parse_downloads(downloads: DataFrame) -> DataFrame:
 
 
 def file_key_problem() -> Column:
-    """``null_key`` or ``conflict`` if a parsed file's keys are unfit, judged without a shuffle."""
+    """``null_key`` or ``conflict`` if a parsed file's keys are unfit, found without a shuffle."""
     records, keys = F.col("records"), F.col("records.serial_number")
     different_keys = F.array_size(F.array_distinct(keys))
     # As text, records are told apart by hashing; as structs they would be compared in pairs.

@@ -1,6 +1,6 @@
 """What the employee queries return, stated independently in DuckDB SQL."""
 
-# ``files`` judges each download, and ``records`` holds the records of the well-formed ones.
+# ``files`` classifies each download, and ``records`` holds the records of the well-formed ones.
 FILES = r"""
 WITH bodies AS (
     SELECT file_id,

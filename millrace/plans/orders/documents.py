@@ -50,8 +50,8 @@ def check_documents(documents: DataFrame) -> DataFrame:
         .when(~F.forall(amounts, _within_limit), "amount_too_large")
     )
     parsed = with_computed_once(documents, "orders", number_members("payload"))
-    judged = with_computed_once(parsed, "problem", problem)
-    return judged.withColumn("orders", F.when(is_valid(), orders))
+    checked = with_computed_once(parsed, "problem", problem)
+    return checked.withColumn("orders", F.when(is_valid(), orders))
 
 
 def is_valid() -> Column:

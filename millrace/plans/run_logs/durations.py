@@ -31,7 +31,7 @@ def duration_percentiles(logs: DataFrame) -> DataFrame:
 def slowdowns(logs: DataFrame, factor: float = 2, recent: int = 10, at_least: int = 5) -> DataFrame:
     """Successful attempts that took over ``factor`` times the median of the ``recent`` ones before.
 
-    An attempt is judged only if its task has ``at_least`` earlier ones.
+    An attempt is checked only if its task has ``at_least`` earlier ones.
     """
     timed = successful_attempts(logs).select(*ATTEMPT, "started_at", duration_us().alias("micros"))
     ranked, count = F.sort_array("before"), F.size("before")

@@ -13,7 +13,7 @@ from millrace.session import new_work_folder
 from millrace.sources.datasets import load
 from millrace.sources.reports import report_scores
 
-# Models are fitted on the attempts before this date and judged on the rest.
+# Models are fitted on the attempts before this date and scored on the rest.
 DEFAULT_CUTOFF = dt.date(2026, 4, 24)
 
 
