@@ -4,36 +4,55 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import HOUR_US, SECOND_US, floor_to
 
 
-def hourly_concurrency(intervals: DataFrame, start: str, end: str) -> DataFrame:
-    """For each UTC hour: how many ``intervals`` overlap it, their ``peak_active`` and ``busy_s``.
+def _changes_by_hour(intervals: DataFrame, start: str, end: str) -> DataFrame:
+    """The net ``change`` in active intervals ``at`` each instant, counting every hour from zero.
 
-    An interval includes its start and excludes its end. Intervals are cut at the hours, and the
-    running count is built up from instants to seconds to hours. However many intervals crowd into
-    one moment, no window holds more than the microseconds of a second or the seconds of an hour.
+    An interval enters its first hour at its start and each later one as that begins. Intervals that
+    run on through the same hours are counted before those hours are spelled out.
     """
-    begins, ends, hour = F.unix_micros(start), F.unix_micros(end), F.col("hour")
-    hours = F.sequence(floor_to(begins, HOUR_US), floor_to(ends - 1, HOUR_US), F.lit(HOUR_US))
-    enters, leaves = F.greatest(begins, hour), F.least(ends, hour + HOUR_US)
+    begins, ends = F.unix_micros(start), F.unix_micros(end)
+    first, last = floor_to(begins, HOUR_US), floor_to(ends - 1, HOUR_US)
 
-    def event(at, change, busy):
-        return F.struct(at.alias("at"), F.lit(change).alias("change"), F.lit(busy).alias("busy"))
+    def event(at: Column, from_hour: Column, to_hour: Column, change: int) -> Column:
+        fields = {"at": at, "from_hour": from_hour, "to_hour": to_hour, "change": F.lit(change)}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-    totals = [F.sum(name).alias(name) for name in ("change", "intervals", "busy")]
-    instants = (
+    events = F.array(
+        event(begins, first, first, 1),
+        event(first + HOUR_US, first + HOUR_US, last, 1),
+        event(ends, last, last, -1),
+    )
+    return (
         intervals.where(ends > begins)
-        .withColumn("hour", F.explode(hours))
-        .select("hour", F.inline(F.array(event(enters, 1, leaves - enters), event(leaves, -1, 0))))
-        .withColumn("intervals", F.greatest("change", F.lit(0)))
-        .groupBy("hour", "at")
-        .agg(*totals)
-        .withColumn("second", floor_to(F.col("at"), SECOND_US))
+        .select(F.inline(events))
+        .where(F.col("from_hour") <= F.col("to_hour"))
+        .groupBy("at", "from_hour", "to_hour")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("intervals"))
+        .withColumn("hour", F.explode(F.sequence("from_hour", "to_hour", F.lit(HOUR_US))))
+        .withColumn("at", F.greatest("at", "hour"))
     )
+
+
+def hourly_concurrency(intervals: DataFrame, start: str, end: str) -> DataFrame:
+    """For each UTC hour: how many ``intervals`` overlap it, their ``peak_active`` and ``busy_s``.
+
+    An interval includes its start and excludes its end. The running count is built up from instants
+    to seconds to hours, so the clock bounds every window, however many intervals crowd together.
+    """
+    rest_of_hour = F.col("hour") + HOUR_US - F.col("at")
+    instants = _changes_by_hour(intervals, start, end).withColumns(
+        {
+            "second": floor_to(F.col("at"), SECOND_US),
+            "busy": F.col("change").cast("decimal(19,0)") * rest_of_hour,
+        }
+    )
+    totals = [F.sum(name).alias(name) for name in ("change", "intervals", "busy")]
     rise = F.sum("change").over(Window.partitionBy("hour", "second").orderBy("at"))
     seconds = (
         instants.withColumn("rise", rise)
@@ -48,7 +67,7 @@ def hourly_concurrency(intervals: DataFrame, start: str, end: str) -> DataFrame:
             F.timestamp_micros("hour").alias("hour_start"),
             F.sum("intervals").alias("intervals"),
             F.max("peak").alias("peak_active"),
-            (F.sum("busy") / SECOND_US).alias("busy_s"),
+            (F.sum("busy").cast("double") / SECOND_US).alias("busy_s"),
         )
         .drop("hour")
     )

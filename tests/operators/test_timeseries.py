@@ -94,6 +94,13 @@ def test_touching_and_empty_intervals_do_not_overlap(spark):
     )
 
 
+def test_very_many_year_long_intervals_are_not_cut_up_one_by_one(spark):
+    start = F.timestamp_micros("id").alias("start")
+    rows = spark.range(200_000).select(start, F.timestamp_seconds(F.lit(8760 * 3600)).alias("end"))
+    hours = hourly_concurrency(rows, "start", "end")
+    assert_rows(hours.groupBy("intervals", "peak_active").count(), [(200_000, 200_000, 8760)])
+
+
 def test_a_long_interval_bridges_the_short_ones_inside_it(spark):
     spans = [(0, 100), (20, 21), (60, 61), (110, 110), (121, 122)]
     rows = [(1, instant(minutes=start), instant(minutes=end), 1) for start, end in spans]
