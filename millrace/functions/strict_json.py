@@ -26,7 +26,9 @@ _BOUNDARY = "x" + secrets.token_hex(8)
 
 _SPACE = r"[ \t\r\n]*+"
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_STRING_OR_NUMBER = rf'"((?:[^"\\]++|\\.)*+)"|({_NUMBER})(?!{_SPACE}:)'
+
+# The lookbehinds keep a broken token from being tried again from each point inside it.
+_STRING_OR_NUMBER = rf'(?<!\\)"((?:[^"\\]++|\\.)*+)"|(?<!\d)({_NUMBER})(?!{_SPACE}:)'
 
 # The next member of a flat object of numbers whose names have no escapes.
 _PLAIN_MEMBER = (

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.steps import apply_steps, pandas_step
+from millrace.operators.steps import apply_steps, arrow_step
 
 _KEY = ["location_id", "logical_date", "reading_time"]
 _TRANSFORMED = (
@@ -20,8 +21,8 @@ def _extract(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(measured).select(*_KEY, "pm2_5", "pm10")
 
 
-def _transform(batch: pd.DataFrame) -> pd.DataFrame:
-    return batch.assign(fine_share=batch["pm2_5"] / batch["pm10"])
+def _transform(batch: pa.RecordBatch) -> pa.RecordBatch:
+    return batch.append_column("fine_share", pc.divide(batch["pm2_5"], batch["pm10"]))
 
 
 def _load(rows: DataFrame) -> DataFrame:
@@ -30,4 +31,4 @@ def _load(rows: DataFrame) -> DataFrame:
 
 def fine_particle_share(snapshots: DataFrame) -> DataFrame:
     """``pm2_5`` divided by ``pm10`` for every snapshot row in which that is defined."""
-    return apply_steps(snapshots, _extract, pandas_step(_transform, _TRANSFORMED), _load)
+    return apply_steps(snapshots, _extract, arrow_step(_transform, _TRANSFORMED), _load)

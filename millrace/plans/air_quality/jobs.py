@@ -104,8 +104,9 @@ def ingest(responses: DataFrame, base: str, dates: Sequence[dt.date] | None = No
         responses = responses.where(F.col("logical_date").isin(list(dates)))
     snapshots = merge_responses(responses, base)
     table = replace_table(snapshots.read(dates), ANALYSIS_TABLE, f"{base}/analysis")
-    first_rows = preview(table, _PREVIEW_ORDER).toPandas().to_string(index=False)
-    log.info("first rows of %s:\n%s", ANALYSIS_TABLE, first_rows)
+    texts = [F.col(name).cast("string") for name in table.columns]
+    first_rows = preview(table, _PREVIEW_ORDER).select(*texts).toPandas()
+    log.info("first rows of %s:\n%s", ANALYSIS_TABLE, first_rows.to_string(index=False))
     return snapshots.read()
 
 

@@ -16,6 +16,7 @@ from millrace.functions.strict_csv import parse_csv
 from millrace.operators.keys import check_batches
 from millrace.operators.merge import net_changes, upsert
 from millrace.operators.reshape import with_computed_once
+from millrace.session import materialize
 from millrace.sources.datasets import EMPLOYEE_RECORD
 from millrace.sources.http import was_delivered
 
@@ -84,4 +85,4 @@ def apply_accepted(
 ) -> DataFrame:
     """``employees`` after all accepted deliveries, as if each had been merged in turn."""
     changes = net_changes(accepted.select(*order, *RECORD), KEY, UPDATED, order)
-    return upsert(employees, changes, KEY, UPDATED, outcome)
+    return upsert(employees, materialize(changes), KEY, UPDATED, outcome)

@@ -30,9 +30,8 @@ def _within_limit(written: Column) -> Column:
 
 def _to_cents(written: Column) -> Column:
     # Casting a vanishing amount such as 1e-999999999 to a decimal would spell out its zeros.
-    return F.when(F.abs(written.cast("double")) > 0.001, written).otherwise("0").cast(
-        "decimal(18,2)"
-    )
+    noticeable = F.abs(written.cast("double")) > 0.001
+    return F.when(noticeable, written).otherwise("0").cast("decimal(18,2)")
 
 
 def check_documents(documents: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, StructType
 
+from millrace.operators.keys import KeyViolationError
+
 CONNECTION_PREFIX = "spark.millrace.connection"
 
 _SQL_TYPES = {
@@ -112,10 +114,12 @@ def _transaction(spark: SparkSession, connection: Connection) -> Iterator[_Trans
         link.close()
 
 
-def _remove_repeats(database: _Transaction, side: str, key: str) -> None:
+def _remove_repeats(database: _Transaction, side: str, key: str, sent: int) -> None:
     rows, keys = database.first_integers(
         f"SELECT COUNT({key}), COUNT(DISTINCT {key}) FROM {side}", 2
     )
+    if keys != sent:
+        raise KeyViolationError(f"{sent} rows have only {keys} different values of {key}")
     if rows == keys:
         return
     database.execute(f"ALTER TABLE {side} ADD COLUMN load_no BIGINT GENERATED ALWAYS AS IDENTITY")
@@ -131,9 +135,9 @@ def write_jdbc(
 ) -> None:
     """Replace the rows of ``table``, creating it with the primary key ``key`` if it is absent.
 
-    ``key`` must be unique in ``rows``. Executors load a side table in parallel, and one transaction
-    then swaps its rows in, so readers see the old rows or the new ones. A task that is repeated
-    after it committed loads its rows twice; the swap takes them once.
+    Executors load a side table in parallel, and one transaction then swaps its rows in, so readers
+    see the old rows or the new ones. A task that is repeated after it committed loads its rows
+    twice, and the swap takes them once. A key that repeats in ``rows`` itself is an error.
     """
     spark = rows.sparkSession
     target, side = _identifier(table), _identifier(f"load_{uuid.uuid4().hex}")
@@ -148,8 +152,9 @@ def write_jdbc(
     try:
         options = {"batchsize": "10000", **connection.properties}
         rows.repartition(connections).write.jdbc(connection.url, side, "append", options)
+        sent = rows.count()
         with _transaction(spark, connection) as database:
-            _remove_repeats(database, side, _identifier(key))
+            _remove_repeats(database, side, _identifier(key), sent)
             database.execute(f"LOCK TABLE {target} IN EXCLUSIVE MODE")
             database.execute(f"DELETE FROM {target}")
             database.execute(f"INSERT INTO {target} ({names}) SELECT {names} FROM {side}")

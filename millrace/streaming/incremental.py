@@ -125,8 +125,13 @@ def incremental_upsert(
     def process(rows: DataFrame, batch: BatchId | None) -> None:
         accepted, rejected = check_batches(rows, keys, delivery)
         quarantine.append(rejected, batch)
-        incoming = with_versions(accepted, delivery)
-        versions = table.read(like=incoming).unionByName(incoming, allowMissingColumns=True)
-        table.overwrite(fold_versions(versions, keys, update), batch=batch)
+        incoming = materialize(fold_versions(with_versions(accepted, delivery), keys, update))
+        stored = table.read(like=incoming)
+        # With few incoming keys these joins are broadcasts, and the other rows are not shuffled.
+        touched, others = (stored.join(incoming, list(keys), how) for how in ("semi", "anti"))
+        folded = fold_versions(
+            touched.unionByName(incoming, allowMissingColumns=True), keys, update
+        )
+        table.overwrite(others.unionByName(folded, allowMissingColumns=True), batch=batch)
 
     return process_available(stream, folder, process, table).drop(*VERSION_COLUMNS)

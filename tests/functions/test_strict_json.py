@@ -114,6 +114,11 @@ def test_a_very_large_object_with_a_repeated_name_is_read_whole(spark, extra):
     assert members[7] == {"name": "7", "number": "-1"}
 
 
+def test_long_broken_tokens_are_refused_in_linear_time(spark):
+    texts = ['{"a": "' + '\\"' * 300_000, "{" + "1" * 300_000 + ": 1}"]
+    assert evaluate(spark, number_members, "string", texts) == [None, None]
+
+
 def test_a_map_keeps_the_last_value_of_a_repeated_key(spark):
     found = evaluate(spark, parse_json_map, "string", ['{"a": 1, "b": 5, "a": 2}', "{}"])
     assert found == [[("a", 2.0), ("b", 5.0)], []]

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from millrace.plans.air_quality import anomalies, forecast, jobs, queries, responses, sql
+from millrace.plans.air_quality.fine_share import fine_particle_share
 from millrace.sources.datasets import MEASURES, load
 from tests.support import (
     assert_matches_sql,
@@ -111,6 +112,15 @@ def test_a_rerun_replaces_only_what_was_fetched_again(spark, tmp_path, caplog):
     assert "20.5" in caplog.text
 
 
+def test_times_far_from_today_pass_through(spark, tmp_path):
+    times = ["0001-01-01T00:00", "9999-12-31T23:00"]
+    snapshots = jobs.ingest(
+        answers(spark, (1, 1, body(time=times, pm10=[2, 4], pm2_5=[1, 1]))), tmp_path
+    )
+    shares = fine_particle_share(snapshots).select(F.year("reading_time"), "fine_share")
+    assert_rows(shares, [(1, 0.5), (9999, 0.25)])
+
+
 def test_an_empty_snapshot_clears_its_date_only(spark, tmp_path):
     for number in (1, 2):
         jobs.write_snapshot(spark.range(1), tmp_path, day(number))

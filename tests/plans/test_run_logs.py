@@ -52,6 +52,14 @@ def test_a_growing_log_tree_is_ingested_without_repeats(spark, tmp_path):
     assert_rows(stored(spark, tmp_path, "quarantine").drop("file_path"), [(3, "plain text")] * 2)
 
 
+def test_a_real_folder_tree_reads_like_its_table(spark, sample_dir, tmp_path):
+    for file in load(spark, sample_dir, "log_files").collect():
+        (tmp_path / file.file_path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / file.file_path).write_bytes(file.body.encode())
+    lines = files.ingest_logs(files.scan_run_logs(spark, str(tmp_path)), tmp_path / "out")
+    assert_matches_sql(lines, sql.RUN_LOG_INGEST, sample_dir)
+
+
 def test_differently_worded_failures_form_families(spark):
     def raised(kind, message, function=None):
         return {

@@ -1,8 +1,10 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from millrace.operators.keys import KeyViolationError
 from millrace.sources.database import (
     Connection,
     embedded_connection,
@@ -35,11 +37,18 @@ def test_rows_come_back_unchanged_and_replace_the_earlier_ones(spark, connection
     assert_rows(stored(spark, connection), ROWS)
 
 
-def test_rows_that_a_repeated_task_loaded_twice_count_once(spark, connection):
-    write_jdbc(frame(spark, SCHEMA, ROWS + ROWS[1:]), connection, "my table", "The Key")
+def test_rows_that_repeated_tasks_loaded_twice_count_once(spark, connection, monkeypatch):
+    load = DataFrameWriter.jdbc
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *given: (load(*given), load(*given)))
+    write_jdbc(frame(spark, SCHEMA, ROWS), connection, "my table", "The Key")
     assert_rows(stored(spark, connection), ROWS)
 
 
+def test_a_key_that_repeats_in_the_input_is_refused(spark, connection):
+    with pytest.raises(KeyViolationError):
+        write_jdbc(frame(spark, SCHEMA, [(1, "a"), (1, "b")]), connection, "my table", "The Key")
+
+
 def test_a_failed_load_leaves_the_old_rows(spark, connection):
     rows = frame(spark, SCHEMA, ROWS)
     write_jdbc(rows, connection, "my table", "The Key")
