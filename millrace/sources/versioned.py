@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Sequence, Sized
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -133,16 +133,19 @@ class VersionedTable:
             return self._commit(last, rows, self._write(rows), batch)
         self._require_same_layout(last, rows)
         replaced = _keys(partitions)
-        written = self._write(rows, rebalance=len(replaced) > _FEW_PARTITIONS)
+        written = self._write(rows, replaced)
         if strays := written.keys() - replaced:
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
         kept = {key: names for key, names in last["folders"].items() if key not in replaced}
         return self._commit(last, rows, kept | written, batch)
 
-    def append(self, rows: DataFrame, batch: BatchId | None = None) -> VersionedTable:
+    def append(
+        self, rows: DataFrame, batch: BatchId | None = None, touched: Sized | None = None
+    ) -> VersionedTable:
         """Add rows. A ``batch`` that has been applied before is skipped.
 
-        A partition that has gathered many folders is rewritten as one along the way.
+        Passing the ``touched`` partitions spares the rows a shuffle if those are few. A partition
+        that has gathered many folders is rewritten as one along the way.
         """
         if self.has_applied(batch):
             return self
@@ -151,16 +154,17 @@ class VersionedTable:
         folders = {key: names for key, names in last["folders"].items() if len(names) < MAX_FOLDERS}
         if crowded := last["folders"].keys() - folders.keys():
             rows = rows.union(self.read(None if self._key is None else crowded))
-        for key, names in self._write(rows).items():
+        for key, names in self._write(rows, touched).items():
             folders[key] = folders.get(key, []) + names
         return self._commit(last, rows, folders, batch)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> VersionedTable:
         """Add the rows whose ``keys`` are new to their partition, so a rerun adds nothing."""
-        if not self.exists():
-            return self.append(rows)
-        known = self.read(None if self._key is None else self.partitions_of(rows))
-        return self.append(rows.join(known, list(keys), "anti").select(*quoted_all(rows.columns)))
+        touched = None if self._key is None else self.partitions_of(rows)
+        if self.exists():
+            new = rows.join(self.read(touched), list(keys), "anti")
+            rows = new.select(*quoted_all(rows.columns))
+        return self.append(rows, touched=touched)
 
     def _last_commit(self) -> dict:
         name = self._folder.last_name("commits/*.json")
@@ -186,14 +190,14 @@ class VersionedTable:
         if last["folders"] and (_UNPARTITIONED in last["folders"]) != (self._key is None):
             raise ValueError(f"open {self._folder.path} with the partition it was written with")
 
-    def _write(self, rows: DataFrame, rebalance: bool = True) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, touched: Sized | None = None) -> dict[str, list[str]]:
         name = f"data/{uuid.uuid4().hex}"
         target = f"{self._folder.path}/{name}"
         if self._key is None:
             rows.write.format(self._format).save(target)
             return {_UNPARTITIONED: [name]}
         keyed = rows.withColumn(_KEY_COLUMN, self._key)
-        if rebalance:
+        if touched is None or len(touched) > _FEW_PARTITIONS:
             # This gathers a small partition into one file and splits a large one over tasks.
             keyed = keyed.hint("rebalance", _KEY_COLUMN)
         keyed.write.partitionBy(_KEY_COLUMN).format(self._format).save(target)

@@ -29,7 +29,8 @@ def ingest_new_responses(responses: DataFrame, folder: str) -> DataFrame:
     def process(checked: DataFrame, batch: BatchId | None) -> None:
         checked = materialize(checked)
         quarantine.append(unusable_responses(checked), batch)
-        hours.append(hourly_rows(checked, ["response_id", "entry_no", *SNAPSHOT_KEY]), batch)
+        rows = hourly_rows(checked, ["response_id", "entry_no", *SNAPSHOT_KEY])
+        hours.append(rows, batch, touched=hours.partitions_of(checked))
 
     return process_available(check_responses(responses), folder, process, hours)
 
