@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.lookup import look_up
-from tests.support import physical_plan, settings
+from millrace.session import session_settings
+from tests.support import physical_plan
 
 # Thresholds scaled down until a small table behaves like one too large to broadcast.
 AT_SCALE = {
@@ -18,7 +19,7 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, how):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("key")
     rows = spark.range(0, 120_000, numPartitions=8).select(key, F.xxhash64("id").alias("noise"))
     table = spark.range(900).groupBy((F.col("id") % 500).alias("key")).count()
-    with settings(spark, AT_SCALE):
+    with session_settings(spark, AT_SCALE):
         result = look_up(rows, table, ["key"], how).groupBy("key").agg(F.max(F.struct("*")))
         result.collect()
         assert "skew=true" in physical_plan(result)

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.ordered import OrderedGroups
-from tests.support import assert_rows, frame, settings
+from millrace.session import session_settings
+from tests.support import assert_rows, frame
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +22,7 @@ def rows():
 @pytest.fixture(params=[0, 2, 16], ids=lambda bits: f"slices of {2**bits}")
 def groups(spark, rows, request):
     table = frame(spark, "key string, turn int, value int", rows).repartition(5)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         return OrderedGroups(table, ["key"], ["turn"], slice_bits=request.param)
 
 

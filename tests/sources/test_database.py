@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from millrace.operators.keys import KeyViolationError
+from millrace.session import session_settings
 from millrace.sources.database import (
     Connection,
     embedded_connection,
@@ -12,7 +13,7 @@ from millrace.sources.database import (
     read_jdbc,
     write_jdbc,
 )
-from tests.support import assert_rows, day, frame, settings
+from tests.support import assert_rows, day, frame
 
 SCHEMA = "`The Key` bigint, text string, amount decimal(10,2), day date"
 ROWS = [
@@ -69,7 +70,7 @@ def test_connections_are_found_by_name(spark):
         "spark.millrace.connection.hr.password": "made-up",
         "spark.millrace.connection.hr2.user": "other",
     }
-    with settings(spark, values):
+    with session_settings(spark, values):
         connection = find_connection(spark, "hr")
         assert connection == Connection("jdbc:postgresql://db.example/hr", {"password": "made-up"})
         assert "made-up" not in repr(connection)

@@ -4,12 +4,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.session import session_settings
 from millrace.sources.catalog import ensure_table, replace_table, reset_staging
 from millrace.sources.folders import Folder
 from millrace.sources.parquet import scan_parquet
 from millrace.sources.reports import read_report, write_report
 from millrace.sources.versioned import BatchId, VersionedTable
-from tests.support import assert_rows, clock, day, frame, settings
+from tests.support import assert_rows, clock, day, frame
 
 DATED = "day date, value int"
 
@@ -127,5 +128,5 @@ def test_a_named_table_may_lie_under_a_relative_path(spark, tmp_path):
 def test_nanosecond_times_from_pandas_are_read(spark, tmp_path):
     path = str(tmp_path / "times.parquet")
     pd.DataFrame({"time": pd.to_datetime(["2026-04-01T01:00:00.000001999"])}).to_parquet(path)
-    with settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": "false"}):
+    with session_settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": "false"}):
         assert_rows(scan_parquet(spark, path, ["time"]), [(clock(1, microseconds=1),)])

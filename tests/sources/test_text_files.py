@@ -1,6 +1,7 @@
 from millrace.plans.run_logs.files import parse_log_files
+from millrace.session import session_settings
 from millrace.sources.text_files import read_text_tree
-from tests.support import assert_rows, settings
+from tests.support import assert_rows
 
 LARGE = "dag_id=é %20/run_id=manual__00:00+00:00/task_id=t/attempt=1.log"
 SMALL = "dag_processor/2026-04-01/main/a.py.log"
@@ -12,7 +13,7 @@ def test_a_large_file_is_split_over_tasks_and_keeps_its_line_numbers(spark, tmp_
     for name, texts in lines.items():
         (root / name).parent.mkdir(parents=True)
         (root / name).write_bytes("\r\n".join(texts).encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         parts = read_text_tree(spark, str(root), whole_up_to=100)
     assert_rows(parts.groupBy("file_path").count(), [(LARGE, 500), (SMALL, 1)])
     expected = [

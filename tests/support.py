@@ -2,7 +2,6 @@
 
 import datetime as dt
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -99,22 +98,6 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def evaluate(spark, expression, data_type, values):
     """``expression(column)`` for each of ``values``, in order, as Python objects."""
     rows = frame(spark, f"position int, value {data_type}", enumerate(values))

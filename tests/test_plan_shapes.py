@@ -9,8 +9,9 @@ from millrace.plans.air_quality.responses import check_responses, hourly_rows, i
 from millrace.plans.employees.deliveries import file_records, parse_downloads
 from millrace.plans.orders.documents import check_documents, is_valid
 from millrace.plans.run_logs.files import parse_log_files
+from millrace.session import session_settings
 from millrace.sources.datasets import load
-from tests.support import physical_plan, settings
+from tests.support import physical_plan
 
 QUERIES = named_queries()
 
@@ -48,7 +49,7 @@ PARSES = {
 
 
 def plan_of(spark, name, data_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         return physical_plan(QUERIES[name](spark, data_dir))
 
 
