@@ -10,9 +10,7 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from array import array
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -20,16 +18,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, pre_tokenizers
 
-from millrace.llm.arrays import blocks, list_array, offsets_of, sorted_distinct
+from millrace.llm.arrays import blocks, list_array, offsets_of
+from millrace.llm.pretokenize import piece_offsets
 from millrace.llm.tables import spread
 from millrace.llm.text import cut_bytes, slices, text_bytes
 
-# How byte-level tokenizers cut text into the pieces that are encoded on their own.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-# Bounds on what a task remembers: entries in each table, and the bytes of a remembered word.
+# Bounds on what an encoder remembers: entries in each table, and the bytes of a remembered piece.
 _REMEMBERED = 2**19
 _REMEMBERED_BYTES = 48
 
@@ -41,6 +36,18 @@ def _byte_of_character() -> dict[int, int]:
     return dict(zip(printable, printable)) | dict(enumerate(others, start=256))
 
 
+def _is_plain_byte_level(spec: dict) -> bool:
+    splitter = spec["pre_tokenizer"] or {}
+    options = ("lstrip", "rstrip", "single_word")
+    return (
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not (splitter["add_prefix_space"] or spec["normalizer"])
+        and not (spec["model"].get("dropout") or spec["model"].get("ignore_merges"))
+        and not any(token[option] for token in spec["added_tokens"] for option in options)
+    )
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The bytes of all tokens with the offset table into them, and how each token was merged.
@@ -60,17 +67,14 @@ class Vocabulary:
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        splitter, added = spec["pre_tokenizer"] or {}, spec["added_tokens"]
-        plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        padded = any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in added)
-        if not plain or padded or splitter["add_prefix_space"] or spec["normalizer"]:
+        if not _is_plain_byte_level(spec):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         ids, spelling = spec["model"]["vocab"], _byte_of_character()
-        specials = {token["content"].encode(): token["id"] for token in added}
-        known = {number: data for data, number in specials.items()}
-        known = {n: t.translate(spelling).encode("latin-1") for t, n in ids.items() if n not in known} | known
+        specials = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
+        known = {ids[name]: name.translate(spelling).encode("latin-1", "replace") for name in ids}
+        known |= {number: data for data, number in specials.items()}
         tokens = [known.get(number, b"") for number in range(max(known) + 1)]
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int32)
         return cls(b"".join(tokens), offsets_of(list(map(len, tokens))), merges, specials)
 
@@ -80,7 +84,7 @@ class Vocabulary:
 
 
 class Encoder:
-    """The automaton and the tables that encoding needs, built once per task."""
+    """The automaton and the tables that encoding needs."""
 
     def __init__(self, vocabulary: Vocabulary):
         tokens, merges = vocabulary.tokens().to_pylist(), vocabulary.merges.tolist()
@@ -97,16 +101,8 @@ class Encoder:
         self._shorter = [self._longest_beginning(data[:-1].decode("latin-1")) for data in tokens]
         self._compatible: list[dict[int, bool]] = [{} for _ in tokens]
         self._pairs_known = 0
-        self._words: dict[bytes, bytes] = {}
-
         self._specials = vocabulary.specials
-        longest_first = sorted(self._specials, key=len, reverse=True)
-        self._special = re.compile(b"(%b)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))
-        for_ascii = SPLIT_PATTERN.replace(r"\p{L}\p{N}", "A-Za-z0-9")
-        for_ascii = for_ascii.replace(r"\p{L}", "[A-Za-z]").replace(r"\p{N}", "[0-9]")
-        self._split_ascii = re.compile(for_ascii.encode()).findall
-        # What counts as a letter changes with Unicode, so other text goes by the file format's tables.
-        self._splitter = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
+        self._packed = {data: array("i", [n]).tobytes() for data, n in self._specials.items()}
 
     def _longest_beginning(self, text: str) -> int:
         while text and text not in self._automaton:
@@ -121,7 +117,8 @@ class Encoder:
         """
         limit = len(self._rank_of_pair)
         while self._rank_of_pair.get((left, right), limit) >= limit:
-            (left_rank, _, inner_left), (right_rank, inner_right, _) = self._origins[left], self._origins[right]
+            left_rank, _, inner_left = self._origins[left]
+            right_rank, inner_right, _ = self._origins[right]
             if left_rank > right_rank:
                 limit, left = left_rank, inner_left
             elif right_rank >= 0:
@@ -157,45 +154,20 @@ class Encoder:
                 token = shorter[token]
         return tokens
 
-    def _pieces(self, word: bytes) -> list[bytes]:
-        if len(parts := self._special.split(word)) > 1:
-            return [part for part in parts if part]
-        if word.isascii():
-            return self._split_ascii(word)
-        text = word.decode(errors="replace")
-        if text.removeprefix(" ").isalpha() and max(text) < "Ԁ":
-            return [word]
-        return [piece.encode() for piece, _ in self._splitter.pre_tokenize_str(text)]
-
-    def _encode_word(self, word: bytes) -> bytes:
-        """The packed ids of a stretch of text that begins and ends between two pieces."""
-        if word in self._specials:
-            packed = array("i", [self._specials[word]]).tobytes()
-        elif (pieces := self._pieces(word)) == [word]:
-            packed = array("i", self.encode_piece(word)).tobytes()
-        else:
-            packed = b"".join([self._words.get(p) or self._encode_word(p) for p in pieces])
-        if len(word) <= _REMEMBERED_BYTES and len(self._words) < _REMEMBERED:
-            self._words[word] = packed
+    def _pack(self, piece: bytes) -> bytes:
+        packed = array("i", self.encode_piece(piece)).tobytes()
+        if len(piece) <= _REMEMBERED_BYTES and len(self._packed) < _REMEMBERED:
+            self._packed[piece] = packed
         return packed
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text.
-
-        A space before a visible character always begins a piece. Texts are cut there, and each
-        distinct stretch is encoded once.
-        """
+        """The token ids of each text. Each distinct piece is encoded once."""
         data, offsets = text_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        # Every white space beyond ASCII begins with one of the bytes C2 and E1 to E3.
-        following = data[spaces + 1]
-        visible = (following > ord(" ")) & ~np.isin(following, [0xC2, 0xE1, 0xE2, 0xE3])
-        spaces = spaces[visible & ~np.isin(spaces + 1, offsets)]
-        cuts = sorted_distinct(np.concatenate([spaces, offsets]))
-        words = cut_bytes(data, cuts).dictionary_encode()
-        known, distinct = self._words.get, words.dictionary.to_numpy(zero_copy_only=False)
-        packed = pa.array([known(word) or self._encode_word(word) for word in distinct], pa.binary())
-        ids, bounds = text_bytes(packed.take(words.indices))
+        cuts = piece_offsets(data, offsets, self._specials)
+        pieces = cut_bytes(data, cuts).dictionary_encode()
+        known, distinct = self._packed.get, pieces.dictionary.to_numpy(zero_copy_only=False)
+        packed = pa.array([known(piece) or self._pack(piece) for piece in distinct], pa.binary())
+        ids, bounds = text_bytes(packed.take(pieces.indices))
         return list_array(bounds[np.searchsorted(cuts, offsets)] // 4, ids.view(np.int32))
 
 
@@ -212,34 +184,34 @@ def decode_lists(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
 
-def token_ids(text: Column, vocabulary: Vocabulary) -> Column:
-    """The ids of a whole text, without added tokens. Null is empty."""
-
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
-        for texts in batches:
-            encoder = encoder or Encoder(vocabulary)
-            yield pa.concat_arrays([encoder.encode(texts[rows]) for rows in slices(texts)])
-
-    # Unless told that results may vary, Spark repeats the call for each function that uses the ids.
-    return encode.asNondeterministic()(text)
-
-
 def decoded_text(ids: Column, vocabulary: Vocabulary) -> Column:
     """The text that ids stand for, special tokens included. Null is empty."""
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([decode_lists(lists[r], vocabulary) for r in blocks(len(lists), 512)])
+        parts = [decode_lists(lists[rows], vocabulary) for rows in blocks(len(lists), 512)]
+        return pa.concat_arrays(parts)
 
     return decode(ids)
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to each row.
+    """Add the ``token_ids`` of each whole text, without added tokens, and ``n_tokens``.
 
-    A null or empty text has no tokens. Other columns are kept, except those named like the new ones.
+    A null or empty text has no tokens, and bytes that are no UTF-8 count as replacement characters.
+    Each row is encoded on its own. Other columns are kept, except those named like the new ones.
     """
-    encoded = spread(docs).withColumn("token_ids", token_ids(F.col("text"), vocabulary))
+    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": vars(vocabulary)})
+
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        # A worker keeps a broadcast value from task to task, and with it the encoder's tables.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(Vocabulary(**shared.value["vocabulary"]))
+        encoder = shared.value["encoder"]
+        return pa.concat_arrays([encoder.encode(texts[rows]) for rows in slices(texts)])
+
+    # Unless told that results may vary, Spark repeats the call for each function that uses the ids.
+    ids = encode.asNondeterministic()(F.make_valid_utf8("text"))
+    encoded = spread(docs).withColumn("token_ids", ids)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))

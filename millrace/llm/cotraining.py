@@ -172,7 +172,7 @@ def score_quality(
     score is a half. Rows are scored on their own, whether or not their ids are null or repeated.
     Other columns are ignored.
     """
-    content = text_function(_content_features, "array<float>")(F.col("text"))
+    content = text_function(_content_features, "array<float>", 2**20)(F.col("text"))
     features = spread(docs).select(
         "doc_id", content.alias("content"), _metadata_features(docs, metadata).alias("metadata")
     )

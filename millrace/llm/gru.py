@@ -21,13 +21,17 @@ _WINDOW_TOKENS = 8192
 
 
 class Weights(NamedTuple):
-    """Views into one flat vector. The last column of an output layer is its bias."""
+    """Views into one flat vector. The last column of the input and output layers is their bias."""
 
+    embeddings: np.ndarray
     inputs: np.ndarray
     recurrent: np.ndarray
     classes: np.ndarray
     words: np.ndarray
 
+    def biased_embeddings(self) -> np.ndarray:
+        return np.pad(self.embeddings, ((0, 0), (0, 1)), constant_values=1)
+
 
 def _step(driven: np.ndarray, state: np.ndarray, recurrent: np.ndarray) -> tuple:
     """The next state, and the gates, candidate and recurrent term that led to it."""
@@ -73,7 +77,8 @@ class Network:
 
     def _shapes(self) -> list[tuple[int, int]]:
         size, words, classes = self.hidden, self.class_bounds[-1], len(self.class_bounds) - 1
-        return [(3 * size, words), (3 * size, size), (classes, size + 1), (words, size + 1)]
+        gates = [(words, size // 2), (3 * size, size // 2 + 1), (3 * size, size)]
+        return [*gates, (classes, size + 1), (words, size + 1)]
 
     def unflatten(self, flat: np.ndarray) -> Weights:
         parts = np.split(flat, np.cumsum(np.prod(self._shapes(), axis=1))[:-1])
@@ -85,7 +90,7 @@ class Network:
         flat = np.random.default_rng(0).normal(0, 0.1, total).astype(np.float32)
         weights = self.unflatten(flat)
         # Update gates start half closed, so that the state begins with a long memory.
-        weights.inputs[: self.hidden] -= 0.5
+        weights.inputs[: self.hidden, -1] -= 0.5
         weights.classes[:, -1] = np.log(np.add.reduceat(counts, self.class_bounds[:-1]))
         weights.words[:, -1] = np.log(counts)
         return flat
@@ -120,30 +125,30 @@ class Network:
         weights, slopes = self.unflatten(flat), self.unflatten(gradient)
         carried = (before != END).astype(flat.dtype)
         tape, states = [], []
-        for ids, carry in zip(before, carried):
+        embedded = weights.biased_embeddings().take(before, axis=0)
+        for tokens, carry in zip(embedded, carried):
             previous = state * carry
-            state, *parts = _step(weights.inputs.take(ids, axis=1), previous, weights.recurrent)
+            state, *parts = _step(weights.inputs @ tokens.T, previous, weights.recurrent)
             tape.append((previous, *parts))
             states.append(state)
         scores, pull = self._predict(weights, np.hstack(states), targets.ravel(), slopes)
 
         pull, flowing = pull.reshape(size, *targets.shape), 0
-        by_input = np.empty((*targets.shape, 3 * size), flat.dtype)
+        by_embedding = np.empty((size // 2, *targets.shape))
         for step, (previous, gates, candidate, echo) in reversed(list(enumerate(tape))):
             flowing = flowing + pull[:, step]
             updated = flowing * gates[:size]
             by_candidate = updated * (1 - candidate * candidate)
             by_gate = np.vstack([flowing * (candidate - previous), by_candidate * echo, by_candidate])
             by_gate[:-size] *= 2 * (gates - gates * gates)
-            by_input[step] = by_gate.T
+            slopes.inputs[:] += by_gate @ embedded[step]
+            by_embedding[:, step] = weights.inputs[:, :-1].T @ by_gate
             by_gate[-size:] *= gates[size:]
             slopes.recurrent[:] += by_gate @ previous.T
             flowing = (flowing - updated + weights.recurrent.T @ by_gate) * carried[step]
-        order = np.argsort(before.ravel().astype(np.uint16), kind="stable")
-        ids = before.ravel()[order]
-        firsts = np.flatnonzero(changes(ids))
-        by_input = by_input.reshape(-1, 3 * size).take(order, axis=0)
-        slopes.inputs[:, ids[firsts]] = np.add.reduceat(by_input, firsts).T
+        ids = before.ravel().astype(np.intp)
+        for column, values in zip(slopes.embeddings.T, by_embedding):
+            column[:] = np.bincount(ids, values.ravel(), len(column))
         return -scores.mean(), gradient / targets.size, state
 
     def train(self, optimizer: Adam, ids: np.ndarray, window: int) -> None:
@@ -165,14 +170,14 @@ class Network:
     def log_probabilities(self, flat: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log probability of each token given all before it in its document."""
         weights = self.unflatten(flat)
-        slots, steps = in_step_order(offsets)
+        embeddings, (slots, steps) = weights.biased_embeddings(), in_step_order(offsets)
         targets, before, scores = np.empty_like(ids), np.empty_like(ids), np.empty(len(ids))
         targets[slots], before[slots] = ids, np.roll(ids, 1)
         state = np.zeros((self.hidden, len(offsets) - 1), flat.dtype)
         windows = [*np.flatnonzero(changes(steps[:-1] // _WINDOW_TOKENS)), len(steps) - 1]
         for first, last in zip(windows, windows[1:]):
             window = slice(steps[first], steps[last])
-            driven = weights.inputs.take(before[window], axis=1)
+            driven = weights.inputs @ embeddings.take(before[window], axis=0).T
             cuts, states = (steps[first : last + 1] - steps[first]).tolist(), []
             for start, end in zip(cuts, cuts[1:]):
                 state = _step(driven[:, start:end], state[:, : end - start], weights.recurrent)[0]

@@ -163,7 +163,8 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarr
     slots, steps = in_step_order(offsets)
     lanes = np.arange(len(offsets) - 1)
     best = np.empty(scores.shape[::-1], np.float32)
-    best[:, slots] = scores.T
+    for state, row in enumerate(best):
+        row[slots] = scores[:, state]
     bounds = list(zip(steps.tolist(), np.diff(steps).tolist()))
     carried = np.zeros((len(best), len(lanes)), np.float32)
     for start, count in bounds:
@@ -223,7 +224,7 @@ def identify_languages(
     """
     result = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_RESULT)
     if model.languages:
-        size = 24 * 2**20 // max(len(model.languages), 4)
+        size = 4 * SLICE_BYTES // max(len(model.languages), 4)
         identify = text_function(lambda texts: _identify(texts, model, switch_penalty), _RESULT, size)
         result = identify(F.col("text"))
     return with_fields(spread(docs), result, ["lang_pred", "score", "lang_spans"])

@@ -21,7 +21,7 @@ from millrace.llm.arrays import list_array, run_sums, unpack_lists
 from millrace.llm.gru import END, Network
 from millrace.llm.learning import Adam
 from millrace.llm.tables import spread, stored_result
-from millrace.llm.text import SLICE_BYTES, Words, slices
+from millrace.llm.text import SLICE_BYTES, Words, slices, slices_by_length
 from millrace.operators.lookup import look_up
 from millrace.session import materialize
 
@@ -205,16 +205,14 @@ def score_documents(docs: DataFrame, model: RecurrentModel) -> DataFrame:
         log_shares = log_counts - np.log10(lexicon.id_counts()[-1])
         log_shares[: lexicon.modelled] = 0
         for batch in batches:
-            # Texts of like length advance together with the fewest idle steps.
-            batch = batch.take(pc.sort_indices(pc.binary_length(batch["text"])))
-            for rows in slices(batch["text"]):
-                ranks, offsets, others = lexicon.rank(batch["text"][rows])
+            for rows in slices_by_length(batch["text"]):
+                ranks, offsets, others = lexicon.rank(batch["text"].take(rows))
                 ids = np.minimum(ranks, lexicon.modelled)
                 scores = network.log_probabilities(weights, ids, offsets) / math.log(10)
                 missing = np.flatnonzero(ranks == len(lexicon.tokens))
                 yield pa.record_batch(
                     {
-                        "doc_id": batch["doc_id"][rows],
+                        "doc_id": batch["doc_id"].take(rows),
                         "n_tokens": np.diff(offsets),
                         "n_known": run_sums((log_counts > 0)[ranks], offsets, np.int64),
                         "log_counts": run_sums(log_counts[ranks], offsets),

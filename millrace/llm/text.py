@@ -35,15 +35,25 @@ def cut_bytes(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts, about equally long and of at most ``size`` bytes plus one text."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+def _runs(sizes: np.ndarray, size: int) -> Iterator[slice]:
     offsets = offsets_of(sizes)
     marks = np.linspace(0, offsets[-1], offsets[-1] // size + 1, endpoint=False)
-    cuts = np.unique([*np.searchsorted(offsets, marks), len(texts)]).tolist()
+    cuts = np.unique([*np.searchsorted(offsets, marks), len(sizes)]).tolist()
     return map(slice, cuts, cuts[1:])
 
 
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts, about equally long and of at most ``size`` bytes plus one text."""
+    return _runs(pc.binary_length(texts).fill_null(0).to_numpy(), size)
+
+
+def slices_by_length(texts: pa.Array, size: int = SLICE_BYTES) -> list[np.ndarray]:
+    """The positions of such runs in order of length, so that their texts can advance together."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    order = np.argsort(sizes, kind="stable")
+    return [order[rows] for rows in _runs(sizes[order], size)]
+
+
 def byte_table(members: bytes) -> bytes:
     """A translation table that maps ``members`` to 1 and all other bytes to 0."""
     return bytes(byte in members for byte in range(256))
@@ -85,6 +95,8 @@ def text_function(
     """A column function that applies ``compute`` to slices of about ``size`` bytes of text."""
 
     def on_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in slices(texts, size)])
+        parts = slices_by_length(texts, size)
+        results = pa.concat_arrays([compute(texts.take(rows)) for rows in parts])
+        return results.take(np.argsort(np.concatenate(parts)))
 
     return F.arrow_udf(on_batch, returns)
