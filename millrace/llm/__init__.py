@@ -1,4 +1,5 @@
 """Operators that prepare a text corpus for training language models.
 
-Nothing else in the library depends on this package. Documents are rows with ``doc_id`` and ``text``.
+Nothing else in the library depends on this package. Documents are rows with ``doc_id`` and
+``text``.
 """

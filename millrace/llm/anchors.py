@@ -1,8 +1,9 @@
 """Cutting texts into pieces such that equal windows of bytes fall into the same bucket.
 
-Every window picks an anchor from its own bytes alone: the position, among its first ``reach``, whose
-next eight bytes hash lowest. Neighboring windows mostly pick the same anchor, and together they form
-a piece. The piece's bucket is a hash of the bytes from the anchor on that all its windows contain.
+Every window picks an anchor from its own bytes alone: the position, among its first ``reach``,
+whose next eight bytes hash lowest. Neighboring windows mostly pick the same anchor, and together
+they form a piece. The piece's bucket is a hash of the bytes from the anchor on that all its windows
+contain.
 """
 
 from __future__ import annotations
@@ -58,8 +59,8 @@ def anchored_pieces(
     """The pieces that hold all windows of ``length`` bytes of the texts between ``offsets``.
 
     A piece has its ``text``'s number, its ``bucket``, its ``start`` in that text, its number of
-    ``windows``, the ``lead`` from its start to its anchor, and how many ``copies`` of it follow each
-    other without a gap.
+    ``windows``, the ``lead`` from its start to its anchor, and how many ``copies`` of it follow
+    each other without a gap.
     """
     reach, keys = anchor_reach(length), keys_at(data, "<")
     bounds = np.sort(np.concatenate([offsets, offsets - length + 1]))

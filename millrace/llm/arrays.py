@@ -47,7 +47,7 @@ def run_sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.float64)
 
 
 def in_step_order(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lay out sequences so that they can advance together: all first elements, all second, and so on.
+    """Lay out sequences to advance together: all first elements, all second, and so on.
 
     Within a step the longest sequence comes first, so those still running are a prefix of the step
     before. Returns each element's new position, and the offsets between the steps.
@@ -55,7 +55,9 @@ def in_step_order(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.diff(offsets)
     order = np.argsort(-lengths, kind="stable")
     steps = offsets_of(np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0))))
-    return steps[ranges(np.zeros_like(lengths), lengths)] + np.repeat(np.argsort(order), lengths), steps
+    return steps[
+        ranges(np.zeros_like(lengths), lengths)
+    ] + np.repeat(np.argsort(order), lengths), steps
 
 
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:

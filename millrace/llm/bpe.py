@@ -1,9 +1,9 @@
 """Byte-level BPE without replaying merges.
 
-A sequence of tokens is the BPE encoding of its bytes exactly if every two neighbors are the encoding
-of theirs. So the encoder takes the longest token that matches, checks it against the token before,
-and backs up to shorter tokens at a dead end. Only one valid sequence leads to any position, so each
-position is given up at most once and the time is linear in the text.
+A sequence of tokens is the BPE encoding of its bytes exactly if every two neighbors are the
+encoding of theirs. So the encoder takes the longest token that matches, checks it against the token
+before, and backs up to shorter tokens at a dead end. Only one valid sequence leads to any position,
+so each position is given up at most once and the time is linear in the text.
 """
 
 from __future__ import annotations

@@ -46,7 +46,9 @@ def _content_features(texts: pa.Array) -> pa.ListArray:
     """Shares of character kinds, measures of length and repetition, and hashed word frequencies."""
 
     def shares(owners: np.ndarray, kinds: np.ndarray, width: int) -> np.ndarray:
-        counts = np.bincount(owners * width + kinds, minlength=len(texts) * width).reshape(-1, width)
+        counts = np.bincount(
+            owners * width + kinds, minlength=len(texts) * width
+        ).reshape(-1, width)
         return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
     data, offsets = text_bytes(texts)
@@ -113,10 +115,17 @@ class _View:
         """Fit, then rescale the logits by Platt's method if both classes are there to do it on."""
         as_matrix, penalty = _VIEWS[name]
         labels = calibration["label"].to_numpy()
-        raw = cls(name, fit_logistic(as_matrix(training[name].combine_chunks()), training["label"].to_numpy(), penalty))
+        raw = cls(
+            name,
+            fit_logistic(
+                as_matrix(training[name].combine_chunks()), training["label"].to_numpy(), penalty
+            ),
+        )
         if labels.all() or not labels.any():
             return raw
-        slope, intercept = fit_logistic(raw.logits(calibration[name].combine_chunks())[:, None], labels)
+        slope, intercept = fit_logistic(
+            raw.logits(calibration[name].combine_chunks())[:, None], labels
+        )
         return cls(name, slope * raw.weights + intercept * (np.arange(len(raw.weights))[::-1] == 0))
 
     def logits(self, lists: pa.ListArray) -> np.ndarray:
@@ -130,7 +139,9 @@ class _View:
         return logits(self.name)
 
 
-def _lessons(unlabelled: DataFrame, views: list[_View], confidence: float, most: int, draw: int) -> list[pa.Table]:
+def _lessons(
+    unlabelled: DataFrame, views: list[_View], confidence: float, most: int, draw: int
+) -> list[pa.Table]:
     """For each view, a sample of the documents that the other view labels with confidence."""
     scored = unlabelled.withColumns({f"by_{view.name}": view.logit_column() for view in views})
     lessons = []
@@ -163,9 +174,9 @@ def score_quality(
 ) -> DataFrame:
     """``(doc_id, content_score, metadata_score, score, kept)`` for every row of ``docs``.
 
-    Scores are probabilities that ``labels(doc_id, quality)`` would say 1, and ``kept`` means at least
-    a half. Of up to ``max_examples`` labelled documents, a quarter is set aside for calibration. The
-    unlabelled documents are divided among the rounds; in each, a view learns up to
+    Scores are probabilities that ``labels(doc_id, quality)`` would say 1, and ``kept`` means at
+    least a half. Of up to ``max_examples`` labelled documents, a quarter is set aside for
+    calibration. The unlabelled documents are divided among the rounds; in each, a view learns up to
     ``lessons_per_round`` labels that the other gives with at least ``confidence``.
 
     A null text is empty, and a null in ``metadata`` is a value like any other. Without labels every
@@ -183,11 +194,15 @@ def score_quality(
     calibration, taught = known.filter(aside), [known.filter(~aside)] * len(_VIEWS)
     views = [_View.fit(name, rows, calibration) for name, rows in zip(_VIEWS, taught)]
 
-    unlabelled = materialize(features.join(labels.dropna(subset="quality").select("doc_id"), "doc_id", "anti"))
+    unlabelled = materialize(
+        features.join(labels.dropna(subset="quality").select("doc_id"), "doc_id", "anti")
+    )
     for number in range(rounds):
         pool = unlabelled.where(F.pmod(F.hash("doc_id"), F.lit(rounds)) == number)
         lessons = _lessons(pool, views, confidence, lessons_per_round, number)
-        taught = [pa.concat_tables([rows, more.cast(rows.schema)]) for rows, more in zip(taught, lessons)]
+        taught = [
+            pa.concat_tables([rows, more.cast(rows.schema)]) for rows, more in zip(taught, lessons)
+        ]
         views = [_View.fit(name, rows, calibration) for name, rows in zip(_VIEWS, taught)]
 
     *weights, intercept = _blend(views, calibration).tolist()

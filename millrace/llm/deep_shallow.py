@@ -22,7 +22,7 @@ def keys_at(data: np.ndarray, byte_order: str = ">") -> np.ndarray:
 
 
 class _Groups:
-    """Suffixes in their order so far. ``opens`` marks the first of each group that is still tied."""
+    """Suffixes in their order so far. ``opens`` marks the first of each group still tied."""
 
     def __init__(self, suffixes: np.ndarray, buckets: np.ndarray):
         order = np.argsort(buckets)
@@ -103,8 +103,8 @@ def sort_suffixes(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array of each bucket, sorted on the first ``depth`` bytes.
 
-    ``suffixes`` are positions in ``data`` with at least ``depth`` bytes after them, and ``depth`` is
-    at least 8. Returns them ordered by bucket and text, and for each whether a neighbor in its
+    ``suffixes`` are positions in ``data`` with at least ``depth`` bytes after them, and ``depth``
+    is at least 8. Returns them ordered by bucket and text, and for each whether a neighbor in its
     bucket agrees with it on all ``depth`` bytes.
     """
     groups = _Groups(suffixes, buckets)

@@ -1,9 +1,10 @@
 """Finding near-duplicate embeddings with one small-world graph per shard.
 
 The distinct vectors of each label are dealt into shards of bounded size, and every vector queries
-every shard of its label. A beam holds few nodes while a crowd of near copies may hold thousands, so a
-hit stands for its whole clump: the nodes that graph edges above the threshold connect it with. All
-such candidates are verified in double precision. Tasks return counts and a spanning forest, not pairs.
+every shard of its label. A beam holds few nodes while a crowd of near copies may hold thousands, so
+a hit stands for its whole clump: the nodes that graph edges above the threshold connect it with.
+All such candidates are verified in double precision. Tasks return counts and a spanning forest, not
+pairs.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ _BLOCK_CELLS = 2**21
 
 
 def _unit_vectors(rows: pa.Table) -> np.ndarray:
-    vectors = unpack_lists(rows["embedding"].combine_chunks())[0].reshape(len(rows), -1).astype(float)
+    vectors = unpack_lists(
+        rows["embedding"].combine_chunks()
+    )[0].reshape(len(rows), -1).astype(float)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -59,7 +62,9 @@ class Shard:
     def of_rows(cls, rows: pa.Table, threshold: float) -> Shard:
         nested = rows["neighbors"].combine_chunks()
         heights, lists = nested.value_lengths().to_numpy(), nested.flatten()
-        by_node, levels = unpack_lists(lists)[0].reshape(len(lists), -1), ranges(0 * heights, heights)
+        by_node, levels = unpack_lists(lists)[0].reshape(len(lists), -1), ranges(
+            0 * heights, heights
+        )
         layers = [by_node[levels == level] for level in range(heights.max())]
         return cls(Graph(_unit_vectors(rows), layers), threshold)
 
@@ -107,7 +112,8 @@ def _verify(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Compare the members of each pair of clumps, given once as ``low * nodes + high``.
 
-    Returns each node's linked vectors, counted with their copies, and the first node it connects to.
+    Returns each node's linked vectors, counted with their copies, and the first node it connects
+    to.
     """
     size, order = len(vectors), np.argsort(clumps, kind="stable")
     sizes = np.bincount(clumps, minlength=size)
@@ -124,7 +130,9 @@ def _verify(
             links[own] += linked @ copies[others]
             links[others] += copies[own] @ linked
             while (linked := linked & (roots[own, None] != roots[others])).any():
-                rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+                rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(
+                    linked.any(axis=0)
+                )
                 roots = unite(roots, own[rows], others[linked.argmax(axis=1)[rows]])
                 roots = unite(roots, others[columns], own[linked.argmax(axis=0)[columns]])
     return links, roots
@@ -146,7 +154,11 @@ def _search_shards(rows: pa.Table, threshold: float, beam: int, target: float) -
         recalls.append(recall)
     pairs = np.unique(np.concatenate(pairs))
     links, roots = _verify(vectors, rows["copies"].to_numpy(), clumps, pairs, threshold)
-    found = {"links": links, "root": rows["leader"].take(roots), "recall": [min(recalls)] * len(rows)}
+    found = {
+        "links": links,
+        "root": rows["leader"].take(roots),
+        "recall": [min(recalls)] * len(rows),
+    }
     return pa.table({"vector": rows["vector"], "leader": rows["leader"], **found})
 
 
@@ -160,10 +172,10 @@ def embedding_components(
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept, audited_recall)`` for every row of ``vectors``.
 
-    Rows of ``(vec_id, embedding, label)`` link if their labels are equal and their cosine is at least
-    ``threshold``. No link below it is reported. A search may miss one, so beams widen until audits
-    against brute force reach ``min_recall``; the lowest result that concerns a row is returned.
-    ``component_id`` is the least ``vec_id`` that links reach, and that row is ``kept``.
+    Rows of ``(vec_id, embedding, label)`` link if their labels are equal and their cosine is at
+    least ``threshold``. No link below it is reported. A search may miss one, so beams widen until
+    audits against brute force reach ``min_recall``; the lowest result that concerns a row is
+    returned. ``component_id`` is the least ``vec_id`` that links reach, and that row is ``kept``.
 
     A row links with nothing if its id, label or vector is null, or its vector is zero or has a null
     or non-finite component. Vectors of different lengths never link. Repeated rows link with each
@@ -175,27 +187,43 @@ def embedding_components(
     usable &= F.exists("embedding", lambda x: x != 0)
     usable &= F.col("label").isNotNull() & F.col("vec_id").isNotNull()
     digest = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))
-    rows = materialize(vectors.select("vec_id", "label", "embedding", F.when(usable, digest).alias("vector")))
+    rows = materialize(
+        vectors.select("vec_id", "label", "embedding", F.when(usable, digest).alias("vector"))
+    )
     distinct = rows.dropna(subset="vector").groupBy("vector", "label", "embedding")
-    distinct = distinct.agg(F.min("vec_id").cast("long").alias("leader"), F.count("*").alias("copies"))
+    distinct = distinct.agg(
+        F.min("vec_id").cast("long").alias("leader"), F.count("*").alias("copies")
+    )
     distinct = materialize(distinct.withColumn("dimensions", F.size("embedding")))
 
     spaces = distinct.groupBy(*_SPACE).agg(F.ceil(F.count("*") / shard_vectors).alias("shards"))
-    dealt = look_up(distinct, spaces, _SPACE).withColumn("shard", F.pmod(F.xxhash64("vector"), "shards"))
+    dealt = look_up(distinct, spaces, _SPACE).withColumn(
+        "shard", F.pmod(F.xxhash64("vector"), "shards")
+    )
     tasks = max(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), 32)
     index = dealt.repartition(tasks, *_SPACE, "shard").groupBy(*_SPACE, "shard")
-    index = materialize(index.applyInArrow(_build_shard, f"{dealt.schema.toDDL()}, node long, neighbors array<array<int>>"))
+    index = materialize(
+        index.applyInArrow(
+            _build_shard, f"{dealt.schema.toDDL()}, node long, neighbors array<array<int>>"
+        )
+    )
 
     def search(pair: pa.Table) -> pa.Table:
         return _search_shards(pair, threshold, beam, min_recall)
 
     paired = index.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    paired = paired.withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
+    paired = paired.withColumns(
+        {"low": F.least("shard", "other"), "high": F.greatest("shard", "other")}
+    )
     paired = paired.repartition(tasks, *_SPACE, "low", "high").groupBy(*_SPACE, "low", "high")
-    found = paired.applyInArrow(search, "vector binary, leader long, links long, root long, recall double")
+    found = paired.applyInArrow(
+        search, "vector binary, leader long, links long, root long, recall double"
+    )
     found = materialize(found)
 
-    totals = found.groupBy("vector").agg(F.sum("links").alias("links"), F.min("recall").alias("recall"))
+    totals = found.groupBy("vector").agg(
+        F.sum("links").alias("links"), F.min("recall").alias("recall")
+    )
     totals = totals.join(distinct.select("vector", "leader", "copies"), "vector")
     counted = materialize(look_up(rows.select("vec_id", "vector"), totals, ["vector"]))
     links = found.select("leader", "root").union(counted.select("vec_id", "leader"))

@@ -1,7 +1,8 @@
 """A gated recurrent language model with a class-factored softmax, in numpy.
 
-A token's probability is that of its class times its own within the class, so a prediction costs a few
-dozen logits instead of one per word. Arrays keep their lanes, the parallel sequences, on the last axis.
+A token's probability is that of its class times its own within the class, so a prediction costs a
+few dozen logits instead of one per word. Arrays keep their lanes, the parallel sequences, on the
+last axis.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def _softmax_layer(
 
 @dataclass(frozen=True)
 class Network:
-    """The shape of a model: its state's size, and the ids at which its word classes begin and end."""
+    """The shape of a model: its state's size, and the ids that bound its word classes."""
 
     hidden: int
     class_bounds: np.ndarray
@@ -106,9 +107,13 @@ class Network:
         classes = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
         scores, pull = _softmax_layer(weights.classes, biased, classes, slopes and slopes.classes)
         for number in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(self.class_bounds) > 1)):
-            ids, some = slice(*self.class_bounds[number : number + 2]), slice(*cuts[number : number + 2])
+            ids, some = slice(*self.class_bounds[number : number + 2]), slice(
+                *cuts[number : number + 2]
+            )
             within, more = _softmax_layer(
-                weights.words[ids], biased[:, some], targets[some] - ids.start, slopes and slopes.words[ids]
+                weights.words[ids], biased[
+                    :, some
+                ], targets[some] - ids.start, slopes and slopes.words[ids]
             )
             scores[some] += within
             if slopes:
@@ -139,7 +144,9 @@ class Network:
             flowing = flowing + pull[:, step]
             updated = flowing * gates[:size]
             by_candidate = updated * (1 - candidate * candidate)
-            by_gate = np.vstack([flowing * (candidate - previous), by_candidate * echo, by_candidate])
+            by_gate = np.vstack(
+                [flowing * (candidate - previous), by_candidate * echo, by_candidate]
+            )
             by_gate[:-size] *= 2 * (gates - gates * gates)
             slopes.inputs[:] += by_gate @ embedded[step]
             by_embedding[:, step] = weights.inputs[:, :-1].T @ by_gate
@@ -167,7 +174,9 @@ class Network:
             )
             optimizer.step(gradient)
 
-    def log_probabilities(self, flat: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def log_probabilities(
+        self, flat: np.ndarray, ids: np.ndarray, offsets: np.ndarray
+    ) -> np.ndarray:
         """The natural log probability of each token given all before it in its document."""
         weights = self.unflatten(flat)
         embeddings, (slots, steps) = weights.biased_embeddings(), in_step_order(offsets)
@@ -182,5 +191,7 @@ class Network:
             for start, end in zip(cuts, cuts[1:]):
                 state = _step(driven[:, start:end], state[:, : end - start], weights.recurrent)[0]
                 states.append(state)
-            scores[window], _ = self._predict(weights, np.concatenate(states, 1), targets[window], None)
+            scores[window], _ = self._predict(
+                weights, np.concatenate(states, 1), targets[window], None
+            )
         return scores[slots]

@@ -1,7 +1,7 @@
 """Hierarchical navigable small-world graphs (Malkov and Yashunin, 2018) over unit vectors.
 
-Nodes come in random order, so each layer is simply a prefix of the one below. Searches and insertions
-advance many vectors together, one array operation per hop.
+Nodes come in random order, so each layer is simply a prefix of the one below. Searches and
+insertions advance many vectors together, one array operation per hop.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int = 12, beam: int = 32) -> Graph:
-        """Insert all vectors, each choosing up to ``degree`` of ``beam`` near ones in each layer."""
+        """Insert all vectors, each choosing up to ``degree`` of ``beam`` near ones per layer."""
         sizes = [len(vectors)]
         while sizes[-1] > degree:
             sizes.append(sizes[-1] // degree)
@@ -63,8 +63,10 @@ class Graph:
             nodes[some] = np.hstack([nodes[some], near]).take(kept)
             waiting[some] = np.hstack([waiting[some], found]).take(kept)
 
-    def search(self, queries: np.ndarray, beam: int, level: int = 0, limit: int | None = None) -> np.ndarray:
-        """Up to ``beam`` near nodes for each query, among the first ``limit`` of layer ``level``."""
+    def search(
+        self, queries: np.ndarray, beam: int, level: int = 0, limit: int | None = None
+    ) -> np.ndarray:
+        """Up to ``beam`` near nodes per query, among the first ``limit`` of layer ``level``."""
         queries, limit = queries.astype(np.float32), limit or len(self.vectors)
         nodes = np.full((len(queries), beam), -1, np.int32)
         nodes[:, 0] = 0
@@ -86,7 +88,9 @@ class Graph:
 
     def _insert(self, batch: slice, level: int, beam: int) -> None:
         """Link newcomers to nodes that a search finds, or that precede them in their batch."""
-        layer, new, vectors = self.layers[level], np.arange(batch.start, batch.stop), self.vectors[batch]
+        layer, new, vectors = self.layers[level], np.arange(batch.start, batch.stop), self.vectors[
+            batch
+        ]
         degree, earlier = layer.shape[1] // 2, new < new[:, None]
         nodes, scores = np.where(earlier, new, -1), np.where(earlier, vectors @ vectors.T, -np.inf)
         if batch.start:

@@ -1,9 +1,9 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 Unrelated texts are all at distance 1 from each other, where no pivot tells them apart. Signatures
-(``shingles.signatures``) therefore first divide the corpus into regions, such that every linked pair
-shares one. All links are then found by dividing regions around pivots (``voronoi``): by Spark while
-a region is too large for a task, and inside the task from there on.
+(``shingles.signatures``) therefore first divide the corpus into regions, such that every linked
+pair shares one. All links are then found by dividing regions around pivots (``voronoi``): by Spark
+while a region is too large for a task, and inside the task from there on.
 
 A region's members are rows of ``(region, doc_id, hub, shingles)``. The hub is a document that the
 member is known to be connected with, at first itself. Members with the same hub are not compared.
@@ -118,10 +118,14 @@ def _divide(members: DataFrame, threshold: Fraction) -> DataFrame:
 
     draw = F.xxhash64("region", "shingles")
     slots = members.groupBy("region", "blocks", F.pmod(draw, F.lit(voronoi.PIVOTS)).alias("slot"))
-    chosen = materialize(slots.agg(F.min_by(F.struct("doc_id", "hub", "shingles"), draw).alias("p")))
+    chosen = materialize(
+        slots.agg(F.min_by(F.struct("doc_id", "hub", "shingles"), draw).alias("p"))
+    )
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     pivots = chosen.select("region", every_block, "p.*", "slot").groupBy("region", "block")
-    grouped = members.select("region", "block", "doc_id", "hub", "shingles").groupBy("region", "block")
+    grouped = members.select(
+        "region", "block", "doc_id", "hub", "shingles"
+    ).groupBy("region", "block")
     return grouped.cogroup(pivots).applyInArrow(
         assign, "region long, doc_id long, shingles array<long>, hub long, cell long"
     )
@@ -213,7 +217,9 @@ def jaccard_components(
     members = sets.join(_starting_regions(sets), "doc_id")
     members = members.select("region", "doc_id", F.col("doc_id").alias("hub"), "shingles")
     links = _region_links(materialize(members), similarity, block_shingles)
-    return with_components(sketches.select("doc_id", "n_shingles"), "doc_id", links.union(candidates))
+    return with_components(
+        sketches.select("doc_id", "n_shingles"), "doc_id", links.union(candidates)
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:

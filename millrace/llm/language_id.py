@@ -91,7 +91,7 @@ class _Letters:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, the log-likelihood of each n-gram hash and the scripts that it is written in."""
+    """Per language, the log-likelihood of each n-gram hash and the scripts that it uses."""
 
     languages: list[str]
     gram_scores: np.ndarray
@@ -150,9 +150,13 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     counts = np.zeros((len(languages), _GRAMS + _SCRIPTS))
     rows = pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy()
     counts[rows, table["feature"].to_numpy()] = table["n"].to_numpy()
-    grams, scripts = (part / part.sum(axis=1, keepdims=True) for part in np.hsplit(counts, [_GRAMS]))
+    grams, scripts = (
+        part / part.sum(axis=1, keepdims=True) for part in np.hsplit(counts, [_GRAMS])
+    )
     # The same floor for all keeps unseen n-grams from favoring languages with little text.
-    return LanguageModel(languages, np.log(grams + 1e-6, dtype=np.float32), scripts >= _SCRIPT_SHARE)
+    return LanguageModel(
+        languages, np.log(grams + 1e-6, dtype=np.float32), scripts >= _SCRIPT_SHARE
+    )
 
 
 def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
@@ -214,17 +218,19 @@ def identify_languages(
 ) -> DataFrame:
     """Add ``lang_pred``, its ``score`` and ``lang_spans``, judged from the whole ``text`` alone.
 
-    The spans tile the text as UTF-8 byte ranges ``[start, end)``. ``lang_pred`` is the language whose
-    spans hold the most letters, the first by name on a tie. ``score`` is that share of the letters
-    times the probability of the language given those spans.
+    The spans tile the text as UTF-8 byte ranges ``[start, end)``. ``lang_pred`` is the language
+    whose spans hold the most letters, the first by name on a tie. ``score`` is that share of the
+    letters times the probability of the language given those spans.
 
     A null text or one without letters gives ``und``, 0 and no spans, as does any text if the model
-    has learned no language. Words in a script of no learned language speak for none of them. Each row
-    is judged on its own. Other columns are kept, except those named like the new ones.
+    has learned no language. Words in a script of no learned language speak for none of them. Each
+    row is judged on its own. Other columns are kept, except those named like the new ones.
     """
     result = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_RESULT)
     if model.languages:
         size = 4 * SLICE_BYTES // max(len(model.languages), 4)
-        identify = text_function(lambda texts: _identify(texts, model, switch_penalty), _RESULT, size)
+        identify = text_function(
+            lambda texts: _identify(texts, model, switch_penalty), _RESULT, size
+        )
         result = identify(F.col("text"))
     return with_fields(spread(docs), result, ["lang_pred", "score", "lang_spans"])

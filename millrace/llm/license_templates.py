@@ -53,8 +53,8 @@ NOTICES = {
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     **{
         family: [
-            "This program is free software: you can redistribute it and/or modify it under the terms "
-            f"of the {NAMES[family][-1]} as published by the Free Software Foundation"
+            "This program is free software: you can redistribute it and/or modify it under the "
+            f"terms of the {NAMES[family][-1]} as published by the Free Software Foundation"
         ]
         for family in ("GPL", "LGPL", "AGPL")
     },
@@ -87,6 +87,8 @@ NEAR_MISSES = [
 def standard_templates() -> list[tuple[str, str]]:
     """``(family, wording)`` for every notice, and for every name in every grant."""
     grants = [
-        (family, grant.format(name)) for family in NAMES for name in NAMES[family] for grant in GRANTS
+        (
+            family, grant.format(name)
+        ) for family in NAMES for name in NAMES[family] for grant in GRANTS
     ]
     return grants + [(family, notice) for family in NOTICES for notice in NOTICES[family]]

@@ -1,8 +1,8 @@
 """Finding licence statements, paragraph by paragraph.
 
-A logistic regression on word unigrams and bigrams names each paragraph's licence family, or says that
-it is unknown. The model is sparse: only the n-grams of licence wording have weights. A named family
-counts once the paragraph also holds most of one of that family's templates.
+A logistic regression on word unigrams and bigrams names each paragraph's licence family, or says
+that it is unknown. The model is sparse: only the n-grams of licence wording have weights. A named
+family counts once the paragraph also holds most of one of that family's templates.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ _FINDINGS = (
 
 
 def _paragraph_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A paragraph ends with its text, at a blank line, or where a line and a sentence end at once."""
+    """A paragraph ends with its text, at a blank line, or at a line break after a sentence."""
     breaks = np.flatnonzero(data == ord("\n"))
     starts = offsets[np.searchsorted(offsets, breaks, "right") - 1]
     last = breaks - 1 - (data[breaks - 1] == ord("\r"))
@@ -104,7 +104,9 @@ class LicenseModel:
         data, offsets = text_bytes(texts)
         cuts = _paragraph_offsets(data, offsets)
         features, bounds = self.grams.find(cut_bytes(data, cuts))
-        logits = run_sums(self.weights.take(features, axis=0), bounds, np.float32) + self.weights[-1]
+        logits = run_sums(
+            self.weights.take(features, axis=0), bounds, np.float32
+        ) + self.weights[-1]
         named = np.flatnonzero(logits.argmax(axis=1))
         chances = softmax(logits[named].astype(float))
         family, probability = chances.argmax(axis=1), chances.max(axis=1)
@@ -129,7 +131,9 @@ def _background(docs: DataFrame, most: int) -> list[str]:
     lines = F.split("text", "\n")
     line = F.get(lines, F.pmod(F.hash("doc_id"), F.size(lines))).alias("line")
     sample = bounded_sample(docs.select("doc_id", line), F.col("doc_id"), most)
-    return sorted(row.line for row in sample.where(F.octet_length("line") <= _EXAMPLE_BYTES).collect())
+    return sorted(
+        row.line for row in sample.where(F.octet_length("line") <= _EXAMPLE_BYTES).collect()
+    )
 
 
 def _variant(sentence: str, surroundings: Sequence[str], chance: random.Random) -> str:
@@ -159,9 +163,13 @@ def _fit(grams: _Grams, texts: Sequence[str], targets: np.ndarray) -> np.ndarray
     smoothed = 0.995 * truth[held_out] + 0.005 / truth.shape[1]
 
     def loss(choice: tuple[float, float]) -> float:
-        return -(smoothed * np.log(softmax((logits + choice[1] * unknown) / choice[0]) + 1e-300)).sum()
+        return -(
+            smoothed * np.log(softmax((logits + choice[1] * unknown) / choice[0]) + 1e-300)
+        ).sum()
 
-    choices = [(heat, shift) for heat in np.geomspace(0.4, 2.5, 9) for shift in np.arange(-3, 3.1, 0.5)]
+    choices = [
+        (heat, shift) for heat in np.geomspace(0.4, 2.5, 9) for shift in np.arange(-3, 3.1, 0.5)
+    ]
     temperature, shift = min(choices, key=loss)
     weights[-1] += shift * unknown
     return (weights / temperature).astype(np.float32)
@@ -172,8 +180,9 @@ def train_license_model(
 ) -> LicenseModel:
     """Train on variants of ``templates``, which are ``(family, wording)``, against ordinary text.
 
-    That text is at most ``max_examples`` lines of ``docs`` which resemble no template, and sentences
-    that merely use licence words. With empty ``docs``, these alone make the unknown class.
+    That text is at most ``max_examples`` lines of ``docs`` which resemble no template, and
+    sentences that merely use licence words. With empty ``docs``, these alone make the unknown
+    class.
     """
     names, wordings = zip(*(templates or standard_templates()))
     families = [UNKNOWN, *sorted(set(names))]
@@ -198,18 +207,25 @@ def train_license_model(
 def scan_licenses(
     docs: DataFrame, model: LicenseModel, min_probability: float = 0.5, min_similarity: float = 0.75
 ) -> DataFrame:
-    """Add ``license_findings``, the sorted ``licenses`` that they confirm, and the main ``license``.
+    """Add ``license_findings``, the sorted ``licenses`` they confirm, and the main ``license``.
 
     A finding is a paragraph's UTF-8 byte range with its predicted family and probability, and the
-    share of the family's closest template that it holds. It is confirmed if both reach their minimum.
-    ``license`` is the likeliest confirmed family, the last by name on a tie, or else ``unknown``.
+    share of the family's closest template that it holds. It is confirmed if both reach their
+    minimum. ``license`` is the likeliest confirmed family, the last by name on a tie, or else
+    ``unknown``.
 
-    Null and empty texts have no findings. Each row is scanned whole and on its own. Other columns are
-    kept, except those named like the new ones.
+    Null and empty texts have no findings. Each row is scanned whole and on its own. Other columns
+    are kept, except those named like the new ones.
     """
-    scan = text_function(lambda texts: model.scan(texts, min_probability, min_similarity), _FINDINGS)
+    scan = text_function(
+        lambda texts: model.scan(texts, min_probability, min_similarity), _FINDINGS
+    )
     confirmed = F.filter("license_findings", lambda finding: finding.confirmed)
-    likeliest = F.array_max(F.transform(confirmed, lambda f: F.struct(f.probability.alias("p"), f.family.alias("family"))))
+    likeliest = F.array_max(
+        F.transform(
+            confirmed, lambda f: F.struct(f.probability.alias("p"), f.family.alias("family"))
+        )
+    )
     return (
         spread(docs)
         .withColumn("license_findings", scan(F.col("text")))

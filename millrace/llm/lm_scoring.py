@@ -120,7 +120,9 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, tuple] = {}
     for batch in batches:
         values, offsets = unpack_lists(batch["sums"])
-        rows = zip(batch["block"].to_pylist(), batch["tokens"].to_pylist(), np.split(values, offsets[1:-1]))
+        rows = zip(
+            batch["block"].to_pylist(), batch["tokens"].to_pylist(), np.split(values, offsets[1:-1])
+        )
         for block, tokens, sums in rows:
             tokens_before, sums_before = totals.get(block, (0, 0))
             totals[block] = (tokens_before + tokens, sums_before + sums)
@@ -129,10 +131,17 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _train_round(
-    texts: DataFrame, lexicon: Lexicon, network: Network, weights: np.ndarray, rate: float, window: int
+    texts: DataFrame,
+    lexicon: Lexicon,
+    network: Network,
+    weights: np.ndarray,
+    rate: float,
+    window: int,
 ) -> np.ndarray:
     """Train a copy of the network on each partition, and average the copies by their tokens."""
-    known = replace(lexicon, tokens=pa.concat_arrays([lexicon.tokens[: lexicon.modelled]]), counts=None)
+    known = replace(
+        lexicon, tokens=pa.concat_arrays([lexicon.tokens[: lexicon.modelled]]), counts=None
+    )
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         optimizer, tokens = Adam(weights, rate), 0

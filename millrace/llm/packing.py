@@ -29,9 +29,9 @@ def sequence_costs(lengths: Sequence[int] = (512, 1024, 2048, 4096)) -> dict[int
 def best_fit(sizes: list[int], costs: Mapping[int, float]) -> tuple[list[int], list[int]]:
     """The bin and the offset in it for each of ``sizes``, which descend.
 
-    An item goes into the open bin that it leaves the least room in. If none has room, a bin is opened
-    at the length that costs least per token it can expect: the item's own, and those of the waiting
-    items that fit beside it and exceed the room already open.
+    An item goes into the open bin that it leaves the least room in. If none has room, a bin is
+    opened at the length that costs least per token it can expect: the item's own, and those of the
+    waiting items that fit beside it and exceed the room already open.
     """
     negated = [-size for size in sizes]
     waiting = [*itertools.accumulate(reversed(sizes), initial=0)][::-1]
@@ -78,8 +78,8 @@ def pack_documents(
     ``sequence_tokens`` tokens and is padded to ``sequence_length``. Pieces are dealt at random into
     shards of about ``shard_pieces``, which are packed independently.
 
-    A document with null or no tokens gets one empty piece in no sequence. Repeated rows and null ids
-    are packed like any other. Equal sizes are placed in order of id. Other columns are ignored.
+    A document with null or no tokens gets one empty piece in no sequence. Repeated rows and null
+    ids are packed like any other. Equal sizes are placed in order of id. Other columns are ignored.
     """
     costs = dict(sequence_costs() if costs is None else costs)
     if not costs or min(costs) < 1:
@@ -87,7 +87,9 @@ def pack_documents(
     longest = max(costs)
 
     def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        shard = shard.sort_by(
+            [("n_tokens", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
+        )
         sizes = shard["n_tokens"].to_numpy()
         bins, offsets = map(np.array, best_fit(sizes.tolist(), costs))
         fills = np.bincount(bins, sizes).astype(np.int64)

@@ -60,7 +60,8 @@ def piece_offsets(data: np.ndarray, offsets: np.ndarray, specials: Collection[by
     opens = walls.copy()
     opens[1:-1] |= kinds[1:] != kinds[:-1]
 
-    # The last white space before other text is split off. If it is a plain space, it joins that text.
+    # The last white space before other text is split off. If it is a plain space, it joins that
+    # text.
     blank = kinds == _SPACE
     last = np.flatnonzero(blank[:-1] & ~blank[1:] & ~walls[1:-1])
     opens[last + 1] = data[last] != ord(" ")

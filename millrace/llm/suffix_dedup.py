@@ -1,8 +1,8 @@
 """Finding and removing every long string that occurs twice in a corpus, with suffix arrays.
 
 One suffix array over the corpus would shuffle many times its size. Suffixes are instead dealt into
-buckets that keep equal beginnings together (``anchors``), in pieces that share their bytes. A bucket
-with one piece holds no repeat, and its text never moves. The other buckets are sorted
+buckets that keep equal beginnings together (``anchors``), in pieces that share their bytes. A
+bucket with one piece holds no repeat, and its text never moves. The other buckets are sorted
 (``deep_shallow``), which makes equal beginnings neighbors.
 """
 
@@ -139,7 +139,9 @@ def _repeated_windows(pieces: DataFrame, length: int, reach: int, most: int) ->
     else:
         crowded = materialize(sizes.where(F.col("count") > most).select("bucket"))
         crowd, reach = distinct.join(crowded, "bucket", "semi"), math.ceil(reach / _FAN_OUT)
-        copied = crowd.where("copies > 1").select("digest", F.lit(0), F.length("piece") - length + 1)
+        copied = crowd.where("copies > 1").select(
+            "digest", F.lit(0), F.length("piece") - length + 1
+        )
         narrowed = materialize(_narrow(crowd, length, reach))
         runs = _sort_buckets(distinct.join(crowded, "bucket", "anti"), length, groups)
         runs = runs.union(copied).union(_repeated_windows(narrowed, length, reach, most))
@@ -163,7 +165,9 @@ def _repeated_spans(docs: DataFrame, length: int, bucket_pieces: int) -> DataFra
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("gap", F.col("start") > reached)
     merged = spans.withColumn("span", F.count_if("gap").over(in_order)).groupBy("owner", "span")
-    merged = merged.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("s"))
+    merged = merged.agg(
+        F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("s")
+    )
     return merged.groupBy("owner").agg(F.sort_array(F.collect_list("s")).alias("removed_spans"))
 
 
@@ -180,7 +184,9 @@ def find_repeats(docs: DataFrame, length: int = 400, bucket_pieces: int = 2048)
     if length < KEY_BYTES:
         raise ValueError(f"length must be at least {KEY_BYTES}")
     docs = docs.drop("removed_spans")
-    keyed = docs.select(_document_key().alias("owner"), F.struct(*quoted_all(docs.columns)).alias("d"))
+    keyed = docs.select(
+        _document_key().alias("owner"), F.struct(*quoted_all(docs.columns)).alias("d")
+    )
     found = look_up(keyed, _repeated_spans(docs, length, bucket_pieces), ["owner"], stored=True)
     spans = F.coalesce("removed_spans", F.array().cast(_SPANS))
     return found.select("d.*", spans.alias("removed_spans"))
@@ -204,7 +210,9 @@ def _remainder(text: Column, spans: Column, finish: Callable[[bytes], bytes]) ->
 
 def removed_bytes(spans: Column) -> Column:
     """How many bytes ``spans`` cover."""
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return F.aggregate(
+        spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
+    )
 
 
 def kept_bytes(text: Column, spans: Column) -> Column:

@@ -64,7 +64,7 @@ def with_fields(rows: DataFrame, record: Column, names: list[str]) -> DataFrame:
 def keep_where(
     docs: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: Column
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, for which ``verdict`` holds on what ``judge`` adds to the text."""
+    """The rows of ``docs``, unchanged, whose ``verdict`` holds once ``judge`` has seen the text."""
     others = F.struct(*quoted_all(name for name in docs.columns if name != "text"))
     kept = judge(docs.select("text", others.alias("others"))).where(verdict)
     return kept.select("text", "others.*").select(*quoted_all(docs.columns))

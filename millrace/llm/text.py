@@ -62,9 +62,9 @@ def byte_table(members: bytes) -> bytes:
 class Words:
     """The words of several texts, with A to Z lower-cased.
 
-    ``vocabulary`` holds the distinct words as binary, ``codes`` each word's place in it, ``offsets``
-    the bounds of each text within ``codes``, and ``starts`` each word's first byte, counted over
-    all the texts.
+    ``vocabulary`` holds the distinct words as binary, ``codes`` each word's place in it,
+    ``offsets`` the bounds of each text within ``codes``, and ``starts`` each word's first byte,
+    counted over all the texts.
     """
 
     def __init__(self, texts: pa.Array, separators: bytes = BLANKS):

@@ -34,7 +34,7 @@ class Sets:
         return Sets(self.elements[ranges(self.offsets[members], sizes)], offsets_of(sizes))
 
     def compare(self, pivot: int, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-        """Each set's distance to the set ``pivot``, and whether the two link, judged in integers."""
+        """Each set's distance to the set ``pivot``, and exactly whether the two link."""
         own = self.elements[self.offsets[pivot] : self.offsets[pivot + 1]]
         self._marks[own] = 1
         common = np.add.reduceat(self._marks[self.elements], self.offsets[:-1], dtype=np.int64)

@@ -66,7 +66,9 @@ def test_odd_rows(spark, vocabulary):
     encoded = encode_documents(odd_documents(spark), vocabulary)
     ids = library_ids([row[1] for row in ODD_ROWS])
     assert_rows(
-        encoded.select("doc_id", "token_ids", "n_tokens", decoded_text(F.col("token_ids"), vocabulary)),
+        encoded.select(
+            "doc_id", "token_ids", "n_tokens", decoded_text(F.col("token_ids"), vocabulary)
+        ),
         [(row[0], own, len(own), row[1] or "") for row, own in zip(ODD_ROWS, ids)],
     )
 

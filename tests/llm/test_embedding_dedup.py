@@ -45,9 +45,13 @@ def test_links_are_true_and_nearly_all_are_found(spark, shard_vectors):
     found = result.sort("vec_id").toPandas()
 
     exact = unit(vectors.astype(float))
-    linked = (exact @ exact.T >= 0.98) & (labels == labels[:, None]) & ~np.eye(len(exact), dtype=bool)
+    linked = (exact @ exact.T >= 0.98) & (labels == labels[:, None]) & ~np.eye(
+        len(exact), dtype=bool
+    )
     links = linked.sum(axis=1)
-    least = np.array(list(least_reachable(range(len(exact)), np.argwhere(linked).tolist()).values()))
+    least = np.array(
+        list(least_reachable(range(len(exact)), np.argwhere(linked).tolist()).values())
+    )
     assert (found.n_links <= links).all() and (least[found.component_id] == least).all()
     assert (found.n_links == links)[links > 0].mean() > 0.97
     assert (found.component_id == least).mean() > 0.98
@@ -58,11 +62,18 @@ def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2, start=100)]
     rows += [(1, [1.0, 0.0], 1), (2, [3e38, 0.0], 1), (3, [1e-40, -0.0], 1), (3, [1e-40, -0.0], 1)]
-    rows += [(4, [1.0, 0.0], 2), (5, [1.0, 0.0], None), (6, [1.0, 0.0], None), (7, [1.0, 0.0, 0.0], 1)]
+    rows += [
+        (4, [1.0, 0.0], 2),
+        (5, [1.0, 0.0], None),
+        (6, [1.0, 0.0], None),
+        (7, [1.0, 0.0, 0.0], 1),
+    ]
     rows += [(None, [1.0, 0.0], 1), (8, [1.0], 1), (9, [2.0], 1)]
     expected = [(n, 0, n, True) for n in [*range(100, 112), 4, 5, 6, 7, None]]
     expected += [(n, 3, 1, n == 1) for n in (1, 2, 3, 3)] + [(8, 1, 8, True), (9, 1, 8, False)]
-    assert_rows(embedding_components(frame(spark, EMBEDDINGS, rows)).drop("audited_recall"), expected)
+    assert_rows(
+        embedding_components(frame(spark, EMBEDDINGS, rows)).drop("audited_recall"), expected
+    )
 
 
 def test_no_rows(spark):

@@ -44,7 +44,9 @@ def drifting(seed, count):
     """Texts of which each is close to the next, and the last far from the first."""
     return list(
         itertools.accumulate(
-            range(count), lambda text, step: edited(text, f"{seed} {step}", 2), initial=prose(seed, 70)
+            range(count), lambda text, step: edited(text, f"{seed} {step}", 2), initial=prose(
+                seed, 70
+            )
         )
     )
 
@@ -58,7 +60,9 @@ def mixed_texts():
     return texts
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize(
+    "threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)]
+)
 def test_sets_right_at_the_threshold_share_the_promised_signatures(threshold):
     chance = np.random.default_rng(0)
     for size in [*range(1, 80), 300, 2000] * 10:

@@ -13,10 +13,14 @@ LETTERS = {"aa": "aeilmnrs", "bb": "aoukptsz", "cc": "абвгдежз"}
 
 @pytest.fixture(scope="module")
 def identify(spark):
-    rows = [(n, prose(n, 300, letters), lang) for lang, letters in LETTERS.items() for n in range(9)]
+    rows = [
+        (n, prose(n, 300, letters), lang) for lang, letters in LETTERS.items() for n in range(9)
+    ]
     model = train_language_model(frame(spark, DOCUMENTS, [*rows, (0, "123", "digits")]))
     assert model.languages == list(LETTERS)
-    return lambda *texts: identify_languages(documents(spark, texts), model).sort("doc_id").collect()
+    return lambda *texts: identify_languages(
+        documents(spark, texts), model
+    ).sort("doc_id").collect()
 
 
 def test_viterbi_finds_the_best_of_all_paths():

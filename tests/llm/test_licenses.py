@@ -1,6 +1,7 @@
 import pyarrow as pa
 import pytest
 
+from millrace.llm.license_templates import NOTICES
 from millrace.llm.licenses import scan_licenses, train_license_model
 from tests.llm.corpus import ODD_ROWS, documents, no_documents, odd_documents, prose
 from tests.support import assert_rows
@@ -42,15 +43,20 @@ def test_unseen_wordings_get_their_family_or_none(model, padding):
     assert dict(zip(HELD_OUT, confirmed(model, texts))) == expected
 
 
-def test_a_prediction_needs_its_template(model):
-    [[finding]] = model.scan(pa.array(["license mit license, identifier spdx"]), 0.5, 0.75).to_pylist()
-    assert finding["family"] == "MIT" and finding["confirmed"]
-    [[finding]] = model.scan(pa.array(["hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation"]), 0.5, 0.75).to_pylist()
-    assert finding["family"] == "MIT" and not finding["confirmed"]
+def test_a_prediction_needs_most_of_its_template(model):
+    [notice] = NOTICES["MIT"]
+    [whole], [half] = model.scan(pa.array([notice, notice[:110]]), 0.5, 0.75).to_pylist()
+    assert (whole["family"], whole["confirmed"]) == ("MIT", True)
+    assert (half["family"], half["confirmed"]) == ("MIT", False)
 
 
 def test_findings_name_their_paragraphs(spark, model):
-    paragraphs = ["Première.\r\n", "Released under the MIT License.\n", "More.\n", "All rights reserved"]
+    paragraphs = [
+        "Première.\r\n",
+        "Released under the MIT License.\n",
+        "More.\n",
+        "All rights reserved",
+    ]
     [row] = scan_licenses(documents(spark, ["".join(paragraphs)]), model).collect()
     quoted = [row.text.encode()[found.start : found.end].decode() for found in row.license_findings]
     assert quoted == paragraphs[1::2]

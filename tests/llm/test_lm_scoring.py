@@ -37,7 +37,9 @@ def test_gradients_equal_finite_differences(small):
     assert (window[1] == END).any()
     _, gradient, _ = network.backpropagate(weights, *window)
     steps = 1e-6 * np.eye(len(weights))
-    up, down = ([network.backpropagate(weights + s, *window)[0] for s in d] for d in (steps, -steps))
+    up, down = (
+        [network.backpropagate(weights + s, *window)[0] for s in d] for d in (steps, -steps)
+    )
     assert gradient == pytest.approx(np.subtract(up, down) / 2e-6, abs=1e-6)
 
 
@@ -74,10 +76,14 @@ def test_joined_and_carried_counts_give_one_distribution_over_all_tokens(spark):
     model = train_recurrent_model(documents(spark, training), vocabulary=8, common_tokens=40)
     texts = [*sorted({word for text in training for word in text.split()}), "unseen"]
     scored = score_documents(documents(spark, texts), model)
-    assert_rows(scored.select(BASE), [(n, *row) for n, row in enumerate(base_scores(training, texts))])
+    assert_rows(
+        scored.select(BASE), [(n, *row) for n, row in enumerate(base_scores(training, texts))]
+    )
 
     def chance_of(*ids):
-        scores = model.network.log_probabilities(model.weights, np.array(ids), np.array([0, len(ids)]))
+        scores = model.network.log_probabilities(
+            model.weights, np.array(ids), np.array([0, len(ids)])
+        )
         return math.exp(scores.sum())
 
     one_word = sum(chance_of(word, END) for word in range(1, 9))

@@ -59,7 +59,9 @@ def test_covering_recovers_a_disjunction_of_conjunctions_from_noisy_labels():
     rules = learn_decision_list("abc", rows[:3000], noisy[:3000]).rules
     held_out = dict(zip("abc", rows[3000:].T))
     assert len(rules) <= 5
-    assert (np.any([covers(rule, held_out) for rule in rules], axis=0) == truth[3000:]).mean() > 0.98
+    assert (
+        np.any([covers(rule, held_out) for rule in rules], axis=0) == truth[3000:]
+    ).mean() > 0.98
 
 
 def test_pure_noise_and_equal_rows_give_no_rules():
@@ -74,14 +76,20 @@ def test_the_first_matching_rule_is_named_and_no_python_runs(spark):
     judged = apply_quality_rules(documents(spark, texts), DecisionList(((loud, long), (loud,))))
     assert_rows(
         judged.select("rule", "kept"),
-        [("capital_share > 0.5 AND words > 25", False), ("capital_share > 0.5", False), (None, True)],
+        [
+            ("capital_share > 0.5 AND words > 25", False),
+            ("capital_share > 0.5", False),
+            (None, True),
+        ],
     )
     assert not re.search("Python|Pandas|Arrow", physical_plan(judged))
 
 
 def test_odd_rows(spark):
     docs = odd_documents(spark)
-    rules = learn_quality_rules(docs, labels_of(spark, [(6, 1), (6, 0), (7, None), (None, 1), (0, 0)]))
+    rules = learn_quality_rules(
+        docs, labels_of(spark, [(6, 1), (6, 0), (7, None), (None, 1), (0, 0)])
+    )
     expected = [(row[0], *brute_force(row[1]), not brute_force(row[1])[-1]) for row in ODD_ROWS]
     assert_rows(apply_quality_rules(docs, rules).select(*BASE, "kept"), expected)
 

@@ -86,7 +86,9 @@ def test_lm_scores_beat_counts_on_held_out_documents(sample):
     scored, held_out = sample.run(queries.lm_scores).toPandas(), sample.remainders(7) == 2
     expected = np.array(list(base_scores(sample.docs.text[~held_out], sample.texts)))
     assert (scored.held_out == held_out).all()
-    assert np.allclose(scored[["n_tokens", "n_known", "train_tokens", "base_score"]], expected, 1e-12)
+    assert np.allclose(
+        scored[["n_tokens", "n_known", "train_tokens", "base_score"]], expected, 1e-12
+    )
     assert scored.score[held_out].sum() > 0.97 * scored.base_score[held_out].sum()
 
 
@@ -116,7 +118,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, small):
     assert not any(test_quality_rules.brute_force(row.text)[-1] for row in good)
     groups = test_jaccard_join.brute_force([row.text for row in good], 5, Fraction(4, 5))
     assert distinct == [good[n] for n, _, least in groups if n == least] != good
-    rests = test_suffix_dedup.brute_force([row.text for row in distinct], corpus_pipeline.REPEAT_BYTES)
+    rests = test_suffix_dedup.brute_force(
+        [row.text for row in distinct], corpus_pipeline.REPEAT_BYTES
+    )
     assert [row.text for row in cut] == [rest.decode(errors="ignore") for _, rest in rests if rest]
     sizes = {row.doc_id: len(ids) for row, ids in zip(cut, library_ids([row.text for row in cut]))}
     assert assert_sound(packed, sizes, sequence_costs()) > 0.95

@@ -67,7 +67,13 @@ def test_one_byte_short_is_no_repeat_and_matches_do_not_cross_documents(spark):
 
 def test_removal_leaves_valid_text_and_drops_emptied_rows(spark):
     shared = prose(3, 100)
-    rows = [(1, f"a{shared}é!"), (2, f"b{shared}è?"), (3, shared), (4, "clean", None, None, 7), (5,)]
+    rows = [
+        (1, f"a{shared}é!"),
+        (2, f"b{shared}è?"),
+        (3, shared),
+        (4, "clean", None, None, 7),
+        (5,),
+    ]
     kept = remove_repeats(frame(spark, DOCUMENTS, rows)).select("doc_id", "text", "n_chars")
     assert_rows(kept, [(1, "a!", 2), (2, "b?", 2), (4, "clean", 7), (5, None, None)])
 
