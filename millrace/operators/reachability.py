@@ -1,15 +1,17 @@
 """What can be reached from where, in many directed graphs at once.
 
-Graphs within a size limit are searched inside tasks, a bounded share of the starts at a time. Any
-larger one is searched by joining its frontier to its edges, with the same result.
+A task follows edges as far as they lead within one part of a graph, for a whole bundle of searches.
+A graph within a size limit is a single part, and takes one pass. A larger one begins with a part
+for each node. After every pass neighboring parts merge, up to the limit, so each pass gets about
+twice as deep as the one before.
 """
 
 from __future__ import annotations
 
+import heapq
 import itertools
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,86 +21,146 @@ from pyspark.sql.types import StructType
 from millrace.operators.lookup import look_up
 from millrace.session import materialize
 
-_FOUND = "start string, node string, hops int"
+_FOUND = "start string, node string, hops int, outside boolean"
 
 # One row of work walks at most about this many edges, and results leave in batches of this many.
 _STEPS_PER_ROW = 2_000_000
 _ROWS_PER_BATCH = 50_000
 
 
-def _search(edges: list[dict], starts: list[str], closed: list[str]) -> Iterator[tuple]:
-    children, closed = defaultdict(set), set(closed)
-    for edge in edges:
-        if edge["node"] not in closed:
-            children[edge["parent"]].add(edge["node"])
-    for start in starts:
-        seen, frontier, hops = set(), children[start], 1
-        while frontier:
-            yield from ((start, node, hops) for node in frontier)
-            seen |= frontier
-            frontier, hops = set().union(*(children[node] for node in frontier)) - seen, hops + 1
-
-
-def _search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _walk(children: dict, entries: list[tuple[int, str]], closed: set[str]) -> dict[str, tuple]:
+    """The fewest hops from ``(hops, node)`` entries to each node, and whether it lies outside."""
+    found = {}
+    heapq.heapify(entries)
+    while entries:
+        hops, parent = heapq.heappop(entries)
+        for node, outside in children.get(parent, ()):
+            if node not in found and node not in closed:
+                found[node] = (hops + 1, outside)
+                heapq.heappush(entries, (hops + 1, node))
+    return found
+
+
+def _hits(bundles: pa.RecordBatch) -> Iterator[tuple]:
+    """The nodes found, each after the number of its search within ``bundles``."""
+    numbers = itertools.count()
+    for edges, searches in zip(bundles["edges"], bundles["searches"]):
+        children = defaultdict(list)
+        for parent, node, outside in zip(*(field.to_pylist() for field in edges.values.flatten())):
+            children[parent].append((node, outside))
+        for search, number in zip(searches.values, numbers):
+            entries, closed = defaultdict(list), set(search["closed"].as_py() or ())
+            for entry in search["entries"].as_py():
+                entries[entry["start"]].append((entry["hops"], entry["node"]))
+            for start, own in entries.items():
+                for node, hit in _walk(children, own, closed).items():
+                    yield number, start, node, *hit
+
+
+def _search_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = batch.drop_columns("work")
-        found = (
-            (row, *hit) for row, work in enumerate(batch["work"]) for hit in _search(**work.as_py())
-        )
-        while chunk := list(itertools.islice(found, _ROWS_PER_BATCH)):
-            rows, starts, nodes, hops = zip(*chunk)
-            columns = [pa.array(starts), pa.array(nodes), pa.array(hops, pa.int32())]
-            yield pa.RecordBatch.from_arrays(
-                keys.take(list(rows)).columns + columns,
-                [*keys.column_names, "start", "node", "hops"],
-            )
+        keys = pa.RecordBatch.from_struct_array(batch["searches"].flatten().field("key"))
+        hits = _hits(batch)
+        while chunk := list(itertools.islice(hits, _ROWS_PER_BATCH)):
+            searches, starts, nodes, hops, outside = map(pa.array, zip(*chunk))
+            columns = [*keys.take(searches).columns, starts, nodes, hops.cast("int32"), outside]
+            yield pa.record_batch(columns, [*keys.column_names, "start", "node", "hops", "outside"])
 
 
-def _search_in_tasks(
-    marks: DataFrame, edges: DataFrame, graph: Sequence[str], search: Sequence[str]
+def _search_parts(
+    entries: DataFrame, closed: DataFrame, edges: DataFrame, graph: list[str], search: list[str]
 ) -> DataFrame:
-    # Keeping only marks on the graph's own nodes gives their lists the same bound as the graph.
-    nodes = edges.select(*graph, F.explode(F.array("parent", "node")).alias("node")).distinct()
-    searches = (
-        look_up(marks, nodes, [*graph, "node"], "semi")
-        .groupBy(*search)
-        .agg(
-            F.sort_array(F.collect_list(F.when(F.col("is_start"), F.col("node")))).alias("starts"),
-            F.collect_list(F.when(F.col("is_closed"), F.col("node"))).alias("closed"),
-        )
-        .where(F.size("starts") > 0)
+    """Search each ``part`` from its entries. Its edges travel once for each bundle of searches."""
+    part, visit = [*graph, "part"], [*search, "part"]
+    packed = edges.groupBy(*part, "slice")
+    packed = packed.agg(F.collect_list(F.struct("parent", "node", "outside")).alias("edges"))
+    counted = edges.select(*part, F.lit(True).alias("is_edge")).union(
+        entries.select(*part, F.lit(False))
     )
-    packed = edges.groupBy(*graph).agg(F.collect_list(F.struct("parent", "node")).alias("edges"))
-    share = F.ceil(_STEPS_PER_ROW / F.size("edges")).cast("int")
-    work = F.struct("edges", F.slice("starts", F.col("first"), share).alias("starts"), "closed")
-    schema = StructType([*marks.select(*search).schema, *StructType.fromDDL(_FOUND)])
+    steps = F.count_if("is_edge").cast("double") * F.count_if(~F.col("is_edge"))
+    sizes = counted.groupBy(*part).agg(F.ceil(steps / _STEPS_PER_ROW).alias("bundles"))
+    visits = (
+        look_up(entries, sizes.where("bundles > 0"), part, "inner")
+        .groupBy(*visit, F.pmod(F.xxhash64(*search, "start"), "bundles").alias("bundle"))
+        .agg(F.collect_list(F.struct("start", "node", "hops")).alias("entries"))
+    )
+    walls = closed.groupBy(*visit).agg(F.collect_list("node").alias("closed"))
+    searches = F.collect_list(F.struct(F.struct(*search).alias("key"), "entries", "closed"))
+    bundles = look_up(visits, walls, visit).groupBy(*part, "bundle").agg(searches.alias("searches"))
+    schema = StructType([*entries.select(*search).schema, *StructType.fromDDL(_FOUND)])
     return (
-        look_up(searches, packed, graph, "inner")
-        .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("starts"), share)))
-        .select(*search, work.alias("work"))
-        .repartition(marks.sparkSession.sparkContext.defaultParallelism)
-        .mapInArrow(_search_batches, schema)
+        look_up(bundles, packed, part, "inner")
+        .select("edges", "searches")
+        .repartition(entries.sparkSession.sparkContext.defaultParallelism)
+        .mapInArrow(_search_bundles, schema)
     )
 
 
-def _search_by_joins(
-    marks: DataFrame, edges: DataFrame, graph: Sequence[str], search: Sequence[str]
+def _starts(marks: DataFrame, search: list[str]) -> DataFrame:
+    starts = marks.where("is_start")
+    return starts.select(*search, F.col("node").alias("start"), "node", F.lit(0).alias("hops"))
+
+
+def _search_whole(
+    marks: DataFrame, edges: DataFrame, graph: list[str], search: list[str]
 ) -> DataFrame:
-    pair = [*search, "start", "node"]
-    closed = marks.where("is_closed")
-    frontier = marks.where("is_start").select(*search, F.col("node").alias("start"), "node")
-    levels = []
-    for hops in itertools.count(1):
-        parents = frontier.withColumnRenamed("node", "parent")
-        stepped = look_up(parents, edges, [*graph, "parent"], "inner", stored=True)
-        entered = look_up(stepped, closed, [*search, "node"], "anti", stored=True)
-        frontier = entered.select(*pair).distinct()
-        if levels:
-            frontier = frontier.join(reduce(DataFrame.union, levels), pair, "anti")
-        frontier = materialize(frontier)
-        levels.append(frontier.withColumn("hops", F.lit(hops)))
-        if frontier.isEmpty():
-            return reduce(DataFrame.union, levels)
+    whole = {"part": F.lit(0), "slice": F.lit(0), "outside": F.lit(False)}
+    # Keeping only closed nodes that an edge enters gives their lists the same bound as the graph.
+    closed = look_up(marks.where("is_closed"), edges, [*graph, "node"], "semi", stored=True)
+    tables = (rows.withColumns(whole) for rows in (_starts(marks, search), closed, edges))
+    return _search_parts(*tables, graph, search).drop("outside")
+
+
+def _merge_parts(
+    nodes: DataFrame, edges: DataFrame, graph: list[str], limit: int, seed: int
+) -> DataFrame:
+    """Unite the parts that have the same lowest-hashing part beside them, if they fit the limit."""
+    part = [*graph, "part"]
+    borders = edges.where("outside")
+    beside = borders.select(*part, "other").union(borders.select(*graph, "other", "part"))
+    beside = beside.unionByName(nodes.withColumn("other", F.col("part")), allowMissingColumns=True)
+    lowest = F.min(F.xxhash64("other", F.lit(seed))).alias("union")
+    wishes = beside.groupBy(*part).agg(lowest, F.sum("weight").alias("weight"))
+    unions = wishes.groupBy(*graph, "union").agg((F.sum("weight") <= limit).alias("fits"))
+    moves = look_up(wishes.drop("weight"), unions.where("fits"), [*graph, "union"], "semi")
+    moved = look_up(nodes, moves, part).withColumn("part", F.coalesce("union", "part"))
+    return materialize(moved.drop("union"))
+
+
+def _search_in_passes(
+    marks: DataFrame, edges: DataFrame, graph: list[str], search: list[str], limit: int
+) -> DataFrame:
+    node, pair = [*graph, "node"], [*search, "start", "node"]
+    ends = edges.select(*graph, F.posexplode(F.array("node", "parent")).alias("is_parent", "node"))
+    nodes = ends.groupBy(*node).agg((F.sum("is_parent") + 1).alias("weight"))
+    nodes = materialize(nodes.withColumn("part", F.xxhash64("node")))
+    closed, entries = marks.where("is_closed"), _starts(marks, search)
+    best = entries.limit(0)
+    for seed in itertools.count():
+        others = nodes.select(*node, F.col("part").alias("other"))
+        parents = nodes.withColumnRenamed("node", "parent")
+        placed = look_up(
+            look_up(edges, others, node, stored=True), parents, [*graph, "parent"], stored=True
+        )
+        # A node with more edges than the limit is a part of its own, and is searched in slices.
+        own_slice = F.pmod(F.xxhash64("node"), F.ceil(F.col("weight") / max(limit, 1)))
+        outside = F.col("other") != F.col("part")
+        placed = materialize(placed.withColumns({"slice": own_slice, "outside": outside}))
+        entries, walls = (
+            look_up(rows, nodes, node, "inner", stored=True) for rows in (entries, closed)
+        )
+        found = _search_parts(entries, walls, placed, graph, search)
+        found = look_up(found, closed, [*search, "node"], "anti", stored=True)
+        # The search goes on from a node only if the one shortest way to it has just left a part.
+        rank = F.min(2 * F.col("hops") + F.coalesce(F.col("outside").cast("int"), F.lit(0)))
+        ranked = found.unionByName(best, allowMissingColumns=True).groupBy(*pair)
+        ranked = materialize(
+            ranked.agg(F.shiftright(rank, 1).alias("hops"), (rank % 2 == 1).alias("open"))
+        )
+        best, entries = ranked.drop("open"), ranked.where("open")
+        if entries.isEmpty():
+            return best
+        nodes = _merge_parts(nodes, placed, graph, limit, seed)
 
 
 def reachable(
@@ -106,22 +168,23 @@ def reachable(
     edges: DataFrame,
     graph: Sequence[str],
     scope: Sequence[str] = (),
-    task_limit: int = 20_000,
+    task_limit: int = 200_000,
 ) -> DataFrame:
     """Each ``node`` that lies one or more edges from a ``start``, with the fewest ``hops``.
 
     ``edges`` lead from ``parent`` to ``node`` in the graph named by the ``graph`` columns. Each row
     of ``marks`` says whether a ``node`` ``is_start`` and whether it ``is_closed``, so that no way
     may enter it. ``scope`` columns of ``marks`` tell apart separate searches of the same graph.
-    ``task_limit`` is the most edges that a graph may have to be searched inside tasks.
+    ``task_limit`` is the most edges that a task holds at once.
     """
-    search = [*graph, *scope]
+    graph, search = list(graph), [*graph, *scope]
+    marks = materialize(marks.select(*search, "node", "is_start", "is_closed"))
     edges = materialize(edges.select(*graph, "parent", "node"))
     large = edges.groupBy(*graph).count().where(F.col("count") > task_limit)
     if large.isEmpty():
-        return _search_in_tasks(marks, edges, graph, search)
+        return _search_whole(marks, edges, graph, search)
     large_marks = materialize(look_up(marks, large, graph, "semi"))
     large_edges = materialize(look_up(edges, large, graph, "semi"))
-    return _search_in_tasks(marks, look_up(edges, large, graph, "anti"), graph, search).unionByName(
-        _search_by_joins(large_marks, large_edges, graph, search)
+    return _search_whole(marks, look_up(edges, large, graph, "anti"), graph, search).unionByName(
+        _search_in_passes(large_marks, large_edges, graph, search, task_limit)
     )

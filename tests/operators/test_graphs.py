@@ -1,8 +1,10 @@
 import random
 from functools import cache
+from unittest import mock
 
 import pytest
 
+from millrace.operators import reachability
 from millrace.operators.chains import heaviest_chains
 from millrace.operators.components import linked_groups
 from millrace.operators.reachability import reachable
@@ -122,6 +124,24 @@ def test_reachability_respects_closed_nodes_in_each_search(spark, graphs, limit)
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize(("limit", "most_passes"), [(20_000, 20), (200_000, 1)])
+def test_a_deep_ladder_in_a_large_graph_takes_few_passes(spark, limit, most_passes):
+    ladder = [(0, f"{a}{n}", f"{b}{n + 1}") for n in range(3000) for a in "xy" for b in "xy"]
+    fan = [(0, "hub", f"leaf {number}") for number in range(21_000)]
+    edges = frame(spark, "graph int, parent string, node string", ladder + fan)
+    marks = frame(
+        spark,
+        "graph int, node string, is_start boolean, is_closed boolean",
+        [(0, "x0", True, True)],
+    )
+    with mock.patch.object(
+        reachability, "_search_parts", wraps=reachability._search_parts
+    ) as passes:
+        found = reachable(marks, edges, ["graph"], task_limit=limit)
+    assert_rows(found, [(0, "x0", f"{side}{n}", n) for n in range(1, 3001) for side in "xy"])
+    assert passes.call_count <= most_passes
+
+
 def test_a_long_ring_is_searched_in_shares_without_losing_a_start(spark):
     size = 1500
     marks = spark.range(size).selectExpr(
