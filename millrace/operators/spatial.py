@@ -4,6 +4,9 @@ Points are placed in three dimensions, where the poles and longitude 180 are not
 binned into cubes. A cube that lies wholly within a point's reach contributes its total at once, and
 one wholly outside nothing. Only a cube that the edge of the reach cuts is opened: point by point if
 it holds few, else as eight smaller cubes.
+
+A point's own value is in those totals and has to come out again. Values are therefore summed apart
+by order of magnitude, so that a huge one cannot wipe out its small neighbors.
 """
 
 from __future__ import annotations
@@ -52,7 +55,8 @@ def _cube_totals(spots: DataFrame, keys: Sequence[str], side: float, outer: floa
     def corner(pick) -> Column:
         return F.struct(*[pick(f"_spot.{axis}").alias(axis) for axis in _AXES])
 
-    return spots.groupBy(*keys, _cube(outer).alias("_cube"), _cube(side).alias("_inner")).agg(
+    cubes = (_cube(outer).alias("_cube"), _cube(side).alias("_inner"))
+    return spots.groupBy(*keys, "_magnitude", *cubes).agg(
         F.count("*").alias("_spots"),
         F.sum("_count").alias("_count"),
         F.sum("_sum").alias("_sum"),
@@ -84,14 +88,17 @@ def sum_of_neighbors(
     """
     angle = min(radius_km / EARTH_RADIUS_KM, math.pi)
     reach = 2 * EARTH_RADIUS_KM * math.sin(angle / 2) + _SLACK_KM
-    points = materialize(points.withColumn("_spot", _position()))
+    magnitude = F.zeroifnull(F.floor(F.log2(F.abs(value)) / 16 + 0.25))
+    points = materialize(points.withColumns({"_spot": _position(), "_magnitude": magnitude}))
     spot_key, cube_key = [*keys, "_spot"], [*keys, "_cube"]
-    spots = points.groupBy(*spot_key).agg(F.count("*").alias("_count"), F.sum(value).alias("_sum"))
+    spots = points.groupBy(*spot_key, "_magnitude")
+    spots = spots.agg(F.count("*").alias("_count"), F.sum(value).alias("_sum"))
 
     # Cubes a little wider than the reach's diameter: it touches at most two along each axis.
     side = outer = 2.01 * reach
     corners = [_cube(side, shift) for shift in itertools.product((-reach, reach), repeat=3)]
-    to_open = spots.select(*spot_key, F.explode(F.array_distinct(F.array(*corners))).alias("_cube"))
+    to_open = points.select(*spot_key).distinct()
+    to_open = to_open.withColumn("_cube", F.explode(F.array_distinct(F.array(*corners))))
     nearest, farthest = _box_distances()
     apart = _length([F.col(f"_spot.{axis}") - F.col(f"_other.{axis}") for axis in _AXES])
     found = []
@@ -102,6 +109,7 @@ def sum_of_neighbors(
             .select(
                 *spot_key,
                 F.col("_inner").alias("_cube"),
+                "_magnitude",
                 "_count",
                 "_sum",
                 F.when(farthest <= reach, "whole")
@@ -114,22 +122,31 @@ def sum_of_neighbors(
             touched.where(F.col("_how") == how) for how in ("whole", "by_spot", "by_cube")
         )
         members = spots.withColumn("_cube", _cube(side)).withColumnRenamed("_spot", "_other")
-        compared = look_up(by_spot.select(*spot_key, "_cube"), members, cube_key, "inner")
+        cube_key = [*keys, "_cube", "_magnitude"]
+        compared = look_up(by_spot.select(*cube_key, "_spot"), members, cube_key, "inner")
         found += [whole, compared.where(apart <= reach)]
-        to_open = by_cube.select(*spot_key, "_cube")
+        to_open = by_cube.select(*cube_key, "_spot")
         if to_open.isEmpty():
             break
         side, outer = side / 2, side
 
+    parts = [part.select(*spot_key, "_magnitude", "_count", "_sum") for part in found]
+    sums = F.sort_array(F.collect_list(F.struct("_magnitude", "_sum")))
     totals = (
-        reduce(DataFrame.union, [part.select(*spot_key, "_count", "_sum") for part in found])
-        .groupBy(*spot_key)
+        reduce(DataFrame.union, parts)
+        .groupBy(*spot_key, "_magnitude")
         .agg(F.sum("_count").alias("_count"), F.sum("_sum").alias("_sum"))
+        .groupBy(*spot_key)
+        .agg(F.sum("_count").alias("_count"), sums.alias("_sums"))
     )
+
+    def add_others(total: Column, part: Column) -> Column:
+        own = F.when(part["_magnitude"] == F.col("_magnitude"), F.col(value)).otherwise(0)
+        return total + (part["_sum"] - own)
+
+    others = F.aggregate("_sums", F.lit(0.0), add_others)
     return (
         look_up(points, totals, spot_key)
-        .withColumns(
-            {"neighbors": F.col("_count") - 1, "neighbor_sum": F.col("_sum") - F.col(value)}
-        )
-        .drop("_spot", "_count", "_sum")
+        .withColumns({"neighbors": F.col("_count") - 1, "neighbor_sum": others})
+        .drop("_spot", "_magnitude", "_count", "_sums")
     )

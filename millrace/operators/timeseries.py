@@ -18,9 +18,6 @@ from millrace.functions.times import clock_micros, clock_time, floor_to
 
 BLOCK = dt.timedelta(days=7)
 
-# Running totals keep multiples of this apart, so a spike cannot swamp the small values after it.
-_SPIKE_UNIT = 2.0**16
-
 
 def _micros(span: dt.timedelta) -> int:
     return span // dt.timedelta(microseconds=1)
@@ -31,8 +28,9 @@ def _in_blocks(rows: DataFrame, time: str, block: dt.timedelta) -> DataFrame:
     return rows.withColumns({"_at": at, "_block": floor_to(at, _micros(block))})
 
 
-def _until(series: WindowSpec, ago: dt.timedelta) -> WindowSpec:
-    return series.rangeBetween(Window.unboundedPreceding, -_micros(ago))
+def _until(series: Sequence[str], ago: dt.timedelta) -> WindowSpec:
+    in_order = Window.partitionBy(*series).orderBy("_at")
+    return in_order.rangeBetween(Window.unboundedPreceding, -_micros(ago))
 
 
 class TrailingMean(NamedTuple):
@@ -50,16 +48,26 @@ class TrailingMean(NamedTuple):
     def reach(self) -> dt.timedelta:
         return self.lag + self.span
 
-    def over(self, series: WindowSpec) -> Column:
-        # Spark adds a sliding frame up anew for every row; two running totals take linear time.
-        def in_span(total: Column) -> Column:
-            end, start = (total.over(_until(series, ago)) for ago in (self.lag, self.reach))
-            return end - F.zeroifnull(start)
-
-        values = as_column(self.column)
-        small = values % _SPIKE_UNIT
-        total = in_span(F.sum(small)) + in_span(F.sum(values - small))
-        count = in_span(F.count(values))
+    def over(self, series: Sequence[str]) -> Column:
+        """Time is tiled by spans, so any span is the end of one tile and the start of the next.
+
+        Running sums within tiles, one in each direction, take linear time. Unlike a difference of
+        running totals, they hold no value from outside the span that could swamp those inside.
+        """
+        values, at, span = as_column(self.column), F.col("_at"), _micros(self.span)
+        tile, last_tile = floor_to(at, span), floor_to(at - _micros(self.lag), span)
+
+        def part(order: Column, frame_end: int, wanted_tile: Column) -> Column:
+            running = F.sum(values).over(Window.partitionBy(*series, tile).orderBy(order))
+            frame = Window.partitionBy(*series).orderBy(order)
+            frame = frame.rangeBetween(Window.unboundedPreceding, frame_end)
+            in_tile = F.last(tile).over(frame) == wanted_tile
+            return F.zeroifnull(F.when(in_tile, F.last(running).over(frame)))
+
+        total = part(at.asc(), -_micros(self.lag), last_tile)
+        total += part(at.desc(), _micros(self.reach) - 1, last_tile - span)
+        upto, before = (F.count(values).over(_until(series, ago)) for ago in (self.lag, self.reach))
+        count = upto - before
         return F.when(count >= max(self.min_values, 1), total / count)
 
 
@@ -69,7 +77,7 @@ class EarlierValue(NamedTuple):
     column: str
     reach: dt.timedelta
 
-    def over(self, series: WindowSpec) -> Column:
+    def over(self, series: Sequence[str]) -> Column:
         earlier = _until(series, self.reach)
         on_time = F.last("_at").over(earlier) == F.col("_at") - _micros(self.reach)
         return F.when(on_time, F.last(as_column(self.column)).over(earlier))
@@ -89,7 +97,7 @@ def look_back(
     block = max(BLOCK, reach)
     last_block_reached = floor_to(F.col("_at") + _micros(reach), _micros(block))
     hosts = F.sequence("_block", last_block_reached, F.lit(_micros(block)))
-    series = Window.partitionBy(*quoted_all(keys), "_host").orderBy("_at")
+    series = [*quoted_all(keys), "_host"]
     return (
         _in_blocks(rows, time, block)
         .withColumn("_host", F.explode(hosts))

@@ -48,3 +48,10 @@ def test_the_radius_is_inclusive(spark):
     points = [(0, 0, 0.0, 0.0, 1.0), (1, 0, edge, 0.0, 2.0), (2, 0, -edge * 1.000001, 0.0, 4.0)]
     found = sum_of_neighbors(frame(spark, POINTS, points), ["layer"], "value", 50)
     assert_rows(found.select("id", "neighbor_sum"), [(0, 2.0), (1, 1.0), (2, 0.0)])
+
+
+def test_a_huge_own_value_does_not_blur_the_sum_of_the_others(spark):
+    points = [(0, 0, 1.0, 1.0, 1e12), (1, 0, 1.01, 1.0, 12.3), (2, 1, 1.0, 1.0, -1e18)]
+    points += [(3, 1, 1.0, 1.0, 12.3), (4, 1, 1.0, 1.0, 0.0)]
+    found = sum_of_neighbors(frame(spark, POINTS, points), ["layer"], "value", 50)
+    assert_rows(found.select("id", "neighbor_sum"), enumerate([12.3, 1e12, 12.3, -1e18, -1e18]))

@@ -47,6 +47,17 @@ def test_a_huge_spike_does_not_blur_the_means_after_it(spark):
     assert_rows(look_back(rows, ["key"], "time", columns).select(*columns), expected)
 
 
+def test_a_large_value_survives_a_far_larger_one_outside_its_span(spark):
+    values = [1e30, *[10.0] * 58, 99999.0, 7.0]
+    rows = frame(spark, SERIES, [(1, clock(hour), value) for hour, value in enumerate(values)])
+    spans = {
+        "mean": TrailingMean("value", 24 * HOUR),
+        "lagged": TrailingMean("value", 5 * HOUR, lag=HOUR),
+    }
+    found = look_back(rows, ["key"], "time", spans).where("value IN (99999, 7)").select(*spans)
+    assert_rows(found, [(100_229 / 24, 10.0), (100_226 / 24, 100_039 / 5)])
+
+
 def test_a_series_with_a_row_every_second_is_averaged_in_reasonable_time(spark):
     seconds = spark.range(300_000).select(
         F.lit(1).alias("key"), clock_time(F.col("id") * SECOND_US).alias("time"), "id"
