@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from urllib.parse import quote_plus
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import as_column
+from millrace.functions.columns import as_column, is_finite
+
+# A decimal of up to 15 digits without a spare zero. No shorter one reads as the same double.
+_SURELY_SHORTEST = r"\A-?(?=.{3,16}\z)\d+\.(?:0|\d*[1-9])\z"
 
 
 def ds(day: Column | str) -> Column:
@@ -50,21 +53,20 @@ def format_amount(amount: Column | str, label: str = "") -> Column:
 
 
 def _positional_texts(numbers: pa.Array) -> pa.Array:
-    texts = [
-        np.format_float_positional(number, trim="0")
-        if number is not None and math.isfinite(number)
-        else None
-        for number in numbers.to_pylist()
-    ]
-    return pa.array(texts, pa.string())
+    texts = [np.format_float_positional(one, trim="0") for one in numbers.drop_null().to_numpy()]
+    nulls = pa.nulls(len(numbers), pa.string())
+    return pc.replace_with_mask(nulls, numbers.is_valid(), pa.array(texts, pa.string()))
 
 
 def shortest_decimal(number: Column | str) -> Column:
     """The shortest text without an exponent that reads back as the same double, if it is finite.
 
-    This runs in Python because Java only prints the shortest digits from version 19 on.
+    Java only promises the shortest digits from version 19 on, so Python formats the doubtful cases.
     """
-    return F.arrow_udf(_positional_texts, "string")(as_column(number))
+    number = as_column(number)
+    native = F.when(number.cast("string").rlike(_SURELY_SHORTEST), number.cast("string"))
+    doubtful = F.when(native.isNull() & is_finite(number), number)
+    return F.coalesce(native, F.arrow_udf(_positional_texts, "string")(doubtful))
 
 
 def request_url(base: str, parameters: Mapping[str, Column | str | Sequence[str]]) -> Column:

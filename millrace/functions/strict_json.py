@@ -25,6 +25,7 @@ _OPTIONS = {
 _BOUNDARY = "x" + secrets.token_hex(8)
 
 _SPACE = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 # The lookbehinds keep a broken token from being tried again from each point inside it.
@@ -41,7 +42,8 @@ def parse_strict(text: Column | str, data_type: str) -> Column:
     """``text`` as ``data_type``, or null unless it is exactly one JSON value of that type.
 
     The text is parsed inside an envelope. Cut or trailing input breaks the envelope's shape, so
-    one pass both parses and validates.
+    one pass both parses and validates. Spark's parser refuses names of over 50,000 characters and
+    more than 1,000 levels of nesting.
     """
     envelope = F.concat(
         F.lit(f'{{"{_BOUNDARY}":{{"value":['), as_column(text), F.lit(f'],"{_BOUNDARY}":null}}}}')
@@ -76,6 +78,25 @@ def _string_value(marked: Column) -> Column:
     return F.when(marked.startswith(" "), F.substr(marked, F.lit(2)))
 
 
+def _names_and_values(marked: Column) -> Column:
+    """An object's names and values in turn; null if ``marked`` is no object.
+
+    The parser limits the length of names but takes long strings. So it checks the syntax with all
+    strings emptied, and reads the members from the same text rewritten as nested arrays.
+    """
+    listed = marked
+    for sign, replacement in {"{": "[", "}": "]", ":": ","}.items():
+        up_to_sign = rf'\G((?:[^"{sign}]++|{_STRING})*+)[{sign}]'
+        listed = F.regexp_replace(listed, up_to_sign, f"$1{replacement}")
+    skeleton = F.regexp_replace(marked, rf'\G([^"]*+){_STRING}', '$1""')
+    is_object = parse_strict(skeleton, "map<string, string>").isNotNull()
+    return F.when(is_object, parse_strict(listed, "array<string>"))
+
+
+def _alternate(values: Column, first: int) -> Column:
+    return F.filter(values, lambda _, at: at % 2 == first)
+
+
 def _last_of_each_name(members: Column) -> Column:
     """Keep each name where it first appears, with its last value, by sorting once."""
 
@@ -107,18 +128,20 @@ def number_members(text: Column | str) -> Column:
     first appears and takes its last value.
 
     Flat objects without escapes are cut up by pattern. That is several times faster than the JSON
-    parser, which interns every name and so crawls when each document brings new ones.
+    parser, which takes the rest. Names may be of any length on either way.
     """
     text = as_column(text)
     plain = F.struct(
-        F.filter(F.split(text, '"'), lambda _, at: at % 2 == 1).alias("name"),
+        _alternate(F.split(text, '"'), 1).alias("name"),
         F.regexp_extract_all(text, F.lit(_PLAIN_MEMBER), 1).alias("number"),
     )
-    general = F.transform(
-        F.map_entries(parse_strict(_mark_scalars(text), "map<string, string>")),
-        lambda entry: F.struct(
-            _string_value(entry["key"]).alias("name"), _number_text(entry["value"]).alias("number")
-        ),
+
+    def member(name: Column, value: Column) -> Column:
+        return F.struct(_string_value(name).alias("name"), _number_text(value).alias("number"))
+
+    general = bind(
+        bind(_mark_scalars(text), _names_and_values),
+        lambda items: F.zip_with(_alternate(items, 0), _alternate(items, 1), member),
     )
 
     def either(parts: Column) -> Column:

@@ -143,3 +143,10 @@ def test_typed_members_take_only_their_own_kind(spark):
     assert evaluate(spark, lambda text: typed_members(text, members), "string", cases) == list(
         cases.values()
     )
+
+
+def test_a_very_long_name_is_read_whatever_stands_beside_it(spark):
+    name = "k" * 60_000
+    others = ['"a": 2', '"\\u0061": 2', f'"a": {{"{name}": ["}}:"]}}, "a": 2']
+    found = evaluate(spark, number_members, "string", [f'{{"{name}": 1, {o}}}' for o in others])
+    assert found == [[{"name": name, "number": "1"}, {"name": "a", "number": "2"}]] * 3
