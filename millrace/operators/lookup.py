@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from millrace.functions.columns import quoted_all
-from millrace.session import split_skewed_joins
 
 
 def look_up(
@@ -20,6 +19,5 @@ def look_up(
     ``table`` makes sure of that even if it was just grouped by ``keys``. Say ``stored`` to spare a
     table that is read from files this step.
     """
-    split_skewed_joins(rows.sparkSession)
     joined = rows.join(table if stored else table.hint("rebalance"), list(keys), how)
     return joined.select(*quoted_all(dict.fromkeys(rows.columns + joined.columns)))

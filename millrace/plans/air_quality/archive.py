@@ -58,7 +58,12 @@ def missing_snapshots(snapshots: DataFrame, locations: DataFrame) -> DataFrame:
 def revisions(snapshots: DataFrame) -> DataFrame:
     """How much each snapshot changes the hours that the one before it already held."""
     earlier = Window.partitionBy(*READING_KEY).orderBy("logical_date")
-    changes = [F.abs(F.col(name) - F.lag(name).over(earlier)).alias(name) for name in MEASURES]
+    # Rows that tie on the date are exact copies, and only the first of them is compared.
+    is_first = F.lag("logical_date").over(earlier) < F.col("logical_date")
+    changes = [
+        F.when(is_first, F.abs(F.col(name) - F.lag(name).over(earlier))).alias(name)
+        for name in MEASURES
+    ]
     stats = [
         F.struct(
             F.lit(name).alias("measure"),
@@ -70,8 +75,7 @@ def revisions(snapshots: DataFrame) -> DataFrame:
         for name in MEASURES
     ]
     return (
-        snapshots.distinct()
-        .select(*SNAPSHOT_KEY, *changes)
+        snapshots.select(*SNAPSHOT_KEY, *changes)
         .dropna("all", subset=MEASURES)
         .groupBy(*SNAPSHOT_KEY)
         .agg(F.array(*stats).alias("stats"))

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.operators.lookup import look_up
 from millrace.operators.ranking import latest_per_group, preview
@@ -19,11 +20,18 @@ from millrace.plans.air_quality.responses import (
     is_usable,
     unusable_responses,
 )
+from millrace.plans.air_quality.series import daily_stats
 from millrace.session import materialize
 from millrace.sources.catalog import replace_table
-from millrace.sources.datasets import columns_of
+from millrace.sources.datasets import SCHEMAS, columns_of
 from millrace.sources.http import Transport, fetch_json
-from millrace.sources.versioned import VersionedTable
+from millrace.sources.outputs import (
+    append_new,
+    read_output,
+    replace_output,
+    replace_partitions,
+    restore_partitions,
+)
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +54,6 @@ def fetch_responses(
     They are read from ``<base>/answers``, so using them sends nothing again. The requests that
     still fail are listed in ``<base>/failed_requests``.
     """
-    spark = requests.sparkSession
     # A live service numbers no answers, so the request and its time identify one.
     response_id = F.coalesce("response_id", F.xxhash64(*SNAPSHOT_KEY, "fetched_at"))
     fetched = fetch_json(requests, _TIMES_ONLY, transport, retries, connections).select(
@@ -59,40 +66,57 @@ def fetch_responses(
         "fetched_at",
         "body",
     )
-    answers = VersionedTable(spark, f"{base}/answers").overwrite(fetched).read()
-    VersionedTable(spark, f"{base}/failed_requests").overwrite(answers.where(~F.col("succeeded")))
+    answers = replace_output(fetched, f"{base}/answers")
+    replace_output(answers.where(~F.col("succeeded")), f"{base}/failed_requests")
     return answers
 
 
-def open_snapshots(spark: SparkSession, base: str) -> VersionedTable:
-    """The Parquet snapshots in ``<base>/snapshots``, stored by logical date."""
-    return VersionedTable(spark, f"{base}/snapshots", "logical_date")
+def _object_name(logical_date: dt.date | str) -> str:
+    return f"air_quality_{str(logical_date).replace('-', '')}.parquet"
+
+
+def snapshot_path(base: str, logical_date: dt.date) -> str:
+    """Where the Parquet data of one date's snapshot lie."""
+    return f"{base}/snapshots/logical_date={logical_date}/{_object_name(logical_date)}"
+
+
+def read_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """All snapshots in ``<base>/snapshots``, a Parquet dataset partitioned by logical date."""
+    return read_output(spark, f"{base}/snapshots", StructType.fromDDL(SCHEMAS["aq_snapshots"]))
 
 
-def write_snapshot(rows: DataFrame, base: str, logical_date: dt.date) -> VersionedTable:
-    """Make ``rows`` the whole snapshot of one date, even if there are none. Other dates stay."""
-    dated = rows.withColumn("logical_date", F.lit(logical_date))
-    return open_snapshots(rows.sparkSession, base).overwrite(dated, [logical_date])
+def write_snapshots(rows: DataFrame, base: str, dates: Sequence[dt.date] = ()) -> None:
+    """Make ``rows`` the whole snapshots of their dates, and of ``dates`` even if those get none."""
+    replace_partitions(rows, f"{base}/snapshots", "logical_date", dates, _object_name)
 
 
-def merge_responses(responses: DataFrame, base: str) -> VersionedTable:
+def _of_dates(rows: DataFrame, dates: Sequence[dt.date] | None) -> DataFrame:
+    return rows if dates is None else rows.where(F.col("logical_date").isin(list(dates)))
+
+
+def merge_responses(responses: DataFrame, base: str) -> DataFrame:
     """Let the latest usable response of each location and logical date replace its stored rows.
 
-    Only dates with a usable response are read and rewritten, all in one commit. Unusable
-    responses replace nothing and go to ``<base>/quarantine``.
+    Only dates with a usable response are read and rewritten, each whole or not at all. Unusable
+    responses replace nothing and go to ``<base>/quarantine``. Returns all snapshots.
     """
     spark = responses.sparkSession
     checked = materialize(check_responses(responses.select(columns_of("aq_responses"))))
-    quarantine = VersionedTable(spark, f"{base}/quarantine")
-    quarantine.append_new(unusable_responses(checked), ["response_id"])
+    append_new(unusable_responses(checked), f"{base}/quarantine", ["response_id"])
 
     usable = checked.where(is_usable())
     fresh = hourly_rows(latest_per_group(usable, SNAPSHOT_KEY, FETCH_ORDER))
-    snapshots = open_snapshots(spark, base)
-    days = snapshots.partitions_of(usable)
+    days = [row[0] for row in usable.select("logical_date").distinct().collect()]
     refetched = usable.select(*SNAPSHOT_KEY).distinct()
-    kept = look_up(snapshots.read(days, like=fresh), refetched, SNAPSHOT_KEY, "anti")
-    return snapshots.overwrite(kept.unionByName(fresh), days)
+    restore_partitions(spark, f"{base}/snapshots")
+    kept = look_up(_of_dates(read_snapshots(spark, base), days), refetched, SNAPSHOT_KEY, "anti")
+    write_snapshots(kept.unionByName(fresh), base, days)
+    return read_snapshots(spark, base)
+
+
+def analyze(spark: SparkSession, base: str) -> DataFrame:
+    """Replace ``<base>/daily_stats`` with statistics of the stored snapshots, and return them."""
+    return replace_output(daily_stats(read_snapshots(spark, base)), f"{base}/daily_stats")
 
 
 def ingest(responses: DataFrame, base: str, dates: Sequence[dt.date] | None = None) -> DataFrame:
@@ -100,14 +124,12 @@ def ingest(responses: DataFrame, base: str, dates: Sequence[dt.date] | None = No
 
     Those dates' snapshots also become the analysis table, whose first five rows are logged.
     """
-    if dates is not None:
-        responses = responses.where(F.col("logical_date").isin(list(dates)))
-    snapshots = merge_responses(responses, base)
-    table = replace_table(snapshots.read(dates), ANALYSIS_TABLE, f"{base}/analysis")
+    snapshots = merge_responses(_of_dates(responses, dates), base)
+    table = replace_table(_of_dates(snapshots, dates), ANALYSIS_TABLE, f"{base}/analysis")
     texts = [F.col(name).cast("string") for name in table.columns]
     first_rows = preview(table, _PREVIEW_ORDER).select(*texts).toPandas()
     log.info("first rows of %s:\n%s", ANALYSIS_TABLE, first_rows.to_string(index=False))
-    return snapshots.read()
+    return snapshots
 
 
 def preview_newest(snapshots: DataFrame, base: str) -> DataFrame:

@@ -11,9 +11,9 @@ from millrace.plans.air_quality.fine_share import fine_particle_share
 from millrace.session import materialize, new_work_folder
 from millrace.sources.datasets import dataset_path, load
 from millrace.sources.http import recorded_requests, replay_transport
+from millrace.sources.outputs import replace_output
 from millrace.sources.parquet import scan_parquet
 from millrace.sources.reports import report_scores
-from millrace.sources.versioned import VersionedTable
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,16 @@ def air_quality_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def air_quality_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing snapshots, with those that were fetched again replaced and new ones added."""
     base = new_work_folder(spark, "air-rerun")
-    jobs.open_snapshots(spark, base).overwrite(_snapshots(spark, data_dir))
-    return jobs.merge_responses(load(spark, data_dir, "aq_responses"), base).read()
+    jobs.write_snapshots(_snapshots(spark, data_dir), base)
+    return jobs.merge_responses(load(spark, data_dir, "aq_responses"), base)
+
+
+def air_quality_ingest_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily statistics of the stored snapshots, once the new responses are merged into them."""
+    base = new_work_folder(spark, "air-analysis")
+    jobs.write_snapshots(_snapshots(spark, data_dir), base)
+    jobs.merge_responses(load(spark, data_dir, "aq_responses"), base)
+    return jobs.analyze(spark, base)
 
 
 def air_quality_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +71,8 @@ def air_quality_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def air_quality_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored hourly series per location in which the newest snapshot wins."""
-    table = VersionedTable(spark, new_work_folder(spark, "air-current"))
-    return table.overwrite(series.compacted(_snapshots(spark, data_dir))).read()
+    readings = series.compacted(_snapshots(spark, data_dir))
+    return replace_output(readings, new_work_folder(spark, "air-current"))
 
 
 def air_quality_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:

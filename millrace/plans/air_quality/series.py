@@ -51,7 +51,8 @@ def current_readings(snapshots: DataFrame, *extra: Column) -> DataFrame:
 
 def compacted(snapshots: DataFrame) -> DataFrame:
     """The current readings, each with the number of snapshots that hold its hour."""
-    return current_readings(snapshots, F.count_distinct("logical_date").alias("snapshots"))
+    dates = F.size(F.collect_set("logical_date")).cast("bigint")
+    return current_readings(snapshots, dates.alias("snapshots"))
 
 
 def daily_stats(snapshots: DataFrame) -> DataFrame:

@@ -103,6 +103,10 @@ SELECT location_id, reading_date, measure, count(value) AS hours, avg(value) AS
 FROM cells GROUP BY ALL
 """
 
+AIR_QUALITY_INGEST_ANALYSIS = AIR_QUALITY_DAILY_STATS.replace(
+    "aq_snapshots", f"({AIR_QUALITY_RERUN})"
+)
+
 AIR_QUALITY_ROLLING_MEANS = f"""{READINGS}, spans AS (
     SELECT own.reading_time AS at_time, past.*,
            past.reading_time > own.reading_time - INTERVAL 8 HOUR AS recent

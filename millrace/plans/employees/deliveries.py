@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.strict_csv import parse_csv
+from millrace.functions.times import DAY_US
 from millrace.operators.keys import check_batches
-from millrace.operators.merge import net_changes, upsert
+from millrace.operators.merge import net_changes, upsert, with_versions
 from millrace.operators.reshape import with_computed_once
 from millrace.session import materialize
 from millrace.sources.datasets import EMPLOYEE_RECORD
@@ -77,12 +78,31 @@ def accepted_rows(staged: DataFrame) -> DataFrame:
     return check_batches(staged, KEY, BATCH_ORDER).accepted
 
 
-def apply_accepted(
-    employees: DataFrame,
-    accepted: DataFrame,
-    order: Sequence[str] = BATCH_ORDER,
-    outcome: str | None = None,
-) -> DataFrame:
-    """``employees`` after all accepted deliveries, as if each had been merged in turn."""
-    changes = net_changes(accepted.select(*order, *RECORD), KEY, UPDATED, order)
-    return upsert(employees, materialize(changes), KEY, UPDATED, outcome)
+def as_changes(records: DataFrame, delivered_at: Column, number: Column) -> DataFrame:
+    """Records with the version by which all writers of the keyed table order their deliveries."""
+    version = {"delivered_at": delivered_at.cast("timestamp"), "number": number.cast("bigint")}
+    kept = [name for name in records.columns if name in (*RECORD, "cust_id")]
+    return with_versions(records.withColumns(version).select(*kept, *version), list(version))
+
+
+def file_changes(records: DataFrame) -> DataFrame:
+    """``as_changes`` for downloaded records, which count from when they were fetched."""
+    return as_changes(records, F.col("fetched_at"), F.col("file_id"))
+
+
+def batch_changes(records: DataFrame) -> DataFrame:
+    """``as_changes`` for staged records, which count from the start of their date in UTC."""
+    midnight = F.timestamp_micros(F.unix_date("logical_date").cast("bigint") * DAY_US)
+    return as_changes(records, midnight, F.col("feed_id"))
+
+
+def net_records(accepted: DataFrame) -> DataFrame:
+    """The one record per key whose upsert equals merging all accepted batches in turn."""
+    return materialize(
+        net_changes(accepted.select(*BATCH_ORDER, *RECORD), KEY, UPDATED, BATCH_ORDER)
+    )
+
+
+def apply_accepted(employees: DataFrame, accepted: DataFrame) -> DataFrame:
+    """``employees`` after all accepted batches, with each key's ``outcome``."""
+    return upsert(employees, net_records(accepted), KEY, UPDATED, "outcome")

@@ -12,7 +12,7 @@ from millrace.plans.employees.deliveries import KEY
 from millrace.session import new_work_folder
 from millrace.sources.database import embedded_connection, find_connection
 from millrace.sources.datasets import load
-from millrace.sources.versioned import VersionedTable
+from millrace.sources.outputs import replace_output
 
 CONNECTION_NAME = "employees"
 
@@ -67,6 +67,14 @@ def employee_database_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.copy_to_database(load(spark, data_dir, "employees"), connection)
 
 
+def employee_database_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A database table that starts as the employees, after merging all staged batches into it."""
+    employees, staged = _stored_and_staged(spark, data_dir)
+    connection = find_connection(spark, CONNECTION_NAME) or embedded_connection(spark)
+    jobs.copy_to_database(employees, connection)
+    return jobs.merge_into_database(staged, connection, new_work_folder(spark, "database-merge"))
+
+
 def employee_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each download was rejected, or how many keys it inserted and updated."""
     downloads = load(spark, data_dir, "employee_files")
@@ -80,15 +88,15 @@ def employee_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of every daily version of each employee."""
-    table = VersionedTable(spark, new_work_folder(spark, "employee-history"))
-    return table.overwrite(reports.history(*_stored_and_staged(spark, data_dir))).read()
+    versions = reports.history(*_stored_and_staged(spark, data_dir))
+    return replace_output(versions, new_work_folder(spark, "employee-history"))
 
 
 def employee_as_of(
     spark: SparkSession, data_dir: str, day: dt.date = dt.date(2026, 4, 7)
 ) -> DataFrame:
     """The employee table as it stood at the end of ``day``."""
-    return reports.as_of(reports.history(*_stored_and_staged(spark, data_dir)), day)
+    return reports.as_of(*_stored_and_staged(spark, data_dir), day)
 
 
 def employee_company_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.operators.merge import net_changes
 from millrace.operators.ordered import OrderedGroups
 from millrace.operators.totals import sum_or_zero
 from millrace.plans.employees.deliveries import (
@@ -124,11 +125,10 @@ def history(employees: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def as_of(versions: DataFrame, day: dt.date) -> DataFrame:
-    """Each employee at the end of ``day``, read from the versions that ``history`` gives."""
-    started = F.col("valid_from").isNull() | (F.col("valid_from") <= F.lit(day))
-    ongoing = F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(day))
-    return versions.where(started & ongoing).select(*RECORD)
+def as_of(employees: DataFrame, staged: DataFrame, day: dt.date) -> DataFrame:
+    """Each employee at the end of ``day``. Later batches are never read."""
+    versions = _all_versions(employees, staged.where(F.col("logical_date") <= F.lit(day)))
+    return net_changes(versions, KEY, UPDATED, BATCH_ORDER).select(*RECORD)
 
 
 def company_drift(employees: DataFrame, staged: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def stale_rows(employees: DataFrame, staged: DataFrame, idle_days: int = 7) -> D
 def leave_summary(employees: DataFrame, staged: DataFrame) -> DataFrame:
     """Headcount and leave for each company once all accepted batches are merged."""
     return (
-        apply_accepted(employees, accepted_rows(staged), outcome="outcome")
+        apply_accepted(employees, accepted_rows(staged))
         .groupBy("company_name")
         .agg(
             F.count("*").alias("headcount"),

@@ -120,6 +120,8 @@ EMPLOYEE_UPSERT = f"{BATCHES}{_MERGED} SELECT * FROM merged"
 
 EMPLOYEE_DATABASE_COPY = "SELECT * FROM employees"
 
+EMPLOYEE_DATABASE_MERGE = f"{BATCHES}{_MERGED} SELECT * EXCLUDE (outcome) FROM merged"
+
 EMPLOYEE_CHANGE_FEED = f"""{BATCHES}{_MERGED}
 SELECT serial_number, logical_date, feed_id,
        CASE WHEN lag(turn) OVER in_turn IS NULL THEN 'insert' ELSE 'update' END AS change_type,

@@ -5,12 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.merge import LAST_VERSION, fold_versions, with_versions
+from millrace.functions.formats import format_amount
+from millrace.functions.strict_json import parse_json_map
+from millrace.functions.times import utc_date
+from millrace.operators.merge import LAST_VERSION, with_versions
+from millrace.operators.reshape import map_to_rows
+from millrace.operators.totals import sum_or_zero
 from millrace.plans.orders import reports
-from millrace.plans.orders.documents import document_totals, order_lines
+from millrace.plans.orders.documents import REPORT_LABEL, document_totals, order_lines
 from millrace.session import materialize
+from millrace.sources.keyed import KeyedTable
+from millrace.sources.outputs import append_new, read_output
 from millrace.sources.reports import write_report
-from millrace.sources.versioned import VersionedTable
+from millrace.sources.versioned import BatchId, VersionedTable
+
+_ORDER_KEY = ("account_id", "order_id")
 
 
 def report_document_totals(documents: DataFrame, folder: str) -> DataFrame:
@@ -21,7 +30,7 @@ def report_document_totals(documents: DataFrame, folder: str) -> DataFrame:
     """
     totals = materialize(document_totals(documents))
     invalid = totals.where(~F.col("valid")).select("doc_id", "problem", "payload")
-    VersionedTable(documents.sparkSession, f"{folder}/quarantine").overwrite(invalid)
+    append_new(invalid, f"{folder}/quarantine", ["doc_id"])
     write_report(totals, "report_line", f"{folder}/report")
     return totals.drop("problem", "payload")
 
@@ -33,27 +42,50 @@ def report_grand_total(documents: DataFrame, folder: str) -> DataFrame:
     return total
 
 
+def report_strict_total(payloads: DataFrame, folder: str) -> DataFrame:
+    """Replace ``<folder>/report`` with the total of a ``value`` column of JSON order objects.
+
+    Nothing is quarantined: one text that is no object of numbers fails the job.
+    """
+    orders = payloads.select(parse_json_map("value").alias("orders"))
+    total = format_amount(sum_or_zero("amount"), REPORT_LABEL).alias("report_line")
+    line = materialize(map_to_rows(orders, "orders", "order_id", "amount").agg(total))
+    write_report(line, "report_line", f"{folder}/report")
+    return line
+
+
 def merge_current_amounts(documents: DataFrame, folder: str) -> DataFrame:
     """Merge documents into ``<folder>/orders``, which holds each order's first and latest amount.
 
-    ``<folder>/statements`` keeps every amount that a document has stated, and takes each document
-    only once. The keyed table is derived from it, so a repeated, late or interrupted merge cannot
-    count a version twice or let an older document win.
+    ``<folder>/statements`` takes the amounts of each document once, by the week of its creation,
+    and only the weeks of ``documents`` are searched. The keyed table then folds in the statements
+    that it has not seen. So a repeated or interrupted merge counts nothing twice, and history is
+    not refolded.
     """
     spark = documents.sparkSession
+    ledger = VersionedTable(spark, f"{folder}/statements", F.trunc(utc_date("created_at"), "week"))
+    if ledger.exists():
+        seen = ledger.read(ledger.partitions_of(documents)).select("doc_id").distinct()
+        documents = documents.join(seen, "doc_id", "anti")
+    merge = BatchId("statements", ledger.version() + 1)
     stated = order_lines(documents).dropna(subset="order_id")
-    statements = VersionedTable(spark, f"{folder}/statements").append_new(stated, ["doc_id"]).read()
-    versions = with_versions(statements, ["created_at", "doc_id"]).withColumns(
-        {"first_amount": F.col("amount"), "versions": F.lit(1)}
-    )
-    keys = ["account_id", "order_id"]
-    orders = fold_versions(versions, keys, update=["amount"], add_up=["versions"]).select(
-        *keys, "amount", "first_amount", f"{LAST_VERSION}.doc_id", "versions"
+    ledger.append(stated.withColumn("merge_no", F.lit(merge.number)))
+
+    stripe = F.xxhash64(*_ORDER_KEY)
+    orders = KeyedTable(spark, f"{folder}/orders", _ORDER_KEY, ["amount"], stripe, ["versions"])
+    unseen = ledger.read().where(F.col("merge_no") > orders.versions.last_batch(merge.query))
+    counted = unseen.withColumns({"first_amount": F.col("amount"), "versions": F.lit(1)})
+    orders.merge(with_versions(counted.drop("merge_no"), ["created_at", "doc_id"]), merge)
+    return orders.versions.read().select(
+        *_ORDER_KEY, "amount", "first_amount", f"{LAST_VERSION}.doc_id", "versions"
     )
-    return VersionedTable(spark, f"{folder}/orders").overwrite(orders).read()
 
 
 def estimate_distinct_orders(documents: DataFrame, folder: str) -> DataFrame:
-    """Add the documents to the daily sketches in ``<folder>/sketches``, and estimate from those."""
-    sketches = VersionedTable(documents.sparkSession, f"{folder}/sketches")
-    return reports.distinct_estimates(sketches.append(reports.daily_sketches(documents)).read())
+    """Add the documents to the daily sketches in ``<folder>/sketches``, and estimate from those.
+
+    A sketch that is stored twice changes no estimate.
+    """
+    sketches, path = reports.daily_sketches(documents), f"{folder}/sketches"
+    sketches.write.parquet(path, mode="append")
+    return reports.distinct_estimates(read_output(documents.sparkSession, path, sketches.schema))

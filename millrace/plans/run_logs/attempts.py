@@ -24,6 +24,11 @@ RECORD = (*ATTEMPT, "record_no")
 ERROR_LEVELS = ("error", "critical")
 
 
+def task_run_key(rows: DataFrame) -> list[str]:
+    """The columns that name a task run. Where ``rows`` tell mapped tasks apart, so do these."""
+    return [*TASK_RUN, *{"map_index"}.intersection(rows.columns)]
+
+
 def is_error() -> Column:
     """Whether a record reports a failure."""
     return F.col("log_level").isin(*ERROR_LEVELS)
@@ -51,7 +56,8 @@ def span(start: str = "started_at", end: str = "ended_at") -> list[Column]:
 
 def attempts(logs: DataFrame) -> DataFrame:
     """Each attempt's ``started_at``, ``ended_at`` and whether it ``failed``."""
-    return logs.groupBy(*ATTEMPT).agg(*span("ts", "ts"), F.bool_or(is_error()).alias("failed"))
+    by_attempt = logs.groupBy(*task_run_key(logs), "attempt")
+    return by_attempt.agg(*span("ts", "ts"), F.bool_or(is_error()).alias("failed"))
 
 
 def successful_attempts(logs: DataFrame) -> DataFrame:
@@ -85,7 +91,8 @@ def as_bits(logs: DataFrame) -> DataFrame:
     """Each record as its bit in ``records``, and if due in ``warnings`` or ``errors``."""
     bit = record_bit()
     return logs.select(
-        *ATTEMPT,
+        *task_run_key(logs),
+        "attempt",
         record_word(),
         F.col("ts").alias("started_at"),
         F.col("ts").alias("ended_at"),
@@ -98,7 +105,7 @@ def as_bits(logs: DataFrame) -> DataFrame:
 def merge_words(bits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row for each word, kept apart ``by`` further columns."""
     merged = [F.bit_or(name).alias(name) for name in ("records", "warnings", "errors")]
-    return bits.groupBy(*ATTEMPT, "word", *by).agg(*span(), *merged)
+    return bits.groupBy(*task_run_key(bits), "attempt", "word", *by).agg(*span(), *merged)
 
 
 def count_bits(name: str) -> Column:
@@ -108,7 +115,7 @@ def count_bits(name: str) -> Column:
 
 def summarize_words(words: DataFrame) -> DataFrame:
     """Each attempt's span, duration, outcome and numbers of records and warnings."""
-    return words.groupBy(*ATTEMPT).agg(
+    return words.groupBy(*task_run_key(words), "attempt").agg(
         *span(),
         seconds_between(F.min("started_at"), F.max("ended_at")).alias("duration_s"),
         count_bits("records"),

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from millrace.functions.strict_json import parse_strict
 from millrace.functions.times import parse_instant, utc_date
+from millrace.operators.lookup import look_up
 from millrace.operators.reshape import with_computed_once
-from millrace.plans.run_logs.attempts import is_error, is_warning
+from millrace.plans.run_logs.attempts import attempt_summary, is_error, is_warning, task_run_key
+from millrace.plans.run_logs.messages import error_digest
+from millrace.plans.run_logs.reliability import retry_summary
 from millrace.session import materialize
-from millrace.sources.datasets import ERROR_DETAIL
+from millrace.sources.datasets import ERROR_DETAIL, SCHEMAS
+from millrace.sources.outputs import append_new, no_rows, read_output, replace_output
 from millrace.sources.text_files import read_text_tree
-from millrace.sources.versioned import VersionedTable
 
 # The two layouts: a log for each task attempt, and a daily log for each workflow file parsed.
 TASK_LOG_PATH = (
@@ -44,7 +47,7 @@ _GIST = ("readable", "ts", "log_level", "event_text", "logger", "exc_type")
 
 def scan_run_logs(spark: SparkSession, root: str) -> DataFrame:
     """The log files under a folder, ready for ``parse_log_files``."""
-    return read_text_tree(spark, root, "*.log")
+    return read_text_tree(spark, root, ".log")
 
 
 def _from_path(pattern: str, group: int) -> Column:
@@ -84,7 +87,7 @@ def parse_log_files(files: DataFrame) -> DataFrame:
     member = F.when(readable, F.col("members"))
     return lines.select(
         "file_path",
-        (F.col("lines_before") + F.col("offset") + 1).alias("record_no"),
+        (F.col("lines_before") + F.col("offset") + 1).cast("int").alias("record_no"),
         *_ORIGIN,
         readable.alias("readable"),
         "ts",
@@ -103,6 +106,11 @@ def parse_log_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _records(lines: DataFrame) -> DataFrame:
+    readable = lines.where("readable").drop("readable", "unreadable_text")
+    return readable.withColumn("log_date", utc_date("ts"))
+
+
 def ingest_logs(files: DataFrame, folder: str) -> DataFrame:
     """Store the lines of log files, and return the gist of each.
 
@@ -110,15 +118,32 @@ def ingest_logs(files: DataFrame, folder: str) -> DataFrame:
     to ``<folder>/quarantine`` with their text. Lines stored before are not added again, so files
     may be read repeatedly while they grow.
     """
-    spark = files.sparkSession
     lines = materialize(parse_log_files(files))
-    records = lines.where("readable").drop("readable", "unreadable_text")
     unreadable = lines.where(~F.col("readable")).select(*LINE_KEY, "unreadable_text")
-    VersionedTable(spark, f"{folder}/records", utc_date("ts")).append_new(records, LINE_KEY)
-    VersionedTable(spark, f"{folder}/quarantine").append_new(unreadable, LINE_KEY)
+    append_new(_records(lines), f"{folder}/records", LINE_KEY, partition="log_date")
+    append_new(unreadable, f"{folder}/quarantine", LINE_KEY)
     return lines.select(*LINE_KEY, *_ORIGIN, *_GIST)
 
 
+def report_on_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Report on all records that ``ingest_logs`` has stored, and return each attempt's summary.
+
+    The reports replace ``attempts``, ``retries`` and ``errors`` in ``folder``. Mapped tasks are
+    kept apart, each attempt gets the ``outcome`` of its task run, and the errors include the
+    parser's.
+    """
+    schema = _records(parse_log_files(no_rows(spark, SCHEMAS["log_files"]))).schema
+    records = read_output(spark, f"{folder}/records", schema)
+    of_tasks = records.dropna(subset="attempt")
+    replace_output(error_digest(records), f"{folder}/errors")
+    retries = replace_output(retry_summary(of_tasks), f"{folder}/retries")
+    # Inside a struct, a null map_index equals another.
+    task_run = F.struct(*task_run_key(records)).alias("task_run")
+    attempts = attempt_summary(of_tasks).select("*", task_run)
+    attempts = look_up(attempts, retries.select(task_run, "outcome"), ["task_run"], stored=True)
+    return replace_output(attempts.drop("task_run"), f"{folder}/attempts")
+
+
 def import_health(files: DataFrame) -> DataFrame:
     """For each workflow file, how often and when it failed to import, and with what exception."""
     error_time = F.when(is_error(), F.col("ts"))

@@ -34,11 +34,16 @@ def triage(logs: DataFrame) -> DataFrame:
 def frequent_messages(logs: DataFrame, one_in: int = 200) -> DataFrame:
     """The message templates that make up at least ``one_in`` so many records, counted exactly.
 
-    A template is a message with ``#`` for each run of digits.
+    A template is a message with ``#`` for each run of digits. A first pass keeps a summary of fixed
+    size that is sure to hold all such templates, so the rare ones are never shuffled.
     """
+    templates = logs.select(F.regexp_replace("event_text", "[0-9]+", "#").alias("template"))
+    hashed = templates.withColumn("hash", F.xxhash64("template"))
+    candidates = hashed.freqItems(["hash"], support=1 / (one_in + 1)).first()[0]
     total = logs.agg(F.count("*")).scalar()
     return (
-        logs.groupBy(F.regexp_replace("event_text", "[0-9]+", "#").alias("template"))
+        hashed.where(F.col("hash").isin(candidates))
+        .groupBy("template")
         .agg(F.count("*").alias("records"))
         .where(F.col("records") * one_in >= total)
     )
@@ -48,6 +53,7 @@ def _failures(logs: DataFrame, exceptions: Column) -> DataFrame:
     """One row for each of an error record's ``exceptions``, or for its signal if it has none."""
     has_detail = F.col("position").isNotNull()
     frame = F.try_element_at("exception.frames", F.lit(-1))
+    record = ("file_path", "record_no", "dag_id") if "file_path" in logs.columns else RECORD
 
     def detail_or(member: str, fallback: str) -> Column:
         return F.when(has_detail, F.col("exception")[member]).otherwise(F.col(fallback))
@@ -56,7 +62,7 @@ def _failures(logs: DataFrame, exceptions: Column) -> DataFrame:
         logs.where(is_error())
         .select("*", F.posexplode_outer(exceptions).alias("position", "exception"))
         .select(
-            *RECORD,
+            *record,
             "position",
             "ts",
             detail_or("exc_type", "signal_name").alias("error_type"),

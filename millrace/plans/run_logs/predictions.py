@@ -66,7 +66,7 @@ def _with_history(finished: DataFrame, tasks: DataFrame, value: Column) -> DataF
     # The histories lie partitioned by task already, so their kind costs them no further shuffle.
     histories = _histories(finished).join(tasks.select(*TASK, "task_kind"), list(TASK), "left")
     starts = finished.select("*", _minute("started_at"))
-    return materialize(look_up(starts, histories, [*TASK, "minute"]))
+    return look_up(starts, histories, [*TASK, "minute"])
 
 
 def _kind_flags() -> list[Column]:
@@ -74,7 +74,7 @@ def _kind_flags() -> list[Column]:
 
 
 def _split(rows: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
-    boundary = utc_midnight(F.lit(cutoff))
+    rows, boundary = materialize(rows), utc_midnight(F.lit(cutoff))
     return rows.where(F.col("ended_at") < boundary), rows.where(F.col("started_at") >= boundary)
 
 

@@ -31,6 +31,13 @@ def run_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.ingest_logs(load(spark, data_dir, "log_files"), folder)
 
 
+def run_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every attempt in the raw log folder, once its records are stored and reported on."""
+    folder = new_work_folder(spark, "log-reports")
+    files.ingest_logs(load(spark, data_dir, "log_files"), folder)
+    return files.report_on_records(spark, folder)
+
+
 def import_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which workflow files fail to import, when, and with what exception."""
     return files.import_health(load(spark, data_dir, "log_files"))

@@ -9,7 +9,14 @@ from millrace.functions.times import SECOND_US, seconds_between
 from millrace.operators.lookup import look_up
 from millrace.operators.ordered import OrderedGroups
 from millrace.operators.totals import sum_or_zero
-from millrace.plans.run_logs.attempts import TASK, TASK_RUN, attempts, duration_us, task_runs
+from millrace.plans.run_logs.attempts import (
+    TASK,
+    TASK_RUN,
+    attempts,
+    duration_us,
+    task_run_key,
+    task_runs,
+)
 
 # The retry policy of a task that states none.
 DEFAULT_RETRIES = 0
@@ -24,7 +31,7 @@ def _task_run_outcomes(logs: DataFrame) -> DataFrame:
     )
     return (
         attempts(logs)
-        .groupBy(*TASK_RUN)
+        .groupBy(*task_run_key(logs))
         .agg(
             F.count("*").alias("attempts"),
             F.count_if("failed").alias("failed_attempts"),

@@ -48,6 +48,18 @@ SELECT file_path, record_no, nullif(part.d, '') AS dag_id, nullif(part.r, '') AS
 FROM timed
 """
 
+RUN_LOG_REPORT = f"""
+SELECT *, CASE WHEN arg_max(failed, attempt) OVER task_run THEN 'failed'
+               WHEN bool_or(failed) OVER task_run THEN 'recovered' ELSE 'succeeded' END AS outcome
+FROM (
+    SELECT dag_id, run_id, task_id, map_index, attempt, min(ts) AS started_at, max(ts) AS ended_at,
+           {seconds_between("min(ts)", "max(ts)")} AS duration_s, count(*) AS records,
+           count(*) FILTER (log_level = 'warning') AS warnings,
+           count(*) FILTER (log_level IN ('error', 'critical')) > 0 AS failed
+    FROM ({RUN_LOG_INGEST}) WHERE readable AND attempt IS NOT NULL GROUP BY ALL
+) WINDOW task_run AS (PARTITION BY dag_id, run_id, task_id, map_index)
+"""
+
 IMPORT_HEALTH = f"""
 SELECT source_file, count(*) AS records, count(*) FILTER (log_level = 'warning') AS warnings,
        count(*) FILTER (is_error) AS errors, max(ts) AS last_seen,

@@ -26,7 +26,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task that writes only a few partitions then need not sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A hot join key is split even if that adds a shuffle.
     SPLIT_SKEWED_JOINS_SETTING: "true",
+    # Spark otherwise refuses the nanosecond times that pandas writes.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
 }
 
 _intermediates: ContextVar[list[str]] = ContextVar("intermediates")
@@ -40,21 +43,12 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for key in DEFAULT_SETTINGS:
-        _apply_default(spark, key)
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
-def _apply_default(spark: SparkSession, key: str) -> None:
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, DEFAULT_SETTINGS[key])
-
-
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Let Spark split a hot join key even if that adds a shuffle, unless the user ruled on it."""
-    _apply_default(spark, SPLIT_SKEWED_JOINS_SETTING)
-
-
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

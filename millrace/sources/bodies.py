@@ -2,35 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-# A task hands its rows on once their bodies reach this many characters.
+Row = dict[str, Any]
+
+# A task hands its rows on once they, or the characters of their bodies, reach these numbers.
+_BATCH_ROWS = 10_000
 _BATCH_CHARACTERS = 16 * 2**20
 
 
 def with_bodies(
-    rows: DataFrame, retrieve: Callable[[Mapping[str, Any]], Mapping[str, Any]], added: pa.Schema
+    rows: DataFrame, retrieve: Callable[[Iterator[Row]], Iterator[Row]], added: pa.Schema
 ) -> DataFrame:
-    """Add the ``added`` columns, ``body`` among them, that ``retrieve`` returns for each row."""
+    """Add the ``added`` columns, ``body`` among them.
+
+    ``retrieve`` takes a task's rows, and yields them with those values in any order.
+    """
+    schema = StructType([*rows.schema, *from_arrow_schema(added)])
+    fields = to_arrow_schema(schema)
 
     def retrieve_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results, characters = [], 0
-            for done, row in enumerate(batch.to_pylist(), start=1):
-                results.append(retrieve(row))
-                characters += len(results[-1]["body"] or "")
-                if characters >= _BATCH_CHARACTERS or done == len(batch):
-                    given = batch.slice(done - len(results), len(results))
-                    found = pa.RecordBatch.from_pylist(results, added)
-                    yield pa.RecordBatch.from_arrays(
-                        given.columns + found.columns, given.column_names + found.column_names
-                    )
-                    results, characters = [], 0
-
-    return rows.mapInArrow(retrieve_all, StructType([*rows.schema, *from_arrow_schema(added)]))
+        results, characters = [], 0
+        for row in retrieve(row for batch in batches for row in batch.to_pylist()):
+            results.append(row)
+            characters += len(row["body"] or "")
+            if characters >= _BATCH_CHARACTERS or len(results) == _BATCH_ROWS:
+                yield pa.RecordBatch.from_pylist(results, fields)
+                results, characters = [], 0
+        if results:
+            yield pa.RecordBatch.from_pylist(results, fields)
+
+    return rows.mapInArrow(retrieve_all, schema)

@@ -18,23 +18,18 @@ def _new_location(folder: str) -> str:
     return f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
 
 
-def _create(spark: SparkSession, name: str, schema: StructType, location: str) -> DataFrame:
+def ensure_table(spark: SparkSession, name: str, schema: StructType, location: str) -> DataFrame:
+    """Create the table if it is absent. Rows already in it, or at ``location``, are kept."""
+    if spark.catalog.tableExists(name):
+        return spark.table(name)
     # The catalog would take a relative location to lie under its warehouse.
-    return spark.catalog.createTable(
-        name, Folder(spark, location).create().uri(), "parquet", schema
-    )
+    address = Folder(spark, location).create().uri()
+    return spark.catalog.createTable(name, address, "parquet", schema)
 
 
 def _define(spark: SparkSession, name: str, schema: StructType, location: str) -> DataFrame:
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
-    return _create(spark, name, schema, location)
-
-
-def ensure_table(spark: SparkSession, name: str, schema: StructType, location: str) -> DataFrame:
-    """Create the table if it is absent. Rows already in it, or at ``location``, are kept."""
-    if spark.catalog.tableExists(name):
-        return spark.table(name)
-    return _create(spark, name, schema, location)
+    return ensure_table(spark, name, schema, location)
 
 
 def reset_staging(spark: SparkSession, name: str, schema: StructType, folder: str) -> DataFrame:

@@ -1,44 +1,46 @@
-"""Bulk loading CSV files of any size."""
+"""Bulk loading CSV files of any size, by the grammar of ``parse_csv``."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from millrace.functions.columns import as_column
-from millrace.functions.strict_csv import convert_field
+from millrace.functions.strict_csv import parse_csv
 from millrace.operators.reshape import with_computed_once
+from millrace.sources.text_files import BLOCK_BYTES, list_tree, read_in_parts
 
-_DIALECT = {
-    "header": True,
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    # With any other marker for null, a quoted empty field would become null as well.
-    "nullValue": "\0",
-    "unescapedQuoteHandling": "RAISE_ERROR",
-    "mode": "FAILFAST",
-}
+# The markers and checksums that writers leave beside their data.
+_NOT_DATA = r"(?:\A|/)(?:_SUCCESS\z|_temporary/|\.[^/]*\.crc\z)"
 
 
-def _required(field: StructField) -> Column:
-    text = as_column(field.name)
-    misfit = F.raise_error(F.concat(F.lit(f"bad value for {field.name}: "), text))
-    value = F.coalesce(convert_field(text, field.dataType), F.when(text.isNotNull(), misfit))
-    return value.alias(field.name)
+def parse_csv_files(
+    spark: SparkSession, path: str, schema: StructType, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """``file_path`` with the result of ``parse_csv``, for each part of the files at ``path``.
+
+    Files are cut between records about every ``block_bytes``, and the parts are parsed in parallel.
+    ``bad_record_no`` counts from the start of the file. Bytes that are no UTF-8 fail the query.
+    """
+    files = list_tree(spark, path).where(~F.col("file_path").rlike(_NOT_DATA))
+    parts = read_in_parts(files, path, quoted=True, block_bytes=block_bytes)
+    # Only a file's first part has a header, so the others get an empty one.
+    header = F.when(F.col("lines_before") > 0, "\n").otherwise("")
+    text = F.concat(header, F.validate_utf8(F.col("body").cast("string")))
+    record_no = F.col("_parsed.bad_record_no") + F.greatest(F.col("lines_before") - 1, F.lit(0))
+    return with_computed_once(parts, "_parsed", parse_csv(text, schema)).select(
+        "file_path", "_parsed.records", "_parsed.problem", record_no.alias("bad_record_no")
+    )
 
 
 def load_csv(
-    spark: SparkSession, path: str, schema: StructType, quoted_line_breaks: bool = True
+    spark: SparkSession, path: str, schema: StructType, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Read CSV files with a header into ``schema``, by position. One bad record fails the load.
+    """Read a CSV file or folder into ``schema``, by position. One bad record fails the load.
 
-    An unquoted empty field is null and a quoted one empty text. Files are streamed rather than held
-    whole; turn ``quoted_line_breaks`` off to also split a large file over many tasks. To reject bad
-    files one by one instead, use ``read_whole_files`` with ``parse_csv``.
+    Each file has a header. An unquoted empty field is null and a quoted one empty text.
     """
-    texts = StructType([StructField(field.name, StringType()) for field in schema])
-    rows = spark.read.options(**_DIALECT, multiLine=quoted_line_breaks).schema(texts).csv(path)
-    record = F.struct(*map(_required, schema))
-    return with_computed_once(rows, "_record", record).select("_record.*")
+    where = F.concat(F.lit("at record "), "bad_record_no")
+    failure = F.raise_error(F.concat_ws(" ", "problem", F.lit("in"), "file_path", where))
+    records = F.when(F.col("problem").isNull(), F.col("records")).otherwise(failure)
+    return parse_csv_files(spark, path, schema, block_bytes).select(F.inline(records))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -99,6 +99,10 @@ class _Transaction:
                 return True
         return False
 
+    def drop_table(self, table: str) -> None:
+        if self.has_table(table):
+            self.execute(f"DROP TABLE {_identifier(table)}")
+
 
 @contextmanager
 def _transaction(spark: SparkSession, connection: Connection) -> Iterator[_Transaction]:
@@ -130,37 +134,76 @@ def _remove_repeats(database: _Transaction, side: str, key: str, sent: int) -> N
     )
 
 
+def _load_staging(
+    rows: DataFrame, connection: Connection, table: str, staging: str, key: str, connections: int
+) -> None:
+    """Create ``table`` if it is absent, and fill a fresh table ``staging`` with ``rows``.
+
+    A task that is repeated after it committed loads its rows twice, and they are kept once. A key
+    that repeats in ``rows`` itself is an error.
+    """
+    spark, side = rows.sparkSession, _identifier(staging)
+    definitions = _column_definitions(rows.schema, connection, key)
+    with _transaction(spark, connection) as database:
+        if not database.has_table(table):
+            primary_key = f"PRIMARY KEY ({_identifier(key)})"
+            database.execute(f"CREATE TABLE {_identifier(table)} ({definitions}, {primary_key})")
+        database.drop_table(staging)
+        database.execute(f"CREATE TABLE {side} ({definitions})")
+    options = {"batchsize": "10000", **connection.properties}
+    rows.repartition(connections).write.jdbc(connection.url, side, "append", options)
+    sent = rows.count()
+    with _transaction(spark, connection) as database:
+        _remove_repeats(database, side, _identifier(key), sent)
+
+
 def write_jdbc(
     rows: DataFrame, connection: Connection, table: str, key: str, connections: int = 8
 ) -> None:
     """Replace the rows of ``table``, creating it with the primary key ``key`` if it is absent.
 
     Executors load a side table in parallel, and one transaction then swaps its rows in, so readers
-    see the old rows or the new ones. A task that is repeated after it committed loads its rows
-    twice, and the swap takes them once. A key that repeats in ``rows`` itself is an error.
+    see the old rows or the new ones. A key that repeats in ``rows`` is an error.
     """
-    spark = rows.sparkSession
-    target, side = _identifier(table), _identifier(f"load_{uuid.uuid4().hex}")
-    definitions = _column_definitions(rows.schema, connection, key)
+    target, side = _identifier(table), f"load_{uuid.uuid4().hex}"
     names = ", ".join(map(_identifier, rows.columns))
-    with _transaction(spark, connection) as database:
-        if not database.has_table(table):
-            database.execute(
-                f"CREATE TABLE {target} ({definitions}, PRIMARY KEY ({_identifier(key)}))"
-            )
-        database.execute(f"CREATE TABLE {side} ({definitions})")
     try:
-        options = {"batchsize": "10000", **connection.properties}
-        rows.repartition(connections).write.jdbc(connection.url, side, "append", options)
-        sent = rows.count()
-        with _transaction(spark, connection) as database:
-            _remove_repeats(database, side, _identifier(key), sent)
+        _load_staging(rows, connection, table, side, key, connections)
+        with _transaction(rows.sparkSession, connection) as database:
             database.execute(f"LOCK TABLE {target} IN EXCLUSIVE MODE")
             database.execute(f"DELETE FROM {target}")
-            database.execute(f"INSERT INTO {target} ({names}) SELECT {names} FROM {side}")
+            database.execute(
+                f"INSERT INTO {target} ({names}) SELECT {names} FROM {_identifier(side)}"
+            )
     finally:
-        with _transaction(spark, connection) as database:
-            database.execute(f"DROP TABLE {side}")
+        with _transaction(rows.sparkSession, connection) as database:
+            database.drop_table(side)
+
+
+def merge_jdbc(
+    rows: DataFrame,
+    connection: Connection,
+    table: str,
+    key: str,
+    update: Sequence[str],
+    connections: int = 8,
+) -> None:
+    """Insert the new keys of ``rows`` into ``table``, and set the ``update`` columns of known ones.
+
+    The table ``<table>_staging`` is dropped, created again and loaded in parallel. One ``MERGE``
+    statement then applies it whole or not at all, and leaves all other rows alone.
+    """
+    staging, names = f"{table}_staging", list(map(_identifier, rows.columns))
+    _load_staging(rows, connection, table, staging, key, connections)
+    changes = ", ".join(f"{name} = s.{name}" for name in map(_identifier, update))
+    with _transaction(rows.sparkSession, connection) as database:
+        database.execute(
+            f"MERGE INTO {_identifier(table)} t USING {_identifier(staging)} s "
+            f"ON t.{_identifier(key)} = s.{_identifier(key)} "
+            f"WHEN MATCHED THEN UPDATE SET {changes} "
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(names)}) "
+            f"VALUES ({', '.join(f's.{name}' for name in names)})"
+        )
 
 
 def read_jdbc(

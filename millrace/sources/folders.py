@@ -1,10 +1,27 @@
-"""Small metadata files on any file system that the Spark session can reach."""
+"""Folders and small files on any file system that the Spark session can reach."""
 
 from __future__ import annotations
 
+import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Hadoop's names for stores that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3"}
+
+_BYTES_PER_TASK = 128 * 2**20
+
+
+def deal_by_size(reads: DataFrame, size: Column) -> DataFrame:
+    """Spread rows that each stand for ``size`` bytes of reading over enough tasks."""
+    count, total = reads.agg(F.count("*"), F.sum(size)).first()
+    cores = reads.sparkSession.sparkContext.defaultParallelism
+    return reads.repartition(min(count, max(cores, total // _BYTES_PER_TASK))) if count else reads
 
 
 class Folder:
@@ -23,6 +40,33 @@ class Folder:
         """The folder's absolute address with its scheme, valid on every machine."""
         return self._files.makeQualified(self._path_class(self.path)).toString()
 
+    def arrow_store(self) -> tuple[fs.FileSystem, str]:
+        """The file system as Python workers can open it, and the folder's path in it."""
+        scheme, _, rest = self.uri().partition(":")
+        if scheme == "file":
+            return fs.LocalFileSystem(), os.path.normpath(rest)
+        return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder, or its entry ``name``, exists."""
+        return self._files.exists(self._child(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry. ``new_name`` must not exist yet."""
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(f"{self.path}/{new_name} was created by another writer")
+
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """A new name that readers skip. What the block leaves under it is removed."""
+        name = f".draft-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._files.delete(self._child(name), True)
+
     def create(self) -> Folder:
         """Create the folder if it is absent."""
         self._files.mkdirs(self._path_class(self.path))
@@ -33,11 +77,6 @@ class Folder:
         found = self._files.globStatus(self._child(pattern)) or []
         return [entry.getPath().getName() for entry in found]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest base name that matches a glob, without fetching the others."""
-        found = self._files.globStatus(self._child(pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
-
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._child(name))
@@ -48,12 +87,10 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
-        target = self._child(name)
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was created by another writer")
+        with self.draft() as draft:
+            stream = self._files.create(self._child(draft), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+            self.move(draft, name)

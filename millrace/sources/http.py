@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections import deque
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
@@ -16,10 +18,14 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import quoted_all
 from millrace.operators.ranking import top_per_group
-from millrace.sources.bodies import with_bodies
+from millrace.sources.bodies import Row, with_bodies
 
 GOOD_STATUSES = range(200, 400)
 
+_CONNECTIONS_PER_CORE = 4
+# A task takes no new request while this many wait for their next try.
+_MOST_WAITING = 10_000
+
 _OUTCOME = pa.schema(
     {
         "tries": pa.int32(),
@@ -42,6 +48,7 @@ class Answer(NamedTuple):
 
 
 # Takes a request row and the number of the try, from 1. None means that no try can be made.
+# A transport with an attribute ``retry_delay_s`` gets no retry sooner than that after a failure.
 Transport = Callable[[Mapping[str, Any], int], Answer | None]
 
 
@@ -54,8 +61,6 @@ class WebTransport:
     session: http_client.Session = field(default_factory=http_client.Session)
 
     def __call__(self, request: Mapping[str, Any], try_no: int) -> Answer:
-        if try_no > 1:
-            time.sleep(self.retry_delay_s)
         sent_at = dt.datetime.now(dt.UTC)
         try:
             response = self.session.get(request["url"], timeout=self.timeout_s)
@@ -109,34 +114,67 @@ def was_delivered() -> Column:
     return F.col("http_status").isNotNull() & good & F.col("body").isNotNull()
 
 
+def _send_all(
+    fresh: Iterator[Row], send: Callable[[Row], tuple[Row, bool]], threads: int, delay: float, clock
+) -> Iterator[Row]:
+    """Keep ``threads`` tries under way. A request waits for its retry while others go on."""
+    waiting: deque[tuple[float, Row]] = deque()
+
+    def next_request() -> Row | None:
+        if waiting and waiting[0][0] <= clock.monotonic():
+            return waiting.popleft()[1]
+        return next(fresh, None) if len(waiting) < _MOST_WAITING else None
+
+    with ThreadPoolExecutor(threads) as pool:
+        running = set()
+        while True:
+            while len(running) < threads and (request := next_request()):
+                running.add(pool.submit(send, request))
+            if running:
+                ended, running = wait(running, return_when=FIRST_COMPLETED)
+                for request, is_final in (future.result() for future in ended):
+                    if is_final:
+                        yield request
+                    else:
+                        waiting.append((clock.monotonic() + delay, request))
+            elif waiting:
+                clock.sleep(max(waiting[0][0] - clock.monotonic(), 0))
+            else:
+                return
+
+
 def fetch(
     requests: DataFrame,
     transport: Transport,
     retries: int = 0,
     accept: Callable[[Answer], bool] = has_body,
     connections: int | None = None,
+    clock=time,
 ) -> DataFrame:
     """Try each request until an answer is accepted, at most ``retries`` + 1 times.
 
-    Adds ``tries``, ``succeeded`` and the last answer. A request that fails affects no other.
-    ``connections`` bounds how many are under way at once, by default one for each core.
+    Adds ``tries``, ``succeeded`` and the last answer. A request that fails or waits for a retry
+    holds up no other. ``connections`` bounds how many are under way at once, by default four for
+    each core. ``clock`` supplies ``monotonic`` and ``sleep``.
 
     The result is lazy and every action on it sends the requests again, so store it first.
     """
-
-    def send(request: Mapping[str, Any]) -> dict[str, Any]:
-        outcome = {"tries": 0, "succeeded": False, "body": None}
-        for try_no in range(1, retries + 2):
-            answer = transport(request, try_no)
-            if answer is None:
-                break
-            outcome = {"tries": try_no, "succeeded": accept(answer), **answer._asdict()}
-            if outcome["succeeded"]:
-                break
-        return outcome
-
-    tasks = connections or requests.sparkSession.sparkContext.defaultParallelism
-    return with_bodies(requests.repartition(tasks), send, _OUTCOME)
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    connections = connections or cores * _CONNECTIONS_PER_CORE
+    tasks, delay = min(connections, cores), getattr(transport, "retry_delay_s", 0)
+
+    def send(request: Row) -> tuple[Row, bool]:
+        try_no = request["tries"] + 1
+        if (answer := transport(request, try_no)) is None:
+            return request, True
+        outcome = {"tries": try_no, "succeeded": accept(answer), **answer._asdict()}
+        return request | outcome, outcome["succeeded"] or try_no > retries
+
+    def send_all(rows: Iterator[Row]) -> Iterator[Row]:
+        fresh = (row | {"tries": 0, "succeeded": False, "body": None} for row in rows)
+        return _send_all(fresh, send, connections // tasks, delay, clock)
+
+    return with_bodies(requests.repartition(tasks), send_all, _OUTCOME)
 
 
 def fetch_json(

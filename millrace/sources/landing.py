@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-import os
 import posixpath
 import uuid
-from collections.abc import Iterator, Mapping
-from typing import Any
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.sources.bodies import with_bodies
-from millrace.sources.folders import Folder
-
-# Hadoop's names for stores that Arrow knows by another.
-_ARROW_SCHEMES = {"s3a": "s3"}
-
-_BYTES_PER_TASK = 128 * 2**20
+from millrace.sources.bodies import Row, with_bodies
+from millrace.sources.folders import Folder, deal_by_size
 
 
 def _shown(folder: str) -> str:
@@ -27,13 +19,6 @@ def _shown(folder: str) -> str:
     return folder.removeprefix("file:")
 
 
-def _open_store(folder: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = folder.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), os.path.normpath(rest)
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
-
-
 def land_files(files: DataFrame, folder: str, name: Column) -> DataFrame:
     """Write each row's ``body`` in UTF-8 to ``<folder>/<name>``, replacing an earlier copy.
 
@@ -42,8 +27,8 @@ def land_files(files: DataFrame, folder: str, name: Column) -> DataFrame:
     once it is complete, so a lost or repeated task does no harm. Spark's own text writer cannot
     do this job, as it picks the file names and appends a line break.
     """
-    root = Folder(files.sparkSession, folder).create().uri()
-    store, base = _open_store(root)
+    landing = Folder(files.sparkSession, folder).create()
+    root, (store, base) = landing.uri(), landing.arrow_store()
 
     def write(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         made = set()
@@ -82,16 +67,14 @@ def read_landed(landed: DataFrame, folder: str) -> DataFrame:
 
     The executors open the files directly, so no one machine has to list millions of them.
     """
-    spark = landed.sparkSession
-    root = Folder(spark, folder).uri()
-    files = landed.dropna(subset="landed_path")
-    total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
-    store, base = _open_store(root)
-
-    def read(row: Mapping[str, Any]) -> dict[str, str]:
-        path = base + row["landed_path"].removeprefix(_shown(root))
-        with store.open_input_stream(path, compression=None) as stream:
-            return {"body": stream.read().decode()}
-
-    return with_bodies(files.repartition(tasks), read, pa.schema({"body": pa.string()}))
+    landing = Folder(landed.sparkSession, folder)
+    root, (store, base) = landing.uri(), landing.arrow_store()
+
+    def read(rows: Iterator[Row]) -> Iterator[Row]:
+        for row in rows:
+            path = base + row["landed_path"].removeprefix(_shown(root))
+            with store.open_input_stream(path, compression=None) as stream:
+                yield row | {"body": stream.read().decode()}
+
+    files = deal_by_size(landed.dropna(subset="landed_path"), F.col("size_bytes"))
+    return with_bodies(files, read, pa.schema({"body": pa.string()}))

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import as_column
 from millrace.functions.times import clock_time, floor_to
 
-_NANOS_SETTING = "spark.sql.legacy.parquet.nanosAsLong"
-
 
 def _from_nanoseconds(name: str) -> Column:
     return clock_time(F.call_function("div", floor_to(as_column(name), 1000), F.lit(1000)))
@@ -20,12 +18,9 @@ def _from_nanoseconds(name: str) -> Column:
 def scan_parquet(spark: SparkSession, uri: str, nanosecond_times: Sequence[str] = ()) -> DataFrame:
     """Read every column of the Parquet data at a path or object-store address.
 
-    Spark refuses the nanosecond times that pandas writes. Name such columns in
-    ``nanosecond_times`` to get them as ``timestamp_ntz``; the session then reads them as integers
-    from here on.
+    A session from ``build_session`` reads the nanosecond times that pandas writes as integers. Name
+    such columns in ``nanosecond_times`` to get them as ``timestamp_ntz``.
     """
-    if nanosecond_times:
-        spark.conf.set(_NANOS_SETTING, "true")
-    rows = spark.read.parquet(uri)
+    rows = spark.read.parquet(str(uri))
     integers = [name for name, kind in rows.dtypes if name in nanosecond_times and kind == "bigint"]
     return rows.withColumns({name: _from_nanoseconds(name) for name in integers})

@@ -4,30 +4,21 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
 from millrace.functions.columns import as_column
-from millrace.sources.versioned import VersionedTable
+from millrace.sources.outputs import replace_output
 
 log = logging.getLogger(__name__)
 
 
-def write_report(rows: DataFrame, line: Column | str, path: str) -> str:
-    """Replace the report at ``path`` with one text line per row that has one.
-
-    Returns the folder that holds the new report's text files.
-    """
-    lines = rows.select(as_column(line).alias("line")).dropna()
-    return VersionedTable(rows.sparkSession, path, file_format="text").overwrite(lines).folders()[0]
-
-
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the latest report at ``path``."""
-    return VersionedTable(spark, path, file_format="text").read()
+def write_report(rows: DataFrame, line: Column | str, path: str) -> None:
+    """Replace the text files in the folder ``path`` with one line per row that has one."""
+    replace_output(rows.select(as_column(line).alias("line")).dropna(), path, "text")
 
 
 def report_scores(scores: DataFrame, path: str) -> None:
     """Store a model's single row of held-out scores at ``path``, and log it."""
-    stored = VersionedTable(scores.sparkSession, path).overwrite(scores)
+    stored = replace_output(scores, path)
     if log.isEnabledFor(logging.INFO):
-        log.info("held-out scores in %s: %s", path, stored.read().first().asDict())
+        log.info("held-out scores in %s: %s", path, stored.first().asDict())

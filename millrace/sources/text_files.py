@@ -1,57 +1,120 @@
-"""Reading a folder tree of text files so that every line keeps its number, whatever their size."""
+"""Listing and reading text files on the executors, whatever their number, names or sizes.
+
+Spark's own listing hides names that start with a dot or an underscore, fails on colons, and holds
+the whole tree on one machine. Its line reader drops byte order marks and cannot number lines.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import posixpath
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.session import materialize
-from millrace.sources.folders import Folder
+from millrace.sources.bodies import Row, with_bodies
+from millrace.sources.folders import Folder, deal_by_size
 
+BLOCK_BYTES = 4 * 2**20
+_LONGEST_PART = 2**29
 
-def _relative_path(root: str) -> Column:
-    # The reader gives an encoded address, in which a plus sign is not a space.
-    address = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    return F.substr(F.url_decode(address), F.lit(len(root) + 2)).alias("file_path")
 
+def list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The ``location``, ``size`` and relative ``file_path`` of every file at or under ``root``.
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Number lines within their file from their ``position`` in a task and their ``block``."""
-    lines = materialize(lines)
-    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("block"))
-    shifts = lines.groupBy("file_path", "block").agg(
-        (lines_so_far - F.count("*") - F.min("position")).alias("shift")
-    )
-    lines_before = (F.col("position") + F.col("shift")).cast("int").alias("lines_before")
-    return lines.join(shifts, ["file_path", "block"]).select("file_path", lines_before, "body")
+    Tasks list one level of folders at a time.
+    """
+    store, base = Folder(spark, root).arrow_store()
+    top = store.get_file_info(base)
+    if top.type == fs.FileType.NotFound:
+        raise FileNotFoundError(root)
 
+    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for folder in batch["location"].to_pylist():
+                entries = store.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+                entries = [e for e in entries if e.is_file or e.type == fs.FileType.Directory]
+                locations = pa.array([entry.path for entry in entries], pa.string())
+                sizes = pa.array([e.size if e.is_file else None for e in entries], pa.int64())
+                yield pa.record_batch({"location": locations, "size": sizes})
 
-def read_text_tree(
-    spark: SparkSession, folder: str, pattern: str = "*", whole_up_to: int = 32 * 2**20
+    size = F.lit(top.size if top.is_file else None).cast("bigint").alias("size")
+    levels = [spark.range(1, numPartitions=1).select(F.lit(base).alias("location"), size)]
+    while count := (folders := levels[-1].where("size IS NULL")).count():
+        dealt = folders.repartition(min(count, spark.sparkContext.defaultParallelism))
+        levels.append(materialize(dealt.mapInArrow(children, "location string, size bigint")))
+    parent = (posixpath.dirname(base) if top.is_file else base).rstrip("/")
+    files = reduce(DataFrame.union, levels).where("size IS NOT NULL")
+    return files.withColumn("file_path", F.substr("location", F.lit(len(parent) + 2)))
+
+
+def _cuts(files: DataFrame, store: fs.FileSystem, quoted: bool, block_bytes: int) -> DataFrame:
+    """Where the last line that ends in each full block of a file ends, and how many end by then.
+
+    A task cannot know whether its block begins inside quotes, so it answers for both cases. The
+    count of quotes in the earlier blocks then picks the right answer.
+    """
+
+    def survey(location: str, start: int) -> dict:
+        with store.open_input_file(location) as file:
+            data = np.frombuffer(file.read_at(block_bytes, start), np.uint8)
+        quotes, breaks = np.flatnonzero((data == ord('"')) & quoted), np.flatnonzero(data == 10)
+        cases = [breaks[np.searchsorted(quotes, breaks) % 2 == inside] for inside in (0, 1)]
+        ends = [{"lines": len(at), "end": start + at[-1] + 1 if len(at) else None} for at in cases]
+        return {"quotes": len(quotes), "cases": ends}
+
+    @F.arrow_udf("quotes bigint, cases array<struct<lines: bigint, end: bigint>>")
+    def survey_all(locations: pa.Array, starts: pa.Array) -> pa.Array:
+        case = pa.struct({"lines": pa.int64(), "end": pa.int64()})
+        found = map(survey, locations.to_pylist(), starts.to_pylist())
+        return pa.array(found, pa.struct({"quotes": pa.int64(), "cases": pa.list_(case)}))
+
+    last = F.greatest(F.col("size") - block_bytes, F.lit(0))
+    starts = F.explode(F.sequence(F.lit(0), last, F.lit(block_bytes)))
+    blocks = deal_by_size(files.where(last > 0).withColumn("block", starts), F.lit(block_bytes))
+    surveyed = blocks.withColumn("seen", survey_all("location", "block"))
+    so_far = Window.partitionBy("location").orderBy("block")
+    inside = (F.sum("seen.quotes").over(so_far) - F.col("seen.quotes")) % 2
+    cases = surveyed.withColumn("case", F.get("seen.cases", inside.cast("int")))
+    lines = F.sum("case.lines").over(so_far).alias("lines")
+    return cases.select(*files.columns, "case.end", lines).dropna(subset="end")
+
+
+def read_in_parts(
+    files: DataFrame, root: str, quoted: bool = False, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """``file_path``, ``lines_before`` and ``body`` of the files whose name matches ``pattern``.
+    """``file_path``, ``lines_before`` and the binary ``body`` of each part of listed ``files``.
 
-    A file of at most ``whole_up_to`` bytes is one row. A larger one is split over tasks and gives a
-    row for each line. Paths are relative to ``folder``, which is walked rather than globbed because
-    a glob fails on names that hold a colon.
+    A file's parts are its exact bytes, cut after a line feed about every ``block_bytes``. With
+    ``quoted``, a line feed between double quotes ends no line.
     """
-    root = Folder(spark, folder).uri()
-    options = {"recursiveFileLookup": True, "pathGlobFilter": pattern}
-    is_small = F.col("_metadata.file_size") <= whole_up_to
-    text = F.make_valid_utf8("value")
-    whole_files = (
-        spark.read.text(root, wholetext=True, **options)
-        .where(is_small)
-        .select(_relative_path(root), F.lit(0).alias("lines_before"), text.alias("body"))
-    )
-    single_lines = (
-        spark.read.text(root, lineSep="\n", **options)
-        .where(~is_small)
-        .select(
-            _relative_path(root),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-            F.concat(text, F.lit("\n")).alias("body"),
-        )
-    )
-    return whole_files.union(_numbered(single_lines))
+    store, _ = Folder(files.sparkSession, root).arrow_store()
+
+    def read(parts: Iterator[Row]) -> Iterator[Row]:
+        for part in parts:
+            if part["length"] > _LONGEST_PART:
+                raise ValueError(f"{part['file_path']} has a line of over {_LONGEST_PART} bytes")
+            with store.open_input_file(part["location"]) as file:
+                yield part | {"body": file.read_at(part["length"], part["start"])}
+
+    starts = files.withColumns({"start": F.lit(0), "lines_before": F.lit(0)})
+    starts = starts.union(_cuts(files, store, quoted, block_bytes))
+    following = F.lead("start").over(Window.partitionBy("location").orderBy("start"))
+    parts = materialize(starts.withColumn("length", F.coalesce(following, "size") - F.col("start")))
+    dealt = deal_by_size(parts.where("length > 0"), F.col("length"))
+    bodies = with_bodies(dealt, read, pa.schema({"body": pa.binary()}))
+    return bodies.select("file_path", "lines_before", "body")
+
+
+def read_text_tree(
+    spark: SparkSession, root: str, suffix: str = "", block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The parts, as text, of every file under ``root`` whose name ends in ``suffix``."""
+    files = list_tree(spark, root).where(F.col("file_path").endswith(suffix))
+    parts = read_in_parts(files, root, block_bytes=block_bytes)
+    return parts.withColumn("body", F.make_valid_utf8(F.col("body").cast("string")))

@@ -1,4 +1,4 @@
-"""Tables whose changes appear whole or not at all.
+"""Keyed tables and stream state, whose changes must appear whole or not at all.
 
 Overwriting a Parquet folder in place destroys the old rows before the new ones exist. Here every
 write goes to a new folder, and only afterwards a small commit file names the folders that now make
@@ -11,15 +11,16 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Iterable, Sequence, Sized
+from collections.abc import Iterable, Sized
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.columns import as_column, quoted_all
+from millrace.functions.columns import as_column
 from millrace.sources.folders import Folder
+from millrace.sources.outputs import no_rows
 
 # Appending rewrites a partition once it lies in this many folders.
 MAX_FOLDERS = 50
@@ -46,9 +47,8 @@ def _keys(partitions: Partitions) -> set[str]:
     return {_NULL_KEY if value is None else str(value) for value in partitions}
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty table that the optimizer recognizes as empty."""
-    return spark.createDataFrame([], schema).limit(0)
+def _commit_name(version: int) -> str:
+    return f"commits/{version:010d}.json"
 
 
 class VersionedTable:
@@ -58,29 +58,29 @@ class VersionedTable:
     values. Single partitions are read and replaced without touching the rest of the table.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition: Column | str | None = None,
-        file_format: str = "parquet",
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition: Column | str | None = None):
         self.spark = spark
         self._key = None
         if partition is not None:
             self._key = F.coalesce(as_column(partition).cast("string"), F.lit(_NULL_KEY))
         self._folder = Folder(spark, path)
-        self._format = file_format
+        self._known = {"version": 0, "folders": {}, "batches": {}}
+
+    def version(self) -> int:
+        """How many writes have been committed."""
+        return self._last_commit()["version"]
 
     def exists(self) -> bool:
         """Whether any version has been committed."""
-        return self._last_commit()["version"] > 0
+        return self.version() > 0
+
+    def last_batch(self, query: str) -> int:
+        """The number of the last batch of ``query`` that has been committed, or -1."""
+        return self._last_commit()["batches"].get(query, -1)
 
     def has_applied(self, batch: BatchId | None) -> bool:
         """Whether a write has already committed this micro-batch or a later one."""
-        if batch is None:
-            return False
-        return self._last_commit()["batches"].get(batch.query, -1) >= batch.number
+        return batch is not None and self.last_batch(batch.query) >= batch.number
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
@@ -117,7 +117,7 @@ class VersionedTable:
         paths = self._paths(commit, partitions)
         if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).format(self._format).load(paths)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def overwrite(
         self, rows: DataFrame, partitions: Partitions | None = None, batch: BatchId | None = None
@@ -139,13 +139,10 @@ class VersionedTable:
         kept = {key: names for key, names in last["folders"].items() if key not in replaced}
         return self._commit(last, rows, kept | written, batch)
 
-    def append(
-        self, rows: DataFrame, batch: BatchId | None = None, touched: Sized | None = None
-    ) -> VersionedTable:
+    def append(self, rows: DataFrame, batch: BatchId | None = None) -> VersionedTable:
         """Add rows. A ``batch`` that has been applied before is skipped.
 
-        Passing the ``touched`` partitions spares the rows a shuffle if those are few. A partition
-        that has gathered many folders is rewritten as one along the way.
+        A partition that has gathered many folders is rewritten as one along the way.
         """
         if self.has_applied(batch):
             return self
@@ -154,23 +151,21 @@ class VersionedTable:
         folders = {key: names for key, names in last["folders"].items() if len(names) < MAX_FOLDERS}
         if crowded := last["folders"].keys() - folders.keys():
             rows = rows.union(self.read(None if self._key is None else crowded))
-        for key, names in self._write(rows, touched).items():
+        for key, names in self._write(rows).items():
             folders[key] = folders.get(key, []) + names
         return self._commit(last, rows, folders, batch)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> VersionedTable:
-        """Add the rows whose ``keys`` are new to their partition, so a rerun adds nothing."""
-        touched = None if self._key is None else self.partitions_of(rows)
-        if self.exists():
-            new = rows.join(self.read(touched), list(keys), "anti")
-            rows = new.select(*quoted_all(rows.columns))
-        return self.append(rows, touched=touched)
-
     def _last_commit(self) -> dict:
-        name = self._folder.last_name("commits/*.json")
-        if name is None:
-            return {"version": 0, "folders": {}, "batches": {}}
-        return json.loads(self._folder.read_text(f"commits/{name}"))
+        """Commits are numbered without gaps, so a few probes find the last without a listing."""
+        version, step = self._known["version"], 1
+        while step:
+            if self._folder.exists(_commit_name(version + step)):
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        if version != self._known["version"]:
+            self._known = json.loads(self._folder.read_text(_commit_name(version)))
+        return self._known
 
     def _paths(self, commit: dict, partitions: Partitions | None) -> list[str]:
         keys = commit["folders"].keys()
@@ -194,13 +189,13 @@ class VersionedTable:
         name = f"data/{uuid.uuid4().hex}"
         target = f"{self._folder.path}/{name}"
         if self._key is None:
-            rows.write.format(self._format).save(target)
+            rows.write.parquet(target)
             return {_UNPARTITIONED: [name]}
         keyed = rows.withColumn(_KEY_COLUMN, self._key)
         if touched is None or len(touched) > _FEW_PARTITIONS:
             # This gathers a small partition into one file and splits a large one over tasks.
             keyed = keyed.hint("rebalance", _KEY_COLUMN)
-        keyed.write.partitionBy(_KEY_COLUMN).format(self._format).save(target)
+        keyed.write.partitionBy(_KEY_COLUMN).parquet(target)
         return {
             child.partition("=")[2]: [f"{name}/{child}"]
             for child in self._folder.names(f"{name}/{_KEY_COLUMN}=*")
@@ -216,5 +211,5 @@ class VersionedTable:
             "folders": folders,
             "batches": last["batches"] | ({batch.query: batch.number} if batch else {}),
         }
-        self._folder.create_text(f"commits/{version:010d}.json", json.dumps(commit))
+        self._folder.create_text(_commit_name(version), json.dumps(commit))
         return self

@@ -13,8 +13,9 @@ from millrace.plans.air_quality.responses import (
 )
 from millrace.plans.air_quality.series import READING_KEY, current_readings, reading_date
 from millrace.session import materialize
+from millrace.sources.outputs import append_new, append_once, read_output
 from millrace.sources.versioned import BatchId, VersionedTable
-from millrace.streaming.incremental import day_of_year, keep_derived, process_available
+from millrace.streaming.incremental import day_partition, keep_derived, process_available
 
 
 def ingest_new_responses(responses: DataFrame, folder: str) -> DataFrame:
@@ -22,17 +23,17 @@ def ingest_new_responses(responses: DataFrame, folder: str) -> DataFrame:
 
     Unusable responses go to ``<folder>/quarantine`` with their problem.
     """
-    spark = responses.sparkSession
-    hours = VersionedTable(spark, f"{folder}/hours", "logical_date")
-    quarantine = VersionedTable(spark, f"{folder}/quarantine")
+    columns = ["response_id", "entry_no", *SNAPSHOT_KEY]
 
-    def process(checked: DataFrame, batch: BatchId | None) -> None:
+    def process(checked: DataFrame, batch: BatchId) -> None:
         checked = materialize(checked)
-        quarantine.append(unusable_responses(checked), batch)
-        rows = hourly_rows(checked, ["response_id", "entry_no", *SNAPSHOT_KEY])
-        hours.append(rows, batch, touched=hours.partitions_of(checked))
+        append_new(unusable_responses(checked), f"{folder}/quarantine", ["response_id"])
+        delivery = f"batch-{batch.query}-{batch.number}"
+        append_once(hourly_rows(checked, columns), f"{folder}/hours", "logical_date", delivery)
 
-    return process_available(check_responses(responses), folder, process, hours)
+    stream = check_responses(responses)
+    process_available(stream, folder, process)
+    return read_output(stream.sparkSession, f"{folder}/hours", hourly_rows(stream, columns).schema)
 
 
 def update_alerts(snapshots: DataFrame, folder: str, above_aqi: float = 150) -> DataFrame:
@@ -42,8 +43,8 @@ def update_alerts(snapshots: DataFrame, folder: str, above_aqi: float = 150) ->
     bring back an alert that a newer one had withdrawn.
     """
     spark = snapshots.sparkSession
-    current = VersionedTable(spark, f"{folder}/current", day_of_year(reading_date()))
-    alerts = VersionedTable(spark, f"{folder}/alerts", day_of_year(reading_date()))
+    current = VersionedTable(spark, f"{folder}/current", day_partition(reading_date()))
+    alerts = VersionedTable(spark, f"{folder}/alerts", day_partition(reading_date()))
 
     def unhealthy(readings: DataFrame) -> DataFrame:
         return readings.where(F.col("us_aqi") > above_aqi)

@@ -8,25 +8,25 @@ from pyspark.sql import functions as F
 from millrace.plans.employees.deliveries import (
     BATCH_ORDER,
     FILE_ORDER,
-    KEY,
-    UPDATED,
-    apply_accepted,
+    batch_changes,
+    file_changes,
     file_key_problem,
     file_records,
     parse_downloads,
 )
 from millrace.session import materialize
-from millrace.sources.versioned import BatchId, VersionedTable
+from millrace.sources.keyed import KeyedTable
+from millrace.sources.outputs import append_new
+from millrace.sources.versioned import BatchId
 from millrace.streaming.incremental import incremental_upsert, process_available
 
 
-def apply_downloads(downloads: DataFrame, table: VersionedTable, folder: str) -> DataFrame:
+def apply_downloads(downloads: DataFrame, table: KeyedTable, folder: str) -> DataFrame:
     """Merge newly arrived CSV downloads into ``table``, one commit for each micro-batch.
 
-    Downloads are expected in the order in which they were fetched. Rejected ones go to
+    They apply in the order in which they were fetched, however they arrive. Rejected ones go to
     ``<folder>/quarantine`` with their problem and body.
     """
-    quarantine = VersionedTable(downloads.sparkSession, f"{folder}/quarantine")
     rejected = F.col("problem").isNotNull()
     checked = (
         parse_downloads(downloads)
@@ -34,15 +34,15 @@ def apply_downloads(downloads: DataFrame, table: VersionedTable, folder: str) ->
         .withColumn("body", F.when(rejected, F.col("body")))
     )
 
-    def process(files: DataFrame, batch: BatchId | None) -> None:
+    def process(files: DataFrame, batch: BatchId) -> None:
         files = materialize(files)
-        quarantine.append(files.where(rejected).drop("records"), batch)
-        merged = apply_accepted(table.read(), file_records(files, FILE_ORDER), FILE_ORDER)
-        table.overwrite(merged, batch=batch)
+        append_new(files.where(rejected).drop("records"), f"{folder}/quarantine", FILE_ORDER)
+        table.merge(file_changes(file_records(files, FILE_ORDER)), batch)
 
-    return process_available(checked, folder, process, table)
+    process_available(checked, folder, process)
+    return table.read()
 
 
-def apply_batches_in_any_order(staged: DataFrame, table: VersionedTable, folder: str) -> DataFrame:
+def apply_batches_in_any_order(staged: DataFrame, table: KeyedTable, folder: str) -> DataFrame:
     """Merge newly arrived staged batches into ``table`` as if they had come in date order."""
-    return incremental_upsert(staged, table, KEY, UPDATED, BATCH_ORDER, folder)
+    return incremental_upsert(staged, table, BATCH_ORDER, batch_changes, folder)

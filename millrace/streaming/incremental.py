@@ -15,26 +15,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.keys import check_batches
-from millrace.operators.merge import VERSION_COLUMNS, fold_versions, with_versions
 from millrace.operators.steps import Step
 from millrace.session import materialize, temporary_intermediates
-from millrace.sources.versioned import BatchId, VersionedTable, no_rows
+from millrace.sources.keyed import KeyedTable
+from millrace.sources.outputs import append_new, no_rows
+from millrace.sources.versioned import BatchId, VersionedTable
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
+_DAYS_IN_TEN_YEARS = 3653
 
 
-def day_of_year(day: Column | str) -> Column:
-    """The partition of a date. Years share theirs, so far-flung dates cannot multiply folders."""
-    return F.dayofyear(day)
+def day_partition(day: Column | str) -> Column:
+    """The partition of a date. They come round every ten years, which bounds their number."""
+    return F.pmod(F.unix_date(day), F.lit(_DAYS_IN_TEN_YEARS))
 
 
 def process_available(
-    stream: DataFrame,
-    folder: str,
-    process: Callable[[DataFrame, BatchId | None], None],
-    result: VersionedTable,
-) -> DataFrame:
-    """Run ``process`` on what has arrived since the last run, stop, and return ``result``'s rows.
+    stream: DataFrame, folder: str, process: Callable[[DataFrame, BatchId], None]
+) -> None:
+    """Run ``process`` on what has arrived since the last run, and stop.
 
     Progress is kept in ``<folder>/checkpoint``.
     """
@@ -43,10 +42,20 @@ def process_available(
         # Numbers start over with a new checkpoint, and so does the query's id.
         query = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
         with temporary_intermediates(rows.sparkSession):
-            process(rows, BatchId(query or folder, number))
+            process(rows, BatchId(query, number))
 
     writer = stream.writeStream.foreachBatch(each_batch).trigger(availableNow=True)
     writer.option("checkpointLocation", f"{folder}/checkpoint").start().awaitTermination()
+
+
+def keep_current(
+    stream: DataFrame,
+    folder: str,
+    process: Callable[[DataFrame, BatchId | None], None],
+    result: VersionedTable,
+) -> DataFrame:
+    """``process_available``, returning the rows of ``result`` even if nothing has arrived."""
+    process_available(stream, folder, process)
     if not result.exists():
         process(no_rows(stream.sparkSession, stream.schema), None)
     return result.read()
@@ -62,7 +71,7 @@ def first_arrivals(
     ``<folder>/seen`` are searched. The rows are entered in it only when the block succeeds, and a
     replay after a failure therefore gets the same rows again.
     """
-    ledger = VersionedTable(rows.sparkSession, f"{folder}/seen", day_of_year(day))
+    ledger = VersionedTable(rows.sparkSession, f"{folder}/seen", day_partition(day))
     fresh = materialize(rows.distinct())
     if ledger.exists():
         seen = ledger.read(ledger.partitions_of(fresh))
@@ -103,35 +112,22 @@ def keep_derived(
         touched = merge_into(state, rows, combine, batch)
         result.overwrite(derive(state.read(touched)), touched, batch)
 
-    return process_available(stream, folder, process, result)
+    return keep_current(stream, folder, process, result)
 
 
 def incremental_upsert(
-    stream: DataFrame,
-    table: VersionedTable,
-    keys: Sequence[str],
-    update: Sequence[str],
-    delivery: Sequence[str],
-    folder: str,
+    stream: DataFrame, table: KeyedTable, delivery: Sequence[str], as_changes: Step, folder: str
 ) -> DataFrame:
-    """Upsert newly arrived deliveries into ``table`` as if they had come in ``delivery`` order.
+    """Upsert newly arrived deliveries into ``table``, in the order that ``as_changes`` gives them.
 
     The ``delivery`` columns name a set of rows that arrives whole, in one file. One with a null or
-    conflicting key goes to ``<folder>/quarantine``. Stored rows remember the first and last
-    delivery that held their key, so a late older one cannot override newer values.
+    conflicting key goes to ``<folder>/quarantine``.
     """
-    quarantine = VersionedTable(stream.sparkSession, f"{folder}/quarantine")
 
-    def process(rows: DataFrame, batch: BatchId | None) -> None:
-        accepted, rejected = check_batches(rows, keys, delivery)
-        quarantine.append(rejected, batch)
-        incoming = materialize(fold_versions(with_versions(accepted, delivery), keys, update))
-        stored = table.read(like=incoming)
-        # With few incoming keys these joins are broadcasts, and the other rows are not shuffled.
-        touched, others = (stored.join(incoming, list(keys), how) for how in ("semi", "anti"))
-        folded = fold_versions(
-            touched.unionByName(incoming, allowMissingColumns=True), keys, update
-        )
-        table.overwrite(others.unionByName(folded, allowMissingColumns=True), batch=batch)
-
-    return process_available(stream, folder, process, table).drop(*VERSION_COLUMNS)
+    def process(rows: DataFrame, batch: BatchId) -> None:
+        accepted, rejected = check_batches(rows, table.keys, delivery)
+        append_new(rejected, f"{folder}/quarantine")
+        table.merge(as_changes(accepted), batch)
+
+    process_available(stream, folder, process)
+    return table.read()

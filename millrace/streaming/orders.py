@@ -14,13 +14,9 @@ from millrace.plans.orders.documents import (
     is_valid,
     rejected_payload,
 )
+from millrace.sources.outputs import append_new
 from millrace.sources.versioned import BatchId, VersionedTable
-from millrace.streaming.incremental import (
-    day_of_year,
-    first_arrivals,
-    merge_into,
-    process_available,
-)
+from millrace.streaming.incremental import day_partition, first_arrivals, keep_current, merge_into
 
 
 def _add_up(totals: DataFrame) -> DataFrame:
@@ -37,8 +33,7 @@ def update_daily_totals(documents: DataFrame, folder: str) -> DataFrame:
     Invalid documents are counted as rejected and go to ``<folder>/quarantine``.
     """
     spark = documents.sparkSession
-    totals = VersionedTable(spark, f"{folder}/totals", day_of_year("order_date"))
-    quarantine = VersionedTable(spark, f"{folder}/quarantine")
+    totals = VersionedTable(spark, f"{folder}/totals", day_partition("order_date"))
     valued = check_documents(documents).select(
         "doc_id",
         "account_id",
@@ -51,8 +46,8 @@ def update_daily_totals(documents: DataFrame, folder: str) -> DataFrame:
     def process(rows: DataFrame, batch: BatchId | None) -> None:
         with first_arrivals(rows, ["doc_id"], "order_date", folder, batch) as fresh:
             invalid = fresh.where(~is_valid()).select("doc_id", "problem", "payload")
-            quarantine.append(invalid, batch)
+            append_new(invalid, f"{folder}/quarantine", ["doc_id"])
             counts = {"documents": F.lit(1), "rejected": (~is_valid()).cast("int")}
             merge_into(totals, fresh.withColumns(counts), _add_up, batch)
 
-    return process_available(valued, folder, process, totals)
+    return keep_current(valued, folder, process, totals)

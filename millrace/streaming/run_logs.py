@@ -23,12 +23,7 @@ from millrace.plans.run_logs.attempts import (
 )
 from millrace.plans.workflows.runs import logical_time
 from millrace.sources.versioned import BatchId, VersionedTable
-from millrace.streaming.incremental import (
-    day_of_year,
-    first_arrivals,
-    keep_derived,
-    process_available,
-)
+from millrace.streaming.incremental import day_partition, first_arrivals, keep_current, keep_derived
 
 _HALF_HOUR_US = 30 * MINUTE_US
 
@@ -45,7 +40,7 @@ def update_task_states(logs: DataFrame, folder: str) -> DataFrame:
 
     ``<folder>/words`` remembers which records have been seen, at one bit each.
     """
-    run_day = day_of_year(utc_date(logical_time()))
+    run_day = day_partition(utc_date(logical_time()))
     words = VersionedTable(logs.sparkSession, f"{folder}/words", run_day)
     states = VersionedTable(logs.sparkSession, f"{folder}/states", run_day)
     return keep_derived(as_bits(logs), folder, words, merge_words, states, _highest_attempts)
@@ -73,8 +68,8 @@ def update_error_rates(logs: DataFrame, folder: str) -> DataFrame:
     over it. So a day's first half hour is also kept with the day before.
     """
     spark = logs.sparkSession
-    words = VersionedTable(spark, f"{folder}/words", day_of_year("day"))
-    windows = VersionedTable(spark, f"{folder}/windows", day_of_year(utc_date("window_start")))
+    words = VersionedTable(spark, f"{folder}/words", day_partition("day"))
+    windows = VersionedTable(spark, f"{folder}/windows", day_partition(utc_date("window_start")))
     day, opens_day = utc_date("started_at"), F.col("half_hour") % DAY_US == 0
     bits = (
         as_bits(logs)
@@ -115,4 +110,4 @@ def update_incidents(logs: DataFrame, folder: str, gap_minutes: int = 10) -> Dat
 
     kills = F.col("signal_name").isNotNull().cast("int").alias("kills")
     errors = logs.where(is_error()).select(*RECORD, "ts", utc_date("ts").alias("day"), kills)
-    return process_available(errors, folder, process, incidents)
+    return keep_current(errors, folder, process, incidents)

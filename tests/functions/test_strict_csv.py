@@ -1,10 +1,12 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql.types import StructType
 
 from millrace.functions.strict_csv import parse_csv
+from millrace.sources.csv_files import load_csv, parse_csv_files
 from tests.support import damaged, evaluate
 
 
@@ -56,16 +58,45 @@ def expected_records(text):
     return [(key and int(key), value) for key, value in records[1:]]
 
 
-def test_damaged_files_are_read_like_a_state_machine_reads_them(spark):
+def damaged_files():
     chance = random.Random(2)
     # The files are made up, and damaged on purpose.
     texts = ['k,"t"\n1,a\r\n"2","b ""c"",\nd"\n,\n -3 ,""\n', "k\n4,e", "\n5,\\\n"] * 700
     for _ in range(2):
         texts += [damaged(text, chance, '",\r\n 1a') for text in texts]
+    return texts
+
+
+def test_damaged_files_are_read_like_a_state_machine_reads_them(spark):
+    texts = damaged_files()
     found = map(records_of, parse(spark, texts))
     assert dict(zip(texts, found)) == {text: expected_records(text) for text in texts}
 
 
+@pytest.mark.parametrize("block_bytes", [3, 1000])
+def test_damaged_files_on_disk_are_read_alike_however_they_are_cut(spark, tmp_path, block_bytes):
+    more = ['h\n1,"2', 'h\n1,x"y', "h\n1,a\n\n2,b", 'h\r\n1,"x\r\ny"\r\n', "h\n1,a\r\n2,b\n"]
+    texts = sorted({*damaged_files(), *more})
+    for number, text in enumerate(texts):
+        (tmp_path / f"_{number}").write_bytes(text.encode())
+    schema = StructType.fromDDL("key int, text string")
+    found = {text: [] for text in texts}
+    for part in parse_csv_files(spark, str(tmp_path), schema, block_bytes).toArrow().to_pylist():
+        found[texts[int(part["file_path"][1:])]].append(records_of(part))
+    for text, parts in found.items():
+        if (expected := expected_records(text)) is None:
+            assert None in parts, text
+        else:
+            assert Counter(record for part in parts for record in part) == Counter(expected), text
+
+
+def test_a_load_fails_with_the_number_of_the_bad_record_in_its_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("h\n" + '1,"a\nb"\n' * 70 + "x,c\n")
+    schema = StructType.fromDDL("key int, text string")
+    with pytest.raises(Exception, match="bad_value in a.csv at record 71"):
+        load_csv(spark, str(tmp_path / "a.csv"), schema, block_bytes=100).collect()
+
+
 def test_text_survives_unchanged(spark):
     [result] = parse(spark, ['\ufeff"k",t\r\n1,NULL\r\n2,""\r\n3,\r\n4," a\\""\r\n🚚"'])
     assert records_of(result) == [(1, "NULL"), (2, ""), (3, None), (4, ' a\\"\r\n🚚')]

@@ -4,11 +4,14 @@ import random
 from urllib.parse import parse_qs, urlsplit
 
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from millrace.plans.air_quality import anomalies, forecast, jobs, queries, responses, sql
 from millrace.plans.air_quality.fine_share import fine_particle_share
 from millrace.sources.datasets import MEASURES, load
+from millrace.sources.parquet import scan_parquet
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -84,7 +87,7 @@ def test_unusable_responses_are_quarantined_once_with_a_reason(spark, tmp_path):
         snapshots = jobs.merge_responses(
             answers(spark, *[(1, 1, text) for text in problems]), tmp_path
         )
-    assert_rows(snapshots.read(), [])
+    assert_rows(snapshots, [])
     assert_rows(stored(spark, tmp_path, "quarantine").select("body", "problem"), problems.items())
 
 
@@ -102,12 +105,15 @@ def test_a_rerun_replaces_only_what_was_fetched_again(spark, tmp_path, caplog):
     jobs.ingest(
         answers(spark, (1, 1, pm10(1)), (1, 2, pm10(2)), (2, 2, pm10(3)), (1, 3, pm10(4))), tmp_path
     )
-    first_day = jobs.open_snapshots(spark, tmp_path).folders()[0]
+    first_day = scan_parquet(spark, jobs.snapshot_path(tmp_path, day(1))).inputFiles()
     again = answers(spark, (1, 1, pm10(9)), (1, 2, pm10(20.5, None)), (2, 2, "{"), (1, 3, pm10()))
     snapshots = jobs.ingest(again, tmp_path, [day(2), day(3)])
     expected = [(1, day(1), 1.0), (1, day(2), 20.5), (1, day(2), None), (2, day(2), 3.0)]
     assert_rows(snapshots.select("location_id", "logical_date", "pm10"), expected)
-    assert jobs.open_snapshots(spark, tmp_path).folders()[0] == first_day
+    assert scan_parquet(spark, jobs.snapshot_path(tmp_path, day(1))).inputFiles() == first_day
+    assert_rows(scan_parquet(spark, tmp_path / "snapshots").select(snapshots.columns), snapshots)
+    assert pq.read_table(tmp_path / "snapshots").num_rows == 4
+    assert "/air_quality_20260401.parquet/" in first_day[0]
     assert spark.table(jobs.ANALYSIS_TABLE).count() == 3
     assert "20.5" in caplog.text
 
@@ -122,9 +128,26 @@ def test_times_far_from_today_pass_through(spark, tmp_path):
 
 
 def test_an_empty_snapshot_clears_its_date_only(spark, tmp_path):
-    for number in (1, 2):
-        jobs.write_snapshot(spark.range(1), tmp_path, day(number))
-    assert_rows(jobs.write_snapshot(spark.range(0), tmp_path, day(1)).read(), [(0, day(2))])
+    rows = frame(spark, "aq_snapshots", [(1, day(1)), (2, day(2))])
+    jobs.write_snapshots(rows, tmp_path)
+    jobs.write_snapshots(rows.limit(0), tmp_path, [day(1)])
+    assert_rows(jobs.read_snapshots(spark, tmp_path), rows.where("location_id = 2"))
+    assert scan_parquet(spark, jobs.snapshot_path(tmp_path, day(1))).isEmpty()
+
+
+def test_a_run_that_fails_or_is_killed_midway_loses_no_snapshot(spark, tmp_path):
+    rows = frame(spark, "aq_snapshots", [(1, day(1))])
+    jobs.write_snapshots(rows, tmp_path)
+    with pytest.raises(Exception, match="lost midway"):
+        failing = F.raise_error("lost midway").cast("double")
+        jobs.write_snapshots(
+            jobs.read_snapshots(spark, tmp_path).withColumn("pm10", failing), tmp_path
+        )
+    assert_rows(jobs.read_snapshots(spark, tmp_path), rows)
+    partition = tmp_path / "snapshots/logical_date=2026-04-01"
+    partition.rename(partition.with_name(f".{partition.name}.old"))
+    merged = jobs.merge_responses(answers(spark, (2, 1, pm10(1))), tmp_path)
+    assert_rows(merged.select("location_id"), [(1,), (2,)])
 
 
 def assert_good_clusters(spark, data_dir):

@@ -1,9 +1,11 @@
 from decimal import Decimal
 
+import pytest
+
 from millrace.plans.orders import jobs, queries, sql
 from millrace.sources.datasets import load
-from millrace.sources.reports import read_report
-from tests.support import assert_rows, frame, instant, run_sql, stored, tuples
+from millrace.sources.keyed import KeyedTable
+from tests.support import assert_rows, frame, instant, report_lines, run_sql, stored, tuples
 
 THREE_ORDERS = '{"1001": 301.27, "1002": 433.21, "1003": 502.22}'
 
@@ -24,7 +26,7 @@ def test_the_report_holds_a_line_for_each_valid_document_of_the_last_run(spark,
         totals,
         [(0, True, 3, 1236.7, lines[0]), (1, True, 0, 0.0, lines[1]), (2, False, None, None, None)],
     )
-    assert_rows(read_report(spark, tmp_path / "report"), zip(lines))
+    assert_rows(report_lines(spark, tmp_path), zip(lines))
 
 
 def test_invalid_documents_are_quarantined_with_a_reason(spark, tmp_path):
@@ -55,7 +57,7 @@ def test_the_grand_total_takes_each_amount_to_cents_as_written(spark, tmp_path):
     )
     line = "Total order value is: 123456789012351.02"
     assert_rows(total, [(6, 1, 5, Decimal("123456789012351.02"), line)])
-    assert_rows(read_report(spark, tmp_path / "report"), [(line,)])
+    assert_rows(report_lines(spark, tmp_path), [(line,)])
 
 
 def test_merging_in_overlapping_parts_equals_merging_at_once(spark, awkward_dir, tmp_path):
@@ -65,6 +67,27 @@ def test_merging_in_overlapping_parts_equals_merging_at_once(spark, awkward_dir,
     assert_rows(merged, run_sql(sql.ORDER_CURRENT_AMOUNTS, awkward_dir))
 
 
+def test_one_more_document_rewrites_one_part_even_after_an_interrupted_merge(
+    spark, tmp_path, monkeypatch
+):
+    payloads = [f'{{"order {number}": 1}}' for number in range(200)]
+    before = set(jobs.merge_current_amounts(documents(spark, *payloads), tmp_path).inputFiles())
+    again = documents(spark, *payloads, '{"order 7": 2}')
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(KeyedTable, "merge", None)
+        jobs.merge_current_amounts(again, tmp_path)
+    merged = jobs.merge_current_amounts(again, tmp_path)
+    assert_rows(merged.where("versions > 1"), [(1, "order 7", 2.0, 1.0, 200, 2)])
+    assert len(before) == 16 and len(before.difference(merged.inputFiles())) == 1
+
+
+def test_the_strict_total_fails_on_a_malformed_object(spark, tmp_path):
+    jobs.report_strict_total(frame(spark, "value string", [(THREE_ORDERS,), ("{}",)]), tmp_path)
+    with pytest.raises(Exception, match="not a JSON object of numbers"):
+        jobs.report_strict_total(frame(spark, "value string", [('{"a": null}',)]), tmp_path)
+    assert_rows(report_lines(spark, tmp_path), [("Total order value is: 1236.70",)])
+
+
 def assert_close_to_exact(estimates, data_dir):
     found = {row[:2]: row[2:] for row in tuples(estimates)}
     exact = {row[:2]: row[2:] for row in tuples(run_sql(sql.EXACT_DISTINCT_ORDERS, data_dir))}

@@ -60,6 +60,33 @@ def test_a_real_folder_tree_reads_like_its_table(spark, sample_dir, tmp_path):
     assert_matches_sql(lines, sql.RUN_LOG_INGEST, sample_dir)
 
 
+def test_reports_on_stored_records_keep_mapped_tasks_apart_and_are_replaced(spark, tmp_path):
+    def log_file(path, level):
+        line = {"timestamp": "2026-04-01T00:00:00Z", "level": level, "event": "made up"}
+        return (path, instant(), json.dumps(line))
+
+    task = "dag_id=w/run_id=r/task_id=t"
+    logs = [log_file(f"{task}/map_index={index}/attempt=1.log", "error") for index in (0, 1)]
+    logs += [log_file(f"dag_processor/2026-04-01/main/{name}.py.log", "error") for name in "ab"]
+    logs += [
+        log_file(f"{task}/{end}.log", "info") for end in ("attempt=1", "map_index=1/attempt=2")
+    ]
+    for some in (logs[:2], logs):
+        files.ingest_logs(frame(spark, "log_files", some), tmp_path)
+        attempts = files.report_on_records(spark, tmp_path)
+    assert_rows(
+        attempts.select("map_index", "attempt", "records", "outcome"),
+        [
+            (None, 1, 1, "succeeded"),
+            (0, 1, 1, "failed"),
+            (1, 1, 1, "recovered"),
+            (1, 2, 1, "recovered"),
+        ],
+    )
+    assert_rows(stored(spark, tmp_path, "retries").select("attempts"), [(1,), (1,), (2,)])
+    assert_rows(stored(spark, tmp_path, "errors").select("failures", "dag_count"), [(4, 1)])
+
+
 def test_differently_worded_failures_form_families(spark):
     def raised(kind, message, function=None):
         return {

@@ -10,6 +10,7 @@ from millrace.sources.database import (
     Connection,
     embedded_connection,
     find_connection,
+    merge_jdbc,
     read_jdbc,
     write_jdbc,
 )
@@ -63,6 +64,21 @@ def test_a_failed_load_leaves_the_old_rows(spark, connection):
     assert_rows(stored(spark, connection), ROWS)
 
 
+def test_a_merge_updates_only_its_columns_and_keeps_other_rows(spark, connection):
+    def merge(rows):
+        merge_jdbc(frame(spark, SCHEMA, rows), connection, "my table", "The Key", ["text"])
+
+    merge([(-(2**63), "old", None, day(9)), (5, "old", None, None), (2**63 - 1, "old", None, None)])
+    long_text = ROWS[2][1]
+    for _ in range(2):
+        merge([*ROWS, (6, long_text)])
+    with pytest.raises(Exception, match="NULL"):
+        merge([(5, "lost"), (None, "bad")])
+    expected = [(-(2**63), None, None, day(9)), ROWS[1], (5, "old", None, None)]
+    expected += [(key, long_text, None, None) for key in (6, 2**63 - 1)]
+    assert_rows(stored(spark, connection), expected)
+
+
 def test_connections_are_found_by_name(spark):
     # The address and password are made up for the test.
     values = {

@@ -1,5 +1,6 @@
 import hashlib
 import io
+import threading
 from pathlib import Path
 
 import pytest
@@ -36,6 +37,38 @@ def test_a_request_stops_at_its_first_good_answer_or_its_last_retry(spark):
     )
 
 
+def test_many_dead_urls_wait_out_their_delays_together(spark):
+    class DeadService:
+        """A transport that is also its own clock, and answers with the time."""
+
+        retry_delay_s, now = 60, 0
+
+        def __call__(self, request, try_no):
+            return Answer(200 if request["id"] == 100 else 503, str(self.now))
+
+        def monotonic(self):
+            return self.now
+
+        def sleep(self, seconds):
+            self.now += seconds
+
+    service = DeadService()
+    answers = fetch(spark.range(101), service, retries=3, connections=1, clock=service)
+    assert_rows(answers.select("tries", "body"), [(4, "180")] * 100 + [(1, "0")])
+
+
+def test_a_task_keeps_several_requests_under_way(spark):
+    barriers = {}
+
+    def answer_in_pairs(request, try_no):
+        barriers.setdefault(try_no, threading.Barrier(2, timeout=30)).wait()
+        return Answer(200, "")
+
+    cores = spark.sparkContext.defaultParallelism
+    answers = fetch(spark.range(2 * cores, numPartitions=1), answer_in_pairs, connections=2 * cores)
+    assert answers.where("succeeded").count() == 2 * cores
+
+
 def test_large_answers_stay_with_their_requests(spark):
     answers = fetch(
         spark.range(7),

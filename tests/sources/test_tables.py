@@ -4,13 +4,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.session import session_settings
 from millrace.sources.catalog import ensure_table, replace_table, reset_staging
 from millrace.sources.folders import Folder
+from millrace.sources.outputs import append_new, replace_output
 from millrace.sources.parquet import scan_parquet
-from millrace.sources.reports import read_report, write_report
+from millrace.sources.reports import write_report
 from millrace.sources.versioned import BatchId, VersionedTable
-from tests.support import assert_rows, clock, day, frame
+from tests.support import assert_rows, clock, day, frame, report_lines, stored
 
 DATED = "day date, value int"
 
@@ -96,10 +96,24 @@ def test_a_second_writer_cannot_replace_a_commit(spark, tmp_path):
 
 
 def test_a_report_replaces_the_earlier_one(spark, tmp_path):
-    write_report(frame(spark, "text string", [("old",)]), "text", tmp_path)
-    folder = write_report(frame(spark, "text string", [("new",), (None,)]), "text", tmp_path)
-    assert_rows(read_report(spark, tmp_path), [("new",)])
-    assert_rows(spark.read.text(folder), [("new",)])
+    for lines in (["old"], ["new", None]):
+        write_report(frame(spark, "text string", zip(lines)), "text", tmp_path / "report")
+    assert_rows(report_lines(spark, tmp_path), [("new",)])
+    assert_rows(spark.read.text(str(tmp_path), recursiveFileLookup=True), [("new",)])
+
+
+def test_plain_output_can_be_rewritten_from_itself_and_survives_a_failure(spark, tmp_path):
+    first = replace_output(frame(spark, DATED, [(day(1), 1)]), tmp_path / "out")
+    second = replace_output(first.withColumn("value", F.lit(2)), tmp_path / "out")
+    with pytest.raises(Exception, match="lost midway"):
+        replace_output(failing(second), tmp_path / "out")
+    assert_rows(stored(spark, tmp_path, "out"), [(day(1), 2)])
+
+
+def test_appending_again_adds_only_new_rows_even_with_nulls(spark, tmp_path):
+    for rows in ([(None, 1)], [(None, 1), (None, None)], [(None, None)]):
+        append_new(frame(spark, DATED, rows), tmp_path / "out")
+    assert_rows(stored(spark, tmp_path, "out"), [(None, 1), (None, None)])
 
 
 def test_ensuring_keeps_rows_and_resetting_drops_them(spark, tmp_path):
@@ -128,5 +142,4 @@ def test_a_named_table_may_lie_under_a_relative_path(spark, tmp_path):
 def test_nanosecond_times_from_pandas_are_read(spark, tmp_path):
     path = str(tmp_path / "times.parquet")
     pd.DataFrame({"time": pd.to_datetime(["2026-04-01T01:00:00.000001999"])}).to_parquet(path)
-    with session_settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": "false"}):
-        assert_rows(scan_parquet(spark, path, ["time"]), [(clock(1, microseconds=1),)])
+    assert_rows(scan_parquet(spark, path, ["time"]), [(clock(1, microseconds=1),)])

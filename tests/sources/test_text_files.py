@@ -1,26 +1,44 @@
+import pytest
+
 from millrace.plans.run_logs.files import parse_log_files
-from millrace.session import session_settings
 from millrace.sources.text_files import read_text_tree
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 LARGE = "dag_id=é %20/run_id=manual__00:00+00:00/task_id=t/attempt=1.log"
-SMALL = "dag_processor/2026-04-01/main/a.py.log"
+PARSED = "dag_processor/2026-04-01/main"
+
+# The log lines are made up for the test.
+LINE = '{"timestamp": "2026-04-01T00:00:00Z"}'
+FILES = {
+    LARGE: "\r\n".join(f"linë {number}" * (number % 4) for number in range(500)),
+    f"{PARSED}/a.py.log": "\r\nonly",
+    f"{PARSED}/_helpers.py.log": f"\ufeff{LINE}\n{LINE}\n\r",
+    f"{PARSED}/__init__.py.log": LINE,
+    f"{PARSED}/_shared/b.py.log": f"{LINE}\n" * 10,
+    f"{PARSED}/.hidden/.c.py.log": "x" * 3000,
+    f"{PARSED}/empty.py.log": "",
+}
 
 
-def test_a_large_file_is_split_over_tasks_and_keeps_its_line_numbers(spark, tmp_path):
+@pytest.mark.parametrize(("block_bytes", "parts_of_large"), [(38, 190), (2**20, 1)])
+def test_files_of_any_name_and_size_read_like_their_bodies(
+    spark, tmp_path, block_bytes, parts_of_large
+):
     root = tmp_path / "log tree"
-    lines = {LARGE: [f"line {number}" * (number % 4) for number in range(500)], SMALL: ["", "only"]}
-    for name, texts in lines.items():
-        (root / name).parent.mkdir(parents=True)
-        (root / name).write_bytes("\r\n".join(texts).encode())
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        parts = read_text_tree(spark, str(root), whole_up_to=100)
-    assert_rows(parts.groupBy("file_path").count(), [(LARGE, 500), (SMALL, 1)])
-    expected = [
-        (name, number, text)
-        for name, texts in lines.items()
-        for number, text in enumerate(texts, start=1)
-        if text
-    ]
-    parsed = parse_log_files(parts)
-    assert_rows(parsed.select("file_path", "record_no", "unreadable_text"), expected)
+    for name, body in FILES.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(body.encode())
+    parts = read_text_tree(spark, str(root), ".log", block_bytes)
+    assert parts.where(parts.file_path == LARGE).count() >= parts_of_large
+    lines = parse_log_files(parts).toArrow()
+    assert_rows(
+        lines, parse_log_files(frame(spark, "file_path string, body string", FILES.items()))
+    )
+    numbered = {row["record_no"] for row in lines.to_pylist() if row["file_path"] == LARGE}
+    assert numbered == {number + 1 for number in range(500) if number % 4}
+
+
+def test_an_empty_folder_has_no_parts_and_a_missing_one_is_an_error(spark, tmp_path):
+    assert read_text_tree(spark, str(tmp_path)).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        read_text_tree(spark, str(tmp_path / "missing"))

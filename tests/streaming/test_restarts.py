@@ -68,13 +68,13 @@ class Inbox:
 
 
 def crash_after_every_commit(monkeypatch):
-    create_text = Folder.create_text
+    move = Folder.move
 
-    def create_and_crash(*arguments):
-        create_text(*arguments)
+    def move_and_crash(*arguments):
+        move(*arguments)
         raise RuntimeError("made-up crash")
 
-    monkeypatch.setattr(Folder, "create_text", create_and_crash)
+    monkeypatch.setattr(Folder, "move", move_and_crash)
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)

@@ -123,5 +123,10 @@ def damaged(text, chance, alphabet):
 
 
 def stored(spark, folder, name):
-    """The rows of a job's table."""
-    return VersionedTable(spark, f"{folder}/{name}").read()
+    """The rows of a job's output, which is plain Parquet unless it is a keyed table or state."""
+    table = VersionedTable(spark, f"{folder}/{name}")
+    return table.read() if table.exists() else spark.read.parquet(f"{folder}/{name}")
+
+
+def report_lines(spark, folder):
+    return spark.read.text(f"{folder}/report")

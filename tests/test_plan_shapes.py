@@ -6,6 +6,7 @@ import pytest
 
 from millrace.cli import named_queries
 from millrace.plans.air_quality.responses import check_responses, hourly_rows, is_usable
+from millrace.plans.air_quality.series import compacted
 from millrace.plans.employees.deliveries import file_records, parse_downloads
 from millrace.plans.orders.documents import check_documents, is_valid
 from millrace.plans.run_logs.files import parse_log_files
@@ -20,6 +21,8 @@ SHUFFLES = {
     "order_period_totals": 2,
     "employee_key_violations": 2,
     "employee_company_drift": 1,
+    "employee_as_of": 1,
+    "air_quality_revisions": 2,
     "air_quality_daily_stats": 2,
     "air_quality_rolling_means": 2,
     "air_quality_episodes": 3,
@@ -68,6 +71,10 @@ def test_input_is_parsed_once_natively_and_where_it_is_read(spark, sample_dir, d
     assert not re.search("Python|Arrow|Exchange", plan)
 
 
+def test_compacting_snapshots_takes_one_shuffle(spark, sample_dir):
+    assert physical_plan(compacted(load(spark, sample_dir, "aq_snapshots"))).count("Exchange") == 1
+
+
 def test_only_the_needed_measure_is_read(spark, sample_dir):
     [columns] = re.findall("ReadSchema: (.*)", plan_of(spark, "air_quality_episodes", sample_dir))
     assert "us_aqi" in columns and "pm10" not in columns
@@ -77,6 +84,7 @@ def test_only_the_needed_measure_is_read(spark, sample_dir):
     ("name", "pushed"),
     [
         ("error_digest", "In(log_level"),
+        ("employee_as_of", "LessThanOrEqual(logical_date"),
         ("import_health", "StringStartsWith(file_path"),
         ("select_due_records", "LessThan(ts"),
         ("attach_passed_value", "EqualTo(task_id,push_task)"),
