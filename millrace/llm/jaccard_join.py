@@ -18,7 +18,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm import voronoi
@@ -131,30 +131,49 @@ def _divide(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _join_tiles(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links that span the components of each region, joining two of its blocks at a time."""
+def _join_groups(members: DataFrame, keys: list[str], threshold: Fraction) -> DataFrame:
+    """Links that span the components within each group of ``keys``, which must fit in a task."""
 
-    def join(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("hub")
-        hubs = tile["hub"].to_numpy()
-        least = hubs[voronoi.join_region(_sets_of(tile), hubs, threshold)]
+    def join(group: pa.Table) -> pa.Table:
+        group = group.sort_by("hub")
+        hubs = group["hub"].to_numpy()
+        least = hubs[voronoi.join_region(_sets_of(group), hubs, threshold)]
         return pa.table({"doc_id": hubs[hubs != least], "hub": least[hubs != least]})
 
-    others = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiles = others.where("other != block OR blocks = 1").select(
-        "region",
-        F.least("block", "other").alias("low"),
-        F.greatest("block", "other").alias("high"),
-        "hub",
-        "shingles",
+    groups = members.select(*keys, "hub", "shingles").groupBy(*keys)
+    return groups.applyInArrow(join, "doc_id long, hub long")
+
+
+def _weight() -> Column:
+    return F.sum(F.greatest(F.size("shingles"), F.lit(_LEAST_WEIGHT)))
+
+
+def _join_in_tiles(members: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
+    """Join large regions two blocks at a time.
+
+    The members of a region's heaviest hub fill its last blocks, which need not meet each other.
+    """
+    hubs = members.groupBy("region", "hub").agg((_weight() / block_shingles).alias("weight"))
+    regions = hubs.groupBy("region").agg(
+        F.max(F.struct("weight", "hub"))["hub"].alias("main_hub"),
+        F.ceil(F.max("weight")).alias("main"),
+        F.ceil(F.sum("weight") - F.max("weight")).alias("rest"),
+    )
+    sized = look_up(members, materialize(regions.where("rest > 0")), ["region"], "inner", True)
+    draw, main, rest = F.xxhash64("shingles"), F.col("main"), F.col("rest")
+    is_main = F.col("hub") == F.col("main_hub")
+    block = F.when(is_main, rest + F.pmod(draw, main)).otherwise(F.pmod(draw, rest))
+    partners = F.sequence(F.lit(0), F.when(is_main, rest).otherwise(rest + main) - 1)
+    paired = sized.withColumn("block", block).withColumn("other", F.explode(partners))
+    tiles = paired.where("block != other").withColumns(
+        {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     )
-    return tiles.groupBy("region", "low", "high").applyInArrow(join, "doc_id long, hub long")
+    return _join_groups(tiles, ["region", "low", "high"], threshold)
 
 
 def _open_regions(members: DataFrame, block_shingles: int) -> DataFrame:
     """``(region, size, blocks)`` for the regions whose members are not all connected yet."""
-    weight = F.sum(F.greatest(F.size("shingles"), F.lit(_LEAST_WEIGHT)))
-    blocks = F.least(F.ceil(weight / block_shingles), F.count("*"))
+    blocks = F.least(F.ceil(_weight() / block_shingles), F.count("*"))
     regions = members.groupBy("region").agg(
         F.count("*").alias("size"),
         F.when(blocks > 2, blocks).otherwise(1).alias("blocks"),
@@ -174,7 +193,7 @@ def _region_links(members: DataFrame, threshold: Fraction, block_shingles: int)
     while True:
         regions = _open_regions(members, block_shingles)
         sized = look_up(members, regions, ["region"], "inner", True).withColumn("block", block)
-        links.append(_join_tiles(sized.where("blocks = 1"), threshold))
+        links.append(_join_groups(sized.where("blocks = 1"), ["region"], threshold))
         if regions.where("blocks > 1").isEmpty():
             return functools.reduce(DataFrame.union, links)
         placed = materialize(_divide(sized.where("blocks > 1"), threshold))
@@ -184,8 +203,7 @@ def _region_links(members: DataFrame, threshold: Fraction, block_shingles: int)
         divided = pairs.join(regions, "region").where(voronoi.pays_off(pairs.pairs, regions.size))
         divided = materialize(divided.select("region"))
         whole = materialize(placed.join(divided, "region", "anti").drop("cell").distinct())
-        whole = look_up(whole, _open_regions(whole, block_shingles), ["region"], "inner", True)
-        links.append(_join_tiles(whole.withColumn("block", block), threshold))
+        links.append(_join_in_tiles(whole, threshold, block_shingles))
         members = placed.join(divided, "region", "semi")
         members = members.withColumn("region", F.xxhash64("region", "cell")).drop("cell")
 
@@ -225,8 +243,9 @@ def jaccard_components(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """Keep one row of each component of ``jaccard_components``: one with its least ``doc_id``.
 
-    Rows without a ``doc_id`` cannot be compared, and are dropped.
+    Rows without a ``doc_id`` link with nothing, and all stay.
     """
     components = jaccard_components(docs, **options)
     leaders = components.where("doc_id = component_id").select("doc_id")
-    return docs.join(leaders, "doc_id", "semi").dropDuplicates(["doc_id"])
+    kept = docs.join(leaders, "doc_id", "semi").dropDuplicates(["doc_id"])
+    return docs.where("doc_id IS NULL").unionByName(kept)

@@ -111,7 +111,7 @@ def test_odd_rows(spark):
 def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(odd_documents(spark))
     assert kept.columns == odd_documents(spark).columns
-    assert_rows(kept.select("doc_id"), zip({row[0] for row in ODD_ROWS} - {None, 4}))
+    assert_rows(kept.select("doc_id"), zip([None, *{row[0] for row in ODD_ROWS} - {4}]))
 
 
 def test_no_rows(spark):

@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from millrace.llm import queries
+from millrace.llm.__main__ import main
 from millrace.llm.packing import sequence_costs
 from millrace.llm.tables import load_table
 from millrace.session import materialize
@@ -64,12 +65,13 @@ def test_suffix_dedup(small):
     assert_rows(small.run(queries.suffix_dedup), expected)
 
 
-def test_bpe_round_trip(small):
+def test_bpe_round_trip_from_the_command_line(small, tmp_path):
     expected = [
         (n, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(text.encode()))
         for n, (text, ids) in enumerate(zip(small.texts, library_ids(small.texts)))
     ]
-    assert_rows(small.run(queries.bpe_round_trip), expected)
+    main(["bpe-round-trip", small.folder, "--output", str(tmp_path / "out")])
+    assert_rows(pq.read_table(tmp_path / "out"), expected)
 
 
 def test_license_scan(sample):
@@ -130,7 +132,7 @@ def test_the_pipeline_on_odd_rows(spark, small, tmp_path):
     odd_documents(spark).write.parquet(str(tmp_path / "documents.parquet"))
     small.labels[:0].to_parquet(tmp_path / "labels.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert_rows(packed.select("doc_id").distinct(), [(-(2**63),), (6,), (7,)])
+    assert_rows(packed.select("doc_id").distinct(), [(None,), (-(2**63),), (6,), (7,)])
 
 
 def test_the_pipeline_on_no_rows(spark, small, tmp_path):
