@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import ahocorasick
@@ -19,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import blocks, list_array, offsets_of
+from millrace.llm.arrays import blocks, list_array, offsets_of, struct_array, unpack_lists
 from millrace.llm.pretokenize import piece_offsets
-from millrace.llm.tables import spread
+from millrace.llm.tables import spread, with_fields
 from millrace.llm.text import cut_bytes, slices, text_bytes
 
 # Bounds on what an encoder remembers: entries in each table, and the bytes of a remembered piece.
@@ -195,23 +196,50 @@ def decoded_text(ids: Column, vocabulary: Vocabulary) -> Column:
     return decode(ids)
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the ``token_ids`` of each whole text, without added tokens, and ``n_tokens``.
-
-    A null or empty text has no tokens, and bytes that are no UTF-8 count as replacement characters.
-    Each row is encoded on its own. Other columns are kept, except those named like the new ones.
-    """
+def _encoded(
+    docs: DataFrame, vocabulary: Vocabulary, finish: Callable[
+        [pa.ListArray], pa.Array
+    ], returns: str
+) -> Column:
+    """What ``finish`` makes of the token ids of ``text``."""
     shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": vars(vocabulary)})
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf(returns)
     def encode(texts: pa.Array) -> pa.Array:
         # A worker keeps a broadcast value from task to task, and with it the encoder's tables.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(Vocabulary(**shared.value["vocabulary"]))
         encoder = shared.value["encoder"]
-        return pa.concat_arrays([encoder.encode(texts[rows]) for rows in slices(texts)])
+        return pa.concat_arrays([finish(encoder.encode(texts[rows])) for rows in slices(texts)])
+
+    # Unless told that results may vary, Spark repeats the call for each function that uses them.
+    return encode.asNondeterministic()(F.make_valid_utf8("text"))
+
+
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the ``token_ids`` of each whole text, without added tokens, and ``n_tokens``.
 
-    # Unless told that results may vary, Spark repeats the call for each function that uses the ids.
-    ids = encode.asNondeterministic()(F.make_valid_utf8("text"))
+    A null or empty text has no tokens, and bytes that are no UTF-8 count as replacement characters.
+    Each row is encoded on its own. Other columns are kept, except those named like the new ones.
+    """
+    ids = _encoded(docs, vocabulary, lambda lists: lists, "array<int>")
     encoded = spread(docs).withColumn("token_ids", ids)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``n_tokens``, ``packed_ids`` and the text ``decoded`` from them, in a single pass.
+
+    The ids are packed as trainers read them, as little-endian unsigned 32-bit integers. Odd rows
+    are treated as in ``encode_documents``.
+    """
+
+    def pack_and_decode(lists: pa.ListArray) -> pa.StructArray:
+        ids, offsets = unpack_lists(lists)
+        packed = cut_bytes(ids.astype("<u4"), 4 * offsets).cast(pa.binary())
+        decoded = decode_lists(lists, vocabulary)
+        return struct_array(n_tokens=np.diff(offsets), packed_ids=packed, decoded=decoded)
+
+    schema = "n_tokens long, packed_ids binary, decoded string"
+    both = spread(docs).withColumn("decoded", _encoded(docs, vocabulary, pack_and_decode, schema))
+    return with_fields(both, F.col("decoded"), ["n_tokens", "packed_ids", "decoded"])

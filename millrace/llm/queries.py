@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import unpack_lists
-from millrace.llm.bpe import Vocabulary, decoded_text, encode_documents
+from millrace.llm.bpe import Vocabulary, encode_documents, round_trip
 from millrace.llm.cotraining import score_quality
 from millrace.llm.embedding_dedup import embedding_components
 from millrace.llm.jaccard_join import jaccard_components
@@ -28,16 +24,6 @@ def _held_out(folds: int, fold: int) -> Column:
     return remainder.eqNullSafe(fold).alias("held_out")
 
 
-def _ids_sha256(ids: Column) -> Column:
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        values, offsets = unpack_lists(lists)
-        runs = (values[start:end].astype("<u4") for start, end in zip(offsets, offsets[1:]))
-        return pa.array([hashlib.sha256(run).hexdigest() for run in runs], pa.string())
-
-    return digest(ids)
-
-
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose three-word shingles have a Jaccard similarity of 0.9 or more."""
     docs = load_table(spark, data_dir, "documents")
@@ -81,12 +67,11 @@ def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with byte-level BPE, decode it again, and give digests of both."""
-    vocabulary, ids = Vocabulary.load(), F.col("token_ids")
-    return encode_documents(load_table(spark, data_dir, "documents"), vocabulary).select(
+    return round_trip(load_table(spark, data_dir, "documents"), Vocabulary.load()).select(
         "doc_id",
         "n_tokens",
-        _ids_sha256(ids).alias("ids_sha256"),
-        F.sha2(decoded_text(ids, vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

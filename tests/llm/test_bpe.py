@@ -1,12 +1,20 @@
 import os
 import random
+import struct
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from millrace.llm.bpe import Encoder, Vocabulary, decode_lists, decoded_text, encode_documents
+from millrace.llm.bpe import (
+    Encoder,
+    Vocabulary,
+    decode_lists,
+    decoded_text,
+    encode_documents,
+    round_trip,
+)
 from tests.llm.corpus import ODD_ROWS, no_documents, odd_documents
 from tests.support import assert_rows
 
@@ -73,5 +81,13 @@ def test_odd_rows(spark, vocabulary):
     )
 
 
+def test_odd_rows_in_a_single_pass(spark, vocabulary):
+    both = round_trip(odd_documents(spark), vocabulary)
+    ids = library_ids([row[1] for row in ODD_ROWS])
+    packed = [struct.pack(f"<{len(own)}I", *own) for own in ids]
+    expected = zip(map(len, ids), packed, [row[1] or "" for row in ODD_ROWS])
+    assert_rows(both.select("n_tokens", "packed_ids", "decoded"), expected)
+
+
 def test_no_rows(spark, vocabulary):
     assert_rows(encode_documents(no_documents(spark), vocabulary), [])
