@@ -55,9 +55,8 @@ def in_step_order(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.diff(offsets)
     order = np.argsort(-lengths, kind="stable")
     steps = offsets_of(np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0))))
-    return steps[
-        ranges(np.zeros_like(lengths), lengths)
-    ] + np.repeat(np.argsort(order), lengths), steps
+    lanes = np.repeat(np.argsort(order), lengths)
+    return steps[ranges(np.zeros_like(lengths), lengths)] + lanes, steps
 
 
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:

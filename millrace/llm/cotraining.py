@@ -20,7 +20,7 @@ from pyspark.sql.types import NumericType
 from millrace.functions.columns import as_column
 from millrace.llm.arrays import changes, list_array, owners_of, sorted_distinct, unpack_lists
 from millrace.llm.learning import fit_logistic, linear
-from millrace.llm.tables import bounded_sample, labelled_sample, spread, stored_result
+from millrace.llm.tables import bounded_sample, labelled_sample, per_document, spread, stored_result
 from millrace.llm.text import BLANKS, Words, text_bytes, text_function
 from millrace.session import materialize
 
@@ -103,6 +103,14 @@ _VIEWS = {
 }
 
 
+def _labels(examples: pa.Table) -> np.ndarray:
+    return examples["label"].to_numpy()
+
+
+def _has_both_classes(examples: pa.Table) -> bool:
+    return len(examples["label"].unique()) == 2
+
+
 @dataclass(frozen=True)
 class _View:
     """A calibrated classifier on one view's column."""
@@ -114,22 +122,19 @@ class _View:
     def fit(cls, name: str, training: pa.Table, calibration: pa.Table) -> _View:
         """Fit, then rescale the logits by Platt's method if both classes are there to do it on."""
         as_matrix, penalty = _VIEWS[name]
-        labels = calibration["label"].to_numpy()
-        raw = cls(
-            name,
-            fit_logistic(
-                as_matrix(training[name].combine_chunks()), training["label"].to_numpy(), penalty
-            ),
-        )
-        if labels.all() or not labels.any():
-            return raw
-        slope, intercept = fit_logistic(
-            raw.logits(calibration[name].combine_chunks())[:, None], labels
+        weights = fit_logistic(
+            as_matrix(training[name].combine_chunks()), _labels(training), penalty
         )
-        return cls(name, slope * raw.weights + intercept * (np.arange(len(raw.weights))[::-1] == 0))
+        if _has_both_classes(calibration):
+            logits = linear(as_matrix(calibration[name].combine_chunks()), weights)
+            slope, intercept = fit_logistic(logits[:, None], _labels(calibration))
+            weights *= slope
+            weights[-1] += intercept
+        return cls(name, weights)
 
     def logits(self, lists: pa.ListArray) -> np.ndarray:
-        return linear(_VIEWS[self.name][0](lists), self.weights)
+        as_matrix, _ = _VIEWS[self.name]
+        return linear(as_matrix(lists), self.weights)
 
     def logit_column(self) -> Column:
         @F.arrow_udf("double")
@@ -140,26 +145,24 @@ class _View:
 
 
 def _lessons(
-    unlabelled: DataFrame, views: list[_View], confidence: float, most: int, draw: int
+    unlabelled: DataFrame, views: list[_View], confidence: float, most: int
 ) -> list[pa.Table]:
     """For each view, a sample of the documents that the other view labels with confidence."""
-    scored = unlabelled.withColumns({f"by_{view.name}": view.logit_column() for view in views})
     lessons = []
     for teacher in reversed(views):
-        logit = F.col(f"by_{teacher.name}")
-        sure = scored.where(F.abs(logit) >= float(np.log(confidence / (1 - confidence))))
+        logit = teacher.logit_column()
+        sure = unlabelled.where(F.abs(logit) >= float(np.log(confidence / (1 - confidence))))
         taught = sure.select("doc_id", *_VIEWS, (logit > 0).alias("label"))
-        lessons.append(bounded_sample(taught, F.xxhash64("doc_id", F.lit(draw)), most).toArrow())
+        lessons.append(bounded_sample(taught, F.col("doc_id"), most).toArrow())
     return lessons
 
 
 def _blend(views: list[_View], calibration: pa.Table) -> np.ndarray:
     """Weights for the views' logits: fitted if both classes are there, and else equal."""
-    labels = calibration["label"].to_numpy()
-    if labels.all() or not labels.any():
+    if not _has_both_classes(calibration):
         return np.array([0.5, 0.5, 0.0])
     logits = [view.logits(calibration[view.name].combine_chunks()) for view in views]
-    return fit_logistic(np.column_stack(logits), labels)
+    return fit_logistic(np.column_stack(logits), _labels(calibration))
 
 
 @stored_result
@@ -194,12 +197,11 @@ def score_quality(
     calibration, taught = known.filter(aside), [known.filter(~aside)] * len(_VIEWS)
     views = [_View.fit(name, rows, calibration) for name, rows in zip(_VIEWS, taught)]
 
-    unlabelled = materialize(
-        features.join(labels.dropna(subset="quality").select("doc_id"), "doc_id", "anti")
-    )
+    labelled = labels.dropna(subset="quality").select("doc_id")
+    unlabelled = materialize(features.join(per_document(labelled), "doc_id", "anti"))
     for number in range(rounds):
         pool = unlabelled.where(F.pmod(F.hash("doc_id"), F.lit(rounds)) == number)
-        lessons = _lessons(pool, views, confidence, lessons_per_round, number)
+        lessons = _lessons(pool, views, confidence, lessons_per_round)
         taught = [
             pa.concat_tables([rows, more.cast(rows.schema)]) for rows, more in zip(taught, lessons)
         ]

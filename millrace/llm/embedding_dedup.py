@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import is_finite
@@ -162,6 +162,38 @@ def _search_shards(rows: pa.Table, threshold: float, beam: int, target: float) -
     return pa.table({"vector": rows["vector"], "leader": rows["leader"], **found})
 
 
+def _vector_key() -> Column:
+    """A digest of label and vector, which is null for a row that can link with nothing."""
+    usable = F.forall("embedding", lambda x: x.isNotNull() & is_finite(x))
+    usable &= F.exists("embedding", lambda x: x != 0)
+    usable &= F.col("label").isNotNull() & F.col("vec_id").isNotNull()
+    return F.when(usable, F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256)))
+
+
+def _heavy_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group by space and ``keys``, in tasks that Spark does not merge for their few bytes."""
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 32)
+    return rows.repartition(tasks, *_SPACE, *keys).groupBy(*_SPACE, *keys)
+
+
+def _build_index(distinct: DataFrame, shard_vectors: int) -> DataFrame:
+    spaces = distinct.groupBy(*_SPACE).agg(F.ceil(F.count("*") / shard_vectors).alias("shards"))
+    shard = F.pmod(F.xxhash64("vector"), "shards")
+    dealt = look_up(distinct, spaces, _SPACE).withColumn("shard", shard)
+    schema = f"{dealt.schema.toDDL()}, node long, neighbors array<array<int>>"
+    return materialize(_heavy_groups(dealt, "shard").applyInArrow(_build_shard, schema))
+
+
+def _query_index(index: DataFrame, threshold: float, beam: int, min_recall: float) -> DataFrame:
+    def search(pair: pa.Table) -> pa.Table:
+        return _search_shards(pair, threshold, beam, min_recall)
+
+    others = index.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    pair = {"low": F.least("shard", "other"), "high": F.greatest("shard", "other")}
+    schema = "vector binary, leader long, links long, root long, recall double"
+    return materialize(_heavy_groups(others.withColumns(pair), *pair).applyInArrow(search, schema))
+
+
 @stored_result
 def embedding_components(
     vectors: DataFrame,
@@ -183,47 +215,17 @@ def embedding_components(
     """
     if not 0 < threshold <= 1 or min_recall > 1:
         raise ValueError("threshold must lie in (0, 1], and min_recall cannot exceed 1")
-    usable = F.forall("embedding", lambda x: x.isNotNull() & is_finite(x))
-    usable &= F.exists("embedding", lambda x: x != 0)
-    usable &= F.col("label").isNotNull() & F.col("vec_id").isNotNull()
-    digest = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))
-    rows = materialize(
-        vectors.select("vec_id", "label", "embedding", F.when(usable, digest).alias("vector"))
-    )
-    distinct = rows.dropna(subset="vector").groupBy("vector", "label", "embedding")
-    distinct = distinct.agg(
-        F.min("vec_id").cast("long").alias("leader"), F.count("*").alias("copies")
-    )
-    distinct = materialize(distinct.withColumn("dimensions", F.size("embedding")))
-
-    spaces = distinct.groupBy(*_SPACE).agg(F.ceil(F.count("*") / shard_vectors).alias("shards"))
-    dealt = look_up(distinct, spaces, _SPACE).withColumn(
-        "shard", F.pmod(F.xxhash64("vector"), "shards")
-    )
-    tasks = max(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), 32)
-    index = dealt.repartition(tasks, *_SPACE, "shard").groupBy(*_SPACE, "shard")
-    index = materialize(
-        index.applyInArrow(
-            _build_shard, f"{dealt.schema.toDDL()}, node long, neighbors array<array<int>>"
-        )
-    )
-
-    def search(pair: pa.Table) -> pa.Table:
-        return _search_shards(pair, threshold, beam, min_recall)
-
-    paired = index.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    paired = paired.withColumns(
-        {"low": F.least("shard", "other"), "high": F.greatest("shard", "other")}
-    )
-    paired = paired.repartition(tasks, *_SPACE, "low", "high").groupBy(*_SPACE, "low", "high")
-    found = paired.applyInArrow(
-        search, "vector binary, leader long, links long, root long, recall double"
-    )
-    found = materialize(found)
-
-    totals = found.groupBy("vector").agg(
-        F.sum("links").alias("links"), F.min("recall").alias("recall")
+    rows = vectors.select("vec_id", "label", "embedding")
+    rows = materialize(rows.withColumn("vector", _vector_key()))
+    distinct = materialize(
+        rows.dropna(subset="vector")
+        .groupBy("vector", "label", "embedding")
+        .agg(F.min("vec_id").cast("long").alias("leader"), F.count("*").alias("copies"))
+        .withColumn("dimensions", F.size("embedding"))
     )
+    found = _query_index(_build_index(distinct, shard_vectors), threshold, beam, min_recall)
+    by_vector = found.groupBy("vector")
+    totals = by_vector.agg(F.sum("links").alias("links"), F.min("recall").alias("recall"))
     totals = totals.join(distinct.select("vector", "leader", "copies"), "vector")
     counted = materialize(look_up(rows.select("vec_id", "vector"), totals, ["vector"]))
     links = found.select("leader", "root").union(counted.select("vec_id", "leader"))

@@ -107,14 +107,10 @@ class Network:
         classes = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
         scores, pull = _softmax_layer(weights.classes, biased, classes, slopes and slopes.classes)
         for number in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(self.class_bounds) > 1)):
-            ids, some = slice(*self.class_bounds[number : number + 2]), slice(
-                *cuts[number : number + 2]
-            )
-            within, more = _softmax_layer(
-                weights.words[ids], biased[
-                    :, some
-                ], targets[some] - ids.start, slopes and slopes.words[ids]
-            )
+            ids = slice(*self.class_bounds[number : number + 2])
+            some = slice(*cuts[number : number + 2])
+            layer, slope = weights.words[ids], slopes and slopes.words[ids]
+            within, more = _softmax_layer(layer, biased[:, some], targets[some] - ids.start, slope)
             scores[some] += within
             if slopes:
                 pull[:, some] += more

@@ -88,9 +88,8 @@ class Graph:
 
     def _insert(self, batch: slice, level: int, beam: int) -> None:
         """Link newcomers to nodes that a search finds, or that precede them in their batch."""
-        layer, new, vectors = self.layers[level], np.arange(batch.start, batch.stop), self.vectors[
-            batch
-        ]
+        layer, new = self.layers[level], np.arange(batch.start, batch.stop)
+        vectors = self.vectors[batch]
         degree, earlier = layer.shape[1] // 2, new < new[:, None]
         nodes, scores = np.where(earlier, new, -1), np.where(earlier, vectors @ vectors.T, -np.inf)
         if batch.start:

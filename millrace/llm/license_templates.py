@@ -86,9 +86,6 @@ NEAR_MISSES = [
 
 def standard_templates() -> list[tuple[str, str]]:
     """``(family, wording)`` for every notice, and for every name in every grant."""
-    grants = [
-        (
-            family, grant.format(name)
-        ) for family in NAMES for name in NAMES[family] for grant in GRANTS
-    ]
+    named = [(family, name) for family, names in NAMES.items() for name in names]
+    grants = [(family, grant.format(name)) for family, name in named for grant in GRANTS]
     return grants + [(family, notice) for family in NOTICES for notice in NOTICES[family]]

@@ -7,6 +7,7 @@ family counts once the paragraph also holds most of one of that family's templat
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -104,9 +105,8 @@ class LicenseModel:
         data, offsets = text_bytes(texts)
         cuts = _paragraph_offsets(data, offsets)
         features, bounds = self.grams.find(cut_bytes(data, cuts))
-        logits = run_sums(
-            self.weights.take(features, axis=0), bounds, np.float32
-        ) + self.weights[-1]
+        logits = run_sums(self.weights.take(features, axis=0), bounds, np.float32)
+        logits += self.weights[-1]
         named = np.flatnonzero(logits.argmax(axis=1))
         chances = softmax(logits[named].astype(float))
         family, probability = chances.argmax(axis=1), chances.max(axis=1)
@@ -163,13 +163,11 @@ def _fit(grams: _Grams, texts: Sequence[str], targets: np.ndarray) -> np.ndarray
     smoothed = 0.995 * truth[held_out] + 0.005 / truth.shape[1]
 
     def loss(choice: tuple[float, float]) -> float:
-        return -(
-            smoothed * np.log(softmax((logits + choice[1] * unknown) / choice[0]) + 1e-300)
-        ).sum()
+        temperature, shift = choice
+        chances = softmax((logits + shift * unknown) / temperature)
+        return -(smoothed * np.log(chances + 1e-300)).sum()
 
-    choices = [
-        (heat, shift) for heat in np.geomspace(0.4, 2.5, 9) for shift in np.arange(-3, 3.1, 0.5)
-    ]
+    choices = itertools.product(np.geomspace(0.4, 2.5, 9), np.linspace(-3, 3, 13))
     temperature, shift = min(choices, key=loss)
     weights[-1] += shift * unknown
     return (weights / temperature).astype(np.float32)
@@ -221,14 +219,11 @@ def scan_licenses(
         lambda texts: model.scan(texts, min_probability, min_similarity), _FINDINGS
     )
     confirmed = F.filter("license_findings", lambda finding: finding.confirmed)
-    likeliest = F.array_max(
-        F.transform(
-            confirmed, lambda f: F.struct(f.probability.alias("p"), f.family.alias("family"))
-        )
-    )
+    families = confirmed["family"].alias("family")
+    likeliest = F.array_max(F.arrays_zip(confirmed["probability"], families))
     return (
         spread(docs)
         .withColumn("license_findings", scan(F.col("text")))
-        .withColumn("licenses", F.sort_array(F.array_distinct(confirmed["family"])))
+        .withColumn("licenses", F.sort_array(F.array_distinct(families)))
         .withColumn("license", F.coalesce(likeliest["family"], F.lit(UNKNOWN)))
     )

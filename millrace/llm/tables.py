@@ -56,6 +56,14 @@ def stored_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def per_document(side: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join whose rows grow in number with the corpus.
+
+    It is shuffled at every size, never broadcast. Joining by hash spares the wide side a sort.
+    """
+    return side.hint("shuffle_hash")
+
+
 def with_fields(rows: DataFrame, record: Column, names: list[str]) -> DataFrame:
     """Add the fields ``names`` of a struct as columns, replacing columns of the same names."""
     return rows.withColumns({name: record[name] for name in names})
