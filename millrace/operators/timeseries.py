@@ -101,6 +101,7 @@ def look_back(
     return (
         _in_blocks(rows, time, block)
         .withColumn("_host", F.explode(hosts))
+        .repartition(*series)
         .withColumns({name: column.over(series) for name, column in columns.items()})
         .where(F.col("_host") == F.col("_block"))
         .drop("_at", "_block", "_host")

@@ -60,7 +60,7 @@ def _cuts(files: DataFrame, store: fs.FileSystem, quoted: bool, block_bytes: int
     count of quotes in the earlier blocks then picks the right answer.
     """
 
-    def survey(location: str, start: int) -> dict:
+    def scan_block(location: str, start: int) -> dict:
         with store.open_input_file(location) as file:
             data = np.frombuffer(file.read_at(block_bytes, start), np.uint8)
         quotes, breaks = np.flatnonzero((data == ord('"')) & quoted), np.flatnonzero(data == 10)
@@ -69,18 +69,18 @@ def _cuts(files: DataFrame, store: fs.FileSystem, quoted: bool, block_bytes: int
         return {"quotes": len(quotes), "cases": ends}
 
     @F.arrow_udf("quotes bigint, cases array<struct<lines: bigint, end: bigint>>")
-    def survey_all(locations: pa.Array, starts: pa.Array) -> pa.Array:
+    def scan_blocks(locations: pa.Array, starts: pa.Array) -> pa.Array:
         case = pa.struct({"lines": pa.int64(), "end": pa.int64()})
-        found = map(survey, locations.to_pylist(), starts.to_pylist())
+        found = map(scan_block, locations.to_pylist(), starts.to_pylist())
         return pa.array(found, pa.struct({"quotes": pa.int64(), "cases": pa.list_(case)}))
 
     last = F.greatest(F.col("size") - block_bytes, F.lit(0))
     starts = F.explode(F.sequence(F.lit(0), last, F.lit(block_bytes)))
     blocks = deal_by_size(files.where(last > 0).withColumn("block", starts), F.lit(block_bytes))
-    surveyed = blocks.withColumn("seen", survey_all("location", "block"))
+    scanned = blocks.withColumn("seen", scan_blocks("location", "block"))
     so_far = Window.partitionBy("location").orderBy("block")
     inside = (F.sum("seen.quotes").over(so_far) - F.col("seen.quotes")) % 2
-    cases = surveyed.withColumn("case", F.get("seen.cases", inside.cast("int")))
+    cases = scanned.withColumn("case", F.get("seen.cases", inside.cast("int")))
     lines = F.sum("case.lines").over(so_far).alias("lines")
     return cases.select(*files.columns, "case.end", lines).dropna(subset="end")
 

@@ -14,6 +14,7 @@ from millrace.operators.ranking import latest_per_group
 from millrace.plans.run_logs.attempts import (
     ATTEMPT,
     RECORD,
+    RUN,
     TASK_RUN,
     as_bits,
     count_bits,
@@ -27,6 +28,9 @@ from millrace.streaming.incremental import day_partition, first_arrivals, keep_c
 
 _HALF_HOUR_US = 30 * MINUTE_US
 
+# Runs without a logical time are dealt over this many partitions.
+_UNDATED_PARTITIONS = 64
+
 
 def _highest_attempts(words: DataFrame) -> DataFrame:
     attempts = summarize_words(words).select(
@@ -40,7 +44,8 @@ def update_task_states(logs: DataFrame, folder: str) -> DataFrame:
 
     ``<folder>/words`` remembers which records have been seen, at one bit each.
     """
-    run_day = day_partition(utc_date(logical_time()))
+    undated = -1 - F.pmod(F.hash(*RUN), F.lit(_UNDATED_PARTITIONS))
+    run_day = F.coalesce(day_partition(utc_date(logical_time())), undated)
     words = VersionedTable(logs.sparkSession, f"{folder}/words", run_day)
     states = VersionedTable(logs.sparkSession, f"{folder}/states", run_day)
     return keep_derived(as_bits(logs), folder, words, merge_words, states, _highest_attempts)

@@ -6,6 +6,7 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from millrace.plans.employees.jobs import open_employees
 from millrace.session import shared_folder
@@ -68,13 +69,20 @@ class Inbox:
 
 
 def crash_after_every_commit(monkeypatch):
-    move = Folder.move
+    """Crash after each commit, and after the first rows are added to a quarantine."""
+    move, write, appends = Folder.move, DataFrameWriter.parquet, itertools.count()
+
+    def write_and_crash(*arguments, mode=None, **options):
+        write(*arguments, mode=mode, **options)
+        if mode == "append" and next(appends) == 0:
+            raise RuntimeError("made-up crash")
 
     def move_and_crash(*arguments):
         move(*arguments)
         raise RuntimeError("made-up crash")
 
     monkeypatch.setattr(Folder, "move", move_and_crash)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_crash)
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
