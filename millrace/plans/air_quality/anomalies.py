@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.lookup import look_up
@@ -27,45 +27,38 @@ _NOISE_VARIANCE = 0.05**2
 _BLAME_DEVIATIONS = 4
 
 
-def _as_matrix(lists: pa.Array, width: int) -> np.ndarray:
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-
-
-def _misfits(
-    places: np.ndarray, values: np.ndarray, entries: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's squared distance over the values it has, and each value's given the others."""
-    present = ~np.isnan(values)
-    # Rows of one place that have the same measures share one inverted matrix.
-    cases = places * 2**_WIDTH + present @ 2 ** np.arange(_WIDTH)
-    _, examples, case_of_row = np.unique(cases, return_index=True, return_inverse=True)
-    rows, columns = _UPPER_TRIANGLE
-    covariance = np.empty((len(examples), _WIDTH, _WIDTH))
-    covariance[:, rows, columns] = covariance[:, columns, rows] = entries[examples]
-    covariance *= present[examples, :, None] & present[examples, None, :]
-    precision = np.linalg.inv(covariance + _NOISE_VARIANCE * np.eye(_WIDTH))[case_of_row]
-    values = np.nan_to_num(values)
-    pull = np.einsum("nij,nj->ni", precision, values)
-    each = np.where(present, pull**2 / np.einsum("nii->ni", precision), -1)
-    return np.einsum("ni,ni->n", pull, values), each
-
-
-def _score_batch(locations: pa.Array, departures: pa.Array, covariances: pa.Array) -> pa.Array:
-    places = locations.dictionary_encode().indices.to_numpy().astype(np.int64)
-    values = _as_matrix(departures, _WIDTH)
-    entries = _as_matrix(covariances, len(_UPPER_TRIANGLE[0]))
-    distance, among_all = _misfits(places, values, entries)
-    # A faulty pollutant drags the indexes along and would be covered by them, so pollutants are
-    # first held against each other alone.
-    pollutants = np.where(np.isin(MEASURES, POLLUTANTS), values, np.nan)
-    _, among_pollutants = _misfits(places, pollutants, entries)
-    stands_out = among_pollutants.max(axis=1, keepdims=True) > _BLAME_DEVIATIONS**2
-    suspect = np.where(stands_out, among_pollutants, among_all).argmax(axis=1)
-    return pa.StructArray.from_arrays(
-        [distance, suspect.astype(np.int32)], ["squared_distance", "suspect"]
+def _precisions(covariances: pa.Array, present: pa.Array) -> pa.Array:
+    """Each covariance inverted over its ``present`` measures, which may be only the first few."""
+    present = present.flatten().to_numpy(zero_copy_only=False).reshape(len(covariances), -1)
+    width, (rows, columns) = present.shape[1], _UPPER_TRIANGLE
+    matrices = np.empty((len(present), _WIDTH, _WIDTH))
+    entries = covariances.flatten().to_numpy().reshape(len(present), -1)
+    matrices[:, rows, columns] = matrices[:, columns, rows] = entries
+    matrices = matrices[:, :width, :width] * (present[:, :, None] & present[:, None, :])
+    inverses = np.linalg.inv(matrices + _NOISE_VARIANCE * np.eye(width))
+    return pa.FixedSizeListArray.from_arrays(inverses.ravel(), width**2).cast(
+        pa.list_(pa.float64())
     )
 
 
+def _pulls(precision: str, width: int) -> list[str]:
+    """SQL for each element of the product of a flat precision matrix with the departures."""
+    return [
+        " + ".join(f"{precision}[{row * width + at}] * filled[{at}]" for at in range(width))
+        for row in range(width)
+    ]
+
+
+def _worst_misfit(precision: str, width: int) -> Column:
+    """The ``measure`` that lies the most ``deviations`` from what the others imply."""
+    misfits = [
+        f"named_struct('deviations', if(present[{row}], abs({pull}) / "
+        f"sqrt({precision}[{row * (width + 1)}]), -1), 'measure', '{MEASURES[row]}')"
+        for row, pull in enumerate(_pulls(precision, width))
+    ]
+    return F.greatest(*map(F.expr, misfits))
+
+
 def _departures(snapshots: DataFrame) -> DataFrame:
     """Each measure less its usual value at that hour, on a log-like scale that takes negatives."""
     levels = current_readings(snapshots).select(
@@ -103,18 +96,31 @@ def score_readings(snapshots: DataFrame, threshold: float = 5.0) -> DataFrame:
     is. ``suspect_measure`` then names the likely culprit.
     """
     departures = materialize(_departures(snapshots))
-    score_batch = F.arrow_udf(_score_batch, "squared_distance double, suspect int")
-    fitted = (
-        look_up(departures, _covariances(departures), LOCATION)
-        .withColumn("measures", F.size(F.array_compact("departures")))
-        .where(F.col("measures") > 0)
-        .withColumn("fit", score_batch("location_id", "departures", "covariance"))
+    readings = departures.withColumns(
+        {
+            "measures": F.size(F.array_compact("departures")),
+            "present": F.transform("departures", lambda part: part.isNotNull()),
+            "filled": F.transform("departures", lambda part: F.zeroifnull(part)),
+        }
+    ).where(F.col("measures") > 0)
+    # Readings of one location that have the same measures share their inverted matrices.
+    case, invert = [*LOCATION, "present"], F.arrow_udf(_precisions, "array<double>")
+    models = look_up(readings.select(*case).distinct(), _covariances(departures), LOCATION).select(
+        *case,
+        invert("covariance", "present").alias("of_all"),
+        invert("covariance", F.slice("present", 1, len(POLLUTANTS))).alias("of_pollutants"),
     )
+    fitted = look_up(readings, models, case)
+    terms = [f"filled[{row}] * ({pull})" for row, pull in enumerate(_pulls("of_all", _WIDTH))]
     # The Wilson-Hilferty transform maps a chi-square value to a standard normal one.
     spread = 2 / (9 * F.col("measures"))
-    root = F.cbrt(F.col("fit.squared_distance") / F.col("measures"))
+    root = F.cbrt(F.expr(" + ".join(terms)) / F.col("measures"))
     score = (root - 1 + spread) / F.sqrt(spread)
-    misfit = F.when(score > threshold, F.lit(list(MEASURES))[F.col("fit.suspect")])
+    # A faulty pollutant drags the indexes along and would be covered by them, so pollutants are
+    # first held against each other alone.
+    pollutant = _worst_misfit("of_pollutants", len(POLLUTANTS))
+    worst = F.when(pollutant["deviations"] > _BLAME_DEVIATIONS, pollutant)
+    misfit = F.when(score > threshold, worst.otherwise(_worst_misfit("of_all", _WIDTH))["measure"])
     suspect = F.coalesce("negative", misfit)
     return fitted.select(
         *READING_KEY,
