@@ -20,7 +20,7 @@ from millrace.plans.air_quality.responses import (
     is_usable,
     unusable_responses,
 )
-from millrace.plans.air_quality.series import daily_stats
+from millrace.plans.air_quality.series import all_current_readings, daily_stats
 from millrace.session import materialize
 from millrace.sources.catalog import replace_table
 from millrace.sources.datasets import SCHEMAS, columns_of
@@ -116,7 +116,8 @@ def merge_responses(responses: DataFrame, base: str) -> DataFrame:
 
 def analyze(spark: SparkSession, base: str) -> DataFrame:
     """Replace ``<base>/daily_stats`` with statistics of the stored snapshots, and return them."""
-    return replace_output(daily_stats(read_snapshots(spark, base)), f"{base}/daily_stats")
+    readings = all_current_readings(read_snapshots(spark, base))
+    return replace_output(daily_stats(readings), f"{base}/daily_stats")
 
 
 def ingest(responses: DataFrame, base: str, dates: Sequence[dt.date] | None = None) -> DataFrame:

@@ -77,7 +77,7 @@ def air_quality_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def air_quality_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily coverage, mean, minimum and maximum of every measure at every location."""
-    return series.daily_stats(_snapshots(spark, data_dir))
+    return series.daily_stats(series.current_readings(_snapshots(spark, data_dir)))
 
 
 def air_quality_rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.timeseries import TrailingMean, fill_gaps, look_back, stretches
@@ -55,7 +55,13 @@ def compacted(snapshots: DataFrame) -> DataFrame:
     return current_readings(snapshots, dates.alias("snapshots"))
 
 
-def daily_stats(snapshots: DataFrame) -> DataFrame:
+def all_current_readings(snapshots: DataFrame) -> DataFrame:
+    """``current_readings`` for snapshots that may hold a time twice: each distinct row counts."""
+    newest = F.max("logical_date").over(Window.partitionBy(*READING_KEY))
+    return snapshots.withColumn("newest", newest).where("logical_date = newest").distinct()
+
+
+def daily_stats(readings: DataFrame) -> DataFrame:
     """Coverage, mean, minimum and maximum for each location, date and measure."""
     stats = [
         F.struct(
@@ -68,8 +74,7 @@ def daily_stats(snapshots: DataFrame) -> DataFrame:
         for name in MEASURES
     ]
     return (
-        current_readings(snapshots)
-        .groupBy("location_id", reading_date())
+        readings.groupBy("location_id", reading_date())
         .agg(F.array(*stats).alias("stats"))
         .select("location_id", "reading_date", F.inline("stats"))
     )
