@@ -5,7 +5,6 @@ import struct
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from millrace.llm.bpe import (
     Encoder,
@@ -15,19 +14,11 @@ from millrace.llm.bpe import (
     encode_documents,
     round_trip,
 )
+from tests.llm.brute_force import library_ids, library_tokenizer
 from tests.llm.corpus import ODD_ROWS, no_documents, odd_documents
 from tests.support import assert_rows
 
 
-def library_tokenizer():
-    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-
-
-def library_ids(texts):
-    encodings = library_tokenizer().encode_batch([t or "" for t in texts], add_special_tokens=False)
-    return [encoding.ids for encoding in encodings]
-
-
 @pytest.fixture(scope="module")
 def vocabulary():
     return Vocabulary.load()

@@ -4,18 +4,10 @@ import numpy as np
 
 from millrace.llm.arrays import unite
 from millrace.llm.components import connected_components
+from tests.llm.brute_force import least_reachable
 from tests.support import assert_rows, frame
 
 
-def least_reachable(nodes, links):
-    group = {node: {node} for node in nodes}
-    for left, right in links:
-        if group[left] is not group[right]:
-            joined = group[left] | group[right]
-            group.update(dict.fromkeys(joined, joined))
-    return {node: min(members) for node, members in group.items()}
-
-
 def test_uniting_in_a_task_finds_the_least_member():
     links = np.random.default_rng(0).integers(300, size=(200, 2))
     expected = least_reachable(range(300), links.tolist())

@@ -3,7 +3,7 @@ import pytest
 
 from millrace.llm.embedding_dedup import Shard, embedding_components
 from millrace.llm.hnsw import Graph
-from tests.llm.test_components import least_reachable
+from tests.llm.brute_force import least_reachable
 from tests.support import assert_rows, frame
 
 EMBEDDINGS = "vec_id long, embedding array<float>, label int, vector string, shard string"

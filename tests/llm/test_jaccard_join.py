@@ -10,36 +10,11 @@ from millrace.llm import voronoi
 from millrace.llm.arrays import offsets_of
 from millrace.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from millrace.llm.shingles import shingle_sets, signatures
-from tests.llm.corpus import (
-    ODD_ROWS,
-    documents,
-    edited,
-    lowered_words,
-    no_documents,
-    odd_documents,
-    prose,
-)
-from tests.llm.test_components import least_reachable
+from tests.llm.brute_force import jaccard_groups, shingles_of
+from tests.llm.corpus import ODD_ROWS, documents, edited, no_documents, odd_documents, prose
 from tests.support import assert_rows
 
 
-def shingles_of(text, width):
-    words = lowered_words(text)
-    starts = range(max(len(words) - width + 1, bool(words)))
-    return {tuple(words[start : start + width]) for start in starts}
-
-
-def brute_force(texts, width, threshold):
-    sets = [shingles_of(text, width) for text in texts]
-    links = [
-        (i, j)
-        for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2)
-        if a and len(a & b) >= threshold * len(a | b)
-    ]
-    least = least_reachable(range(len(texts)), links)
-    return [(number, len(sets[number]), least[number]) for number in least]
-
-
 def drifting(seed, count):
     """Texts of which each is close to the next, and the last far from the first."""
     return list(
@@ -84,7 +59,7 @@ def test_every_linked_pair_shares_a_cell_and_recursion_is_exact(seed):
     assert (held.T @ held)[linked].all()
     assert voronoi.pays_off(np.square(held.sum(axis=1)).sum(), len(sets))
     joined = voronoi.join_region(sets, np.arange(len(sets)), threshold)
-    assert joined.tolist() == [row[2] for row in brute_force(texts, 3, threshold)]
+    assert joined.tolist() == [row[2] for row in jaccard_groups(texts, 3, threshold)]
 
 
 @pytest.mark.parametrize(
@@ -93,7 +68,7 @@ def test_every_linked_pair_shares_a_cell_and_recursion_is_exact(seed):
 def test_components_equal_brute_force(spark, width, threshold, block_shingles):
     texts = mixed_texts()
     found = jaccard_components(documents(spark, texts), width, float(threshold), block_shingles)
-    assert_rows(found, brute_force(texts, width, Fraction(threshold)))
+    assert_rows(found, jaccard_groups(texts, width, Fraction(threshold)))
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):

@@ -1,27 +1,18 @@
 import math
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
 
 from millrace.llm.gru import END, Network
 from millrace.llm.lm_scoring import score_documents, train_recurrent_model
-from tests.llm.corpus import ODD_ROWS, documents, lowered_words, no_documents, odd_documents, prose
+from tests.llm.brute_force import base_scores
+from tests.llm.corpus import ODD_ROWS, documents, no_documents, odd_documents, prose
 from tests.support import assert_rows
 
 BASE = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"]
 
 
-def base_scores(training, texts):
-    counts = Counter(token for text in training for token in [*lowered_words(text), None])
-    total = counts.total()
-    for text in texts:
-        found = [counts[token] for token in [*lowered_words(text), None]]
-        score = sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in found)
-        yield len(found), sum(map(bool, found)), total, score
-
-
 @pytest.fixture
 def small():
     """A network over twelve ids with large random weights."""

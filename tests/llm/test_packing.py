@@ -1,36 +1,14 @@
 import random
-from collections import defaultdict
 
 import numpy as np
 
 from millrace.llm.packing import best_fit, downsize, pack_documents, sequence_costs
+from tests.llm.brute_force import assert_sound_packing
 from tests.support import assert_rows, frame
 
 SIZES = "doc_id long, n_tokens long, row string, piece string, shard string"
 
 
-def assert_sound(pieces, sizes, lengths):
-    """Every token is placed once, and sequences have no gaps. Returns the share that is filled."""
-    of_document, of_sequence = defaultdict(list), defaultdict(list)
-    for piece in pieces:
-        of_document[piece.doc_id].append((piece.token_start, piece.n_tokens))
-        if piece.n_tokens:
-            sequence = (piece.sequence_id, piece.sequence_tokens, piece.sequence_length)
-            of_sequence[sequence].append((piece.sequence_offset, piece.n_tokens))
-
-    def tiled(parts):
-        starts, counts = zip(*sorted(parts))
-        assert list(starts) == np.cumsum([0, *counts[:-1]]).tolist()
-        return sum(counts)
-
-    assert {doc_id: tiled(parts) for doc_id, parts in of_document.items()} == sizes
-    assert all(len(of_document[n]) == 1 for n, size in sizes.items() if size <= max(lengths))
-    assert len({sequence[0] for sequence in of_sequence}) == len(of_sequence)
-    for (_, tokens, length), parts in of_sequence.items():
-        assert tiled(parts) == tokens and length == min(n for n in lengths if n >= tokens)
-    return sum(sizes.values()) / sum(sequence[2] for sequence in of_sequence)
-
-
 def test_an_item_goes_where_it_leaves_least_room():
     assert best_fit([7, 4, 4, 2], {10: 1}) == ([0, 1, 1, 1], [0, 0, 4, 8])
 
@@ -49,7 +27,7 @@ def test_many_shards_place_every_token_with_little_padding(spark):
     chance = random.Random(0)
     sizes = {number: int(chance.lognormvariate(6.5, 1.2)) for number in range(3000)}
     packed = pack_documents(frame(spark, SIZES, sizes.items()), shard_pieces=700)
-    assert assert_sound(packed.collect(), sizes, sequence_costs()) > 0.99
+    assert assert_sound_packing(packed.collect(), sizes, sequence_costs()) > 0.99
 
 
 def test_odd_rows(spark):

@@ -1,47 +1,23 @@
 import random
 import re
-from collections import Counter
 
 import numpy as np
 
 from millrace.llm.decision_list import Condition, DecisionList, covers, learn_decision_list
 from millrace.llm.quality_rules import COUNTS, apply_quality_rules, learn_quality_rules
-from tests.llm.corpus import (
-    ODD_ROWS,
-    documents,
-    labels_of,
-    no_documents,
-    odd_documents,
-    prose,
-    words_of,
-)
+from tests.llm.brute_force import base_counts
+from tests.llm.corpus import ODD_ROWS, documents, labels_of, no_documents, odd_documents, prose
 from tests.support import assert_rows, physical_plan
 
 BASE = ["doc_id", *COUNTS[:5], "base_failed"]
 
 
-def brute_force(text):
-    words = words_of(text)
-    windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
-    counts = Counter(windows)
-    repeated = {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(8)}
-    lines = [line for line in (text or "").split("\n") if words_of(line)]
-    return (
-        len(words),
-        sum(map(len, words)),
-        len(re.findall("[#*$%&|<>]", text or "")),
-        len(lines) - len(set(lines)),
-        len(repeated),
-        len(words) < 20 or 100 * len(repeated) > 30 * len(words),
-    )
-
-
 def test_counts_equal_brute_force(spark):
     chance = random.Random(0)
     parts = ["a "] * 12 + ["A ", "a\n", "\r\n", "\x0b", "#|\n", "é 🚚 "]
     texts = ["".join(chance.choices(parts, k=size % 70)) for size in range(500)]
     judged = apply_quality_rules(documents(spark, texts), DecisionList(()))
-    assert_rows(judged.select(BASE), [(n, *brute_force(text)) for n, text in enumerate(texts)])
+    assert_rows(judged.select(BASE), [(n, *base_counts(text)) for n, text in enumerate(texts)])
 
 
 def test_the_base_rule_at_its_bounds(spark):
@@ -90,7 +66,7 @@ def test_odd_rows(spark):
     rules = learn_quality_rules(
         docs, labels_of(spark, [(6, 1), (6, 0), (7, None), (None, 1), (0, 0)])
     )
-    expected = [(row[0], *brute_force(row[1]), not brute_force(row[1])[-1]) for row in ODD_ROWS]
+    expected = [(row[0], *base_counts(row[1]), not base_counts(row[1])[-1]) for row in ODD_ROWS]
     assert_rows(apply_quality_rules(docs, rules).select(*BASE, "kept"), expected)
 
 

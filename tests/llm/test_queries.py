@@ -15,11 +15,15 @@ from millrace.llm.__main__ import main
 from millrace.llm.packing import sequence_costs
 from millrace.llm.tables import load_table
 from millrace.session import materialize
-from tests.llm import test_jaccard_join, test_quality_rules, test_suffix_dedup
+from tests.llm.brute_force import (
+    assert_sound_packing,
+    base_counts,
+    base_scores,
+    jaccard_groups,
+    library_ids,
+    without_repeats,
+)
 from tests.llm.corpus import no_documents, odd_documents
-from tests.llm.test_bpe import library_ids
-from tests.llm.test_lm_scoring import base_scores
-from tests.llm.test_packing import assert_sound
 from tests.support import assert_rows
 
 
@@ -52,12 +56,12 @@ def sha256(data):
 
 
 def test_jaccard_join(small):
-    expected = test_jaccard_join.brute_force(small.texts, 3, Fraction(9, 10))
+    expected = jaccard_groups(small.texts, 3, Fraction(9, 10))
     assert_rows(small.run(queries.jaccard_join), expected)
 
 
 def test_suffix_dedup(small):
-    results = test_suffix_dedup.brute_force(small.texts, 400)
+    results = without_repeats(small.texts, 400)
     expected = [
         (n, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept))
         for n, (text, (spans, kept)) in enumerate(zip(small.texts, results))
@@ -117,15 +121,15 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, small):
     identified, good, distinct, cut, packed = results
 
     assert len(good) < len(identified) and len(identified) > 0.97 * len(small.texts)
-    assert not any(test_quality_rules.brute_force(row.text)[-1] for row in good)
-    groups = test_jaccard_join.brute_force([row.text for row in good], 5, Fraction(4, 5))
+    assert not any(base_counts(row.text)[-1] for row in good)
+    groups = jaccard_groups([row.text for row in good], 5, Fraction(4, 5))
     assert distinct == [good[n] for n, _, least in groups if n == least] != good
-    rests = test_suffix_dedup.brute_force(
+    rests = without_repeats(
         [row.text for row in distinct], corpus_pipeline.REPEAT_BYTES
     )
     assert [row.text for row in cut] == [rest.decode(errors="ignore") for _, rest in rests if rest]
     sizes = {row.doc_id: len(ids) for row, ids in zip(cut, library_ids([row.text for row in cut]))}
-    assert assert_sound(packed, sizes, sequence_costs()) > 0.95
+    assert assert_sound_packing(packed, sizes, sequence_costs()) > 0.95
 
 
 def test_the_pipeline_on_odd_rows(spark, small, tmp_path):

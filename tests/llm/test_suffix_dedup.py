@@ -1,5 +1,4 @@
 import random
-import re
 from collections import Counter
 
 import numpy as np
@@ -8,28 +7,15 @@ from pyspark.sql import functions as F
 
 from millrace.llm.deep_shallow import sort_suffixes
 from millrace.llm.suffix_dedup import find_repeats, kept_bytes, remove_repeats
+from tests.llm.brute_force import without_repeats
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, no_documents, odd_documents, prose
 from tests.support import assert_rows, frame
 
 
-def brute_force(texts, length):
-    """For each text, its removed spans and its remaining bytes."""
-    datas = [(text or "").encode() for text in texts]
-    windows = [[hash(d[at : at + length]) for at in range(len(d) - length + 1)] for d in datas]
-    counts = Counter(window for own in windows for window in own)
-    for data, own in zip(datas, windows):
-        removed = bytearray(len(data))
-        for at, window in enumerate(own):
-            if counts[window] > 1:
-                removed[at : at + length] = b"x" * length
-        spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", removed)]
-        yield spans, bytes(byte for byte, gone in zip(data, removed) if not gone)
-
-
 def assert_like_brute_force(docs, rows, length, **options):
     found = find_repeats(docs, length, **options)
     kept = kept_bytes(F.col("text"), F.col("removed_spans"))
-    results = brute_force([row[1] for row in rows], length)
+    results = without_repeats([row[1] for row in rows], length)
     expected = [(row[0], *result) for row, result in zip(rows, results)]
     assert_rows(found.select("doc_id", "removed_spans", kept), expected)
 
