@@ -25,7 +25,7 @@ from millrace.llm import voronoi
 from millrace.llm.arrays import list_array, offsets_of, unite, unpack_lists
 from millrace.llm.components import with_components
 from millrace.llm.shingles import shingle_sets, signatures
-from millrace.llm.tables import spread, stored_result
+from millrace.llm.tables import per_document, spread, stored_result
 from millrace.llm.text import slices
 from millrace.operators.lookup import look_up
 from millrace.session import materialize
@@ -123,8 +123,9 @@ def _divide(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     pivots = chosen.select("region", every_block, "p.*", "slot").groupBy("region", "block")
+    block = F.pmod(F.xxhash64("shingles"), "blocks").alias("block")
     grouped = members.select(
-        "region", "block", "doc_id", "hub", "shingles"
+        "region", block, "doc_id", "hub", "shingles"
     ).groupBy("region", "block")
     return grouped.cogroup(pivots).applyInArrow(
         assign, "region long, doc_id long, shingles array<long>, hub long, cell long"
@@ -159,7 +160,9 @@ def _join_in_tiles(members: DataFrame, threshold: Fraction, block_shingles: int)
         F.ceil(F.max("weight")).alias("main"),
         F.ceil(F.sum("weight") - F.max("weight")).alias("rest"),
     )
-    sized = look_up(members, materialize(regions.where("rest > 0")), ["region"], "inner", True)
+    sized = look_up(
+        members, materialize(regions.where("rest > 0")), ["region"], "inner", stored=True
+    )
     draw, main, rest = F.xxhash64("shingles"), F.col("main"), F.col("rest")
     is_main = F.col("hub") == F.col("main_hub")
     block = F.when(is_main, rest + F.pmod(draw, main)).otherwise(F.pmod(draw, rest))
@@ -188,11 +191,10 @@ def _region_links(members: DataFrame, threshold: Fraction, block_shingles: int)
     A large region is replaced by its cells if that saves pairs. Otherwise it stays whole, keeps the
     links to the pivots that the attempt has found, and is joined in pairs of blocks.
     """
-    block = F.pmod(F.xxhash64("shingles"), "blocks")
     links = []
     while True:
         regions = _open_regions(members, block_shingles)
-        sized = look_up(members, regions, ["region"], "inner", True).withColumn("block", block)
+        sized = look_up(members, per_document(regions), ["region"], "inner", stored=True)
         links.append(_join_groups(sized.where("blocks = 1"), ["region"], threshold))
         if regions.where("blocks > 1").isEmpty():
             return functools.reduce(DataFrame.union, links)
@@ -230,9 +232,9 @@ def jaccard_components(
     sketches = _sketch(texts, shingle_words, similarity, with_sets=False)
     sketches = materialize(sketches.withColumn("row", F.monotonically_increasing_id()))
     candidates = _candidates(sketches)
-    originals = texts.join(candidates.where("doc_id = original"), "doc_id", "semi")
+    originals = texts.join(per_document(candidates.where("doc_id = original")), "doc_id", "semi")
     sets = materialize(_sketch(originals, shingle_words, similarity, with_sets=True))
-    members = sets.join(_starting_regions(sets), "doc_id")
+    members = sets.join(per_document(_starting_regions(sets)), "doc_id")
     members = members.select("region", "doc_id", F.col("doc_id").alias("hub"), "shingles")
     links = _region_links(materialize(members), similarity, block_shingles)
     return with_components(
@@ -247,5 +249,5 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """
     components = jaccard_components(docs, **options)
     leaders = components.where("doc_id = component_id").select("doc_id")
-    kept = docs.join(leaders, "doc_id", "semi").dropDuplicates(["doc_id"])
+    kept = docs.join(per_document(leaders), "doc_id", "semi").dropDuplicates(["doc_id"])
     return docs.where("doc_id IS NULL").unionByName(kept)
