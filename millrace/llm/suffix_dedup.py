@@ -226,11 +226,12 @@ def remove_repeats(docs: DataFrame, **options) -> DataFrame:
     A character that a span cuts in two goes as well, so the text stays valid. Rows without a span
     are left as they are. ``n_chars``, if present, follows the text.
     """
-    found, spans = find_repeats(docs, **options), F.col("removed_spans")
+    found = find_repeats(docs.withColumnRenamed("removed_spans", "_own_spans"), **options)
+    spans = F.col("removed_spans")
     rest = _remainder(F.col("text"), spans, lambda run: run.decode(errors="ignore").encode())
     touched = F.size(spans) > 0
     found = found.where(~touched | (removed_bytes(spans) < F.octet_length("text")))
     cut = found.withColumn("text", F.when(touched, rest.cast("string")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(touched, F.length("text")).otherwise(cut.n_chars))
-    return cut.drop("removed_spans")
+    return cut.drop("removed_spans").withColumnRenamed("_own_spans", "removed_spans")

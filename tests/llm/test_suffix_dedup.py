@@ -10,6 +10,7 @@ from millrace.llm.suffix_dedup import find_repeats, kept_bytes, remove_repeats
 from tests.llm.brute_force import without_repeats
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, no_documents, odd_documents, prose
 from tests.support import assert_rows, frame
+from tests.test_lost_work import losing_shuffle_output
 
 
 def assert_like_brute_force(docs, rows, length, **options):
@@ -60,8 +61,17 @@ def test_removal_leaves_valid_text_and_drops_emptied_rows(spark):
         (4, "clean", None, None, 7),
         (5,),
     ]
-    kept = remove_repeats(frame(spark, DOCUMENTS, rows)).select("doc_id", "text", "n_chars")
-    assert_rows(kept, [(1, "a!", 2), (2, "b?", 2), (4, "clean", 7), (5, None, None)])
+    docs = frame(spark, f"{DOCUMENTS}, removed_spans int", rows)
+    kept = remove_repeats(docs)
+    assert kept.dtypes == docs.dtypes
+    expected = [(1, "a!", 2), (2, "b?", 2), (4, "clean", 7), (5, None, None)]
+    assert_rows(kept.select("doc_id", "text", "n_chars"), expected)
+
+
+def test_lost_shuffle_output_changes_nothing(spark):
+    texts = [f"{prose(n, 50)} {prose(n % 7, 90)}" for n in range(40)]
+    with losing_shuffle_output(spark):
+        assert_like_brute_force(documents(spark, texts), list(enumerate(texts)), 400)
 
 
 def test_odd_rows(spark):
