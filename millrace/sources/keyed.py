@@ -57,8 +57,11 @@ class KeyedTable:
             changes = materialize(self._fold(changes))
             parts = self.versions.partitions_of(changes)
             stored = self.versions.read(parts)
+            # Inside a struct, a null in a key equals another.
+            key = F.struct(*quoted_all(self.keys))
+            changed, matches = changes.select(key.alias("_changed")), key == F.col("_changed")
             # With few changed keys these joins are broadcasts, and only those keys are folded.
-            known, others = (stored.join(changes, self.keys, how) for how in ("semi", "anti"))
+            known, others = (stored.join(changed, matches, how) for how in ("semi", "anti"))
             folded = self._fold(known.unionByName(changes, allowMissingColumns=True))
             merged = others.unionByName(folded).select(*quoted_all(stored.columns))
             self.versions.overwrite(merged, parts, batch)
