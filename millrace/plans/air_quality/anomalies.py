@@ -27,40 +27,52 @@ _NOISE_VARIANCE = 0.05**2
 _BLAME_DEVIATIONS = 4
 
 
-def _precisions(covariances: pa.Array, present: pa.Array) -> pa.Array:
-    """Each covariance inverted over its ``present`` measures, which may be only the first few."""
-    present = present.flatten().to_numpy(zero_copy_only=False).reshape(len(covariances), -1)
-    width, (rows, columns) = present.shape[1], _UPPER_TRIANGLE
-    matrices = np.empty((len(present), _WIDTH, _WIDTH))
-    entries = covariances.flatten().to_numpy().reshape(len(present), -1)
-    matrices[:, rows, columns] = matrices[:, columns, rows] = entries
-    matrices = matrices[:, :width, :width] * (present[:, :, None] & present[:, None, :])
-    inverses = np.linalg.inv(matrices + _NOISE_VARIANCE * np.eye(width))
-    return pa.FixedSizeListArray.from_arrays(inverses.ravel(), width**2).cast(
-        pa.list_(pa.float64())
-    )
-
-
-def _pulls(precision: str, width: int) -> list[str]:
-    """SQL for each element of the product of a flat precision matrix with the departures."""
-    return [
-        " + ".join(f"{precision}[{row * width + at}] * filled[{at}]" for at in range(width))
-        for row in range(width)
+def _precisions(width: int) -> Column:
+    """The ``covariance`` inverted over the ``present`` ones of the first ``width`` measures."""
+
+    @F.arrow_udf("array<double>")
+    def invert(covariances: pa.Array, masks: pa.Array) -> pa.Array:
+        present = (masks.to_numpy()[:, None] >> np.arange(width)) & 1
+        rows, columns = _UPPER_TRIANGLE
+        matrices = np.empty((len(present), _WIDTH, _WIDTH))
+        entries = covariances.flatten().to_numpy().reshape(len(present), -1)
+        matrices[:, rows, columns] = matrices[:, columns, rows] = entries
+        matrices = matrices[:, :width, :width] * (present[:, :, None] & present[:, None, :])
+        inverses = np.linalg.inv(matrices + _NOISE_VARIANCE * np.eye(width))
+        flat = pa.FixedSizeListArray.from_arrays(inverses.ravel(), width**2)
+        return flat.cast(pa.list_(pa.float64()))
+
+    return invert("covariance", "present")
+
+
+def _squared_distance(precision: str) -> Column:
+    """The departures' quadratic form, from the upper triangle of a flat, symmetric matrix."""
+    terms = [
+        f"{1 if row == at else 2} * {precision}[{row * _WIDTH + at}]"
+        f" * {MEASURES[row]} * {MEASURES[at]}"
+        for row, at in zip(*_UPPER_TRIANGLE)
     ]
+    return F.expr(" + ".join(terms))
 
 
 def _worst_misfit(precision: str, width: int) -> Column:
     """The ``measure`` that lies the most ``deviations`` from what the others imply."""
-    misfits = [
-        f"named_struct('deviations', if(present[{row}], abs({pull}) / "
-        f"sqrt({precision}[{row * (width + 1)}]), -1), 'measure', '{MEASURES[row]}')"
-        for row, pull in enumerate(_pulls(precision, width))
-    ]
-    return F.greatest(*map(F.expr, misfits))
+
+    def misfit(measure: Column, row: Column) -> Column:
+        weights = F.slice(precision, row * width + 1, width)
+        pulls = F.zip_with(weights, F.array(*MEASURES[:width]), lambda weight, part: weight * part)
+        pull = F.aggregate(pulls, F.lit(0.0), lambda total, more: total + more)
+        deviations = F.when(F.getbit("present", row) == 1, F.abs(pull) / F.sqrt(weights[row]))
+        return F.struct(deviations.alias("deviations"), measure.alias("measure"))
+
+    return F.array_max(F.transform(F.lit(list(MEASURES[:width])), misfit))
 
 
 def _departures(snapshots: DataFrame) -> DataFrame:
-    """Each measure less its usual value at that hour, on a log-like scale that takes negatives."""
+    """Each measure less its usual value at that hour, on a log-like scale that takes negatives.
+
+    ``present`` has one bit for each measure that the reading has.
+    """
     levels = current_readings(snapshots).select(
         *READING_KEY,
         F.hour("reading_time").alias("hour"),
@@ -71,21 +83,26 @@ def _departures(snapshots: DataFrame) -> DataFrame:
     cycles = levels.groupBy(*cycle_key).agg(
         *[F.avg(name).alias(f"usual_{name}") for name in MEASURES]
     )
-    departures = F.array(*[F.col(name) - F.col(f"usual_{name}") for name in MEASURES])
+    departures = [(F.col(name) - F.col(f"usual_{name}")).alias(name) for name in MEASURES]
+    present = sum(F.col(name).isNotNull().cast("int") * 2**bit for bit, name in enumerate(MEASURES))
     return look_up(levels, cycles, cycle_key).select(
-        *READING_KEY, "negative", departures.alias("departures")
+        *READING_KEY, "negative", present.alias("present"), *departures
     )
 
 
 def _covariances(departures: DataFrame) -> DataFrame:
-    parts = [F.col("departures")[index] for index in range(_WIDTH)]
+    """Each location's ``covariance``, once for each set of measures ``present`` in its readings."""
+    parts = [F.col(name) for name in MEASURES]
     # Dividing by each measure's own count, not each pair's, keeps the matrix positive semidefinite.
     counts = [F.greatest(F.count(part), F.lit(1)).cast("double") for part in parts]
     entries = [
         F.zeroifnull(F.sum(parts[row] * parts[column])) / F.sqrt(counts[row] * counts[column])
         for row, column in zip(*_UPPER_TRIANGLE)
     ]
-    return departures.groupBy("location_id").agg(F.array(*entries).alias("covariance"))
+    locations = departures.groupBy(*LOCATION).agg(
+        F.array(*entries).alias("covariance"), F.collect_set("present").alias("present")
+    )
+    return locations.withColumn("present", F.explode("present"))
 
 
 def score_readings(snapshots: DataFrame, threshold: float = 5.0) -> DataFrame:
@@ -95,37 +112,30 @@ def score_readings(snapshots: DataFrame, threshold: float = 5.0) -> DataFrame:
     ``anomalous`` says that it exceeds ``threshold`` or that a value is negative, which no real one
     is. ``suspect_measure`` then names the likely culprit.
     """
-    departures = materialize(_departures(snapshots))
-    readings = departures.withColumns(
-        {
-            "measures": F.size(F.array_compact("departures")),
-            "present": F.transform("departures", lambda part: part.isNotNull()),
-            "filled": F.transform("departures", lambda part: F.zeroifnull(part)),
-        }
-    ).where(F.col("measures") > 0)
+    departures = materialize(_departures(snapshots)).where("present > 0")
     # Readings of one location that have the same measures share their inverted matrices.
-    case, invert = [*LOCATION, "present"], F.arrow_udf(_precisions, "array<double>")
-    models = look_up(readings.select(*case).distinct(), _covariances(departures), LOCATION).select(
+    case = [*LOCATION, "present"]
+    models = _covariances(departures).select(
         *case,
-        invert("covariance", "present").alias("of_all"),
-        invert("covariance", F.slice("present", 1, len(POLLUTANTS))).alias("of_pollutants"),
+        _precisions(_WIDTH).alias("of_all"),
+        _precisions(len(POLLUTANTS)).alias("of_pollutants"),
     )
-    fitted = look_up(readings, models, case)
-    terms = [f"filled[{row}] * ({pull})" for row, pull in enumerate(_pulls("of_all", _WIDTH))]
+    fitted = look_up(departures.fillna(0.0, list(MEASURES)), models, case)
     # The Wilson-Hilferty transform maps a chi-square value to a standard normal one.
-    spread = 2 / (9 * F.col("measures"))
-    root = F.cbrt(F.expr(" + ".join(terms)) / F.col("measures"))
-    score = (root - 1 + spread) / F.sqrt(spread)
+    measures = F.bit_count("present")
+    spread = 2 / (9 * measures)
+    score = (F.cbrt(_squared_distance("of_all") / measures) - 1 + spread) / F.sqrt(spread)
     # A faulty pollutant drags the indexes along and would be covered by them, so pollutants are
     # first held against each other alone.
     pollutant = _worst_misfit("of_pollutants", len(POLLUTANTS))
     worst = F.when(pollutant["deviations"] > _BLAME_DEVIATIONS, pollutant)
-    misfit = F.when(score > threshold, worst.otherwise(_worst_misfit("of_all", _WIDTH))["measure"])
-    suspect = F.coalesce("negative", misfit)
-    return fitted.select(
+    misfit = worst.otherwise(_worst_misfit("of_all", _WIDTH))["measure"]
+    suspect = F.coalesce("negative", F.when(F.col("score") > threshold, misfit))
+    blamed = fitted.withColumn("score", score).withColumn("suspect_measure", suspect)
+    return blamed.select(
         *READING_KEY,
-        "measures",
-        score.alias("score"),
-        suspect.isNotNull().alias("anomalous"),
-        suspect.alias("suspect_measure"),
+        measures.alias("measures"),
+        "score",
+        F.col("suspect_measure").isNotNull().alias("anomalous"),
+        "suspect_measure",
     )
