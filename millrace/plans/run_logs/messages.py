@@ -11,6 +11,7 @@ from millrace.functions.columns import bind
 from millrace.operators.components import linked_groups
 from millrace.operators.lookup import look_up
 from millrace.operators.ranking import latest_per_group
+from millrace.operators.reshape import with_computed_once
 from millrace.operators.routing import route_rows
 from millrace.plans.run_logs.attempts import RECORD, is_error
 from millrace.session import materialize
@@ -37,10 +38,11 @@ def frequent_messages(logs: DataFrame, one_in: int = 200) -> DataFrame:
     A template is a message with ``#`` for each run of digits. A first pass keeps a summary of fixed
     size that is sure to hold all such templates, so the rare ones are never shuffled.
     """
-    templates = logs.select(F.regexp_replace("event_text", "[0-9]+", "#").alias("template"))
+    templates = with_computed_once(logs, "template", F.regexp_replace("event_text", "[0-9]+", "#"))
     hashed = templates.withColumn("hash", F.xxhash64("template"))
-    candidates = hashed.freqItems(["hash"], support=1 / (one_in + 1)).first()[0]
-    total = logs.agg(F.count("*")).scalar()
+    # The summary errs by under half the wanted count, so twice ``one_in`` places suffice.
+    commonest = F.expr(f"approx_top_k(hash, {2 * one_in}, {16 * one_in})")["item"]
+    candidates, total = hashed.agg(commonest, F.count("*")).first()
     return (
         hashed.where(F.col("hash").isin(candidates))
         .groupBy("template")

@@ -189,3 +189,16 @@ def test_a_prediction_uses_neither_its_own_attempt_nor_later_ones(spark, sample_
     still_running = task_runs(logs).where(F.col("ended_at") > moment)
     assert not before.join(still_running, list(TASK_RUN), "semi").isEmpty()
     assert_rows(before, after)
+
+
+def test_frequent_messages_are_counted_exactly_among_many_rare_ones(spark):
+    place = F.col("id") % 1000
+    rare = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    text = (
+        F.when(place < 5, F.concat(F.lit("row "), "id"))
+        .when((place < 10) & (F.col("id") > 5), "one too few")
+        .when(place >= 700, "hot")
+        .otherwise(rare)
+    )
+    logs = spark.range(200_000, numPartitions=8).select(text.alias("event_text"))
+    assert_rows(messages.frequent_messages(logs), [("row #", 1000), ("hot", 60_000)])
