@@ -30,9 +30,8 @@ _BLOCK_CELLS = 2**21
 
 
 def _unit_vectors(rows: pa.Table) -> np.ndarray:
-    vectors = unpack_lists(
-        rows["embedding"].combine_chunks()
-    )[0].reshape(len(rows), -1).astype(float)
+    components, _ = unpack_lists(rows["embedding"].combine_chunks())
+    vectors = components.reshape(len(rows), -1).astype(float)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -62,9 +61,8 @@ class Shard:
     def of_rows(cls, rows: pa.Table, threshold: float) -> Shard:
         nested = rows["neighbors"].combine_chunks()
         heights, lists = nested.value_lengths().to_numpy(), nested.flatten()
-        by_node, levels = unpack_lists(lists)[0].reshape(len(lists), -1), ranges(
-            0 * heights, heights
-        )
+        by_node = unpack_lists(lists)[0].reshape(len(lists), -1)
+        levels = ranges(np.zeros_like(heights), heights)
         layers = [by_node[levels == level] for level in range(heights.max())]
         return cls(Graph(_unit_vectors(rows), layers), threshold)
 
@@ -130,9 +128,8 @@ def _verify(
             links[own] += linked @ copies[others]
             links[others] += copies[own] @ linked
             while (linked := linked & (roots[own, None] != roots[others])).any():
-                rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(
-                    linked.any(axis=0)
-                )
+                rows = np.flatnonzero(linked.any(axis=1))
+                columns = np.flatnonzero(linked.any(axis=0))
                 roots = unite(roots, own[rows], others[linked.argmax(axis=1)[rows]])
                 roots = unite(roots, others[columns], own[linked.argmax(axis=0)[columns]])
     return links, roots

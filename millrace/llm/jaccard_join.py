@@ -124,9 +124,8 @@ def _divide(members: DataFrame, threshold: Fraction) -> DataFrame:
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     pivots = chosen.select("region", every_block, "p.*", "slot").groupBy("region", "block")
     block = F.pmod(F.xxhash64("shingles"), "blocks").alias("block")
-    grouped = members.select(
-        "region", block, "doc_id", "hub", "shingles"
-    ).groupBy("region", "block")
+    blocks = members.select("region", block, "doc_id", "hub", "shingles")
+    grouped = blocks.groupBy("region", "block")
     return grouped.cogroup(pivots).applyInArrow(
         assign, "region long, doc_id long, shingles array<long>, hub long, cell long"
     )

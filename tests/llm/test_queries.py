@@ -124,9 +124,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, small):
     assert not any(base_counts(row.text)[-1] for row in good)
     groups = jaccard_groups([row.text for row in good], 5, Fraction(4, 5))
     assert distinct == [good[n] for n, _, least in groups if n == least] != good
-    rests = without_repeats(
-        [row.text for row in distinct], corpus_pipeline.REPEAT_BYTES
-    )
+    rests = without_repeats([row.text for row in distinct], corpus_pipeline.REPEAT_BYTES)
     assert [row.text for row in cut] == [rest.decode(errors="ignore") for _, rest in rests if rest]
     sizes = {row.doc_id: len(ids) for row, ids in zip(cut, library_ids([row.text for row in cut]))}
     assert assert_sound_packing(packed, sizes, sequence_costs()) > 0.95
