@@ -197,9 +197,10 @@ def decoded_text(ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def _encoded(
-    docs: DataFrame, vocabulary: Vocabulary, finish: Callable[
-        [pa.ListArray], pa.Array
-    ], returns: str
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    finish: Callable[[pa.ListArray], pa.Array],
+    returns: str,
 ) -> Column:
     """What ``finish`` makes of the token ids of ``text``."""
     shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": vars(vocabulary)})
