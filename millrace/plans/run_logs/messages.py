@@ -25,6 +25,9 @@ _VARYING = r"""(?<!\w)'[^']*+'|"[^"]*+"|“[^”]*+”|(?<!\S)[^\s\d/]*+[\d/]\S*
 # Two wordings may differ in one word only if they have at least this many.
 _MIN_WORDS_TO_VARY = 4
 
+# The summaries of all tasks are merged in this many groups, so that no task reads them all.
+_SUMMARY_GROUPS = 256
+
 
 def triage(logs: DataFrame) -> DataFrame:
     """Route each record to ``killed``, ``failed`` or ``routine``."""
@@ -32,17 +35,29 @@ def triage(logs: DataFrame) -> DataFrame:
     return route_rows(logs, rules, default="routine")
 
 
+def _frequent_candidates(hashed: DataFrame, one_in: int) -> tuple[list[int], int]:
+    """Values of ``hash`` that include all held by ``one_in`` so many rows, and the number of rows.
+
+    What is that frequent overall is so in at least one group of partitions. A group's summary
+    overcounts by under half the wanted count, so it names at most twice ``one_in`` candidates.
+    """
+    commonest = F.expr(f"approx_top_k(hash, {2 * one_in}, {16 * one_in})").alias("commonest")
+    dealt = hashed.withColumn("group", F.spark_partition_id() % _SUMMARY_GROUPS)
+    groups = dealt.groupBy("group").agg(commonest, F.count("*").alias("size"))
+    frequent = F.filter("commonest", lambda entry: entry["count"] * one_in >= F.col("size"))
+    candidates = F.array_distinct(F.flatten(F.collect_list(frequent["item"])))
+    return groups.agg(candidates, F.zeroifnull(F.sum("size"))).first()
+
+
 def frequent_messages(logs: DataFrame, one_in: int = 200) -> DataFrame:
     """The message templates that make up at least ``one_in`` so many records, counted exactly.
 
-    A template is a message with ``#`` for each run of digits. A first pass keeps a summary of fixed
-    size that is sure to hold all such templates, so the rare ones are never shuffled.
+    A template is a message with ``#`` for each run of digits. A first pass keeps summaries of fixed
+    size that are sure to hold all such templates, so the rare ones are never shuffled.
     """
     templates = with_computed_once(logs, "template", F.regexp_replace("event_text", "[0-9]+", "#"))
     hashed = templates.withColumn("hash", F.xxhash64("template"))
-    # The summary errs by under half the wanted count, so twice ``one_in`` places suffice.
-    commonest = F.expr(f"approx_top_k(hash, {2 * one_in}, {16 * one_in})")["item"]
-    candidates, total = hashed.agg(commonest, F.count("*")).first()
+    candidates, total = _frequent_candidates(hashed, one_in)
     return (
         hashed.where(F.col("hash").isin(candidates))
         .groupBy("template")
