@@ -46,9 +46,8 @@ def _content_features(texts: pa.Array) -> pa.ListArray:
     """Shares of character kinds, measures of length and repetition, and hashed word frequencies."""
 
     def shares(owners: np.ndarray, kinds: np.ndarray, width: int) -> np.ndarray:
-        counts = np.bincount(
-            owners * width + kinds, minlength=len(texts) * width
-        ).reshape(-1, width)
+        cells = owners * width + kinds
+        counts = np.bincount(cells, minlength=len(texts) * width).reshape(-1, width)
         return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
     data, offsets = text_bytes(texts)
