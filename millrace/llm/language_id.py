@@ -2,7 +2,7 @@
 
 Each word is scored for each language by the counts of its letter n-grams. Languages that are not
 written in the word's script are ruled out. The Viterbi algorithm then finds the best language for
-every word, at a penalty for each switch.
+every word, at a penalty for each switch. Words in an unknown script stay undetermined.
 """
 
 from __future__ import annotations
@@ -97,8 +97,8 @@ class LanguageModel:
     gram_scores: np.ndarray
     writes: np.ndarray
 
-    def score_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """For each distinct word, its number of letters and its score in each language."""
+    def score_words(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per distinct word: its number of letters, whether its script is known, and its scores."""
         letters = _Letters(words)
         grams = list(letters.grams())
         scores = np.empty((len(words.vocabulary), len(self.languages)), np.float32)
@@ -108,8 +108,9 @@ class LanguageModel:
         candidates = (self.writes | ~self.writes.any(axis=0)).T[script]
         scores -= scores.max(axis=1, keepdims=True, where=candidates, initial=-np.inf)
         scores = np.where(candidates, np.maximum(scores, -_WORD_EVIDENCE), np.float32(-_RULED_OUT))
-        scores[~self.writes.any(axis=0)[script]] = 0
-        return run_sums(letters.scripts > 0, letters.offsets, np.int64), scores
+        known = self.writes.any(axis=0)[script]
+        scores[~known] = 0
+        return run_sums(letters.scripts > 0, letters.offsets, np.int64), known, scores
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,19 +185,20 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarr
 
 
 def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.StructArray:
-    words = Words(texts)
-    letters, scores = model.score_words(words)
+    words, undetermined = Words(texts), np.int16(len(model.languages))
+    letters, known, scores = model.score_words(words)
     lettered = np.flatnonzero(letters[words.codes])
     codes, offsets = words.codes[lettered], np.searchsorted(lettered, words.offsets)
     scores, owners = scores.take(codes, axis=0), owners_of(np.diff(offsets))
-    path = viterbi(scores, offsets, penalty)
+    path = np.where(known[codes], viterbi(scores, offsets, penalty), undetermined)
 
     first = np.flatnonzero(changes(path) | changes(owners))
     text, language, bounds = owners[first], path[first], np.append(first, len(path))
-    amounts = np.zeros((len(texts), len(model.languages)))
+    amounts = np.zeros((len(texts), undetermined + 1))
     np.add.at(amounts, (text, language), run_sums(letters[codes], bounds))
-    chosen = amounts.argmax(axis=1)
-    evidence, main = np.zeros_like(amounts), language == chosen[text]
+    named = amounts[:, :undetermined]
+    chosen = named.argmax(axis=1)
+    evidence, main = np.zeros_like(named), language == chosen[text]
     np.add.at(evidence, text[main], run_sums(scores, bounds)[main])
     odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
     certainty = odds[np.arange(len(texts)), chosen] / odds.sum(axis=1)
@@ -207,8 +209,8 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Struc
     ends = np.where(is_last, np.diff(words.byte_offsets)[text], np.roll(starts, -1))
     spans = struct_array(start=starts, end=ends, lang=names.take(language))
     return struct_array(
-        lang_pred=names.take(np.where(amounts.any(axis=1), chosen, len(model.languages))),
-        score=certainty * amounts.max(axis=1) / np.maximum(amounts.sum(axis=1), 1),
+        lang_pred=names.take(np.where(amounts.any(axis=1), chosen, undetermined)),
+        score=certainty * named.max(axis=1) / np.maximum(amounts.sum(axis=1), 1),
         lang_spans=list_array(np.searchsorted(first, offsets), spans),
     )
 
@@ -218,13 +220,14 @@ def identify_languages(
 ) -> DataFrame:
     """Add ``lang_pred``, its ``score`` and ``lang_spans``, judged from the whole ``text`` alone.
 
-    The spans tile the text as UTF-8 byte ranges ``[start, end)``. ``lang_pred`` is the language
-    whose spans hold the most letters, the first by name on a tie. ``score`` is that share of the
-    letters times the probability of the language given those spans.
+    The spans tile the text as UTF-8 byte ranges ``[start, end)``. ``lang_pred`` is the learned
+    language whose spans hold the most letters, the first by name on a tie. ``score`` is that share
+    of all letters times the probability of the language given those spans.
 
     A null text or one without letters gives ``und``, 0 and no spans, as does any text if the model
-    has learned no language. Words in a script of no learned language speak for none of them. Each
-    row is judged on its own. Other columns are kept, except those named like the new ones.
+    has learned no language. Words in a script of no learned language form ``und`` spans, which
+    lower the score, down to 0 if there are no others. Each row is judged on its own. Other columns
+    are kept, except those named like the new ones.
     """
     result = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_RESULT)
     if model.languages:

@@ -49,10 +49,17 @@ def test_one_stray_word_makes_a_span_only_if_its_script_rules_the_language_out(i
     assert [span.lang for span in other_script.lang_spans] == ["aa", "cc", "aa"]
 
 
-def test_no_letters_are_undetermined_and_an_unknown_script_is_a_tie(identify):
+def test_no_letters_are_undetermined_and_an_unknown_script_scores_nothing(identify):
     digits, greek = identify("12 + 3 🚚", "αβγ δε")
     assert (digits.lang_pred, digits.score, digits.lang_spans) == ("und", 0, [])
-    assert (greek.lang_pred, greek.score) == ("aa", pytest.approx(1 / 3))
+    assert (greek.lang_pred, greek.score, greek.lang_spans) == ("aa", 0, [(0, 11, "und")])
+
+
+def test_a_few_known_words_do_not_vouch_for_a_text_in_an_unknown_script(identify):
+    greek, known = "αβγδ " * 45, "kupo " * 10
+    [row] = identify(greek + known + greek)
+    assert row.lang_spans == [(0, 405, "und"), (405, 455, "bb"), (455, 860, "und")]
+    assert (row.lang_pred, row.score) == ("bb", pytest.approx(0.1))
 
 
 def test_odd_rows(spark):
