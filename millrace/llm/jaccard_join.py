@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import quoted_all
 from millrace.llm import voronoi
 from millrace.llm.arrays import list_array, offsets_of, unite, unpack_lists
 from millrace.llm.components import with_components
@@ -244,9 +245,16 @@ def jaccard_components(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """Keep one row of each component of ``jaccard_components``: one with its least ``doc_id``.
 
-    Rows without a ``doc_id`` link with nothing, and all stay.
+    Of rows that share this id, the one with the least text stays, and between equal texts the other
+    columns decide, so the choice does not depend on the order of rows. Rows without a ``doc_id``
+    link with nothing, and all stay. All columns are kept.
     """
     components = jaccard_components(docs, **options)
     leaders = components.where("doc_id = component_id").select("doc_id")
-    kept = docs.join(per_document(leaders), "doc_id", "semi").dropDuplicates(["doc_id"])
+    others = F.struct(*quoted_all(name for name in docs.columns if name != "text"))
+    rows = docs.select("doc_id", "text", others.alias("others"))
+    in_order = Window.partitionBy("doc_id").orderBy("text", F.col("others").cast("string"))
+    ranked = rows.join(per_document(leaders), "doc_id", "semi")
+    ranked = ranked.withColumn("rank", F.row_number().over(in_order))
+    kept = ranked.where("rank = 1").select("text", "others.*")
     return docs.where("doc_id IS NULL").unionByName(kept)

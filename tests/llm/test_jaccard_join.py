@@ -12,7 +12,7 @@ from millrace.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from millrace.llm.shingles import shingle_sets, signatures
 from tests.llm.brute_force import jaccard_groups, shingles_of
 from tests.llm.corpus import ODD_ROWS, documents, edited, no_documents, odd_documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 
 def drifting(seed, count):
@@ -89,5 +89,13 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id"), zip([None, *{row[0] for row in ODD_ROWS} - {4}]))
 
 
+def test_the_same_row_of_a_repeated_id_stays_in_any_order(spark):
+    versions = [("b", "x"), ("a", "z"), ("a", "y")]
+    orders = list(itertools.permutations(versions))
+    rows = [(n, f"{n} {text}", source) for n, order in enumerate(orders) for text, source in order]
+    kept = drop_near_duplicates(frame(spark, "doc_id long, text string, rank string", rows))
+    assert_rows(kept, [(n, f"{n} a", "y") for n in range(len(orders))])
+
+
 def test_no_rows(spark):
     assert_rows(jaccard_components(no_documents(spark)), [])
