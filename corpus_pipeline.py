@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the last
-return the rows that they keep, with the columns that they were given.
+return the rows that they keep, with the columns that they were given, whatever their names. An
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -24,30 +25,52 @@ REPEAT_BYTES = 200
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those in which no learned language clearly prevails."""
+    """Drop documents without letters, and those in which no learned language clearly prevails.
+
+    Null and empty texts go. Each row is judged on its own whole text, also if its ``lang`` is null.
+    If no row has both a ``lang`` and letters, there is nothing to judge by, and all rows stay.
+    """
     model = train_language_model(docs)
+    if not model.languages:
+        return docs
     identified = F.col("score") >= MIN_LANGUAGE_SCORE
     return keep_where(docs, lambda texts: identify_languages(texts, model), identified)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive, or rejected by rules learned from the labels."""
+    """Drop documents that are short, repetitive, or rejected by rules learned from the labels.
+
+    Null and empty texts are short. Each row is judged on its own whole text, whatever its id.
+    Without labels, only short and repetitive documents go.
+    """
     rules = learn_quality_rules(docs, load_table(spark, sf_dir, "labels"))
     return keep_where(docs, lambda texts: apply_quality_rules(texts, rules), F.col("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by a similarity of 0.8 in five-word shingles, keep the least id."""
+    """Of documents linked by a similarity of 0.8 in five-word shingles, keep the least id.
+
+    Wordless texts and rows without an id link with nothing. Rows that share an id are one group,
+    in which the least text stays.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every occurrence of a repeated passage, and drop documents that were nothing else."""
+    """Cut out every occurrence of a repeated passage, and drop documents that were nothing else.
+
+    Null, empty and short texts stay as they are. Repeated rows are copies of each other, whatever
+    their ids.
+    """
     return remove_repeats(docs, length=REPEAT_BYTES)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Say where the BPE tokens of each document lie in the training sequences."""
+    """Say where the BPE tokens of each document lie in the training sequences.
+
+    A very long text is cut into pieces, and a null or empty one gets an empty piece in no sequence.
+    Repeated rows and null ids are packed like any other. Equal sizes are placed in order of id.
+    """
     return pack_documents(encode_documents(docs, Vocabulary.load()))
 
 
