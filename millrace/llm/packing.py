@@ -11,14 +11,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from millrace.llm.arrays import list_array, offsets_of, unpack_lists
 from millrace.llm.tables import stored_result
 from millrace.session import materialize
 
+_PIECE = ["doc_id", "piece", "token_start", "n_tokens"]
 _PACKED = (
     "doc_id long, piece long, token_start long, n_tokens long, "
     "sequence_id long, sequence_offset long, sequence_tokens long, sequence_length long"
 )
+_SEQUENCES = (
+    "sequence_id long, n_tokens long, token_ids array<int>, "
+    "pieces array<struct<doc_id: long, piece: long, token_start: long, n_tokens: long>>"
+)
 
 
 def sequence_costs(lengths: Sequence[int] = (512, 1024, 2048, 4096)) -> dict[int, float]:
@@ -66,6 +74,69 @@ def downsize(fills: np.ndarray, costs: Mapping[int, float]) -> np.ndarray:
     return lengths[(lengths >= fills[:, None]).argmax(axis=1)]
 
 
+def _checked(costs: Mapping[int, float] | None) -> dict[int, float]:
+    costs = dict(sequence_costs() if costs is None else costs)
+    if not costs or min(costs) < 1:
+        raise ValueError("at least one sequence length is needed, and all must be positive")
+    return costs
+
+
+def _deal_pieces(docs: DataFrame, longest: int, shard_pieces: int) -> tuple[DataFrame, int]:
+    """The pieces of ``docs(doc_id, n_tokens)``, each in a random ``shard``, and how many shards."""
+    total = F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
+    sized = docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "total": total})
+    sized = materialize(sized.drop("n_tokens").withColumn("row", F.monotonically_increasing_id()))
+    count = F.greatest(F.ceil(F.col("total") / longest), F.lit(1))
+    shards = math.ceil((sized.agg(F.sum(count)).first()[0] or 1) / shard_pieces)
+    start = F.col("piece") * longest
+    pieces = sized.withColumn("piece", F.explode(F.sequence(F.lit(0), count - 1))).withColumns(
+        {
+            "token_start": start,
+            "n_tokens": F.least(F.col("total") - start, F.lit(longest)),
+            "shard": F.pmod(F.xxhash64("row", "piece"), F.lit(shards)),
+        }
+    )
+    return pieces.drop("total", "row"), shards
+
+
+def _place(shard: pa.Table, shards: int, costs: Mapping[int, float]) -> pa.Table:
+    """Give each piece of one shard its place in a sequence."""
+    shard = shard.sort_by(
+        [("n_tokens", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
+    )
+    sizes = shard["n_tokens"].to_numpy()
+    bins, offsets = map(np.array, best_fit(sizes.tolist(), costs))
+    fills = np.bincount(bins, sizes).astype(np.int64)
+    return pa.table(
+        {name: shard[name] for name in shard.column_names if name != "shard"}
+        | {
+            "sequence_id": bins * shards + shard["shard"][0].as_py(),
+            "sequence_offset": offsets,
+            "sequence_tokens": fills[bins],
+            "sequence_length": downsize(fills, costs)[bins],
+        }
+    )
+
+
+def _assemble(placed: pa.Table, pad_id: int) -> pa.Table:
+    """Lay the tokens of placed pieces end to end in their sequences, and pad those."""
+    placed = placed.sort_by([("sequence_id", "ascending"), ("sequence_offset", "ascending")])
+    firsts = np.flatnonzero(placed["sequence_offset"].to_numpy() == 0)
+    fills = placed["sequence_tokens"].to_numpy()[firsts]
+    lengths = placed["sequence_length"].to_numpy()[firsts]
+    tokens, _ = unpack_lists(placed["token_ids"].combine_chunks())
+    padded = np.insert(tokens, np.repeat(np.cumsum(fills), lengths - fills), pad_id)
+    pieces = placed.select(_PIECE).to_struct_array().combine_chunks()
+    return pa.table(
+        {
+            "sequence_id": placed["sequence_id"].take(firsts),
+            "n_tokens": fills,
+            "token_ids": list_array(offsets_of(lengths), padded),
+            "pieces": list_array(np.append(firsts, len(placed)), pieces),
+        }
+    )
+
+
 @stored_result
 def pack_documents(
     docs: DataFrame, costs: Mapping[int, float] | None = None, shard_pieces: int = 8192
@@ -81,40 +152,38 @@ def pack_documents(
     A document with null or no tokens gets one empty piece in no sequence. Repeated rows and null
     ids are packed like any other. Equal sizes are placed in order of id. Other columns are ignored.
     """
-    costs = dict(sequence_costs() if costs is None else costs)
-    if not costs or min(costs) < 1:
-        raise ValueError("at least one sequence length is needed, and all must be positive")
-    longest = max(costs)
+    costs = _checked(costs)
+    pieces, shards = _deal_pieces(docs.select("doc_id", "n_tokens"), max(costs), shard_pieces)
 
     def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by(
-            [("n_tokens", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        )
-        sizes = shard["n_tokens"].to_numpy()
-        bins, offsets = map(np.array, best_fit(sizes.tolist(), costs))
-        fills = np.bincount(bins, sizes).astype(np.int64)
-        return pa.table(
-            {name: shard[name] for name in ("doc_id", "piece", "token_start", "n_tokens")}
-            | {
-                "sequence_id": bins * shards + shard["shard"][0].as_py(),
-                "sequence_offset": offsets,
-                "sequence_tokens": fills[bins],
-                "sequence_length": downsize(fills, costs)[bins],
-            }
-        )
-
-    total = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("total")
-    sized = docs.select(F.col("doc_id").cast("long"), total)
-    sized = materialize(sized.withColumn("row", F.monotonically_increasing_id()))
-    count = F.greatest(F.ceil(F.col("total") / longest), F.lit(1))
-    shards = math.ceil((sized.agg(F.sum(count)).first()[0] or 1) / shard_pieces)
-    start = F.col("piece") * longest
-    pieces = sized.withColumn("piece", F.explode(F.sequence(F.lit(0), count - 1))).select(
-        "doc_id",
-        "piece",
-        start.alias("token_start"),
-        F.least(F.col("total") - start, F.lit(longest)).alias("n_tokens"),
-        F.pmod(F.xxhash64("row", "piece"), F.lit(shards)).alias("shard"),
-    )
+        return _place(shard, shards, costs)
+
     packed = pieces.where("n_tokens > 0").groupBy("shard").applyInArrow(pack, _PACKED)
     return packed.unionByName(pieces.where("n_tokens = 0").drop("shard"), allowMissingColumns=True)
+
+
+@stored_result
+def pack_tokens(
+    docs: DataFrame, pad_id: int, costs: Mapping[int, float] | None = None, shard_pieces: int = 2048
+) -> DataFrame:
+    """Pack ``docs(doc_id, token_ids)`` like ``pack_documents``, into one row per sequence.
+
+    A row's ``token_ids`` are its ``n_tokens`` tokens, followed by ``pad_id`` up to a permitted
+    length. ``pieces`` says in order where they come from, which gives a trainer the bounds for
+    attention. Each token is shuffled once, and a task holds about ``shard_pieces`` pieces.
+
+    A document with null or no tokens is in no sequence, and null tokens are skipped. Repeated rows
+    and null ids are packed like any other. Other columns are ignored.
+    """
+    costs = _checked(costs)
+    ids = F.array_compact(F.col("token_ids").cast("array<int>")).alias("token_ids")
+    sized = docs.select("doc_id", ids).withColumn("n_tokens", F.array_size("token_ids"))
+    pieces, shards = _deal_pieces(sized, max(costs), shard_pieces)
+    schema = to_arrow_schema(StructType.fromDDL(_SEQUENCES))
+
+    def pack(shard: pa.Table) -> pa.Table:
+        return _assemble(_place(shard, shards, costs), pad_id).cast(schema)
+
+    own = F.slice("token_ids", F.col("token_start") + 1, F.col("n_tokens"))
+    filled = pieces.where("n_tokens > 0").withColumn("token_ids", own)
+    return filled.groupBy("shard").applyInArrow(pack, _SEQUENCES)

@@ -12,7 +12,7 @@ from millrace.llm.jaccard_join import jaccard_components
 from millrace.llm.language_id import identify_languages, train_language_model
 from millrace.llm.licenses import scan_licenses, train_license_model
 from millrace.llm.lm_scoring import score_documents, train_recurrent_model
-from millrace.llm.packing import pack_documents
+from millrace.llm.packing import pack_documents, pack_tokens
 from millrace.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from millrace.llm.suffix_dedup import find_repeats, kept_bytes, removed_bytes
 from millrace.llm.tables import load_table
@@ -92,6 +92,14 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(encode_documents(docs, Vocabulary.load()))
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the packed, padded token sequences, with an end-of-text token after each document."""
+    vocabulary = Vocabulary.load()
+    end = vocabulary.specials[b"<|endoftext|>"]
+    encoded = encode_documents(load_table(spark, data_dir, "documents"), vocabulary)
+    return pack_tokens(encoded.withColumn("token_ids", F.array_append("token_ids", end)), end)
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of all documents and their spans, learning from four fifths of them."""
     docs, held_out = load_table(spark, data_dir, "documents"), _held_out(5, 0)

@@ -1,12 +1,15 @@
 import random
+from collections import defaultdict
+from itertools import islice
 
 import numpy as np
 
-from millrace.llm.packing import best_fit, downsize, pack_documents, sequence_costs
+from millrace.llm.packing import best_fit, downsize, pack_documents, pack_tokens, sequence_costs
 from tests.llm.brute_force import assert_sound_packing
 from tests.support import assert_rows, frame
 
 SIZES = "doc_id long, n_tokens long, row string, piece string, shard string"
+TOKENS = "doc_id long, token_ids array<int>, n_tokens string, pieces string"
 
 
 def test_an_item_goes_where_it_leaves_least_room():
@@ -40,5 +43,35 @@ def test_odd_rows(spark):
     )
 
 
+def test_documents_can_be_read_back_from_their_sequences(spark):
+    chance = random.Random(0)
+    docs = {n: chance.choices(range(1000), k=chance.randint(1, 80)) for n in range(200)}
+    packed = pack_tokens(frame(spark, TOKENS, docs.items()), -1, {8: 9, 32: 33}, shard_pieces=90)
+    sequences, pieces = packed.collect(), []
+    for sequence in sequences:
+        tokens = iter(sequence.token_ids)
+        for piece in sequence.pieces:
+            pieces.append((piece.doc_id, piece.token_start, list(islice(tokens, piece.n_tokens))))
+        assert len(sequence.token_ids) == (8 if sequence.n_tokens <= 8 else 32)
+        assert list(tokens) == [-1] * (len(sequence.token_ids) - sequence.n_tokens)
+    restored = defaultdict(list)
+    for doc_id, _, tokens in sorted(pieces):
+        restored[doc_id] += tokens
+    assert restored == docs
+    assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
+
+
+def test_sequences_of_odd_rows(spark):
+    rows = [(1, None), (2, []), (None, [7, None, 8, 9]), (4, [1, 2]), (4, [1, 2]), (5, [5] * 6)]
+    packed = pack_tokens(frame(spark, TOKENS, rows), 0, {2: 3, 4: 4}).sort("sequence_id")
+    assert packed.select("token_ids", "pieces.doc_id").collect() == [
+        ([5, 5, 5, 5], [5]),
+        ([7, 8, 9, 0], [None]),
+        ([1, 2, 1, 2], [4, 4]),
+        ([5, 5], [5]),
+    ]
+
+
 def test_no_rows(spark):
     assert_rows(pack_documents(frame(spark, SIZES, [])), [])
+    assert_rows(pack_tokens(frame(spark, TOKENS, []), 0), [])

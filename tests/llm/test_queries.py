@@ -23,8 +23,8 @@ from tests.llm.brute_force import (
     library_ids,
     without_repeats,
 )
-from tests.llm.corpus import no_documents, odd_documents
-from tests.support import assert_rows
+from tests.llm.corpus import DOCUMENTS, no_documents, odd_documents, prose
+from tests.support import assert_rows, frame
 
 
 class Sample:
@@ -78,6 +78,18 @@ def test_bpe_round_trip_from_the_command_line(small, tmp_path):
     assert_rows(pq.read_table(tmp_path / "out"), expected)
 
 
+def test_training_sequences_from_the_command_line(small, tmp_path):
+    main(["training-sequences", small.folder, "--output", str(tmp_path / "out")])
+    ended = library_ids([f"{text}<|endoftext|>" for text in small.texts])
+    sequences = pq.read_table(tmp_path / "out").to_pylist()
+    for sequence in sequences:
+        tokens = []
+        for piece in sequence["pieces"]:
+            tokens += ended[piece["doc_id"]][piece["token_start"] :][: piece["n_tokens"]]
+        assert sequence["token_ids"][: sequence["n_tokens"]] == tokens
+    assert sum(sequence["n_tokens"] for sequence in sequences) == sum(map(len, ended))
+
+
 def test_license_scan(sample):
     marks = {"MIT": "MIT", "Apache": "Apache", "GPL": "GNU", "CC-BY-NC": "BY-NC"}
     marks["proprietary"] = "rights reserved"
@@ -130,6 +142,20 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, small):
     assert assert_sound_packing(packed, sizes, sequence_costs()) > 0.95
 
 
+def test_the_language_stage_drops_texts_in_an_unknown_script(spark, small):
+    # Made-up words: a Latin text, and a Greek one without a language that quotes some of it.
+    greek = f"{prose(1, 200, 'αβγδεζηθ')} {prose(0, 5)}"
+    docs = frame(spark, DOCUMENTS, [(0, prose(0, 200), "en"), (1, greek, None)])
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, small.folder)
+    assert_rows(kept.select("doc_id"), [(0,)])
+
+
+def test_the_language_stage_keeps_everything_if_no_language_can_be_learned(spark, small):
+    docs = frame(spark, DOCUMENTS, [(0, prose(0, 200), None), (1, None, "en")])
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, small.folder)
+    assert_rows(kept.select("doc_id"), [(0,), (1,)])
+
+
 def test_the_pipeline_on_odd_rows(spark, small, tmp_path):
     odd_documents(spark).write.parquet(str(tmp_path / "documents.parquet"))
     small.labels[:0].to_parquet(tmp_path / "labels.parquet")
