@@ -7,6 +7,7 @@ tasks. Only what lies at the edge of a block is looked at again.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -18,6 +19,9 @@ from millrace.functions.times import clock_micros, clock_time, floor_to
 
 BLOCK = dt.timedelta(days=7)
 
+# Looking back sorts a task's rows in several orders, and each sort keeps its own copy of them.
+_ROWS_PER_TASK = 250_000
+
 
 def _micros(span: dt.timedelta) -> int:
     return span // dt.timedelta(microseconds=1)
@@ -88,11 +92,19 @@ def look_back(
     keys: Sequence[str],
     time: str,
     columns: Mapping[str, TrailingMean | EarlierValue],
+    expected_rows: int | None = None,
 ) -> DataFrame:
     """Add ``columns`` computed from each row's past. Spans are measured in time, not in rows.
 
     Rows near the end of a block are also lent to the next one, so one shuffle serves them all.
+
+    The number of tasks follows ``expected_rows``, so that a task's memory does not grow with the
+    table. It has no effect on the result. Without it, ``rows`` are counted first.
     """
+    if expected_rows is None:
+        expected_rows = rows.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(expected_rows / _ROWS_PER_TASK))
     reach = max(column.reach for column in columns.values())
     block = max(BLOCK, reach)
     last_block_reached = floor_to(F.col("_at") + _micros(reach), _micros(block))
@@ -101,7 +113,7 @@ def look_back(
     return (
         _in_blocks(rows, time, block)
         .withColumn("_host", F.explode(hosts))
-        .repartition(*series)
+        .repartition(tasks, *series)
         .withColumns({name: column.over(series) for name, column in columns.items()})
         .where(F.col("_host") == F.col("_block"))
         .drop("_at", "_block", "_host")

@@ -82,7 +82,9 @@ def daily_stats(readings: DataFrame) -> DataFrame:
 
 def rolling_means(snapshots: DataFrame) -> DataFrame:
     """Trailing 24-hour particle means and 8-hour ozone means for each current reading."""
-    means = look_back(current_readings(snapshots), LOCATION, "reading_time", ROLLING_MEANS)
+    readings = current_readings(snapshots)
+    # Snapshot rows are at least as many as readings, and counting them needs no grouping.
+    means = look_back(readings, LOCATION, "reading_time", ROLLING_MEANS, snapshots.count())
     return means.select(*READING_KEY, *ROLLING_MEANS)
 
 

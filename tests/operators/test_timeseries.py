@@ -4,6 +4,7 @@ import random
 from pyspark.sql import functions as F
 
 from millrace.functions.times import MINUTE_US, SECOND_US, clock_time
+from millrace.operators import timeseries
 from millrace.operators.intervals import hourly_concurrency, merge_intervals
 from millrace.operators.timeseries import (
     EarlierValue,
@@ -66,6 +67,16 @@ def test_a_series_with_a_row_every_second_is_averaged_in_reasonable_time(spark):
     assert means.where("mean = (greatest(id - 86399, 0) + id) / 2").count() == 300_000
 
 
+def test_looking_back_on_more_rows_takes_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(timeseries, "_ROWS_PER_TASK", 1000)
+    for count in (10_000, 40_000):
+        rows = spark.range(count).withColumn("time", clock_time(F.lit(0)))
+        means = look_back(rows, ["id"], "time", {"mean": TrailingMean("id", HOUR)})
+        tasks = means.groupBy(F.spark_partition_id()).agg(F.count_if(means.mean == means.id))
+        sizes = [size for _, size in tasks.collect()]
+        assert sum(sizes) == count and max(sizes) < 1200
+
+
 def test_a_stretch_runs_through_many_blocks_until_any_row_interrupts_it(spark):
     rows = [
         (key, clock(hour), 9.0 if hour in (400, 700) else 5.0)
