@@ -63,8 +63,9 @@ def forecast_fine_particles(snapshots: DataFrame, cutoff: dt.date) -> DataFrame:
     ``baseline`` is the reading 24 hours earlier; readings without one are left out. A location
     that is new since the cutoff is forecast from its baseline alone.
     """
+    departures = _departures(snapshots, cutoff)
     readings = look_back(
-        _departures(snapshots, cutoff), LOCATION, "reading_time", _BASELINE | _FEATURES
+        departures, LOCATION, "reading_time", _BASELINE | _FEATURES, snapshots.count()
     )
     cases = materialize(readings.dropna(subset="baseline").drop("level", "time_of_day"))
     # A training reading has pulled its own usual level towards itself, which a later one cannot.

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.operators import timeseries
 from millrace.plans.air_quality import anomalies, forecast, jobs, queries, responses, sql
 from millrace.plans.air_quality.fine_share import fine_particle_share
 from millrace.sources.datasets import MEASURES, load
@@ -15,6 +16,7 @@ from millrace.sources.parquet import scan_parquet
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    clock,
     day,
     frame,
     instant,
@@ -186,6 +188,19 @@ def test_the_forecast_beats_repeating_yesterday(spark, large_sample_dir):
     assert scores.forecast_error <= 0.95 * scores.baseline_error
 
 
+def test_many_locations_are_forecast_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(timeseries, "_ROWS_PER_TASK", 200)
+    rows = [
+        {"location_id": place, "logical_date": day(2), "reading_time": clock(hour), "pm2_5": 5.0}
+        for place in range(3000)
+        for hour in (0, 24)
+    ]
+    forecasts = forecast.forecast_fine_particles(frame(spark, "aq_snapshots", rows), day(2))
+    # Each task stores its cases in a file of its own.
+    sizes = [size for _, size in forecasts.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 200
+
+
 def test_a_forecast_uses_nothing_from_its_last_day(spark, sample_dir):
     snapshots = load(spark, sample_dir, "aq_snapshots")
     altered = snapshots.withColumn(
