@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.session import OPEN_FILES_SETTING, session_settings
+
+# A task that meets this many branches sorts the rest of its rows instead of opening more files.
+_OPEN_FILES = 64
+
 
 def route_rows(rows: DataFrame, rules: Sequence[tuple[Column, str]], default: str) -> DataFrame:
     """Add ``branch``: that of the first ``(condition, branch)`` rule that holds, else ``default``.
@@ -20,7 +25,10 @@ def route_rows(rows: DataFrame, rules: Sequence[tuple[Column, str]], default: st
 def write_branches(routed: DataFrame, path: str) -> DataFrame:
     """Write each branch to its own ``branch=<name>`` folder under the new ``path``, in one pass.
 
+    A task keeps a file open for each branch, so it need not hold its rows to sort them by branch.
     Returns the stored rows.
     """
-    routed.write.partitionBy("branch").parquet(path)
-    return routed.sparkSession.read.schema(routed.schema).parquet(path)
+    spark = routed.sparkSession
+    with session_settings(spark, {OPEN_FILES_SETTING: str(_OPEN_FILES)}):
+        routed.write.partitionBy("branch").parquet(path)
+    return spark.read.schema(routed.schema).parquet(path)

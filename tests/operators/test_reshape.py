@@ -1,3 +1,6 @@
+import time
+
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +18,7 @@ from millrace.operators.reshape import (
 from millrace.operators.routing import route_rows, write_branches
 from millrace.operators.steps import apply_steps, arrow_step, pandas_step
 from millrace.operators.totals import total_value
+from millrace.session import session_settings
 from tests.support import assert_rows, day, frame, instant
 
 SERIES = "id int, series struct<a: array<int>, `b c`: array<string>>"
@@ -73,6 +77,25 @@ def test_the_first_rule_that_holds_routes_a_row(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "out" / "branch=middle")), [(5,)])
 
 
+def test_branches_are_written_while_their_rows_still_arrive(spark, tmp_path):
+    out = tmp_path / "out"
+
+    def end_with_a_marker_once_writing(batches):
+        yield from batches
+        for _ in range(100):
+            if len(list(out.rglob("branch=*"))) == 5:
+                yield pa.record_batch([[-1]], pa.schema([pa.field("id", pa.int64(), False)]))
+                return
+            time.sleep(0.2)
+
+    rows = spark.range(100_000, numPartitions=1)
+    rows = rows.mapInArrow(end_with_a_marker_once_writing, "id bigint")
+    rules = [(F.col("id") % 5 == number, f"part_{number}") for number in range(4)]
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "0"}):
+        stored = write_branches(route_rows(rows, rules, "rest"), str(out))
+    assert_rows(stored.agg(F.count("*"), F.min("id")), [(100_001, -1)])
+
+
 def test_steps_of_all_kinds_run_in_order(spark):
     result = apply_steps(
         spark.range(6),
