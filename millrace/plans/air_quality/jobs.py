@@ -21,7 +21,8 @@ from millrace.plans.air_quality.responses import (
     unusable_responses,
 )
 from millrace.plans.air_quality.series import all_current_readings, daily_stats
-from millrace.session import materialize
+from millrace.session import materialize, session_settings
+from millrace.sources.bodies import SMALL_BATCHES
 from millrace.sources.catalog import replace_table
 from millrace.sources.datasets import SCHEMAS, columns_of
 from millrace.sources.http import Transport, fetch_json
@@ -66,7 +67,8 @@ def fetch_responses(
         "fetched_at",
         "body",
     )
-    answers = replace_output(fetched, f"{base}/answers")
+    with session_settings(requests.sparkSession, SMALL_BATCHES):
+        answers = replace_output(fetched, f"{base}/answers")
     replace_output(answers.where(~F.col("succeeded")), f"{base}/failed_requests")
     return answers
 

@@ -1,15 +1,18 @@
+import gc
 import hashlib
 import io
 import threading
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import requests
 from pyspark.sql import functions as F
 
+from millrace.plans.air_quality.jobs import fetch_responses
 from millrace.sources.http import Answer, WebTransport, fetch, fetch_json
 from millrace.sources.landing import land_files, read_landed
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, day, frame
 
 
 def test_a_request_stops_at_its_first_good_answer_or_its_last_retry(spark):
@@ -79,6 +82,35 @@ def test_large_answers_stay_with_their_requests(spark):
     assert_rows(found, [(number, 6_000_000, str(number)) for number in range(7)])
 
 
+def wide_requests(spark):
+    return spark.range(60).select(
+        F.col("id").alias("location_id"),
+        F.lit(day(1)).alias("logical_date"),
+        F.array(F.lpad("id", 500_000, " ")).alias("padding"),
+    )
+
+
+def test_a_task_holds_few_of_its_wide_requests_at_a_time(spark):
+    def count_held(request, _):
+        records = [each for each in gc.get_objects() if type(each) is dict]
+        held = sum("padding" in record and "location_id" in record for record in records)
+        return Answer(200, request["padding"][0].strip(), response_id=held)
+
+    answers = fetch(wide_requests(spark), count_held, connections=1)
+    found = answers.select("location_id", "body", F.col("response_id").between(1, 15))
+    assert_rows(found, [(number, str(number), True) for number in range(60)])
+
+
+def test_wide_requests_reach_a_fetching_job_in_small_batches(spark, tmp_path):
+    def measure_batch(request, _):
+        batches = [each for each in gc.get_objects() if type(each) is pa.RecordBatch]
+        rows = max(len(batch) for batch in batches if "padding" in batch.column_names)
+        return Answer(200, "{}", response_id=rows)
+
+    answers = fetch_responses(wide_requests(spark), measure_batch, str(tmp_path), connections=1)
+    assert answers.where("succeeded AND response_id <= 15").count() == 60
+
+
 class CannedAdapter(requests.adapters.BaseAdapter):
     """Stands in for the network."""
 
