@@ -14,7 +14,7 @@ from millrace.llm.licenses import scan_licenses, train_license_model
 from millrace.llm.lm_scoring import score_documents, train_recurrent_model
 from millrace.llm.packing import pack_documents, pack_tokens
 from millrace.llm.quality_rules import apply_quality_rules, learn_quality_rules
-from millrace.llm.suffix_dedup import find_repeats, kept_bytes, removed_bytes
+from millrace.llm.suffix_dedup import find_repeats, kept_bytes, removed_bytes, repeated_words
 from millrace.llm.tables import load_table
 
 
@@ -38,15 +38,21 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every 400-byte string that occurs twice, and give a digest of what is left."""
-    found = find_repeats(load_table(spark, data_dir, "documents").select("doc_id", "text"), 400)
-    text, spans = F.col("text"), F.col("removed_spans")
+    """Remove every 400-byte string that occurs twice, and give a digest of what is left.
+
+    Repeated passages of over 50 words are counted too, also those that are too short to be removed.
+    """
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_repeats(docs, 400, passage_words=51)
+    text, spans, passages = F.col("text"), F.col("removed_spans"), F.col("repeated_passages")
     return found.select(
         "doc_id",
         F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
         removed_bytes(spans).alias("n_removed"),
         F.size(spans).cast("long").alias("n_spans"),
         F.sha2(kept_bytes(text, spans), 256).alias("kept_sha256"),
+        repeated_words(passages).alias("n_passage_words"),
+        F.size(passages).cast("long").alias("n_passages"),
     )
 
 

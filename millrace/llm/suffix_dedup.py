@@ -4,6 +4,8 @@ One suffix array over the corpus would shuffle many times its size. Suffixes are
 buckets that keep equal beginnings together (``anchors``), in pieces that share their bytes. A
 bucket with one piece holds no repeat, and its text never moves. The other buckets are sorted
 (``deep_shallow``), which makes equal beginnings neighbors.
+
+Repeated passages of words are found in the same way, once every word is spelled as its hash.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +23,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import quoted_all
 from millrace.llm.anchors import anchor_reach, anchored_pieces
-from millrace.llm.arrays import blocks, ranges
+from millrace.llm.arrays import blocks, offsets_of, ranges
 from millrace.llm.deep_shallow import KEY_BYTES, sort_suffixes
 from millrace.llm.tables import spread, stored_result
-from millrace.llm.text import text_bytes
+from millrace.llm.text import Words, slices, text_bytes
 from millrace.operators.lookup import look_up
 from millrace.session import materialize
 
@@ -33,15 +36,37 @@ _PLACE = ["bucket", "start", "windows", "lead", "copies"]
 _FAN_OUT = 8
 
 
+@dataclass(frozen=True)
+class _Unit:
+    """What lengths and spans count. ``spell`` lays texts end to end, in ``width`` bytes a unit."""
+
+    spell: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    width: int
+
+
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a 64-bit hash of each word, and the offsets between the texts."""
+    hashes, counts = [np.zeros(0, np.uint64)], np.zeros(len(texts), np.int64)
+    for rows in slices(texts):
+        words = Words(texts[rows])
+        hashes.append(words.hashes())
+        counts[rows] = np.diff(words.offsets)
+    data = np.concatenate(hashes)
+    return data.view(np.uint8), offsets_of(counts) * data.itemsize
+
+
+_BYTE, _WORD = _Unit(text_bytes, 1), _Unit(_hashed_words, 8)
+
+
 def _document_key() -> Column:
     """Tells rows apart unless they agree in both id and text, and so in their result."""
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("content"))
 
 
-def _place_pieces(texts: DataFrame, length: int) -> DataFrame:
+def _place_pieces(texts: DataFrame, unit: _Unit, length: int) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = anchored_pieces(*text_bytes(batch["text"]), length)
+            found = anchored_pieces(*unit.spell(batch["text"]), length)
             while some := list(itertools.islice(found, 64)):
                 pieces = {name: np.concatenate([each[name] for each in some]) for name in some[0]}
                 owners = batch["owner"].take(pieces.pop("text"))
@@ -51,12 +76,12 @@ def _place_pieces(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(place, f"owner struct<id: long, content: long>, {places}")
 
 
-def _cut_pieces(texts: DataFrame, places: DataFrame, length: int) -> DataFrame:
+def _cut_pieces(texts: DataFrame, places: DataFrame, unit: _Unit, length: int) -> DataFrame:
     """Give each of ``places`` its bytes, as ``piece``, and their ``digest``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch["text"])
+            data, offsets = unit.spell(batch["text"])
             rows = batch["places"].value_parent_indices().to_numpy()
             wanted = pa.RecordBatch.from_struct_array(batch["places"].flatten())
             starts = offsets[rows] + wanted["start"].to_numpy()
@@ -152,15 +177,20 @@ def _repeated_windows(pieces: DataFrame, length: int, reach: int, most: int) ->
 
 
 @stored_result
-def _repeated_spans(docs: DataFrame, length: int, bucket_pieces: int) -> DataFrame:
-    """``(owner, removed_spans)`` for the documents that have any."""
+def _repeated_spans(docs: DataFrame, unit: _Unit, units: int, bucket_pieces: int) -> DataFrame:
+    """``(owner, spans)`` for the documents that hold a repeated run of so many ``units``."""
+    length = units * unit.width
     texts = spread(docs).select(_document_key().alias("owner"), "text")
-    texts = texts.where(F.octet_length("text") >= length)
-    places = materialize(_place_pieces(texts, length))
+    texts = texts.where(F.octet_length("text") >= units)
+    places = materialize(_place_pieces(texts, unit, length))
     shared = places.groupBy("bucket").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
-    pieces = materialize(_cut_pieces(texts, look_up(places, shared, ["bucket"], "inner"), length))
+    wanted = look_up(places, shared, ["bucket"], "inner")
+    pieces = materialize(_cut_pieces(texts, wanted, unit, length))
     runs = _repeated_windows(pieces, length, anchor_reach(length), bucket_pieces).distinct()
-    spans = runs.select("owner", F.col("low").alias("start"), (runs.high + length - 1).alias("end"))
+    # A window that starts inside a unit does not count.
+    low, high = F.ceil(F.col("low") / unit.width), F.ceil(F.col("high") / unit.width)
+    whole = runs.where(low < high)
+    spans = whole.select("owner", low.alias("start"), (high + units - 1).alias("end"))
     in_order = Window.partitionBy("owner").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("gap", F.col("start") > reached)
@@ -168,28 +198,41 @@ def _repeated_spans(docs: DataFrame, length: int, bucket_pieces: int) -> DataFra
     merged = merged.agg(
         F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("s")
     )
-    return merged.groupBy("owner").agg(F.sort_array(F.collect_list("s")).alias("removed_spans"))
+    return merged.groupBy("owner").agg(F.sort_array(F.collect_list("s")).alias("spans"))
 
 
-def find_repeats(docs: DataFrame, length: int = 400, bucket_pieces: int = 2048) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, length: int = 400, bucket_pieces: int = 2048, passage_words: int | None = None
+) -> DataFrame:
     """Add ``removed_spans``: the maximal byte ranges ``[start, end)`` that repeated strings cover.
 
     A string of ``length`` UTF-8 bytes is repeated if it also starts anywhere else, in the same or
     another row. Overlaps count, and no string crosses rows. A task sorts about ``bucket_pieces``
     pieces at a time, each shorter than twice ``length``.
 
+    With ``passage_words``, also add ``repeated_passages``: the maximal ranges ``[start, end)`` of
+    words that repeated runs of so many words cover, however few bytes they take. Words are compared
+    as 64-bit hashes with A to Z lower-cased, and the blanks between them do not matter.
+
     Null and short texts have no spans. Repeated rows are copies of each other. ``doc_id`` may be
-    null or repeated. Other columns are kept, except one that is named like the new one.
+    null or repeated. Other columns are kept, except one that is named like a new one.
     """
     if length < KEY_BYTES:
         raise ValueError(f"length must be at least {KEY_BYTES}")
-    docs = docs.drop("removed_spans")
-    keyed = docs.select(
+    searches = {"removed_spans": (_BYTE, length)}
+    if passage_words is not None:
+        if passage_words < 1:
+            raise ValueError("passage_words must be at least 1")
+        searches["repeated_passages"] = (_WORD, passage_words)
+    docs = docs.drop(*searches)
+    found = docs.select(
         _document_key().alias("owner"), F.struct(*quoted_all(docs.columns)).alias("d")
     )
-    found = look_up(keyed, _repeated_spans(docs, length, bucket_pieces), ["owner"], stored=True)
-    spans = F.coalesce("removed_spans", F.array().cast(_SPANS))
-    return found.select("d.*", spans.alias("removed_spans"))
+    for name, (unit, units) in searches.items():
+        spans = _repeated_spans(docs, unit, units, bucket_pieces).withColumnRenamed("spans", name)
+        found = look_up(found, spans, ["owner"], stored=True)
+    none = F.array().cast(_SPANS)
+    return found.select("d.*", *(F.coalesce(name, none).alias(name) for name in searches))
 
 
 def _remainder(text: Column, spans: Column, finish: Callable[[bytes], bytes]) -> Column:
@@ -215,6 +258,11 @@ def removed_bytes(spans: Column) -> Column:
     )
 
 
+def repeated_words(passages: Column) -> Column:
+    """How many words ``passages`` cover."""
+    return removed_bytes(passages)
+
+
 def kept_bytes(text: Column, spans: Column) -> Column:
     """The bytes of ``text`` outside ``spans``, concatenated. Null is empty."""
     return _remainder(text, spans, bytes)

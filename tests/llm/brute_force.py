@@ -52,6 +52,19 @@ def without_repeats(texts, length):
         yield spans, bytes(byte for byte, gone in zip(data, removed) if not gone)
 
 
+def repeated_passages(texts, length):
+    """For each text, the ranges of words that lie in a run of ``length`` words found twice."""
+    worded = list(map(lowered_words, texts))
+    windows = [[tuple(w[at : at + length]) for at in range(len(w) - length + 1)] for w in worded]
+    counts = Counter(window for own in windows for window in own)
+    for words, own in zip(worded, windows):
+        covered = bytearray(len(words))
+        for at, window in enumerate(own):
+            if counts[window] > 1:
+                covered[at : at + length] = b"x" * length
+        yield [{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", covered)]
+
+
 def base_counts(text):
     words = words_of(text)
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]

@@ -21,6 +21,7 @@ from tests.llm.brute_force import (
     base_scores,
     jaccard_groups,
     library_ids,
+    repeated_passages,
     without_repeats,
 )
 from tests.llm.corpus import DOCUMENTS, no_documents, odd_documents, prose
@@ -62,13 +63,29 @@ def test_jaccard_join(small):
 
 def test_suffix_dedup(small):
     results = without_repeats(small.texts, 400)
+    passages = [
+        (sum(run["end"] - run["start"] for run in runs), len(runs))
+        for runs in repeated_passages(small.texts, 51)
+    ]
     expected = [
         (n, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept))
+        + passages[n]
         for n, (text, (spans, kept)) in enumerate(zip(small.texts, results))
     ]
     assert_rows(small.run(queries.suffix_dedup), expected)
 
 
+def test_suffix_dedup_reports_passages_of_over_50_words_too_short_to_remove(spark, tmp_path):
+    shared, short = prose(1, 51), prose(2, 50)
+    texts = [f"1 {shared} 2", f"3 {shared} 4", f"5 {short} 6", f"7 {short} 8"]
+    frame(spark, DOCUMENTS, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    passages = [(51, 1), (51, 1), (0, 0), (0, 0)]
+    expected = [
+        (n, len(text), 0, 0, sha256(text.encode()), *passages[n]) for n, text in enumerate(texts)
+    ]
+    assert_rows(queries.suffix_dedup(spark, str(tmp_path)), expected)
+
+
 def test_bpe_round_trip_from_the_command_line(small, tmp_path):
     expected = [
         (n, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(text.encode()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.deep_shallow import sort_suffixes
 from millrace.llm.suffix_dedup import find_repeats, kept_bytes, remove_repeats
-from tests.llm.brute_force import without_repeats
+from tests.llm.brute_force import repeated_passages, without_repeats
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, no_documents, odd_documents, prose
 from tests.support import assert_rows, frame
 from tests.test_lost_work import losing_shuffle_output
@@ -52,6 +52,41 @@ def test_one_byte_short_is_no_repeat_and_matches_do_not_cross_documents(spark):
     assert_rows(found.select("doc_id", F.inline("removed_spans")), [(0, 1, 401), (1, 1, 401)])
 
 
+@pytest.mark.parametrize(("words", "bucket_pieces"), [(1, 2048), (7, 2048), (7, 3)])
+def test_passages_equal_brute_force_however_crowded_buckets_are(spark, words, bucket_pieces):
+    passage = prose("passage", 40, "aé").split()
+    texts = [
+        " ".join([prose(n, n % 9), *passage[n % 5 : 4 + n], prose(f"tail {n}", 12)])
+        for n in range(40)
+    ]
+    texts += ["z " * (words - 1), "z " * words, "y " * (words + 1), "0 1 2 " * 40]
+    found = find_repeats(documents(spark, texts), 400, bucket_pieces, passage_words=words)
+    expected = list(enumerate(repeated_passages(texts, words)))
+    assert_rows(found.select("doc_id", "repeated_passages"), expected)
+
+
+def test_passages_count_words_whatever_their_size_case_and_spacing(spark):
+    words = random.Random(0).choices("abcdefgh", k=51)
+    texts = [" ".join(words), "x y " + "\r\n".join(words).upper() + "\tz"]
+    texts += [" ".join(words[:25]), " ".join(words[25:])]
+    found = find_repeats(documents(spark, texts).coalesce(1), passage_words=51)
+    assert_rows(found.select("doc_id", F.inline("repeated_passages")), [(0, 0, 51), (1, 2, 53)])
+
+
+def test_passages_of_odd_rows(spark):
+    docs = odd_documents(spark).withColumn("repeated_passages", F.lit("extra"))
+    passages = repeated_passages([row[1] for row in ODD_ROWS], 51)
+    expected = [(row[0], own) for row, own in zip(ODD_ROWS, passages)]
+    found = find_repeats(docs, passage_words=51)
+    assert_rows(found.select("doc_id", "repeated_passages"), expected)
+
+
+@pytest.mark.parametrize("texts", [[], [" " * 500, "\n" * 500]])
+def test_no_passages_without_words(spark, texts):
+    found = find_repeats(documents(spark, texts), passage_words=51)
+    assert_rows(found.select("repeated_passages"), [([],) for _ in texts])
+
+
 def test_removal_leaves_valid_text_and_drops_emptied_rows(spark):
     shared = prose(3, 100)
     rows = [
